@@ -1,8 +1,8 @@
-"""Strict checks on CSV text.
+"""Strict CSV, one record per line.
 
-Spark's CSV reader repairs broken quoting silently and binds columns by position, while deliveries
-order their columns freely and bad lines must be quarantined. So lines are cut and checked here, and
-Spark's reader decodes the chosen fields of the lines that pass.
+Spark's CSV reader does not fit deliveries that must be staged unchanged. It binds columns by position
+while each file orders them freely, repairs broken quoting that should be quarantined, and drops NUL
+characters beside quotes.
 """
 
 from __future__ import annotations
@@ -33,11 +33,8 @@ def is_well_quoted(line: ColumnOrName, fields: ColumnOrName) -> Column:
     return F.array_join(fields, ",") == as_column(line)
 
 
-def quoted(field: Column) -> Column:
-    """A raw field in its quoted spelling, so that both spellings of a text compare equal."""
-    return F.when(field.startswith('"'), field).otherwise(F.concat(F.lit('"'), field, F.lit('"')))
-
-
-def decode(fields: list[Column], schema: str) -> Column:
-    """Raw fields read as one record of ``schema``. Empty fields are null; nothing is trimmed."""
-    return F.from_csv(F.concat_ws(",", *map(quoted, fields)), schema, {"escape": '"'})
+def field_text(field: Column) -> Column:
+    """A raw field without its quoting, and untrimmed; null if it is empty."""
+    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    text = F.when(field.startswith('"'), unquoted).otherwise(field)
+    return F.when(~field.isin("", '""'), text)

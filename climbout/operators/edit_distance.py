@@ -1,10 +1,12 @@
-"""An exact join of texts within a small edit distance, without comparing all pairs.
+"""Finding each text's nearest target within two edits, exactly and without comparing any pairs.
 
-Cut a target into k + 1 segments: k edits leave one of them intact, near its old position (Li et al.,
-"Pass-Join", 2011). Texts that share such a segment form a block, and only pairs in a block can
-match. Names share long endings, though, so some blocks hold a good part of all texts. Taking the
-shared segment out of a matching pair leaves two rests that still match, so a crowded block is split
-by the same rule on the rests, again and again, until it is small. No candidate is dropped.
+Two texts are within two edits if both can be written as the same prefix, middle and suffix, with a
+gap of at most one character on either side of the middle. So every text lists such cuts as keys,
+each key remembers its best target, and a probe looks its keys up.
+
+Cutting everywhere would give thousands of keys per name. But the first edit can be taken to lie
+where the two texts part when read from the left, and the last where they part from the right. Only
+those forks are cut, and a text has few of them, however long it is or however many share its ending.
 """
 
 from __future__ import annotations
@@ -15,86 +17,78 @@ from pyspark.sql import functions as F
 from climbout.operators.frames import union_all
 from climbout.sources.scratch import materialize
 
+KEY = ["distance", "prefix", "middle", "suffix"]
+
 
-def edit_distance_join(
-    probes: DataFrame, targets: DataFrame, max_distance: int, pairs_per_text: int = 32
-) -> DataFrame:
-    """Every pair of a probe and a target within ``max_distance`` edits, with its ``distance``.
+def nearest_within_two_edits(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each probe ``text`` that is near a target, with the ``target_id`` and ``distance``, 1 or 2.
 
-    Each input is one column of distinct, non-null texts, and the two columns keep their names. A
-    block is compared once it has at most ``pairs_per_text`` pairs for each of its texts, which keeps
-    the work linear in the input, or once its targets differ in too few characters to be split.
+    Both inputs have a non-null ``text``, no probe equals a target, and the least ``target_id`` wins
+    ties. An edit inserts, deletes or replaces one code point.
     """
-    probe, target = probes.columns[0], targets.columns[0]
-    lengths = F.sequence(F.length(probe) - max_distance, F.length(probe) + max_distance)
-    texts = union_all(
-        [
-            _entries(probes.withColumn("size", F.explode(lengths)), probe, is_target=False),
-            _entries(targets.withColumn("size", F.length(target)), target, is_target=True),
-        ]
-    ).where(F.col("size") >= 0)
-
-    settled = []
-    while True:
-        texts = materialize(_shared_blocks(_split(texts, max_distance), max_distance, pairs_per_text))
-        settled.append(texts.where(~F.col("crowded")))
-        texts = texts.where("crowded")
-        if texts.isEmpty():
-            break
-
-    blocks = union_all(settled)
-    left = blocks.where(~F.col("is_target")).select("block", F.col("text").alias(probe))
-    right = blocks.where("is_target").select("block", F.col("text").alias(target))
-    distance = F.levenshtein(probe, target, max_distance)
-    pairs = left.join(right, "block").select(probe, target, distance.alias("distance"))
-    return pairs.where(F.col("distance") >= 0).distinct()
-
-
-def _entries(rows: DataFrame, text: str, is_target: bool) -> DataFrame:
-    """Texts before any split. ``size`` is the length of the targets' ``rest`` in the block."""
-    return rows.select(
-        F.col(text).alias("text"),
-        F.lit(is_target).alias("is_target"),
-        F.lit(0).cast("bigint").alias("block"),
-        F.col(text).alias("rest"),
-        "size",
+    longest = targets.agg(F.max(F.length("text"))).scalar()
+    in_reach = probes.where(F.length("text") <= longest + 2).select("text")
+    both = union_all([in_reach, targets.select("text", "target_id")])
+    texts = materialize(both.withColumn("text_id", F.monotonically_increasing_id()))
+    keys = _cuts(materialize(texts.join(_forks(texts), "text_id")))
+
+    is_target = F.col("target_id").isNotNull()
+    best = keys.where(is_target).groupBy(KEY).agg(F.min("target_id").alias("target_id"))
+    hits = keys.where(~is_target).drop("target_id").join(best, KEY)
+    nearest = hits.groupBy("text").agg(F.min(F.struct("distance", "target_id")).alias("nearest"))
+    return nearest.select("text", "nearest.target_id", "nearest.distance")
+
+
+def _forks(texts: DataFrame) -> DataFrame:
+    """Per text, after how many characters from each end a probe and a target can part ways."""
+    reading, depth = F.col("reading"), F.col("depth")
+    readings = F.posexplode(F.array("text", F.reverse("text"))).alias("backwards", "reading")
+    steps = (
+        texts.select("text_id", "target_id", readings)
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.length(reading))))
+        .withColumn("path", F.xxhash64("backwards", F.left(reading, depth)))
+    )
+    onward = F.when(depth < F.length(reading), F.ascii(reading.substr(depth + 1, F.lit(1))))
+    onward = F.coalesce(onward, F.lit(-1))
+    is_fork = (F.min(onward) < F.max(onward)) & F.count("target_id").between(1, F.count("*") - 1)
+    forks = steps.groupBy("path").agg(is_fork.alias("is_fork")).where("is_fork")
+    return (
+        steps.join(forks, "path", "left_semi")
+        .groupBy("text_id")
+        .agg(
+            F.collect_list(F.when(F.col("backwards") == 0, depth)).alias("left_forks"),
+            F.collect_list(F.when(F.col("backwards") == 1, depth)).alias("right_forks"),
+        )
     )
 
 
-def _split(texts: DataFrame, edits: int) -> DataFrame:
-    """One row for each segment a text could have intact, in that segment's block and without it."""
-    size, segment, shift, rest = map(F.col, ("size", "segment", "shift", "rest"))
+def _cuts(texts: DataFrame) -> DataFrame:
+    """The keys of each text. Texts that share a key are at most its ``distance`` apart."""
+    text, fork, size = F.col("text"), F.col("fork"), F.length("text")
 
-    def border(index: Column) -> Column:
-        return F.floor(index * size / (edits + 1)).cast("int")
+    def cut(distance: int, start: Column, end: Column, resume: Column) -> Column:
+        """The prefix ends at the fork, the middle spans start to end, the suffix begins at resume."""
+        parts = {"distance": F.lit(distance), "start": start, "end": end, "resume": resume}
+        return F.struct(*(value.alias(name) for name, value in parts.items()))
 
-    start, width = border(segment) + shift, border(segment + 1) - border(segment)
-    # Some intact segment i has at most i edits to its left and the others to its right.
-    reach = F.when(F.col("is_target"), 0).otherwise(segment)
-    possible = (
-        (F.abs(F.length(rest) - size - shift) <= edits - segment)
-        & (start >= 0)
-        & (start + width <= F.length(rest))
-    )
+    def two_gaps(tail: Column) -> Column:
+        widths = [(first, second) for first in (0, 1) for second in (0, 1)]
+        return F.array(*(cut(2, fork + a, size - tail - b, size - tail) for a, b in widths))
+
+    # One edit, or two side by side, are fixed by the left fork alone.
+    one_gap = [cut(d, fork, fork, fork + width) for d in (1, 2) for width in range(d + 1)]
+    cuts = F.concat(F.array(*one_gap), F.flatten(F.transform("right_forks", two_gaps)))
+    start, end, resume = F.col("start"), F.col("end"), F.col("resume")
     return (
-        texts.withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(edits))))
-        .withColumn("shift", F.explode(F.sequence(-reach, reach)))
-        .where(possible)
+        texts.withColumn("fork", F.explode("left_forks"))
+        .select("text", "target_id", "fork", F.inline(cuts))
+        .where((start <= end) & (resume <= size))
         .select(
             "text",
-            "is_target",
-            F.xxhash64("block", size, segment, rest.substr(start + 1, width)).alias("block"),
-            F.overlay(rest, F.lit(""), start + 1, width).alias("rest"),
-            (size - width).alias("size"),
+            "target_id",
+            "distance",
+            F.left(text, fork).alias("prefix"),
+            text.substr(start + 1, end - start).alias("middle"),
+            text.substr(resume + 1, size).alias("suffix"),
         )
     )
-
-
-def _shared_blocks(texts: DataFrame, edits: int, pairs_per_text: int) -> DataFrame:
-    """The rows of blocks that hold both probes and targets, flagged if the block is ``crowded``."""
-    targets, probes = F.count_if("is_target"), F.count_if(~F.col("is_target"))
-    pairs = targets.cast("double") * probes
-    sizes = texts.groupBy("block").agg((pairs / F.count("*")).alias("load"))
-    crowded = (F.col("load") > pairs_per_text) & (F.col("size") > edits)
-    shared = texts.join(sizes.where(F.col("load") > 0), "block")
-    return shared.withColumn("crowded", crowded).drop("load")

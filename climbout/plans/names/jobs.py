@@ -10,10 +10,10 @@ from climbout.schemas import AIRPORT_EDITS
 from climbout.sources.tables import Tables
 
 
-def suggest_airport_names(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+def suggest_airport_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the listed airport that each unmatched monthly place name most likely means."""
     tables = Tables(spark, data_dir)
-    return matching.suggest_airports(tables.staging(MONTHLY), tables.airports, max_distance)
+    return matching.suggest_airports(tables.staging(MONTHLY), tables.airports)
 
 
 def place_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:

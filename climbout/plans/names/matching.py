@@ -10,31 +10,25 @@ from pyspark.sql import functions as F
 from climbout.functions.names import folded
 from climbout.model import ANNUAL, MONTHLY
 from climbout.operators.components import connected_components
-from climbout.operators.edit_distance import edit_distance_join
-from climbout.operators.frames import top_per_group, union_all
+from climbout.operators.edit_distance import nearest_within_two_edits
+from climbout.operators.frames import union_all
+from climbout.plans.quality.dropped_rows import unmatched_names
+from climbout.plans.star.joins import with_airport
 from climbout.sources.scratch import materialize
 
 
-def suggest_airports(
-    stg_monthly: DataFrame, airports: DataFrame, max_distance: int = 2
-) -> DataFrame:
-    """The nearest listed airport for each unmatched name within ``max_distance`` edits of one.
+def suggest_airports(stg_monthly: DataFrame, airports: DataFrame) -> DataFrame:
+    """The nearest listed airport for each unmatched name that is within two edits of one.
 
     Names are compared as written, and the smaller ``airport_id`` wins ties.
     """
     name = MONTHLY.name_column
-    listed = airports.groupBy(name).agg(F.min("airport_id").alias("airport_id"))
-    places = stg_monthly.where(F.col("geo").isNotNull()).groupBy("geo")
-    # Spark would move an anti-join below the count and shuffle all of staging for it.
-    unmatched = materialize(
-        places.agg(F.count("*").alias("row_count"))
-        .join(listed, F.col("geo") == F.col(name), "left")
-        .where(F.col(name).isNull())
-        .select("geo", "row_count")
-    )
-    near = edit_distance_join(unmatched.select("geo"), listed.select(name), max_distance)
-    nearest = top_per_group(near.join(listed, name), ["geo"], ["distance", "airport_id"], 1)
-    return nearest.join(unmatched, "geo").select("geo", "airport_id", name, "distance", "row_count")
+    unmatched = materialize(unmatched_names(stg_monthly, MONTHLY, airports))
+    listed = airports.groupBy(F.col(name).alias("text")).agg(F.min("airport_id").alias("target_id"))
+    nearest = nearest_within_two_edits(unmatched.select(F.col("geo").alias("text")), listed)
+    suggested = nearest.withColumnsRenamed({"text": "geo", "target_id": "airport_id"})
+    described = with_airport(suggested.join(unmatched, "geo"), airports, name)
+    return described.select("geo", "airport_id", name, "distance", "row_count")
 
 
 def name_groups(staging: Iterable[DataFrame], airport_tables: Iterable[DataFrame]) -> DataFrame:

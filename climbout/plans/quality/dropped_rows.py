@@ -6,7 +6,7 @@ once and a shared name never multiplies a count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climbout.functions.columns import row_per_label
@@ -62,19 +62,20 @@ def row_outcomes(rows: DataFrame, source: Source, airports: DataFrame) -> DataFr
     return flagged.groupBy(outcome.alias("outcome")).agg(F.sum("count").alias("row_count"))
 
 
-def unmatched_places(rows: DataFrame, source: Source, airports: DataFrame) -> DataFrame:
-    """The names no airport has for this source, and whether one has it for the other source."""
-    per_place = (
-        with_period_key(rows.where(F.col("geo").isNotNull()), source)
-        .groupBy("geo")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("period_key").alias("first_period"),
-            F.max("period_key").alias("last_period"),
-        )
-    )
+def unmatched_names(
+    rows: DataFrame, source: Source, airports: DataFrame, *extra: Column
+) -> DataFrame:
+    """Each ``geo`` that no airport has for this source, with ``row_count`` and other aggregates."""
+    named = rows.where(F.col("geo").isNotNull())
+    per_place = named.groupBy("geo").agg(F.count("*").alias("row_count"), *extra)
     flagged = _flag_accepted(per_place, source, airports, "accepted")
-    unmatched = flagged.where(~F.col("accepted")).drop("accepted")
+    return flagged.where(~F.col("accepted")).drop("accepted")
+
+
+def unmatched_places(rows: DataFrame, source: Source, airports: DataFrame) -> DataFrame:
+    """The unmatched names with their periods, and whether the other source knows them."""
+    span = F.min("period_key").alias("first_period"), F.max("period_key").alias("last_period")
+    unmatched = unmatched_names(with_period_key(rows, source), source, airports, *span)
     other = MONTHLY if source is ANNUAL else ANNUAL
     return _flag_accepted(unmatched, other, airports, "in_other_column")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from climbout.functions import csv_lines
 from climbout.model import SOURCES
@@ -22,7 +23,7 @@ HEADERS = {
     "status": "STATUS",
     "scalar_factor": "SCALAR_FACTOR",
 }
-RECORD_SCHEMA = ", ".join(f"{name} string" for name in HEADERS)
+RECORD_SCHEMA = StructType([StructField(name, StringType()) for name in HEADERS])
 
 FILE = ("file_id", "dataset", "file_name")
 LAYOUT = ("file_fault", "width", "positions")
@@ -75,7 +76,7 @@ def _with_layout(files: DataFrame) -> DataFrame:
     label = F.coalesce(
         *(F.when(F.col("dataset") == source.name, source.label_header) for source in SOURCES)
     )
-    wanted = [csv_lines.quoted(F.lit(header) if header else label) for header in HEADERS.values()]
+    wanted = [F.lit(header) if header else label for header in HEADERS.values()]
 
     def times_named(header: Column) -> Column:
         return F.size("names") - F.size(F.array_remove("names", header))
@@ -90,7 +91,7 @@ def _with_layout(files: DataFrame) -> DataFrame:
     positions = F.transform("wanted", lambda name: F.array_position("names", name).cast("int"))
     return (
         files.withColumns({"raw_names": csv_lines.raw_fields("header"), "wanted": F.array(*wanted)})
-        .withColumn("names", F.transform("raw_names", csv_lines.quoted))
+        .withColumn("names", F.transform("raw_names", csv_lines.field_text))
         .withColumn("counts", F.transform("wanted", times_named))
         .withColumns({"file_fault": fault, "width": F.size("names"), "positions": positions})
     )
@@ -102,7 +103,8 @@ def _decoded(lines: DataFrame) -> DataFrame:
         has_line & (F.size("fields") != F.col("width")), "wrong_field_count"
     )
     chosen = [F.element_at("fields", F.col("positions")[index]) for index in range(len(HEADERS))]
-    record = F.when(has_line & F.col("line_fault").isNull(), csv_lines.decode(chosen, RECORD_SCHEMA))
+    texts = F.struct(*map(csv_lines.field_text, chosen)).cast(RECORD_SCHEMA)
+    record = F.when(has_line & F.col("line_fault").isNull(), texts)
     return (
         lines.withColumn("fields", csv_lines.raw_fields("line"))
         .withColumn("line_fault", fault)

@@ -32,7 +32,8 @@ AIRPORTS = [
     airport(10, "Opens Late", city="Holm"),
     (11, "A1", "Holm", "South", "Closes Early", "Closes Early", "Closes Early"),
 ]
-UNLISTED = [None, "avon intl", "Béla Field", "Bela Field", "Gale ", "???", "!!", "Canada"]
+UNLISTED = [None, "avon intl", "Be\N{COMBINING ACUTE ACCENT}la Field", "Bela Field", "Gale "]
+UNLISTED += ["???", "!!", "Canada"]
 
 
 def messy_tables(seed):

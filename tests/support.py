@@ -83,8 +83,12 @@ def run_sql(statement, data_dir):
         return list(columns), result.fetchall()
 
 
+def select_defined(columns, name, data_dir):
+    return run_sql(f"SELECT {columns} FROM ({definition(name)})", data_dir)[1]
+
+
 def defined_rows(name, data_dir):
-    return run_sql(definition(name), data_dir)[1]
+    return select_defined("*", name, data_dir)
 
 
 def rows_of(frame, *columns):
