@@ -14,6 +14,12 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def sql_text(text: str) -> str:
+    """The text as a SQL string literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
     return [as_column(value).alias(name) for name, value in columns.items()]
 

@@ -1,4 +1,4 @@
-"""Reading published figures, which arrive as text.
+"""Reading published figures, which arrive as text. Functions take the name of the text column.
 
 A number is an optional minus, 1-15 digits and optionally a point with 1-6 digits, perhaps padded
 with spaces. Anything else (blank, ``1,234``, ``n/a``) is no number, and never 0.
@@ -6,8 +6,6 @@ with spaces. Anything else (blank, ``1,234``, ``n/a``) is no number, and never 0
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,31 +16,66 @@ NUMBER_TYPE = "decimal(24,6)"
 SUM_TYPE = "decimal(28,6)"
 
 
-def is_number(text: ColumnOrName) -> Column:
+def is_number(text: str) -> Column:
     """True or false, never null."""
-    text = as_column(text)
-    return text.isNotNull() & text.rlike(NUMBER_PATTERN)
+    return F.expr(f"{text} IS NOT NULL AND {_matches(text)}")
 
 
-def number(text: ColumnOrName) -> Column:
+def number(text: str) -> Column:
     """The exact value, or null."""
-    return F.when(is_number(text), as_column(text).cast(NUMBER_TYPE))
+    return F.expr(_value(text))
+
+
+def sum_of_whole_parts(text: str, where: str) -> Column:
+    """An aggregate over the rows that meet a SQL condition: their numbers, each truncated first."""
+    return F.expr(_whole_parts(text, where))
+
 
+def exact_sum(text: str, where: str) -> Column:
+    """An aggregate over the rows that meet a SQL condition: the sum of their numbers.
 
-def whole_part(text: ColumnOrName) -> Column:
-    """The value truncated toward zero, or null."""
-    return F.when(is_number(text), F.substring_index(text, ".", 1).cast("bigint"))
+    Whole parts and millionths are added as two integers. That is as exact as adding wide decimals
+    and much faster, because few figures have a fraction at all.
+    """
+    wholes, millionths = _whole_parts(text, where), _millionths(text, where)
+    return F.expr(f"CAST({wholes} + {millionths} * 0.000001 AS {SUM_TYPE})")
 
 
-def millionths(text: ColumnOrName) -> Column:
-    """The signed fraction in millionths; null unless the text is a number with a point."""
-    return F.when(as_column(text).contains("."), (number(text) % 1 * 1_000_000).cast("bigint"))
+def fractional_sum(text: str, where: str) -> Column:
+    """``exact_sum`` if it is not a whole number, else null."""
+    return F.when(F.expr(f"{_millionths(text, where)} % 1000000 != 0"), exact_sum(text, where))
 
 
-def from_parts(whole: Column, fraction: Column) -> Column:
-    """The exact value of a sum of whole parts and a sum of millionths."""
-    return (whole + F.coalesce(fraction, F.lit(0)) * Decimal("0.000001")).cast(SUM_TYPE)
+def truncated_sum(text: str, where: str) -> Column:
+    """``exact_sum`` cut toward zero, without any decimal arithmetic."""
+    wholes, millionths = _whole_parts(text, where), _millionths(text, where)
+    rest = f"PMOD({millionths}, 1000000)"
+    floor = f"{wholes} + ({millionths} - {rest}) DIV 1000000"
+    return F.expr(f"{floor} + IF({rest} > 0 AND {floor} < 0, 1, 0)")
 
 
 def truncated(value: ColumnOrName) -> Column:
+    """The value cut toward zero."""
     return as_column(value).cast("bigint")
+
+
+def _matches(text: str) -> str:
+    return f"{text} RLIKE r'{NUMBER_PATTERN}'"
+
+
+def _only_if(condition: str, value: str) -> str:
+    return f"CASE WHEN {condition} THEN {value} END"
+
+
+def _value(text: str) -> str:
+    return _only_if(_matches(text), f"CAST({text} AS {NUMBER_TYPE})")
+
+
+def _whole_parts(text: str, where: str) -> str:
+    whole = _only_if(_matches(text), f"CAST(SUBSTRING_INDEX({text}, '.', 1) AS BIGINT)")
+    return f"SUM({_only_if(where, whole)})"
+
+
+def _millionths(text: str, where: str) -> str:
+    fraction = _only_if(f"{text} LIKE '%.%'", f"CAST({_value(text)} % 1 * 1000000 AS BIGINT)")
+    return f"COALESCE(SUM({_only_if(where, fraction)}), 0)"

@@ -69,12 +69,8 @@ def quarter_of(date_key: ColumnOrName = "date_key") -> Column:
     return ((month_of(date_key) + 2) / 3).cast("int")
 
 
-def first_day(date_key: ColumnOrName = "date_key") -> Column:
-    return F.make_date(year_of(date_key), month_of(date_key), F.lit(1))
-
-
 def month_name(date_key: ColumnOrName = "date_key") -> Column:
-    return F.date_format(first_day(date_key), "MMMM")
+    return F.date_format(F.make_date(year_of(date_key), month_of(date_key), F.lit(1)), "MMMM")
 
 
 def month_index(date_key: ColumnOrName = "date_key") -> Column:

@@ -96,4 +96,6 @@ AIRLINE = Source(
 
 SOURCES = (ANNUAL, MONTHLY, AIRLINE)
 
-ADDITIVE_AIRLINE_MEASURES = tuple(name for name in AIRLINE.metrics if name != "load_factor")
+ADDITIVE_AIRLINE_METRICS = {
+    name: label for name, label in AIRLINE.metrics.items() if name != "load_factor"
+}

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from climbout.operators.skew import join_back
 from climbout.sources.scratch import materialize
 
 
@@ -29,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Moves the lower end of every link on to that end's own least neighbour."""
     onward = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    moved = links.join(onward, "root", "left")
+    moved = join_back(links, onward, ["root"], "left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
@@ -37,7 +38,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Links every node and its lower neighbours to the least of them."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = links.join(least, "node")
+    joined = join_back(links, least, ["node"])
     return joined.select(node.alias("node"), F.col("least").alias("root")).distinct()
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climbout.functions.columns import row_per_label
-from climbout.operators.frames import union_all
 from climbout.schemas import Table
 
 
@@ -18,7 +17,7 @@ class ConstraintError(ValueError):
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns, in its order and with its types."""
-    return rows.select(*(F.col(name).cast(kind) for name, kind in table.columns.items()))
+    return rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in table.columns.items()))
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], *extra: Column) -> DataFrame:
@@ -37,18 +36,27 @@ def orphans(fact: DataFrame, dimension: DataFrame, key: str, *extra: Column) ->
 
 
 def violations(rows: DataFrame, table: Table) -> DataFrame:
-    """The table's broken rules, each with the number of ``offending_rows``."""
-    nulls = rows.agg(*(F.count_if(F.col(name).isNull()).alias(name) for name in table.required))
-    rules = {f"{name} is required": {"offending_rows": name} for name in table.required}
-    repeats = [
-        repeated_keys(rows, key).agg(
-            F.lit(f"({', '.join(key)}) must be unique").alias("rule"),
-            F.sum("row_count").alias("offending_rows"),
-        )
-        for key in table.keys
-    ]
-    findings = union_all([nulls.select(row_per_label("rule", rules)), *repeats])
-    return findings.where(F.col("offending_rows") > 0)
+    """The table's broken rules, each with the number of ``offending_rows``, from a single scan.
+
+    Every rule limits the size of a group: one row per key value, none with a required column null.
+    """
+    key_columns = sorted({name for key in table.keys for name in key})
+
+    def rule(applies: Column, key: Sequence[str], limit: int) -> dict[str, Column]:
+        values = {name: F.when(F.lit(name in key), F.col(name)) for name in key_columns}
+        return {"applies": applies, "limit": F.lit(limit), **values}
+
+    unique = {f"({', '.join(key)}) must be unique": rule(F.lit(True), key, 1) for key in table.keys}
+    filled = {f"{name} is required": rule(F.col(name).isNull(), (), 0) for name in table.required}
+    return (
+        rows.select(row_per_label("rule", {**unique, **filled}))
+        .where("applies")
+        .groupBy("rule", "limit", *key_columns)
+        .count()
+        .where(F.col("count") > F.col("limit"))
+        .groupBy("rule")
+        .agg(F.sum("count").alias("offending_rows"))
+    )
 
 
 def require_constraints(rows: DataFrame, table: Table) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climbout.operators.frames import union_all
+from climbout.operators.skew import join_back, spread
 from climbout.sources.scratch import materialize
 
 KEY = ["distance", "prefix", "middle", "suffix"]
@@ -29,12 +30,12 @@ def nearest_within_two_edits(probes: DataFrame, targets: DataFrame) -> DataFrame
     longest = targets.agg(F.max(F.length("text"))).scalar()
     in_reach = probes.where(F.length("text") <= longest + 2).select("text")
     both = union_all([in_reach, targets.select("text", "target_id")])
-    texts = materialize(both.withColumn("text_id", F.monotonically_increasing_id()))
-    keys = _cuts(materialize(texts.join(_forks(texts), "text_id")))
+    texts = materialize(spread(both, "text").withColumn("text_id", F.monotonically_increasing_id()))
+    keys = _cuts(materialize(spread(texts.join(_forks(texts), "text_id"), "text")))
 
     is_target = F.col("target_id").isNotNull()
     best = keys.where(is_target).groupBy(KEY).agg(F.min("target_id").alias("target_id"))
-    hits = keys.where(~is_target).drop("target_id").join(best, KEY)
+    hits = join_back(keys.where(~is_target).drop("target_id"), best, KEY)
     nearest = hits.groupBy("text").agg(F.min(F.struct("distance", "target_id")).alias("nearest"))
     return nearest.select("text", "nearest.target_id", "nearest.distance")
 
@@ -53,7 +54,7 @@ def _forks(texts: DataFrame) -> DataFrame:
     is_fork = (F.min(onward) < F.max(onward)) & F.count("target_id").between(1, F.count("*") - 1)
     forks = steps.groupBy("path").agg(is_fork.alias("is_fork")).where("is_fork")
     return (
-        steps.join(forks, "path", "left_semi")
+        join_back(steps, forks, ["path"], "left_semi")
         .groupBy("text_id")
         .agg(
             F.collect_list(F.when(F.col("backwards") == 0, depth)).alias("left_forks"),

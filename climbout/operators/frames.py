@@ -16,13 +16,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null equals null. The keys are taken from ``left``."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
-
-
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], count: int
 ) -> DataFrame:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climbout.functions import numbers
-from climbout.functions.periods import first_day, key_of_index, period_key
+from climbout.functions.columns import named, sql_text
+from climbout.functions.periods import period_key
 from climbout.model import Source
 
 MONTHS_PER_CENTURY = 1200
 
+Total = Callable[[str, str], Column]
+
 
 def with_date_key(rows: DataFrame, source: Source, how: str = "inner") -> DataFrame:
     """Adds ``date_key`` from a ``Mon-YY`` ``ref_date``; an inner join drops unreadable periods.
@@ -20,10 +23,11 @@ def with_date_key(rows: DataFrame, source: Source, how: str = "inner") -> DataFr
     Only 1,200 texts are readable, so they are broadcast and looked up. That is cheaper than parsing
     every row, and later filters on ``date_key`` shrink the lookup and drop rows right at the scan.
     """
-    first = source.century_start * 12
-    century = rows.sparkSession.range(first, first + MONTHS_PER_CENTURY, numPartitions=1)
-    months = century.select(key_of_index("id").alias("date_key"))
-    texts = months.withColumn("ref_date", F.date_format(first_day(), "MMM-yy"))
+    month = f"add_months(DATE '{source.century_start}-01-01', CAST(id AS INT))"
+    texts = rows.sparkSession.range(0, MONTHS_PER_CENTURY, numPartitions=1).selectExpr(
+        f"date_format({month}, 'MMM-yy') AS ref_date",
+        f"year({month}) * 100 + month({month}) AS date_key",
+    )
     return rows.join(F.broadcast(texts), "ref_date", how)
 
 
@@ -39,25 +43,19 @@ def pivot_metrics(
     grain: Sequence[str],
     metrics: Mapping[str, str],
     *extra: Column,
-    truncate_each: bool = False,
+    total: Total = numbers.truncated_sum,
 ) -> DataFrame:
-    """One row per ``grain`` with the exact sum of each metric's numbers, null without any.
+    """One row per ``grain`` with the sum of each metric's numbers, null without any.
 
     ``metrics`` maps result columns to labels, and ``extra`` are further aggregates. A group appears
-    even if none of its labels is mapped. With ``truncate_each`` the fractions are cut off first.
+    even if none of its labels is mapped. ``total`` decides what becomes of fractions.
 
-    Conditional sums need one shuffle where ``DataFrame.pivot`` needs two, and they combine in each
-    task first, so a hub's rows never meet in one place. Whole parts and millionths are added as
-    separate integers, which is as exact as a wide decimal and much faster.
+    Conditional sums need one shuffle where ``DataFrame.pivot`` needs two. They combine in each task
+    first, so a hub's rows never meet in one place, and a row is parsed only if its sum is used.
     """
-    whole, fraction = numbers.whole_part("raw_value"), numbers.millionths("raw_value")
+    sums = {name: metric_total(label, total) for name, label in metrics.items()}
+    return rows.groupBy(*grain).agg(*extra, *named(sums))
 
-    def total(label: str) -> Column:
-        matches = F.col("metric") == label
-        wholes = F.sum(F.when(matches, whole))
-        if truncate_each:
-            return wholes
-        return numbers.from_parts(wholes, F.sum(F.when(matches, fraction)))
 
-    sums = [total(label).alias(name) for name, label in metrics.items()]
-    return rows.groupBy(*grain).agg(*extra, *sums)
+def metric_total(label: str, total: Total) -> Column:
+    return total("raw_value", f"metric = {sql_text(label)}")

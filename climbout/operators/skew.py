@@ -1,4 +1,4 @@
-"""A join that spreads its hot keys over many tasks."""
+"""Joins and shuffles that keep a hot key, or a few rows that fan out, from filling one task."""
 
 from __future__ import annotations
 
@@ -7,11 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climbout.operators.frames import join_null_safe
-
 MAX_SALTED_KEYS = 10_000
 
 
+def join_back(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, among which any key may be hot, to a table with few rows per key. Null equals null.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. A
+    plain join to an aggregate reuses the aggregate's partitioning, and so stays unsplit. The
+    null-safe condition shuffles the small side afresh, which allows the split.
+    """
+    aliases = {key: f"_right_{key}" for key in keys}
+    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(per_key.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Use all shuffle partitions, which Spark would merge for rows that are small but costly."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def salted_join(
     many: DataFrame,
     few: DataFrame,
@@ -43,4 +60,4 @@ def salted_join(
     every_salt = F.explode(F.sequence(F.lit(0), shards - 1))
     left = sharded(many).select(*many.columns, salt.alias("_salt"))
     right = sharded(few).select(*few.columns, every_salt.alias("_salt"))
-    return join_null_safe(left, right, [*keys, "_salt"], "inner").drop("_salt")
+    return join_back(left, right, [*keys, "_salt"]).drop("_salt")

@@ -12,6 +12,7 @@ from climbout.model import ANNUAL, MONTHLY
 from climbout.operators.components import connected_components
 from climbout.operators.edit_distance import nearest_within_two_edits
 from climbout.operators.frames import union_all
+from climbout.operators.skew import join_back
 from climbout.plans.quality.dropped_rows import unmatched_names
 from climbout.plans.star.joins import with_airport
 from climbout.sources.scratch import materialize
@@ -49,15 +50,16 @@ def name_groups(staging: Iterable[DataFrame], airport_tables: Iterable[DataFrame
 
     uses = mentions.where(F.col("airport_id").isNotNull())
     anchors = uses.groupBy("form").agg(F.min("airport_id").alias("node"))
-    roots = connected_components(uses.join(anchors, "form").select("airport_id", "node"))
-    linked = anchors.join(roots, "node", "left").select("form", F.coalesce("root", "node").alias("root"))
+    roots = connected_components(join_back(uses, anchors, ["form"]).select("airport_id", "node"))
+    rooted = join_back(anchors, roots, ["node"], "left")
+    linked = rooted.select("form", F.coalesce("root", "node").alias("root"))
     group = F.struct("root", F.when(F.col("root").isNull(), F.col("form")).alias("form"))
-    members = materialize(
-        mentions.join(linked, "form", "left").select("place_name", "airport_id", group.alias("group"))
-    )
+    grouped = join_back(mentions, linked, ["form"], "left")
+    members = materialize(grouped.select("place_name", "airport_id", group.alias("group")))
     groups = members.groupBy("group").agg(
         F.min("place_name").alias("group_name"),
         F.count_distinct("place_name").alias("group_size"),
         F.count_distinct("airport_id").alias("airports"),
     )
-    return members.select("group", "place_name").distinct().join(groups, "group").drop("group")
+    names = members.select("group", "place_name").distinct()
+    return join_back(names, groups, ["group"]).drop("group")

@@ -14,7 +14,7 @@ from climbout.functions.numbers import is_number
 from climbout.functions.periods import is_readable
 from climbout.model import AIRLINE, ANNUAL, ANNUAL_YEARS, FIRST_MONTH, MONTHLY, NATION, Source
 from climbout.operators.pivot import with_period_key
-from climbout.plans.star.facts import place_names
+from climbout.plans.star.facts import listed_names
 
 
 def required_nulls(rows: DataFrame, source: Source, airports: DataFrame) -> DataFrame:
@@ -84,5 +84,5 @@ def _flag_accepted(places: DataFrame, source: Source, airports: DataFrame, flag:
     """Adds whether the source's load accepts ``geo``."""
     if source.name_column is None:
         return places.withColumn(flag, F.col("geo").eqNullSafe(NATION))
-    listed = place_names(airports, source).select("geo", F.lit(True).alias(flag)).distinct()
+    listed = listed_names(airports, source).withColumn(flag, F.lit(True))
     return places.join(listed, "geo", "left").withColumn(flag, F.col(flag).isNotNull())

@@ -10,7 +10,7 @@ from climbout.model import AIRLINE, ANNUAL, MONTHLY
 from climbout.plans.quality import coverage, dropped_rows, keys, suite, values
 from climbout.plans.releases.airport_edits import apply_edits, last_edits
 from climbout.plans.staging.profile import for_each_source
-from climbout.plans.star import facts
+from climbout.plans.star.facts import airline_history
 from climbout.plans.star.model import Star
 from climbout.plans.star.rebuild import StarRebuild
 from climbout.schemas import AIRPORT_EDITS, AIRPORT_LIST, MONTHLY_RELEASES, REPORT_VIEWS
@@ -124,14 +124,12 @@ def dq_monthly_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_integer_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sums that would lose a fraction in the star's whole-number columns."""
     tables = Tables(spark, data_dir)
-    monthly = facts.monthly_sums(tables.staging(MONTHLY), tables.airports)
-    return values.fractional_sums(monthly, facts.national_sums(tables.staging(AIRLINE)))
+    return values.fractional_sums(tables.staging(MONTHLY), tables.staging(AIRLINE), tables.airports)
 
 
 def dq_load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find months whose load factor disagrees with the kilometres, as when a rate is repeated."""
-    sums = facts.airline_sums(Tables(spark, data_dir).staging(AIRLINE))
-    return values.load_factor_mismatches(sums)
+    return values.load_factor_mismatches(airline_history(Tables(spark, data_dir).staging(AIRLINE)))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import add
 
@@ -9,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climbout.functions.columns import row_per_label
-from climbout.functions.numbers import truncated
+from climbout.functions.numbers import SUM_TYPE, fractional_sum
 from climbout.functions.ratios import percent
-from climbout.model import ADDITIVE_AIRLINE_MEASURES, AIRLINE, MONTHLY, SECTORS
+from climbout.model import ADDITIVE_AIRLINE_METRICS, AIRLINE, MONTHLY, SECTORS, Source
 from climbout.operators.frames import union_all
+from climbout.operators.pivot import pivot_metrics, with_date_key
+from climbout.plans.star.facts import PLACE_MONTH, is_national, resolve_airports
 from climbout.schemas import FACTS
 
 
@@ -44,32 +47,35 @@ def monthly_identities(monthly: DataFrame) -> DataFrame:
     )
 
 
-def fractional_sums(monthly_sums: DataFrame, national_sums: DataFrame) -> DataFrame:
+def fractional_sums(stg_monthly: DataFrame, stg_airline: DataFrame, airports: DataFrame) -> DataFrame:
     """The exact sums that lose a fraction in a whole-number column of the two monthly facts."""
-    monthly = monthly_sums.withColumn("fact_name", F.lit(FACTS[MONTHLY].name)).unpivot(
-        ["fact_name", "airport_id", "date_key"], list(MONTHLY.metrics), "measure", "exact_sum"
-    )
-    airline = national_sums.withColumn("fact_name", F.lit(FACTS[AIRLINE].name)).unpivot(
-        ["fact_name", "date_key"], list(ADDITIVE_AIRLINE_MEASURES), "measure", "exact_sum"
+
+    def find(rows: DataFrame, source: Source, metrics: Mapping[str, str]) -> DataFrame:
+        return (
+            pivot_metrics(with_date_key(rows, source), PLACE_MONTH, metrics, total=fractional_sum)
+            .unpivot(list(PLACE_MONTH), list(metrics), "measure", "exact_sum")
+            .where(F.col("exact_sum").isNotNull())
+            .withColumn("fact_name", F.lit(FACTS[source].name))
+        )
+
+    monthly = resolve_airports(find(stg_monthly, MONTHLY, MONTHLY.metrics), airports, MONTHLY)
+    airline = find(stg_airline, AIRLINE, ADDITIVE_AIRLINE_METRICS).where(is_national())
+    return union_all([monthly, airline]).select(
+        "fact_name", "airport_id", "date_key", "measure", F.col("exact_sum").cast("decimal(38,6)")
     )
-    fractional = union_all([monthly, airline]).where(F.col("exact_sum") != truncated("exact_sum"))
-    return fractional.withColumn("exact_sum", F.col("exact_sum").cast("decimal(38,6)"))
 
 
-def load_factor_mismatches(airline_sums: DataFrame, tolerance_points: int = 1) -> DataFrame:
+def load_factor_mismatches(history: DataFrame, tolerance_points: int = 1) -> DataFrame:
     """Months whose load factor is further than the tolerance from passenger-km over seat-km.
 
     The test is cross-multiplied in decimals, so a gap of exactly the tolerance always passes.
     """
-    flown = truncated("passenger_km").cast("decimal(19,0)")
-    offered = truncated("available_seat_km").cast("decimal(19,0)")
-    gap = F.abs(F.col("load_factor") * offered - flown * 100)
-    return airline_sums.where((offered > 0) & (gap > offered * tolerance_points)).select(
-        "geo",
-        "date_key",
-        F.col("load_factor").cast("double"),
-        percent(flown, offered).alias("implied_load_factor"),
-    )
+    flown = F.col("passenger_km").cast("decimal(19,0)")
+    offered = F.col("available_seat_km").cast("decimal(19,0)")
+    gap = F.abs(F.col("load_factor").cast(SUM_TYPE) * offered - flown * 100)
+    implied = percent("passenger_km", "available_seat_km").alias("implied_load_factor")
+    mismatches = history.where((offered > 0) & (gap > offered * tolerance_points))
+    return mismatches.select("geo", "date_key", "load_factor", implied)
 
 
 def _sector_sum() -> Column:

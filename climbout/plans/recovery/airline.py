@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climbout.functions.periods import january, year_of
 from climbout.functions.ratios import percent, ratio
-from climbout.model import ADDITIVE_AIRLINE_MEASURES, BASELINE_YEAR
+from climbout.model import ADDITIVE_AIRLINE_METRICS, BASELINE_YEAR
 from climbout.operators.baseline import in_baseline_month, in_baseline_year, like_for_like
 
 
 def measure_recovery(
     airline: DataFrame,
-    measures: Sequence[str] = ADDITIVE_AIRLINE_MEASURES,
+    measures: Iterable[str] = ADDITIVE_AIRLINE_METRICS,
     baseline_year: int = BASELINE_YEAR,
 ) -> DataFrame:
     """Each measure and year against the same months of the baseline year."""

@@ -10,9 +10,10 @@ from climbout.functions.columns import named
 from climbout.functions.ratios import percent
 from climbout.model import CELL, FIRST_MONTH, MONTHLY
 from climbout.operators.baseline import in_baseline_month
-from climbout.operators.frames import join_null_safe, latest_per_key, union_all
+from climbout.operators.frames import latest_per_key, union_all
 from climbout.operators.ordering import sequence_within
 from climbout.operators.pivot import pivot_metrics, with_date_key
+from climbout.operators.skew import join_back
 from climbout.plans.releases.notices import RELEASE_ORDER
 from climbout.plans.star.facts import PLACE_MONTH, TOTAL_PASSENGERS, place_names
 
@@ -87,7 +88,7 @@ def _rows_in_force(staging: DataFrame, notices: DataFrame) -> DataFrame:
         .where(~F.col("withdrawn"))
     )
     first_notice = notices.groupBy(*CELL).agg(F.min("vintage_key").alias("until"))
-    original = join_null_safe(staging, first_notice, CELL, "left")
+    original = join_back(staging, first_notice, CELL, "left")
     return union_all([original.withColumn("since", F.lit(BEFORE_ANY_RELEASE)), released])
 
 
@@ -98,7 +99,8 @@ def _place_changes(rows: DataFrame) -> DataFrame:
     loses one. ``total_pax`` is the change in the truncated total.
     """
     keyed = with_date_key(rows, MONTHLY).where(F.col("date_key") >= FIRST_MONTH)
-    spans = pivot_metrics(keyed, [*PLACE_MONTH, "since", "until"], TOTAL_PASSENGERS)
+    span = [*PLACE_MONTH, "since", "until"]
+    spans = pivot_metrics(keyed, span, TOTAL_PASSENGERS, total=numbers.exact_sum)
     events = spans.select(
         *PLACE_MONTH, "total_pax", F.posexplode(F.array("since", "until")).alias("ends", "since")
     ).where(F.col("since").isNotNull())

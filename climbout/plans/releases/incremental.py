@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climbout.functions.numbers import truncated
 from climbout.model import MONTHLY
 from climbout.operators.frames import union_all
 from climbout.operators.pivot import pivot_metrics, with_date_key
+from climbout.operators.skew import join_back
 from climbout.plans.star import facts
 from climbout.plans.star.calendar import calendar_through, dim_date
 from climbout.plans.star.rebuild import with_fact_id
@@ -28,7 +28,7 @@ def store_fact_and_calendar(warehouse: Warehouse, staging: DataFrame, airports:
 
 def touched_rows(staging: DataFrame, notices: DataFrame) -> DataFrame:
     """The staging rows of every place and period that some notice names."""
-    return staging.join(_touched(notices), ["ref_date", "geo"], "left_semi")
+    return join_back(staging, _touched(notices), ["ref_date", "geo"], "left_semi")
 
 
 def update_fact(
@@ -69,7 +69,7 @@ def _fresh_sums(merged_rows: DataFrame, notices: DataFrame) -> DataFrame:
     rows = union_all([merged_rows.withColumn("is_row", F.lit(True)), _touched(notices)])
     left = F.count("is_row").alias("rows_left")
     sums = pivot_metrics(with_date_key(rows, MONTHLY), facts.PLACE_MONTH, MONTHLY.metrics, left)
-    measures = F.struct(*(truncated(name).alias(name) for name in MONTHLY.metrics))
+    measures = F.struct(*MONTHLY.metrics)
     return sums.select(*facts.PLACE_MONTH, F.when(F.col("rows_left") > 0, measures).alias("new"))
 
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climbout.functions.periods import is_readable
 from climbout.model import CELL, MONTHLY
-from climbout.operators.frames import join_null_safe, latest_per_key, union_all
+from climbout.operators.frames import latest_per_key, union_all
+from climbout.operators.skew import join_back
 from climbout.schemas import STAGING, STAGING_COLUMNS
 from climbout.sources.warehouse import TableFiles, Warehouse, parts_of
 
@@ -22,8 +22,8 @@ LEDGER = "winning_notices"
 
 
 def period_part() -> Column:
-    """The folder of a cell: one per two-digit year, and one for all unreadable periods."""
-    return F.when(is_readable(MONTHLY), F.substring("ref_date", 5, 2)).otherwise("unreadable")
+    """The folder of a cell: the number where ``Mon-YY`` has its year, or -1 if there is none."""
+    return F.coalesce(F.substring("ref_date", 5, 2).try_cast("int"), F.lit(-1))
 
 
 def winning_notices(notices: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def winning_notices(notices: DataFrame) -> DataFrame:
 
 def apply_notices(staging: DataFrame, winners: DataFrame) -> DataFrame:
     """Staging after the winning notices; rows that come from one carry its ``notice_id``."""
-    untouched = join_null_safe(staging, winners.select(*CELL), CELL, "left_anti")
+    untouched = join_back(staging, winners.select(*CELL), CELL, "left_anti")
     supplied = winners.where(~F.col("withdrawn")).select(*STAGING_COLUMNS, "notice_id")
     return union_all([untouched, supplied])
 

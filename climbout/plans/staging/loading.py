@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from climbout.model import SOURCES
 from climbout.operators.frames import union_all
+from climbout.operators.skew import join_back
 from climbout.schemas import STAGING, STAGING_COLUMNS
 from climbout.sources.deliveries import FILE, HEADERS, read_delivery_table
 from climbout.sources.warehouse import TableFiles, Warehouse
@@ -66,6 +67,6 @@ def audit_deliveries(files: DataFrame) -> DataFrame:
     )
     digests = files.select("file_id", "dataset", F.sha2("csv_text", 256).alias("digest"))
     firsts = digests.groupBy("dataset", "digest").agg(F.min("file_id").alias("first_id"))
-    copies = digests.join(firsts, ["dataset", "digest"]).where(F.col("first_id") < F.col("file_id"))
+    copies = join_back(digests, firsts, ["dataset", "digest"]).where("first_id < file_id")
     copy_of = F.when(F.col("accepted"), F.col("first_id"))
     return counts.join(copies, "file_id", "left").select(*counts.columns, copy_of.alias("copy_of"))

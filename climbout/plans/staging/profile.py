@@ -11,8 +11,9 @@ from climbout.functions.numbers import is_number, number
 from climbout.functions.periods import is_readable, period_key, year_of
 from climbout.functions.ratios import percent
 from climbout.model import AIRLINE, ANNUAL, CELL, MONTHLY, NOT_AVAILABLE, SUPPRESSED, Source
-from climbout.operators.frames import join_null_safe, union_all
+from climbout.operators.frames import union_all
 from climbout.operators.pivot import with_period_key
+from climbout.operators.skew import join_back
 
 # What one reporting unit files for one period: a handful of rows, one per metric.
 FILING = ("ref_date", "geo", "unit_id")
@@ -68,7 +69,7 @@ def repeated_cells(rows: DataFrame, source: Source) -> DataFrame:
     surplus = F.count("*") - F.bit_count(F.bit_or(_metric_bit(source)))
     suspects = rows.groupBy(*FILING).agg(surplus.alias("surplus")).where(F.col("surplus") > 0)
     return (
-        join_null_safe(rows, suspects, FILING, "left_semi")
+        join_back(rows, suspects, FILING, "left_semi")
         .groupBy(*CELL, "raw_value")
         .count()
         .groupBy(*CELL)
@@ -124,7 +125,7 @@ def metric_labels(rows: DataFrame, source: Source) -> DataFrame:
     )
     units = rows.groupBy("metric", "scalar_factor").agg(F.count("*").alias("row_count"))
     labels = units.groupBy("metric").agg(F.sum("row_count").alias("label_rows"))
-    return join_null_safe(units, labels, ["metric"], "inner").select(
+    return join_back(units, labels, ["metric"]).select(
         "metric",
         "scalar_factor",
         measure.alias("measure"),

@@ -12,11 +12,21 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climbout.functions.numbers import truncated
+from climbout.functions.numbers import exact_sum, sum_of_whole_parts
 from climbout.functions.periods import is_readable, year_of
-from climbout.model import AIRLINE, ANNUAL, ANNUAL_YEARS, FIRST_MONTH, MONTHLY, NATION, Source
+from climbout.model import (
+    ADDITIVE_AIRLINE_METRICS,
+    AIRLINE,
+    ANNUAL,
+    ANNUAL_YEARS,
+    FIRST_MONTH,
+    MONTHLY,
+    NATION,
+    Source,
+)
 from climbout.operators.constraints import conform
-from climbout.operators.pivot import pivot_metrics, with_date_key
+from climbout.operators.pivot import metric_total, pivot_metrics, with_date_key
+from climbout.operators.skew import join_back
 from climbout.schemas import FACT_AIRLINE_MONTHLY, FACT_AIRPORT_ANNUAL, FACT_AIRPORT_MONTHLY
 
 PLACE_MONTH = ("geo", "date_key")
@@ -28,6 +38,10 @@ def place_names(airports: DataFrame, source: Source) -> DataFrame:
     return airports.select("airport_id", F.col(source.name_column).alias("geo"))
 
 
+def listed_names(airports: DataFrame, source: Source) -> DataFrame:
+    return place_names(airports, source).select("geo").distinct()
+
+
 def resolve_airports(rows: DataFrame, airports: DataFrame, source: Source) -> DataFrame:
     """Adds ``airport_id`` by exact name. Unlisted places drop out; a shared name counts for each."""
     return rows.join(place_names(airports, source), "geo")
@@ -39,19 +53,14 @@ def fact_airport_annual(
     """Five measures per airport and year. Each number is truncated before it is added."""
     in_range = stg_annual.where(F.col("ref_date").isin([f"{year:04d}" for year in years]))
     keyed = in_range.withColumn("year", F.col("ref_date").try_cast("int"))
-    sums = pivot_metrics(keyed, ["geo", "year"], ANNUAL.metrics, truncate_each=True)
+    sums = pivot_metrics(keyed, ["geo", "year"], ANNUAL.metrics, total=sum_of_whole_parts)
     return conform(resolve_airports(sums, airports, ANNUAL), FACT_AIRPORT_ANNUAL)
 
 
-def monthly_sums(stg_monthly: DataFrame, airports: DataFrame) -> DataFrame:
-    """The monthly fact with its sums still exact."""
-    sums = pivot_metrics(with_date_key(stg_monthly, MONTHLY), PLACE_MONTH, MONTHLY.metrics)
-    return resolve_airports(sums, airports, MONTHLY)
-
-
 def fact_airport_monthly(stg_monthly: DataFrame, airports: DataFrame) -> DataFrame:
     """Six measures per airport and month. Numbers are added exactly, then truncated."""
-    return conform(monthly_sums(stg_monthly, airports), FACT_AIRPORT_MONTHLY)
+    sums = pivot_metrics(with_date_key(stg_monthly, MONTHLY), PLACE_MONTH, MONTHLY.metrics)
+    return conform(resolve_airports(sums, airports, MONTHLY), FACT_AIRPORT_MONTHLY)
 
 
 def rows_of_measures(staging: DataFrame, source: Source, measures: Collection[str]) -> DataFrame:
@@ -62,36 +71,35 @@ def rows_of_measures(staging: DataFrame, source: Source, measures: Collection[st
 def unreadable_period_rows(stg_monthly: DataFrame, airports: DataFrame) -> DataFrame:
     """Rows of listed airports that the monthly fact must leave out, each once."""
     unreadable = stg_monthly.where(~is_readable(MONTHLY))
-    listed = unreadable.join(place_names(airports, MONTHLY), "geo", "left_semi")
-    return listed.select(*stg_monthly.columns)
+    return join_back(unreadable, listed_names(airports, MONTHLY), ["geo"], "left_semi")
 
 
-def airline_sums(stg_airline: DataFrame) -> DataFrame:
-    """The exact sum of each airline metric per place and month, with ``source_rows``."""
-    keyed = with_date_key(stg_airline.where(F.col("geo").isNotNull()), AIRLINE)
-    return pivot_metrics(keyed, PLACE_MONTH, AIRLINE.metrics, F.count("*").alias("source_rows"))
+def airline_history(stg_airline: DataFrame) -> DataFrame:
+    """Eight measures per place as written and month, with the ``source_rows`` behind them.
 
+    All but the load factor are truncated after adding.
+    """
+    sums = pivot_metrics(
+        with_date_key(stg_airline.where(F.col("geo").isNotNull()), AIRLINE),
+        PLACE_MONTH,
+        ADDITIVE_AIRLINE_METRICS,
+        F.count("*").alias("source_rows"),
+        metric_total(AIRLINE.metrics["load_factor"], exact_sum).cast("double").alias("load_factor"),
+    )
+    return sums.select(*PLACE_MONTH, "source_rows", *AIRLINE.metrics)
 
-def national_sums(
-    stg_airline: DataFrame, nation: str = NATION, first_month: int = FIRST_MONTH
-) -> DataFrame:
-    """The airline fact with its sums still exact."""
-    national = stg_airline.where(F.col("geo") == nation)
-    return airline_sums(national).where(F.col("date_key") >= first_month)
+
+def is_national(nation: str = NATION, first_month: int = FIRST_MONTH) -> Column:
+    """Whether a place and month belongs in the airline fact."""
+    return (F.col("geo") == nation) & (F.col("date_key") >= first_month)
 
 
 def fact_airline_monthly(
     stg_airline: DataFrame, nation: str = NATION, first_month: int = FIRST_MONTH
 ) -> DataFrame:
-    """Eight national measures per month; all but the load factor are truncated after adding."""
-    return conform(national_sums(stg_airline, nation, first_month), FACT_AIRLINE_MONTHLY)
-
-
-def airline_history(stg_airline: DataFrame) -> DataFrame:
-    """The measures of the airline fact for every place as written and every month."""
-    typed = {name: truncated(name) for name in AIRLINE.metrics}
-    typed["load_factor"] = F.col("load_factor").cast("double")
-    return airline_sums(stg_airline).withColumns(typed)
+    """The airline history of the whole country. Spark moves the filter down to the scan."""
+    national = airline_history(stg_airline).where(is_national(nation, first_month))
+    return conform(national, FACT_AIRLINE_MONTHLY)
 
 
 def fact_period(source: Source) -> Column:
@@ -99,7 +107,6 @@ def fact_period(source: Source) -> Column:
 
 
 def fact_year(source: Source) -> Column:
-    """The year of a fact row. Facts are stored in one folder per year."""
     return F.col("year") if source is ANNUAL else year_of()
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climbout.model import AIRLINE, ANNUAL, BASELINE_YEAR, MONTHLY, Source
+from climbout.model import AIRLINE, ANNUAL, BASELINE_YEAR, MONTHLY
 from climbout.plans.star import calendar, facts, joins, rebuild
 from climbout.plans.star.model import Star
 from climbout.schemas import AIRPORT_LIST, DIM_AIRPORT, DIM_DATE, FACTS, UNREADABLE_PERIODS
@@ -62,7 +62,7 @@ def fact_airport_annual(
     """Store passengers by sector and flights per listed airport and year, 2019 to 2024."""
     tables = Tables(spark, data_dir)
     fact = facts.fact_airport_annual(tables.staging(ANNUAL), tables.airports)
-    return _store_fact(fact, ANNUAL, out_dir)
+    return Warehouse(spark, out_dir).replace(FACTS[ANNUAL].name, fact)
 
 
 def fact_airport_monthly(
@@ -86,7 +86,7 @@ def fact_airline_monthly(
 ) -> DataFrame:
     """Store the national airline operating and financial figures per month from 2019."""
     fact = facts.fact_airline_monthly(Tables(spark, data_dir).staging(AIRLINE))
-    return _store_fact(fact, AIRLINE, out_dir)
+    return Warehouse(spark, out_dir).replace(FACTS[AIRLINE].name, fact)
 
 
 def pivot_airline_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +110,3 @@ def star_join_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the annual fact to the airports and the month calendar without multiplying its rows."""
     star = Star(spark, data_dir)
     return joins.star_join_annual(star.annual, star.airports, star.calendar)
-
-
-def _store_fact(fact: DataFrame, source: Source, out_dir: str | None) -> DataFrame:
-    warehouse = Warehouse(fact.sparkSession, out_dir)
-    return warehouse.replace(FACTS[source].name, fact, facts.fact_year(source))

@@ -7,9 +7,10 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from climbout.functions.periods import year_of
 from climbout.model import AIRLINE, ANNUAL, MONTHLY, Source
 from climbout.operators.constraints import conform, require_constraints
 from climbout.operators.frames import union_all
@@ -35,7 +36,11 @@ def write_checked(
 
 def with_fact_id(fact: DataFrame, table: Table) -> DataFrame:
     """Dense ids from 1 in grain order: the same data always gets the same ids."""
-    return number_rows(fact, table.keys[0], "fact_id")
+    (grain,) = table.keys
+    if grain == ("date_key",):
+        # A century of months at most, which one task can number.
+        return fact.select(F.row_number().over(Window.orderBy(*grain)).alias("fact_id"), "*")
+    return number_rows(fact, grain, "fact_id")
 
 
 class StarRebuild:
@@ -88,11 +93,10 @@ class StarRebuild:
         return files
 
     def _build(self, table: Table) -> TableFiles:
-        source = next((source for source, fact in FACTS.items() if fact is table), None)
-        if source is None:
-            return write_checked(self.warehouse, table, self.rows(table))
-        rows = with_fact_id(self.rows(table), table)
-        return write_checked(self.warehouse, table.with_fact_id(), rows, facts.fact_year(source))
+        rows, part = self.rows(table), year_of() if table is FACTS[MONTHLY] else None
+        if table in FACTS.values():
+            rows, table = with_fact_id(rows, table), table.with_fact_id()
+        return write_checked(self.warehouse, table, rows, part)
 
 
 def abandon_midway(rebuild: StarRebuild, written_year: int) -> None:
@@ -101,9 +105,8 @@ def abandon_midway(rebuild: StarRebuild, written_year: int) -> None:
     The dimensions and the annual fact are complete; one year of the monthly fact is on disk.
     """
     rebuild.complete(*DIMENSIONS, FACTS[ANNUAL])
-    year = facts.fact_year(MONTHLY)
-    fragment = rebuild.rows(FACTS[MONTHLY]).where(year == written_year)
-    rebuild.warehouse.write(FACTS[MONTHLY].name, fragment, year)
+    fragment = rebuild.rows(FACTS[MONTHLY]).where(year_of() == written_year)
+    rebuild.warehouse.write(FACTS[MONTHLY].name, fragment, year_of())
 
 
 def table_summary(warehouse: Warehouse) -> DataFrame:

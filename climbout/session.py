@@ -12,6 +12,21 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column operation doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A full run compiles several hundred classes, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# On one machine jobs are short, and these cut their fixed cost.
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.shuffle.partitions": "8",
+}
+
 SQL_DEFAULTS = {
     # Staging compresses to a few bytes per row, so a small file is already worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
@@ -24,12 +39,17 @@ SQL_DEFAULTS = {
 }
 
 
+def is_single_machine(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with this library's defaults for whatever the cluster and caller leave unset."""
+    """A session tuned for these jobs. The SQL defaults apply only where nothing else is set."""
+    local = LOCAL_SETTINGS if master and is_single_machine(master) else {}
     builder = SparkSession.builder.appName("climbout")
-    builder = builder.config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = builder.config(map={**STARTUP_SETTINGS, **local, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:

@@ -1,7 +1,7 @@
 """Reading CSV deliveries, from a table of file texts or from a folder of files.
 
 Both readers return one row per data line, with ``file_id``, ``dataset``, ``file_name``, ``line``,
-``file_fault``, ``line_fault`` and the decoded ``record``, which is null if there is a fault. A
+``file_fault``, ``line_fault`` and the decoded ``record``, all null if there is a fault. A
 rejected file gives a single row, as does an accepted file without data, and there ``line`` is null.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from climbout.functions import csv_lines
 from climbout.model import SOURCES
+from climbout.operators.skew import join_back
 
 # Staging columns and their CSV headers. The header of the metric depends on the dataset.
 HEADERS = {
@@ -67,7 +68,7 @@ def read_delivery_folder(spark: SparkSession, csv_dir: str) -> DataFrame:
     is_header = F.col("place") == F.col("header_place")
     has_data = F.col("file_fault").isNull() & (F.col("line_count") > 1)
     kept = F.when(has_data, ~is_header & F.col("line").isNotNull()).otherwise(is_header)
-    body = lines.join(_with_layout(headers), list(FILE)).where(kept)
+    body = join_back(lines, _with_layout(headers), FILE).where(kept)
     return _decoded(body.withColumn("line", F.when(has_data, F.col("line"))))
 
 
@@ -102,11 +103,12 @@ def _decoded(lines: DataFrame) -> DataFrame:
     fault = F.when(~csv_lines.is_well_quoted("line", "fields"), "broken_quoting").when(
         has_line & (F.size("fields") != F.col("width")), "wrong_field_count"
     )
-    chosen = [F.element_at("fields", F.col("positions")[index]) for index in range(len(HEADERS))]
-    texts = F.struct(*map(csv_lines.field_text, chosen)).cast(RECORD_SCHEMA)
-    record = F.when(has_line & F.col("line_fault").isNull(), texts)
+    # As one loop and not six expressions, the generated code stays small enough to be JIT-compiled.
+    texts = F.transform("positions", lambda at: csv_lines.field_text(F.element_at("fields", at)))
+    record = F.struct(*(F.get("texts", index) for index in range(len(RECORD_SCHEMA))))
     return (
         lines.withColumn("fields", csv_lines.raw_fields("line"))
         .withColumn("line_fault", fault)
-        .select(*FILE, "line", "file_fault", "line_fault", record.alias("record"))
+        .withColumn("texts", F.when(has_line & F.col("line_fault").isNull(), texts))
+        .select(*FILE, "line", "file_fault", "line_fault", record.cast(RECORD_SCHEMA).alias("record"))
     )

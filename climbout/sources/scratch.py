@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
+from climbout.session import is_single_machine
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -16,7 +15,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not _SINGLE_MACHINE.fullmatch(context.master):
+        if not is_single_machine(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="climbout-")
     if context.getCheckpointDir() is None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from climbout.model import SOURCES, Source
 from climbout.schemas import AIRPORT_LIST, DIM_AIRPORT, SOURCE_FILES, STAGING, Table
+from climbout.session import run_together
 from climbout.sources.deliveries import read_delivery_folder, read_delivery_table
 from climbout.sources.warehouse import Warehouse
 
@@ -36,8 +37,7 @@ class Tables:
 
     def checked_staging(self) -> dict[Source, DataFrame]:
         """The staging tables, after ``require_columns`` has passed each."""
-        for table in STAGING.values():
-            self.require_columns(table)
+        run_together(self.spark, self.require_columns, STAGING.values())
         return self.all_staging()
 
     @cached_property

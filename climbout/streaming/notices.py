@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from climbout.functions.periods import is_readable
 from climbout.model import CELL, MONTHLY, NOT_AVAILABLE, SUPPRESSED
-from climbout.operators.frames import join_null_safe, union_all
+from climbout.operators.frames import union_all
+from climbout.operators.skew import join_back
 from climbout.plans.releases.notices import RELEASE_ORDER, period_part
 from climbout.schemas import MONTHLY_RELEASES
 from climbout.sources.scratch import materialize
@@ -49,7 +50,7 @@ def upsert_figures(warehouse: Warehouse, changed: DataFrame) -> dict[str, TableF
         return {FIGURES_TABLE: warehouse.write(FIGURES_TABLE, in_force, part)}
 
     def upsert(stored: DataFrame) -> DataFrame:
-        return union_all([join_null_safe(stored, changed.select(*CELL), CELL, "left_anti"), in_force])
+        return union_all([join_back(stored, changed.select(*CELL), CELL, "left_anti"), in_force])
 
     return {FIGURES_TABLE: warehouse.rewrite(FIGURES_TABLE, parts_of(changed, part), part, upsert)}
 

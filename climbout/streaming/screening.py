@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climbout.functions.numbers import SUM_TYPE, truncated
+from climbout.functions.numbers import SUM_TYPE, exact_sum, truncated
 from climbout.functions.periods import in_years, year_of
 from climbout.functions.ratios import percent
 from climbout.model import MONTHLY
@@ -36,7 +36,8 @@ def province_recovery_stream(airports: DataFrame) -> Stream:
 def add_rows(warehouse: Warehouse, rows: DataFrame, airports: DataFrame) -> dict[str, TableFiles]:
     """Add a batch of staging rows to the stored sums, and redo the years it touches."""
     year = year_of()
-    arrived = pivot_metrics(with_date_key(rows, MONTHLY), PLACE_MONTH, TOTAL_PASSENGERS)
+    keyed = with_date_key(rows, MONTHLY)
+    arrived = pivot_metrics(keyed, PLACE_MONTH, TOTAL_PASSENGERS, total=exact_sum)
     written = warehouse.write_all(
         {SUMS_TABLE: arrived, QUARANTINE: unreadable_period_rows(rows, airports)}, {SUMS_TABLE: year}
     )

@@ -91,6 +91,11 @@ def defined_rows(name, data_dir):
     return select_defined("*", name, data_dir)
 
 
+def plan_of(frame):
+    """The physical plan as text; after an action, the plan that ran."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def rows_of(frame, *columns):
     """The frame's rows as tuples, in a fixed order."""
     return in_order((frame.select(*columns) if columns else frame).collect())

@@ -1,3 +1,4 @@
+import random
 import re
 import sys
 import unicodedata
@@ -17,7 +18,7 @@ BAD_MONTHS = ["jan-19", "2019-01", "Jan-2019", "Jan-xx", "Jan-19\n", " Jan-19",
 
 def evaluate(spark, expression, texts):
     frame = spark.createDataFrame([(text,) for text in texts], "text string")
-    return dict(frame.select("text", expression).collect())
+    return dict(frame.groupBy("text").agg(expression).collect())
 
 
 def test_numbers_are_strict_and_never_default_to_zero(spark):
@@ -27,13 +28,25 @@ def test_numbers_are_strict_and_never_default_to_zero(spark):
     expected = {text: Decimal(value) for text, value in valid.items()} | dict.fromkeys(invalid)
     assert evaluate(spark, numbers.number("text"), expected) == expected
 
-    rebuilt = numbers.from_parts(numbers.whole_part("text"), numbers.millionths("text"))
-    assert evaluate(spark, rebuilt, expected) == expected
+    assert evaluate(spark, numbers.exact_sum("text", where="true"), expected) == expected
+
+
+def test_sums_of_mixed_signs_are_exact(spark):
+    rng = random.Random(1)
+    texts = ["-2", "1", "0.5", "-0.5", "-1.999999", "0.000001", "2.75", "-0", "9" * 15 + ".999999"]
+    groups = [rng.choices(texts, k=rng.randint(1, 6)) for _ in range(500)]
+    rows = [(index, text) for index, group in enumerate(groups) for text in group]
+    totals = (numbers.exact_sum, numbers.truncated_sum, numbers.fractional_sum)
+    by_group = spark.createDataFrame(rows, "id int, text string").groupBy("id")
+    exact = [sum(map(Decimal, group)) for group in groups]
+    assert sorted(by_group.agg(*(total("text", "true") for total in totals)).collect()) == [
+        (index, total, int(total), total if total % 1 else None) for index, total in enumerate(exact)
+    ]
 
 
 def test_whole_parts_are_cut_toward_zero(spark):
     expected = {"12.7": 12, "-12.7": -12, "-0.5": 0, " 3.9 ": 3}
-    assert evaluate(spark, numbers.whole_part("text"), expected) == expected
+    assert evaluate(spark, numbers.sum_of_whole_parts("text", where="true"), expected) == expected
 
 
 @pytest.mark.parametrize(

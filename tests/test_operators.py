@@ -10,13 +10,12 @@ from climbout.operators import ordering
 from climbout.operators.components import connected_components
 from climbout.operators.constraints import ConstraintError, require_constraints, violations
 from climbout.operators.edit_distance import nearest_within_two_edits
-from climbout.operators.frames import join_null_safe
 from climbout.operators.kmeans import with_cluster
 from climbout.operators.raking import fit_margins
-from climbout.operators.skew import salted_join
+from climbout.operators.skew import join_back, salted_join
 from climbout.schemas import Table
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +58,24 @@ class TestOrdering:
 def test_salted_join_equals_a_plain_join(spark, skewed):
     few = spark.createDataFrame([("hot", 1), ("hot", 2), (None, 3), ("a", 4), ("?", 5)], "g string, w int")
     found = salted_join(skewed, few, ["g"], spread_by="id", rows_per_shard=20)
-    assert rows_of(found) == rows_of(join_null_safe(skewed, few, ["g"], "inner"))
+    assert rows_of(found) == rows_of(skewed.join(few, skewed.g.eqNullSafe(few.g)).drop(few.g))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_spark_splits_the_hot_key_of_a_join_back(spark, how, hot_key):
+    session = spark.newSession()
+    for key, value in {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }.items():
+        session.conf.set(key, value)
+    rows = session.range(0, 60_000, numPartitions=8).selectExpr("id", f"IF(id % 3 = 0, {hot_key}, id) k")
+    joined = join_back(rows, rows.groupBy("k").agg(F.min("id").alias("first")), ["k"], how)
+    assert len(joined.collect()) == (0 if how == "left_anti" else 60_000)
+    assert "skew=true" in plan_of(joined)
 
 
 def test_components_span_long_chains_and_busy_nodes(spark):
