@@ -24,6 +24,12 @@ CELL = ("ref_date", "geo", "unit_id", "metric")
 # Route sectors and the fact columns that hold their passengers.
 SECTORS = {"domestic": "domestic_pax", "transborder": "transborder_pax", "intl": "intl_pax"}
 
+# The published monthly totals and the parts that should add up to each.
+MONTHLY_IDENTITIES = {
+    "sectors": ("total_pax", tuple(SECTORS.values())),
+    "screened": ("total_screened", ("total_pax", "non_pax")),
+}
+
 
 @dataclass(frozen=True, eq=False)
 class Source:

@@ -40,7 +40,7 @@ def in_prior_year_month(value: str, series: Sequence[str]) -> Column:
 
 
 class LikeForLike(NamedTuple):
-    months: Column
+    pairs: Column
     amount: Column
     baseline: Column
 
@@ -49,7 +49,7 @@ def like_for_like(value: str, baseline: str) -> LikeForLike:
     """Aggregates over the rows that have both figures, which keeps incomplete years fair."""
     both = F.col(value).isNotNull() & F.col(baseline).isNotNull()
     return LikeForLike(
-        months=F.count(F.when(both, 1)),
+        pairs=F.count(F.when(both, 1)),
         amount=F.sum(F.when(both, F.col(value))),
         baseline=F.sum(F.when(both, F.col(baseline))),
     )

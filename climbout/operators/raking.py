@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 TOLERANCE = 1e-12
 MAX_STEPS = 1_000
 
-# Ships this module with its tasks, so that executors need NumPy but not this package.
+# Ships this module with its tasks, so that executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -23,14 +23,17 @@ def raked(cells: Column, row_weights: Column, column_totals: Column) -> Column:
     ``cells`` is the table flattened row by row, and so is the result. The grand total is shared
     among the rows by ``row_weights``. All tables have one shape, and all numbers are positive.
     """
+    return F.arrow_udf(_rake_batch, "array<double>")(cells, row_weights, column_totals)
 
-    @F.pandas_udf("array<double>")
-    def rake(cells: pd.Series, weights: pd.Series, totals: pd.Series) -> pd.Series:
-        weight, total = np.stack(weights).astype(float), np.stack(totals).astype(float)
-        tables = np.stack(cells).astype(float).reshape(len(cells), weight.shape[1], total.shape[1])
-        return pd.Series(list(fit_margins(tables, weight, total).reshape(len(cells), -1)))
 
-    return rake(cells, row_weights, column_totals)
+def _rake_batch(cells: pa.Array, weights: pa.Array, totals: pa.Array) -> pa.Array:
+    cell, weight, total = (
+        lists.flatten().to_numpy().astype(float).reshape(len(lists), -1)
+        for lists in (cells, weights, totals)
+    )
+    fitted = fit_margins(cell.reshape(len(cell), weight.shape[1], total.shape[1]), weight, total)
+    offsets = np.arange(len(cell) + 1, dtype=np.int32) * cell.shape[1]
+    return pa.ListArray.from_arrays(offsets, fitted.ravel())
 
 
 def fit_margins(tables: np.ndarray, row_weights: np.ndarray, totals: np.ndarray) -> np.ndarray:

@@ -13,6 +13,7 @@ from climbout.functions.ratios import percent
 from climbout.model import BASELINE_YEAR
 from climbout.plans.models.series import array_median
 from climbout.plans.recovery.monthly import rated_months
+from climbout.sources.scratch import materialize
 
 FORECAST_TABLE = "passenger_forecast"
 ERROR_TABLE = "passenger_forecast_errors"
@@ -111,7 +112,7 @@ def full_recovery_outlook(
     expected or earliest is, and else ``stalled``. Airports that fell silent over a year ago are
     ``not_reporting``, and those with ``too_few_months`` get no forecast either.
     """
-    fits = _recent_lines(totals, fit_months)
+    fits = materialize(_recent_lines(totals, fit_months))
     # The month that most airports end on; the very latest could be a single mistyped period.
     present = fits.agg(F.mode("last_index", deterministic=True)).scalar()
     silent_for = F.greatest(F.col("present") - F.col("last_index"), F.lit(0))

@@ -21,3 +21,9 @@ def place_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     staging = [tables.staging(ANNUAL), tables.staging(MONTHLY)]
     return matching.name_groups(staging, [tables.airports, tables.read(AIRPORT_EDITS)])
+
+
+def traffic_lost_to_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the screened passengers each airport loses to variant spellings of its name."""
+    tables = Tables(spark, data_dir)
+    return matching.dropped_traffic(tables.staging(MONTHLY), tables.airports)

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climbout.functions.names import folded
+from climbout.functions.ratios import percent
 from climbout.model import ANNUAL, MONTHLY
 from climbout.operators.components import connected_components
 from climbout.operators.edit_distance import nearest_within_two_edits
 from climbout.operators.frames import union_all
+from climbout.operators.pivot import pivot_metrics, with_date_key
 from climbout.operators.skew import join_back
 from climbout.plans.quality.dropped_rows import unmatched_names
+from climbout.plans.star import facts
 from climbout.plans.star.joins import with_airport
 from climbout.sources.scratch import materialize
 
@@ -32,15 +35,44 @@ def suggest_airports(stg_monthly: DataFrame, airports: DataFrame) -> DataFrame:
     return described.select("geo", "airport_id", name, "distance", "row_count")
 
 
+def dropped_traffic(stg_monthly: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per airport, the passengers that the monthly load drops under a variant of its names.
+
+    A variant is an unlisted name that folds to the same form as one of the airport's two names. Forms
+    that several airports have are ambiguous and credited to none. This ranks the repairs by effect.
+    """
+    rows = with_date_key(facts.rows_of_measures(stg_monthly, MONTHLY, ["total_pax"]), MONTHLY)
+    places = pivot_metrics(rows, ["geo"], facts.TOTAL_PASSENGERS).dropna()
+    loaded = facts.resolve_airports(places, airports, MONTHLY)
+    listed = facts.listed_names(airports, MONTHLY).withColumn("listed", F.lit(True))
+    variants = places.join(listed, "geo", "left").where(F.col("listed").isNull())
+    owners = (
+        _names_used(airports)
+        .groupBy(folded("place_name").alias("form"))
+        .agg(F.min("airport_id").alias("airport_id"), F.max("airport_id").alias("last_id"))
+        .where((F.col("airport_id") == F.col("last_id")) & (F.col("form") != ""))
+    )
+    dropped = (
+        join_back(variants.withColumn("form", folded("geo")), owners, ["form"])
+        .groupBy("airport_id")
+        .agg(F.count("*").alias("spellings"), F.sum("total_pax").alias("dropped_pax"))
+    )
+    everything = F.col("dropped_pax") + F.zeroifnull("total_pax")
+    return dropped.join(loaded, "airport_id", "left").select(
+        *dropped.columns,
+        F.col("total_pax").alias("loaded_pax"),
+        percent("dropped_pax", everything).alias("dropped_pct"),
+    )
+
+
 def name_groups(staging: Iterable[DataFrame], airport_tables: Iterable[DataFrame]) -> DataFrame:
     """Every name with its group: all names linked through a shared airport or folded form.
 
     Names with one folded form are a single node from the start, and only forms that an airport uses
     can link further. So the graph has one node per airport, and edges only where they share a form.
     """
-    both_names = F.explode(F.array(ANNUAL.name_column, MONTHLY.name_column)).alias("place_name")
     mentions = union_all(
-        [rows.select("airport_id", both_names) for rows in airport_tables]
+        [_names_used(rows) for rows in airport_tables]
         + [rows.select(F.col("geo").alias("place_name")) for rows in staging]
     )
     # A name without letters or digits stands for itself, and can equal no folded form.
@@ -63,3 +95,8 @@ def name_groups(staging: Iterable[DataFrame], airport_tables: Iterable[DataFrame
     )
     names = members.select("group", "place_name").distinct()
     return join_back(names, groups, ["group"]).drop("group")
+
+
+def _names_used(airports: DataFrame) -> DataFrame:
+    both = F.array(ANNUAL.name_column, MONTHLY.name_column)
+    return airports.select("airport_id", F.explode(both).alias("place_name"))

@@ -3,15 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climbout.functions.columns import row_per_label
+from climbout.functions.columns import named, row_per_label
 from climbout.functions.numbers import is_number
 from climbout.functions.periods import month_index, months_since, year_of
 from climbout.functions.ratios import percent_to_one_decimal
-from climbout.model import ANNUAL_YEARS, FIRST_MONTH, MONTHLY, NOT_AVAILABLE, SUPPRESSED, Source
+from climbout.model import (
+    ANNUAL_YEARS,
+    FIRST_MONTH,
+    MONTHLY,
+    MONTHLY_IDENTITIES,
+    NOT_AVAILABLE,
+    SUPPRESSED,
+    Source,
+)
 from climbout.operators.frames import union_all
 from climbout.operators.pivot import with_date_key
 from climbout.plans.star.calendar import last_month
@@ -127,3 +137,32 @@ def gap_reasons(stg_monthly: DataFrame, airports: DataFrame) -> DataFrame:
     return resolve_airports(gaps, airports, MONTHLY).select(
         "airport_id", "date_key", "measure", "source_rows", reason.alias("reason")
     )
+
+
+def derivable_suppressions(stg_monthly: DataFrame, airports: DataFrame) -> DataFrame:
+    """The confidential measures that a reader of the monthly fact could work out from the others.
+
+    A measure is exposed if it is the only unknown of an identity, at once or after the other
+    identity has given away the passenger total that both contain. The values are not returned.
+    """
+    evidence = {name: strongest_evidence(label) for name, label in MONTHLY.metrics.items()}
+
+    def solvable(measure: str, known: Mapping[str, Column]) -> Column:
+        terms = ({total, *parts} for total, parts in MONTHLY_IDENTITIES.values())
+        others = (sorted(names - {measure}) for names in terms if measure in names)
+        return reduce(or_, (reduce(and_, map(known.get, names)) for names in others))
+
+    known = {name: F.col(name) == EVIDENCE.index("number") for name in evidence}
+    known["total_pax"] = known["total_pax"] | solvable("total_pax", known)
+    exposed = {
+        name: {"exposed": (F.col(name) == EVIDENCE.index("suppressed")) & solvable(name, known)}
+        for name in evidence
+    }
+    found = (
+        with_date_key(stg_monthly, MONTHLY)
+        .groupBy(*PLACE_MONTH)
+        .agg(*named(evidence))
+        .select(*PLACE_MONTH, row_per_label("measure", exposed))
+        .where("exposed")
+    )
+    return resolve_airports(found, airports, MONTHLY).select("airport_id", "date_key", "measure")

@@ -106,6 +106,12 @@ def dq_gap_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.gap_reasons(tables.staging(MONTHLY), tables.airports)
 
 
+def dq_derivable_suppressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List confidential monthly figures that the report's other figures would give away."""
+    tables = Tables(spark, data_dir)
+    return coverage.derivable_suppressions(tables.staging(MONTHLY), tables.airports)
+
+
 def dq_component_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the annual facts whose three sectors do not add up to the published total."""
     return values.component_variance(Star(spark, data_dir).annual)

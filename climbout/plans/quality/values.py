@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import add
 
@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from climbout.functions.columns import row_per_label
 from climbout.functions.numbers import SUM_TYPE, fractional_sum
 from climbout.functions.ratios import percent
-from climbout.model import ADDITIVE_AIRLINE_METRICS, AIRLINE, MONTHLY, SECTORS, Source
+from climbout.model import (
+    ADDITIVE_AIRLINE_METRICS,
+    AIRLINE,
+    MONTHLY,
+    MONTHLY_IDENTITIES,
+    SECTORS,
+    Source,
+)
 from climbout.operators.frames import union_all
 from climbout.operators.pivot import pivot_metrics, with_date_key
 from climbout.plans.star.facts import PLACE_MONTH, is_national, resolve_airports
@@ -22,7 +29,7 @@ from climbout.schemas import FACTS
 def component_variance(annual: DataFrame) -> DataFrame:
     """Annual facts whose sectors miss the published total. A null is never taken as 0."""
     columns = ("airport_id", "year", *SECTORS.values(), "total_pax")
-    variance = _sector_sum() - F.col("total_pax")
+    variance = _sum_of(SECTORS.values()) - F.col("total_pax")
     return annual.select(*columns, variance.alias("variance")).where(F.col("variance") != 0)
 
 
@@ -34,11 +41,8 @@ def nonpositive_totals(annual: DataFrame) -> DataFrame:
 def monthly_identities(monthly: DataFrame) -> DataFrame:
     """Monthly facts whose sectors miss the passengers, or whose people miss the screened total."""
     rules = {
-        "sectors": {"component_sum": _sector_sum(), "published_total": "total_pax"},
-        "screened": {
-            "component_sum": F.col("total_pax") + F.col("non_pax"),
-            "published_total": "total_screened",
-        },
+        name: {"component_sum": _sum_of(parts), "published_total": total}
+        for name, (total, parts) in MONTHLY_IDENTITIES.items()
     }
     return (
         monthly.select("airport_id", "date_key", row_per_label("rule_name", rules))
@@ -78,5 +82,5 @@ def load_factor_mismatches(history: DataFrame, tolerance_points: int = 1) -> Dat
     return mismatches.select("geo", "date_key", "load_factor", implied)
 
 
-def _sector_sum() -> Column:
-    return reduce(add, map(F.col, SECTORS.values()))
+def _sum_of(measures: Iterable[str]) -> Column:
+    return reduce(add, map(F.col, measures))

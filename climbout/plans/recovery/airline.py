@@ -25,7 +25,7 @@ def measure_recovery(
         .withColumn("baseline", in_baseline_month("amount", ["measure"], baseline_year))
         .groupBy(year_of().alias("year"), "measure")
         .agg(
-            sums.months.cast("int").alias("months"),
+            sums.pairs.cast("int").alias("months"),
             sums.amount.alias("amount"),
             sums.baseline.alias("baseline"),
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from climbout.functions.columns import named, row_per_label
 from climbout.functions.ratios import percent
 from climbout.model import ANNUAL, BASELINE_YEAR, PANDEMIC_YEAR, REPORT_YEAR, SECTORS
-from climbout.operators.baseline import in_baseline_year
+from climbout.operators.baseline import in_baseline_year, like_for_like
 from climbout.operators.frames import union_all
 from climbout.operators.ordering import summarize_with_median
 
@@ -59,6 +59,45 @@ def system_recovery(annual: DataFrame, baseline_year: int = BASELINE_YEAR) -> Da
     )
 
 
+def coverage_bridge(annual: DataFrame, baseline_year: int = BASELINE_YEAR) -> DataFrame:
+    """Walks from the system's baseline to each year's total, to show what the headline rests on.
+
+    ``baseline_pax + change_pax + new_pax - silent_pax`` is ``total_pax``. The change is that of the
+    airports with a total in both years, new ones had none in the baseline year, and silent ones have
+    none now. ``like_for_like_pct`` is the recovery of the first kind alone.
+    """
+    paired = like_for_like("total_pax", "baseline_pax")
+    whole_baseline = {
+        "baseline_airports": in_baseline_year("airports", [], baseline_year),
+        "baseline_pax": in_baseline_year("total_pax", [], baseline_year),
+    }
+    years = (
+        with_baseline_pax(annual.where(F.col("total_pax").isNotNull()), baseline_year)
+        .groupBy("year")
+        .agg(
+            F.count("*").alias("airports"),
+            F.sum("total_pax").alias("total_pax"),
+            paired.pairs.alias("steady_airports"),
+            F.zeroifnull(paired.amount).alias("steady_pax"),
+            F.zeroifnull(paired.baseline).alias("steady_baseline"),
+        )
+        .withColumns({name: F.zeroifnull(value) for name, value in whole_baseline.items()})
+    )
+    return years.select(
+        "year",
+        "steady_airports",
+        (F.col("airports") - F.col("steady_airports")).alias("new_airports"),
+        (F.col("baseline_airports") - F.col("steady_airports")).alias("silent_airports"),
+        "baseline_pax",
+        (F.col("steady_pax") - F.col("steady_baseline")).alias("change_pax"),
+        (F.col("total_pax") - F.col("steady_pax")).alias("new_pax"),
+        (F.col("baseline_pax") - F.col("steady_baseline")).alias("silent_pax"),
+        "total_pax",
+        percent("total_pax", "baseline_pax").alias("recovery_pct"),
+        percent("steady_pax", "steady_baseline").alias("like_for_like_pct"),
+    )
+
+
 def airport_recovery(
     annual: DataFrame, airports: DataFrame, baseline_year: int = BASELINE_YEAR
 ) -> DataFrame:

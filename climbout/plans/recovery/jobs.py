@@ -27,6 +27,11 @@ def recovery_system(spark: SparkSession, data_dir: str) -> DataFrame:
     return annual.system_recovery(Star(spark, data_dir).annual)
 
 
+def recovery_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the system's change since 2019 into real change, new airports and missing figures."""
+    return annual.coverage_bridge(Star(spark, data_dir).annual)
+
+
 def recovery_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which airports have fully recovered: each airport and year against its own 2019."""
     star = Star(spark, data_dir)

@@ -74,7 +74,7 @@ def year_to_date(monthly: DataFrame, baseline_year: int = BASELINE_YEAR) -> Data
         .select(
             "airport_id",
             "date_key",
-            sums.months.over(since_january).cast("int").alias("months"),
+            sums.pairs.over(since_january).cast("int").alias("months"),
             sums.amount.over(since_january).alias("ytd_pax"),
             sums.baseline.over(since_january).alias("baseline_pax"),
         )
@@ -209,7 +209,7 @@ def cross_source(annual: DataFrame, monthly: DataFrame) -> DataFrame:
         with_monthly_baseline(monthly.where(F.col("date_key") <= december(ANNUAL_YEARS[-1])))
         .groupBy("airport_id", year_of().alias("year"))
         .agg(
-            sums.months.alias("months"),
+            sums.pairs.alias("months"),
             percent(sums.amount, sums.baseline).alias("screened_recovery_pct"),
         )
     )

@@ -6,6 +6,8 @@ takes the place of all the cell's staging rows.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,9 +40,12 @@ def apply_notices(staging: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def store_staging(warehouse: Warehouse, staging: DataFrame) -> None:
-    """Store monthly staging as the table that notices are merged into."""
+    """Store monthly staging as the table that notices are merged into.
+
+    Staging comes mostly in period order and is the largest table, so it is never shuffled to write.
+    """
     unrevised = staging.withColumn("notice_id", F.lit(None).cast("bigint"))
-    warehouse.replace(TARGET, unrevised, period_part())
+    warehouse.publish({TARGET: warehouse.write(TARGET, unrevised, period_part(), gather=False)})
 
 
 def merge_notices(warehouse: Warehouse, notices: DataFrame) -> None:
@@ -49,13 +54,14 @@ def merge_notices(warehouse: Warehouse, notices: DataFrame) -> None:
     A ledger remembers each cell's winner, withdrawals included, and is published in the same step
     as the table. So batches may repeat or come in any order, and a stopped merge changes nothing.
     """
-    if LEDGER not in warehouse:
+    freshly_staged = "notice_id" not in warehouse.read(TARGET).columns
+    if freshly_staged or LEDGER not in warehouse:
         warehouse.publish({LEDGER: TableFiles.none_like(notices)})
     part = period_part()
     touched = parts_of(notices, part)
     ledger = warehouse.rewrite(
         LEDGER, touched, part, lambda earlier: winning_notices(earlier.unionByName(notices))
     )
-    winners = warehouse.load(ledger.holding(touched))
-    merged = warehouse.rewrite(TARGET, touched, part, lambda rows: apply_notices(rows, winners))
+    apply = partial(apply_notices, winners=warehouse.load(ledger.holding(touched)))
+    merged = warehouse.rewrite(TARGET, touched, part, apply, gather=False)
     warehouse.publish({TARGET: merged, LEDGER: ledger})

@@ -31,7 +31,7 @@ def write_staging(warehouse: Warehouse, lines: DataFrame) -> dict[str, TableFile
         F.when(reason.isNotNull(), F.col("line")).alias("line"),
     )
     route = F.when(F.col("reason").isNull(), F.col("dataset")).otherwise(QUARANTINE)
-    written = warehouse.write("deliveries", routed, route)
+    written = warehouse.write("deliveries", routed, route, gather=False)
 
     def table(part: str, *columns: str) -> TableFiles:
         schema = TableFiles.none_like(routed.select(*columns)).schema

@@ -28,7 +28,7 @@ def write_checked(
     warehouse: Warehouse, table: Table, rows: DataFrame, part: Column | None = None
 ) -> TableFiles:
     """Write a table unpublished and check the files themselves, so the rows are computed once."""
-    files = warehouse.write(table.name, conform(rows, table), part)
+    files = warehouse.write(table.name, conform(rows, table), part, gather=False)
     if table.required:
         require_constraints(warehouse.load(files), table)
     return files

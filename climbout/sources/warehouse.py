@@ -84,16 +84,22 @@ class Warehouse:
             return self.spark.range(0).select(*nulls).where(F.lit(False))
         return self.spark.read.schema(files.schema).parquet(*map(self.folder.path, files.folders))
 
-    def write(self, name: str, rows: DataFrame, part: Column | None = None) -> TableFiles:
+    def write(
+        self, name: str, rows: DataFrame, part: Column | None = None, gather: bool = True
+    ) -> TableFiles:
         """Write rows where no reader sees them yet, in one subfolder per value of ``part``.
 
-        ``part`` must have few values, none of them null.
+        ``part`` must have few values, none of them null. ``gather`` shuffles the rows by part, in
+        even pieces, so that each task writes one large file and not a small one for every part.
         """
         folder = f"{name}/{uuid.uuid4().hex}"
         if part is None:
             rows.write.parquet(self.folder.path(folder))
             return TableFiles(_ddl(rows), {folder: None})
-        rows.withColumn(PART, part).write.partitionBy(PART).parquet(self.folder.path(folder))
+        parted = rows.withColumn(PART, part)
+        if gather:
+            parted = parted.hint("rebalance", PART)
+        parted.write.partitionBy(PART).parquet(self.folder.path(folder))
         children = self.folder.children(folder)
         folders = {f"{folder}/{child}": child.removeprefix(f"{PART}=") for child in children}
         return TableFiles(_ddl(rows), folders)
@@ -110,8 +116,8 @@ class Warehouse:
 
     def extended(self, name: str, added: TableFiles) -> TableFiles:
         """The next version of a table: what is published, if anything, and ``added``."""
-        kept = self._tables[name].folders if name in self else {}
-        return TableFiles(added.schema, {**kept, **added.folders})
+        stored = self._tables.get(name, added)
+        return TableFiles(stored.schema, {**stored.folders, **added.folders})
 
     def rewrite(
         self,
@@ -119,13 +125,14 @@ class Warehouse:
         parts: Collection[object],
         part: Column,
         change: Callable[[DataFrame], DataFrame],
+        gather: bool = True,
     ) -> TableFiles:
         """The next version of a table, in which only the folders of ``parts`` were changed."""
         stored = self._tables[name]
         if not parts:
             return stored
         touched = stored.holding(parts)
-        written = self.write(name, change(self.load(touched)), part)
+        written = self.write(name, change(self.load(touched)), part, gather)
         kept = {key: value for key, value in stored.folders.items() if key not in touched.folders}
         return TableFiles(written.schema, {**kept, **written.folders})
 

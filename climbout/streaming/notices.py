@@ -17,7 +17,6 @@ from climbout.operators.frames import union_all
 from climbout.operators.skew import join_back
 from climbout.plans.releases.notices import RELEASE_ORDER, period_part
 from climbout.schemas import MONTHLY_RELEASES
-from climbout.sources.scratch import materialize
 from climbout.sources.warehouse import TableFiles, Warehouse, parts_of
 from climbout.streaming.runner import Stream
 
@@ -39,9 +38,12 @@ def cell_winners(notices: DataFrame) -> DataFrame:
     )
 
 
-def upsert_figures(warehouse: Warehouse, changed: DataFrame) -> dict[str, TableFiles]:
-    """Replace or remove the stored rows of the cells that a batch changed."""
-    changed = materialize(changed)
+def upsert_figures(warehouse: Warehouse, batch: DataFrame) -> dict[str, TableFiles]:
+    """Replace or remove the stored rows of the cells that a batch changed.
+
+    The changes are written out first: that runs the stateful part once, and tells Spark their size.
+    """
+    changed = warehouse.load(warehouse.write(f"{FIGURES_TABLE}_changes", batch))
     in_force = changed.where(~F.col("withdrawn")).select(
         *CELL, "notice_id", "released_at", "raw_value", "status", "notices"
     )

@@ -54,7 +54,7 @@ class Stream:
         )
 
         def commit(batch: DataFrame, batch_id: int) -> None:
-            current = Warehouse(batch.sparkSession, warehouse.root)
+            current = Warehouse(warehouse.spark, warehouse.root)
             if batch_id > current.last_batch(self.name):
                 current.publish(self.write(current, batch), {self.name: batch_id})
             elif batch_id == current.last_batch(self.name):

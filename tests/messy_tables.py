@@ -64,7 +64,7 @@ class _Maker:
         return self.rng.choice(odd_ones) if self.rng.random() < odds else usual
 
     def reading(self, dirt=0.15):
-        """A raw value, a status and a unit. Few round values make ties and exact limits likely."""
+        """A raw value, a status and a unit. Few distinct values make ties and exact limits likely."""
         value = self.mostly(str(self.rng.choice([10, 20, 30, 30, 40, 85, 100])), ODD_VALUES, dirt)
         status = self.mostly(None, FLAGS, 0.05 if value and value.isdigit() else 0.8)
         return value, status, self.mostly("units", ["thousands", None, "Units"], 0.1)

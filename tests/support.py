@@ -93,7 +93,8 @@ def defined_rows(name, data_dir):
 
 def plan_of(frame):
     """The physical plan as text; after an action, the plan that ran."""
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return plan.split("\n+- == Initial Plan ==")[0]
 
 
 def rows_of(frame, *columns):

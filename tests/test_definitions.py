@@ -1,20 +1,44 @@
 """Every job that has a SQL definition returns exactly what DuckDB gives for it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from climbout.catalog import all_jobs
 from climbout.definitions import has_definition
-from tests.support import assert_as_defined
+from tests.support import assert_as_defined, plan_of
 
 JOBS = all_jobs()
 DEFINED = [name for name in JOBS if has_definition(name)]
 
+SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Starts all selected comparisons, a few at a time: on small tables a job uses about one core."""
+
+    def compare(name, data_dir):
+        result = JOBS[name](spark, data_dir)
+        assert_as_defined(result, name, data_dir)
+        return plan_of(result)
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["dataset"]): pool.submit(
+            compare, case["name"], request.getfixturevalue(case["dataset"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("dataset", ["medium_dir", "messy_dir", "empty_dir"])
-def test_job_matches_its_definition(spark, request, dataset, name):
-    data_dir = request.getfixturevalue(dataset)
-    assert_as_defined(JOBS[name](spark, data_dir), name, data_dir)
+@pytest.mark.parametrize("dataset", ["small_dir", "messy_dir", "empty_dir"])
+def test_job_matches_its_definition_with_a_sound_plan(comparisons, dataset, name):
+    plan = comparisons[name, dataset].result()
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED])

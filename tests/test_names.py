@@ -6,11 +6,15 @@ import pytest
 
 from climbout.plans.names import jobs
 from tests import brute_force
-from tests.support import in_order, read_table, rows_of
+from tests.support import in_order, read_table, rows_of, select_defined
 
 pytestmark = pytest.mark.parametrize("dataset", ["small_dir", "messy_dir"])
 
 
+def fold(name):
+    return re.sub("[^A-Za-z0-9]", "", unicodedata.normalize("NFD", name)).lower()
+
+
 def test_suggestions_match_a_comparison_of_all_pairs(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
     listed = [(row[0], row[6]) for row in read_table(data_dir, "airport_list")]
@@ -30,8 +34,7 @@ def test_name_groups_match_merging_sets_one_by_one(spark, request, dataset):
         of_airport[row[-7]] |= set(row[-2:]) - {None}
     staged = read_table(data_dir, "stg_annual") + read_table(data_dir, "stg_monthly")
     for name in {row[1] for row in staged}.union(*of_airport.values()) - {None}:
-        form = re.sub("[^A-Za-z0-9]", "", unicodedata.normalize("NFD", name)).lower()
-        of_form[form or (name,)].add(name)
+        of_form[fold(name) or (name,)].add(name)
 
     expected = [
         (name, min(group), len(group), sum(bool(names & group) for names in of_airport.values()))
@@ -39,3 +42,25 @@ def test_name_groups_match_merging_sets_one_by_one(spark, request, dataset):
         for name in group
     ]
     assert rows_of(jobs.place_name_groups(spark, data_dir)) == in_order(expected)
+
+
+def test_lost_traffic_matches_adding_up_row_by_row(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    passengers = Counter()
+    columns = "source_name, measure, geo, period_key, value_num"
+    for source, measure, geo, period, value in select_defined(columns, "typed_staging", data_dir):
+        if (source, measure) == ("monthly", "total_pax") and None not in (geo, period, value):
+            passengers[geo] += value
+    airports = read_table(data_dir, "airport_list")
+    variants = defaultdict(list)
+    for geo in set(passengers) - {row[6] for row in airports}:
+        owners = [row for row in airports if fold(geo) and fold(geo) in map(fold, row[5:])]
+        if len(owners) == 1:
+            variants[owners[0]].append(int(passengers[geo]))
+
+    expected = [
+        (row[0], len(lost), sum(lost), int(passengers[row[6]]) if row[6] in passengers else None)
+        for row, lost in variants.items()
+    ]
+    found = jobs.traffic_lost_to_spelling(spark, data_dir).drop("dropped_pct")
+    assert expected and rows_of(found) == in_order(expected)

@@ -13,7 +13,6 @@ from tests.support import (
     annual_total,
     assert_as_defined,
     figure,
-    monthly_total,
     rows_of,
     select_defined,
 )
