@@ -33,9 +33,8 @@ def write_staging(warehouse: Warehouse, lines: DataFrame) -> dict[str, TableFile
     route = F.when(F.col("reason").isNull(), F.col("dataset")).otherwise(QUARANTINE)
     written = warehouse.write("deliveries", routed, route, gather=False)
 
-    def table(part: str, *columns: str) -> TableFiles:
-        schema = TableFiles.none_like(routed.select(*columns)).schema
-        return TableFiles(schema, dict.fromkeys(written.holding([part]).folders))
+    def table(name: str, *columns: str) -> TableFiles:
+        return written.carve(lambda part: part == name, routed.select(*columns))
 
     staging = {
         STAGING[source].name: table(source.name, "file_id", "dataset", *STAGING_COLUMNS)

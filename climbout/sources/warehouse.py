@@ -44,6 +44,10 @@ class TableFiles:
         folders = {folder: part for folder, part in self.folders.items() if part in wanted}
         return TableFiles(self.schema, folders)
 
+    def carve(self, wanted: Callable[[str], bool], like: DataFrame) -> TableFiles:
+        """The wanted parts as a table of their own, with just the columns of ``like``."""
+        return TableFiles(_ddl(like), {folder: None for folder, part in self.folders.items() if wanted(part)})
+
 
 class Warehouse:
     """The tables under ``root`` as last published; without a root, a new scratch warehouse.

@@ -1,7 +1,7 @@
 """Following release notices: the figure in force for each cell, and daily quality counts.
 
-Both streams first drop copies by ``notice_id``. Spark's state store remembers every id, spread by
-hash, so a copy is recognized however late it comes.
+In both streams Spark's state store remembers every notice, so a copy is recognized however late it
+comes. Each batch then folds only its new notices into a stored table.
 """
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from climbout.functions.columns import named
 from climbout.functions.periods import is_readable
 from climbout.model import CELL, MONTHLY, NOT_AVAILABLE, SUPPRESSED
 from climbout.operators.frames import union_all
-from climbout.operators.skew import join_back
 from climbout.plans.releases.notices import RELEASE_ORDER, period_part
 from climbout.schemas import MONTHLY_RELEASES
 from climbout.sources.warehouse import TableFiles, Warehouse, parts_of
@@ -22,63 +22,80 @@ from climbout.streaming.runner import Stream
 
 FIGURES_TABLE = "current_figures"
 MONITOR_TABLE = "release_days"
+WINNERS_TABLE = "cell_winners"
+WITHDRAWN = "withdrawn"
 
+FIGURE = (*RELEASE_ORDER, "withdrawn", "raw_value", "status")
 LATE_AFTER = timedelta(hours=1)
 
 
-def cell_winners(notices: DataFrame) -> DataFrame:
-    """Each cell's last released notice, withdrawn or not, and its number of notices."""
-    notice = F.struct(*RELEASE_ORDER, "withdrawn", "raw_value", "status")
-    return (
-        notices.select(*CELL, "notice_id", notice.alias("notice"))
-        .dropDuplicates(["notice_id"])
-        .groupBy(*CELL)
-        .agg(F.max("notice").alias("winner"), F.count("*").alias("notices"))
-        .select(*CELL, "winner.*", "notices")
-    )
-
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first comes.
 
-def upsert_figures(warehouse: Warehouse, batch: DataFrame) -> dict[str, TableFiles]:
-    """Replace or remove the stored rows of the cells that a batch changed.
-
-    The changes are written out first: that runs the stateful part once, and tells Spark their size.
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate combines them
+    before the shuffle. A stream's clock stands still during a batch and is restored with it, so a
+    row is new exactly if all its sightings have the same time.
     """
-    changed = warehouse.load(warehouse.write(f"{FIGURES_TABLE}_changes", batch))
-    in_force = changed.where(~F.col("withdrawn")).select(
-        *CELL, "notice_id", "released_at", "raw_value", "status", "notices"
+    return (
+        rows.withColumn("seen_at", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
     )
-    part = period_part()
-    if FIGURES_TABLE not in warehouse:
-        return {FIGURES_TABLE: warehouse.write(FIGURES_TABLE, in_force, part)}
 
-    def upsert(stored: DataFrame) -> DataFrame:
-        return union_all([join_back(stored, changed.select(*CELL), CELL, "left_anti"), in_force])
 
-    return {FIGURES_TABLE: warehouse.rewrite(FIGURES_TABLE, parts_of(changed, part), part, upsert)}
+def new_figures(notices: DataFrame) -> DataFrame:
+    return first_sightings(notices.select(*CELL, *FIGURE))
 
 
-def daily_counts(notices: DataFrame) -> DataFrame:
-    """Per release day, the notices and how many of them are withdrawn, flagged, unreadable or late."""
-    traits = {
+def merge_figures(warehouse: Warehouse, batch: DataFrame) -> dict[str, TableFiles]:
+    """Fold new notices into the stored winner and notice count of their cells.
+
+    Withdrawn cells are remembered, so that an older notice cannot revive them. They lie in a part of
+    their own, and the other parts of the same files are published as the current figures. The batch
+    is written out first, which runs its stateful part just once.
+    """
+    counted = batch.withColumn("notices", F.lit(1).cast("bigint"))
+    arrived = warehouse.load(warehouse.write(f"{WINNERS_TABLE}_arrivals", counted))
+
+    def merged(*stored: DataFrame) -> DataFrame:
+        winner, notices = F.max(F.struct(*FIGURE)).alias("winner"), F.sum("notices").alias("notices")
+        cells = union_all([*stored, arrived]).groupBy(*CELL).agg(winner, notices)
+        return cells.select(*CELL, "winner.*", "notices")
+
+    part = F.when(F.col("withdrawn"), WITHDRAWN).otherwise(period_part().cast("string"))
+    if WINNERS_TABLE in warehouse:
+        touched = [WITHDRAWN, *parts_of(arrived, period_part())]
+        winners = warehouse.rewrite(WINNERS_TABLE, touched, part, merged)
+    else:
+        winners = warehouse.write(WINNERS_TABLE, merged(), part)
+    figure = arrived.select(*CELL, "notice_id", "released_at", "raw_value", "status", "notices")
+    return {WINNERS_TABLE: winners, FIGURES_TABLE: winners.carve(lambda name: name != WITHDRAWN, figure)}
+
+
+def new_tallies(notices: DataFrame) -> DataFrame:
+    """Each new notice's release day, and a 1 for every daily count that it falls under."""
+    counts = {
+        "notices": F.lit(True),
         "withdrawn_notices": F.col("withdrawn"),
-        "suppressed_notices": F.col("status") == SUPPRESSED,
-        "unavailable_notices": F.col("status") == NOT_AVAILABLE,
+        "suppressed_notices": F.col("status").eqNullSafe(SUPPRESSED),
+        "unavailable_notices": F.col("status").eqNullSafe(NOT_AVAILABLE),
         "unreadable_notices": ~is_readable(MONTHLY),
         "late_notices": F.col("received_at") > F.col("released_at") + LATE_AFTER,
     }
-    return (
-        notices.dropDuplicates(["notice_id"])
-        .groupBy(F.to_date("released_at").alias("release_day"))
-        .agg(
-            F.count("*").alias("notices"),
-            *(F.count_if(trait).alias(name) for name, trait in traits.items()),
-        )
-    )
+    tallies = named({name: applies.cast("bigint") for name, applies in counts.items()})
+    day = F.to_date("released_at").alias("release_day")
+    return first_sightings(notices.select("notice_id", day, *tallies)).drop("notice_id")
 
 
-def replace_counts(warehouse: Warehouse, counts: DataFrame) -> dict[str, TableFiles]:
-    return {MONITOR_TABLE: warehouse.write(MONITOR_TABLE, counts)}
+def add_tallies(warehouse: Warehouse, batch: DataFrame) -> dict[str, TableFiles]:
+    """Add new notices to the stored counts, which have one row per day."""
+    stored = [warehouse.read(MONITOR_TABLE)] if MONITOR_TABLE in warehouse else []
+    day, *counts = batch.columns
+    days = union_all([batch, *stored]).groupBy(day).agg(*(F.sum(name).alias(name) for name in counts))
+    return {MONITOR_TABLE: warehouse.write(MONITOR_TABLE, days.repartition(1))}
 
 
-CURRENT_FIGURES = Stream("current_figures", MONTHLY_RELEASES, upsert_figures, cell_winners, "update")
-RELEASE_MONITOR = Stream("release_monitor", MONTHLY_RELEASES, replace_counts, daily_counts, "complete")
+CURRENT_FIGURES = Stream("current_figures", MONTHLY_RELEASES, merge_figures, new_figures)
+RELEASE_MONITOR = Stream("release_monitor", MONTHLY_RELEASES, add_tallies, new_tallies)

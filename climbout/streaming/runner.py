@@ -26,7 +26,6 @@ class Stream:
         source: The declared schema of the files.
         write: Writes the next version of the stream's tables for one batch, without publishing.
         prepare: The streaming part of the plan, whose state Spark keeps.
-        output_mode: Which rows of ``prepare`` make up a batch.
 
     A batch's tables and its number are published in one step. Spark repeats a batch whose end it
     did not record, and the number tells that it is already in.
@@ -36,7 +35,6 @@ class Stream:
     source: Table
     write: Callable[[Warehouse, DataFrame], Mapping[str, TableFiles]]
     prepare: Callable[[DataFrame], DataFrame] | None = None
-    output_mode: str = "append"
 
     def start(
         self,
@@ -66,7 +64,7 @@ class Stream:
         writer = (self.prepare(rows) if self.prepare else rows).writeStream
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            writer.outputMode(self.output_mode)
+            writer.outputMode("update")
             .option("checkpointLocation", warehouse.folder.path(self._folder("checkpoint")))
             .trigger(**trigger)
             .foreachBatch(commit)
