@@ -7,13 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from climbout.sources.scratch import materialize
+
 MAX_SALTED_KEYS = 10_000
+SAMPLED_ROWS_PER_SHARD = 100
+
+# How many rows of one key a task takes on, if each finds one partner or a whole series of them.
+LOOKUP_SHARD = 1_000_000
+FAN_OUT_SHARD = 1_000
 
 
 def join_back(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows, among which any key may be hot, to a table with few rows per key. Null equals null.
+    """Join distinct rows, among which any key may be hot, to one row per key. Null equals null.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle. A
     plain join to an aggregate reuses the aggregate's partitioning, and so stays unsplit. The
@@ -24,40 +31,64 @@ def join_back(
     return rows.join(per_key.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Use all shuffle partitions, which Spark would merge for rows that are small but costly."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
-
-
 def salted_join(
     many: DataFrame,
     few: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
-    rows_per_shard: int = 10_000,
+    how: str = "inner",
+    *,
+    null_safe: bool = True,
+    spread_by: str | None = None,
+    rows_per_shard: int = LOOKUP_SHARD,
 ) -> DataFrame:
-    """An inner join, null equal to null, for a ``many`` side in which some keys are very common.
+    """An inner, left, semi or anti join whose ``many`` side has hot keys that Spark would not see.
 
-    Adaptive execution splits a partition by the size of its input, which misses a small input that
-    fans out. Here each common key is cut into shards by a hash of ``spread_by``, and its rows in
-    ``few`` are repeated for every shard. Only the busiest keys are salted, which bounds the
-    broadcast; all other keys join as usual, so the result is always the whole join.
+    Adaptive execution goes by compressed input size, which hides copies of a row and rows that fan
+    out. Here each hot key is cut into shards, by a hash of ``spread_by`` or else by input partition,
+    and its rows in ``few`` are repeated for every shard. Which keys are salted never changes the
+    result. If Spark finds a side small enough to broadcast, there is no shuffle to salt.
     """
-    key_hash = F.xxhash64(*keys)
-    busiest = (
-        many.groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
-        .where(F.col("_shards") > 1)
-        .orderBy(F.desc("_shards"), "_key")
-        .limit(MAX_SALTED_KEYS)
-    )
-    shards = F.coalesce("_shards", F.lit(1))
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return join_back(left, right, on, how) if null_safe else left.join(right, on, how)
+
+    if (how == "inner" and _will_broadcast(many)) or _will_broadcast(few):
+        return join(many, few, list(keys))
+    hot = materialize(_hot_keys(many, keys, rows_per_shard))
+    if hot.isEmpty():
+        return join(many, few, list(keys))
 
     def sharded(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_key", key_hash).join(F.broadcast(busiest), "_key", "left")
+        return rows.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
 
-    salt = F.pmod(F.xxhash64(spread_by), shards)
+    shards = F.coalesce("_shards", F.lit(1))
+    salt = F.pmod(F.xxhash64(spread_by) if spread_by else F.spark_partition_id(), shards)
     every_salt = F.explode(F.sequence(F.lit(0), shards - 1))
     left = sharded(many).select(*many.columns, salt.alias("_salt"))
     right = sharded(few).select(*few.columns, every_salt.alias("_salt"))
-    return join_back(left, right, [*keys, "_salt"]).drop("_salt")
+    return join(left, right, [*keys, "_salt"]).drop("_salt")
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Use all shuffle partitions, which Spark would merge for rows that are small but costly."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
+def _will_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size is within the session's broadcast threshold."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_shard: int) -> DataFrame:
+    """The hashes of the busiest keys and the shards each needs, estimated from a sample."""
+    fraction = min(SAMPLED_ROWS_PER_SHARD / rows_per_shard, 1.0)
+    return (
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .groupBy(F.xxhash64(*keys).alias("_key"))
+        .agg(F.ceil(F.count("*") / (fraction * rows_per_shard)).alias("_shards"))
+        .where(F.col("_shards") > 1)
+        .orderBy(F.desc("_shards"))
+        .limit(MAX_SALTED_KEYS)
+    )

@@ -13,7 +13,7 @@ from climbout.operators.baseline import in_baseline_month
 from climbout.operators.frames import latest_per_key, union_all
 from climbout.operators.ordering import sequence_within
 from climbout.operators.pivot import pivot_metrics, with_date_key
-from climbout.operators.skew import join_back
+from climbout.operators.skew import salted_join
 from climbout.plans.releases.notices import RELEASE_ORDER
 from climbout.plans.star.facts import PLACE_MONTH, TOTAL_PASSENGERS, place_names
 
@@ -88,7 +88,7 @@ def _rows_in_force(staging: DataFrame, notices: DataFrame) -> DataFrame:
         .where(~F.col("withdrawn"))
     )
     first_notice = notices.groupBy(*CELL).agg(F.min("vintage_key").alias("until"))
-    original = join_back(staging, first_notice, CELL, "left")
+    original = salted_join(staging, first_notice, CELL, "left")
     return union_all([original.withColumn("since", F.lit(BEFORE_ANY_RELEASE)), released])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from climbout.model import MONTHLY
 from climbout.operators.frames import union_all
 from climbout.operators.pivot import pivot_metrics, with_date_key
-from climbout.operators.skew import join_back
+from climbout.operators.skew import salted_join
 from climbout.plans.star import facts
 from climbout.plans.star.calendar import calendar_through, dim_date
 from climbout.plans.star.rebuild import with_fact_id
@@ -28,7 +28,7 @@ def store_fact_and_calendar(warehouse: Warehouse, staging: DataFrame, airports:
 
 def touched_rows(staging: DataFrame, notices: DataFrame) -> DataFrame:
     """The staging rows of every place and period that some notice names."""
-    return join_back(staging, _touched(notices), ["ref_date", "geo"], "left_semi")
+    return salted_join(staging, _touched(notices), ["ref_date", "geo"], "left_semi")
 
 
 def update_fact(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from climbout.model import CELL, MONTHLY
 from climbout.operators.frames import latest_per_key, union_all
-from climbout.operators.skew import join_back
+from climbout.operators.skew import salted_join
 from climbout.schemas import STAGING, STAGING_COLUMNS
 from climbout.sources.warehouse import TableFiles, Warehouse, parts_of
 
@@ -34,7 +34,7 @@ def winning_notices(notices: DataFrame) -> DataFrame:
 
 def apply_notices(staging: DataFrame, winners: DataFrame) -> DataFrame:
     """Staging after the winning notices; rows that come from one carry its ``notice_id``."""
-    untouched = join_back(staging, winners.select(*CELL), CELL, "left_anti")
+    untouched = salted_join(staging, winners.select(*CELL), CELL, "left_anti")
     supplied = winners.where(~F.col("withdrawn")).select(*STAGING_COLUMNS, "notice_id")
     return union_all([untouched, supplied])
 

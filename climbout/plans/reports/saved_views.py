@@ -9,7 +9,7 @@ from climbout.functions.periods import year_of
 from climbout.functions.ratios import percent
 from climbout.model import BASELINE_YEAR, PANDEMIC_YEAR
 from climbout.operators.baseline import in_baseline_month
-from climbout.operators.skew import salted_join
+from climbout.operators.skew import FAN_OUT_SHARD, salted_join
 from climbout.plans.star.joins import with_airport
 
 
@@ -40,8 +40,9 @@ def view_trends(
     year = year_of()
     listed = _selects_all("year_list") | F.array_contains("year_list", year).eqNullSafe(True)
     excluded = F.col("exclude_pandemic").eqNullSafe(True) & (year == PANDEMIC_YEAR)
+    choice = ["all_cities", "city"]
     return (
-        salted_join(choices, city_months, ["all_cities", "city"], spread_by="view_id")
+        salted_join(choices, city_months, choice, spread_by="view_id", rows_per_shard=FAN_OUT_SHARD)
         .withColumn("shown", listed & ~excluded)
         .where(F.col("shown") | (year == baseline_year))
         .groupBy("view_id", "date_key", "shown")

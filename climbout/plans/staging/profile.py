@@ -13,7 +13,7 @@ from climbout.functions.ratios import percent
 from climbout.model import AIRLINE, ANNUAL, CELL, MONTHLY, NOT_AVAILABLE, SUPPRESSED, Source
 from climbout.operators.frames import union_all
 from climbout.operators.pivot import with_period_key
-from climbout.operators.skew import join_back
+from climbout.operators.skew import join_back, salted_join
 
 # What one reporting unit files for one period: a handful of rows, one per metric.
 FILING = ("ref_date", "geo", "unit_id")
@@ -69,7 +69,7 @@ def repeated_cells(rows: DataFrame, source: Source) -> DataFrame:
     surplus = F.count("*") - F.bit_count(F.bit_or(_metric_bit(source)))
     suspects = rows.groupBy(*FILING).agg(surplus.alias("surplus")).where(F.col("surplus") > 0)
     return (
-        join_back(rows, suspects, FILING, "left_semi")
+        salted_join(rows.select(*CELL, "raw_value"), suspects, FILING, "left_semi")
         .groupBy(*CELL, "raw_value")
         .count()
         .groupBy(*CELL)

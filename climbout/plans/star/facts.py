@@ -26,25 +26,31 @@ from climbout.model import (
 )
 from climbout.operators.constraints import conform
 from climbout.operators.pivot import metric_total, pivot_metrics, with_date_key
-from climbout.operators.skew import join_back
+from climbout.operators.skew import FAN_OUT_SHARD, salted_join
 from climbout.schemas import FACT_AIRLINE_MONTHLY, FACT_AIRPORT_ANNUAL, FACT_AIRPORT_MONTHLY
 
 PLACE_MONTH = ("geo", "date_key")
 TOTAL_PASSENGERS = {"total_pax": MONTHLY.metrics["total_pax"]}
 
 
-def place_names(airports: DataFrame, source: Source) -> DataFrame:
+def place_names(airports: DataFrame, source: Source, *columns: str) -> DataFrame:
     """Each ``airport_id`` with the ``geo`` under which that source publishes it."""
-    return airports.select("airport_id", F.col(source.name_column).alias("geo"))
+    return airports.select("airport_id", F.col(source.name_column).alias("geo"), *columns)
 
 
 def listed_names(airports: DataFrame, source: Source) -> DataFrame:
     return place_names(airports, source).select("geo").distinct()
 
 
-def resolve_airports(rows: DataFrame, airports: DataFrame, source: Source) -> DataFrame:
-    """Adds ``airport_id`` by exact name. Unlisted places drop out; a shared name counts for each."""
-    return rows.join(place_names(airports, source), "geo")
+def resolve_airports(sums: DataFrame, airports: DataFrame, source: Source, *columns: str) -> DataFrame:
+    """Adds ``airport_id`` and other airport columns to per-place sums, by exact name.
+
+    Unlisted places drop out. A shared name counts for each of its airports, however many they are.
+    """
+    names = place_names(airports, source, *columns)
+    return salted_join(
+        names, sums, ["geo"], null_safe=False, spread_by="airport_id", rows_per_shard=FAN_OUT_SHARD
+    )
 
 
 def fact_airport_annual(
@@ -71,7 +77,7 @@ def rows_of_measures(staging: DataFrame, source: Source, measures: Collection[st
 def unreadable_period_rows(stg_monthly: DataFrame, airports: DataFrame) -> DataFrame:
     """Rows of listed airports that the monthly fact must leave out, each once."""
     unreadable = stg_monthly.where(~is_readable(MONTHLY))
-    return join_back(unreadable, listed_names(airports, MONTHLY), ["geo"], "left_semi")
+    return salted_join(unreadable, listed_names(airports, MONTHLY), ["geo"], "left_semi")
 
 
 def airline_history(stg_airline: DataFrame) -> DataFrame:

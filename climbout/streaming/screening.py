@@ -19,7 +19,7 @@ from climbout.model import MONTHLY
 from climbout.operators.baseline import in_baseline_month
 from climbout.operators.frames import union_all
 from climbout.operators.pivot import pivot_metrics, with_date_key
-from climbout.plans.star.facts import PLACE_MONTH, TOTAL_PASSENGERS, unreadable_period_rows
+from climbout.plans.star.facts import PLACE_MONTH, TOTAL_PASSENGERS, resolve_airports, unreadable_period_rows
 from climbout.schemas import STAGING
 from climbout.sources.warehouse import TableFiles, Warehouse
 from climbout.streaming.runner import Stream
@@ -66,7 +66,7 @@ def add_rows(warehouse: Warehouse, rows: DataFrame, airports: DataFrame) -> dict
 
 
 def _province_totals(sums: DataFrame, airports: DataFrame) -> DataFrame:
-    listed = sums.join(airports, F.col("geo") == F.col(MONTHLY.name_column))
+    listed = resolve_airports(sums, airports, MONTHLY, "province")
     return listed.groupBy("province", "date_key").agg(
         F.count("*").alias("airports"), F.sum(truncated("total_pax")).alias("total_pax")
     )

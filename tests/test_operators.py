@@ -55,10 +55,24 @@ class TestOrdering:
         assert_same_rows(found.collect(), [(g, len(values), median(values)) for g, values in groups])
 
 
-def test_salted_join_equals_a_plain_join(spark, skewed):
-    few = spark.createDataFrame([("hot", 1), ("hot", 2), (None, 3), ("a", 4), ("?", 5)], "g string, w int")
-    found = salted_join(skewed, few, ["g"], spread_by="id", rows_per_shard=20)
-    assert rows_of(found) == rows_of(skewed.join(few, skewed.g.eqNullSafe(few.g)).drop(few.g))
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize(("null_safe", "spread_by"), [(True, None), (False, "id")])
+def test_salted_join_equals_a_plain_join(large, skewed, how, null_safe, spread_by):
+    many = large.createDataFrame(skewed.collect(), skewed.schema)
+    few = large.createDataFrame([("hot", 1), ("hot", 2), (None, 3), ("a", 4), ("?", 5)], "g string, w int")
+    found = salted_join(many, few, ["g"], how, null_safe=null_safe, spread_by=spread_by, rows_per_shard=20)
+    equal = many.g.eqNullSafe(few.g) if null_safe else many.g == few.g
+    assert "_salt" in plan_of(found)
+    assert rows_of(found) == rows_of(many.join(few, equal, how).select(many.g, *found.columns[1:]))
+
+
+def test_salting_spreads_exact_copies_over_tasks(large):
+    rows = large.range(0, 90_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id) AS k")
+    joined = salted_join(rows, rows.distinct(), ["k"], "left_semi", rows_per_shard=1_000)
+    hot_rows = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("k") == 0).alias("n"))
+    per_task = [row.n for row in hot_rows.collect()]
+    assert sum(per_task) == 30_000
+    assert max(per_task) <= 15_000
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

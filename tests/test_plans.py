@@ -5,20 +5,13 @@ import re
 import pytest
 
 from climbout.catalog import all_jobs
+from climbout.operators import skew
 from climbout.plans.star.model import Star
 from tests.support import assert_as_defined, plan_of
 
 JOBS = all_jobs()
 
 
-@pytest.fixture(scope="module")
-def large(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    return session
-
-
 def scans_of(plan, table):
     return [line for line in plan.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
 
@@ -31,7 +24,7 @@ def shuffle_keys(plan):
 
 def test_staging_is_summed_before_it_meets_the_airport_list(large, small_dir):
     plan = plan_of(Star(large, small_dir).monthly)
-    assert shuffle_keys(plan) == ["geo", "geo, date_key", "geo"]
+    assert shuffle_keys(plan) == ["geo", "geo", "geo, date_key"]
     assert plan.index("SortMergeJoin") < plan.index("partial_sum")
     assert plan.count("BroadcastExchange") == plan.count("Range (0, 1200") == 1
     (scan,) = scans_of(plan, "stg_monthly")
@@ -62,7 +55,7 @@ def test_key_checks_never_read_the_figures(large, small_dir):
 )
 def test_series_measures_add_one_shuffle_to_the_fact(large, small_dir, name):
     keys = shuffle_keys(plan_of(JOBS[name](large, small_dir)))
-    assert keys == ["airport_id", "geo", "geo, date_key", "geo"]
+    assert keys == ["airport_id", "geo", "geo", "geo, date_key"]
 
 
 @pytest.mark.parametrize("name", ["largest_airports", "leaders_and_laggards"])
@@ -83,3 +76,21 @@ def test_staging_is_read_once_and_shuffled_joins_give_the_same_rows(large, messy
     result = JOBS[name](large, messy_dir)
     assert_as_defined(result, name, messy_dir)
     assert len(scans_of(plan_of(result), table)) == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "refresh_star",
+        "check_repeated_cells",
+        "slice_star",
+        "merge_monthly_releases",
+        "incremental_monthly_fact",
+        "recovery_by_vintage",
+        "stream_monthly_recovery",
+    ],
+)
+def test_results_hold_when_every_repeated_key_is_salted(large, messy_dir, monkeypatch, name):
+    hot_keys = skew._hot_keys
+    monkeypatch.setattr(skew, "_hot_keys", lambda rows, keys, _: hot_keys(rows, keys, rows_per_shard=1))
+    assert_as_defined(JOBS[name](large, messy_dir), name, messy_dir)
