@@ -11,9 +11,10 @@ from climbout.sources.scratch import materialize
 
 MAX_SALTED_KEYS = 10_000
 SAMPLED_ROWS_PER_SHARD = 100
+SHARDS_PER_PARTITION = 2
 
 # How many rows of one key a task takes on, if each finds one partner or a whole series of them.
-LOOKUP_SHARD = 1_000_000
+LOOKUP_SHARD = 200_000
 FAN_OUT_SHARD = 1_000
 
 
@@ -71,7 +72,11 @@ def salted_join(
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Use all shuffle partitions, which Spark would merge for rows that are small but costly."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    return rows.repartition(_shuffle_partitions(rows), *by)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _will_broadcast(rows: DataFrame) -> bool:
@@ -83,11 +88,13 @@ def _will_broadcast(rows: DataFrame) -> bool:
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_shard: int) -> DataFrame:
     """The hashes of the busiest keys and the shards each needs, estimated from a sample."""
     fraction = min(SAMPLED_ROWS_PER_SHARD / rows_per_shard, 1.0)
+    needed = F.ceil(F.count("*") / (fraction * rows_per_shard))
+    useful = F.lit(SHARDS_PER_PARTITION * _shuffle_partitions(rows))
     return (
         rows.select(*keys)
         .sample(fraction, seed=0)
         .groupBy(F.xxhash64(*keys).alias("_key"))
-        .agg(F.ceil(F.count("*") / (fraction * rows_per_shard)).alias("_shards"))
+        .agg(F.least(needed, useful).alias("_shards"))
         .where(F.col("_shards") > 1)
         .orderBy(F.desc("_shards"))
         .limit(MAX_SALTED_KEYS)
