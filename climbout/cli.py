@@ -8,17 +8,27 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from climbout.catalog import all_jobs
 from climbout.session import build_session
+from climbout.sources.warehouse import Warehouse
+
+
+def stored_table(spark: SparkSession, data_dir: str, name: str = "dq_report") -> DataFrame:
+    """Print or export a table of a warehouse."""
+    return Warehouse(spark, data_dir).read(name)
+
+
+def all_commands() -> dict[str, Callable[..., DataFrame]]:
+    return {**all_jobs(), "table": stored_table}
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One command per job, with an option for each of the job's keyword parameters."""
     parser = argparse.ArgumentParser(prog="climbout", description="Air-traffic recovery analytics.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_commands().items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("data_dir", help="folder of Parquet tables, or a warehouse")
@@ -36,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     spark = build_session(master)
-    result = all_jobs()[name](spark, **options)
+    result = all_commands()[name](spark, **options)
     if save:
         result.write.parquet(save)
         result = spark.read.schema(result.schema).parquet(save)

@@ -1,19 +1,16 @@
-"""Forecasts per airport, fitted with windows and aggregates after one shuffle by airport."""
+"""Each airport's next twelve months, fitted with windows after one shuffle by airport."""
 
 from __future__ import annotations
 
 import math
-from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from climbout.functions.periods import in_years, key_of_index, month_index, month_of, shift_months
+from climbout.functions.periods import in_years, month_of, shift_months
 from climbout.functions.ratios import percent
 from climbout.model import BASELINE_YEAR
 from climbout.plans.models.series import array_median
-from climbout.plans.recovery.monthly import rated_months
-from climbout.sources.scratch import materialize
 
 FORECAST_TABLE = "passenger_forecast"
 ERROR_TABLE = "passenger_forecast_errors"
@@ -23,9 +20,6 @@ DEFAULT_CUTOFF = 202504
 # A faster yearly change is a one-off, such as an opening or a closure, and is not carried forward.
 MAX_GROWTH = math.log(1.5)
 
-# A month further than this factor from the airport's median rate is taken for a filing error.
-MAX_RATE_SPREAD = 1.5
-
 
 def forecast_year(
     totals: DataFrame, cutoff: int, damping: float = 0.5, baseline_year: int = BASELINE_YEAR
@@ -94,92 +88,3 @@ def held_out_errors(compared: DataFrame) -> DataFrame:
             percent(F.sum(error), F.sum("actual_pax")).alias("weighted_error_pct"),
         )
     )
-
-
-def full_recovery_outlook(
-    totals: DataFrame,
-    fit_months: int = 24,
-    min_months: int = 12,
-    horizon_months: int = 120,
-    confidence: float = 0.8,
-) -> DataFrame:
-    """When each airport whose last twelve months are below the baseline should regain it.
-
-    A line is fitted to the airport's recent monthly recovery, which is free of seasons.
-    ``expected_key`` is the first future month in which the line reaches 100; ``earliest_key`` and
-    ``latest_key`` are where the edges of its confidence band do. Each is null beyond the horizon.
-    ``outlook`` is ``on_track`` if even the latest month is in sight, ``uncertain`` if only the
-    expected or earliest is, and else ``stalled``. Airports that fell silent over a year ago are
-    ``not_reporting``, and those with ``too_few_months`` get no forecast either.
-    """
-    fits = materialize(_recent_lines(totals, fit_months))
-    # The month that most airports end on; the very latest could be a single mistyped period.
-    present = fits.agg(F.mode("last_index", deterministic=True)).scalar()
-    silent_for = F.greatest(F.col("present") - F.col("last_index"), F.lit(0))
-    obstacle = F.when(silent_for > 12, "not_reporting").when(
-        F.col("months") < max(min_months, 3), "too_few_months"
-    )
-
-    freedom = F.col("months") - 2
-    z = NormalDist().inv_cdf((1 + confidence) / 2)
-    student_t = z * (1 + (z * z + 1) / (freedom * 4))
-    noise = F.greatest(F.col("syy") - F.col("slope") ** 2 * F.col("sxx"), F.lit(0.0)) / freedom
-
-    def first_month_at_100(side: int) -> Column:
-        def reaches(ahead: Column) -> Column:
-            offset = ahead - F.col("mean_x")
-            margin = student_t * F.sqrt(noise * (1 / F.col("months") + offset**2 / F.col("sxx")))
-            return F.col("mean_pct") + F.col("slope") * offset + margin * side >= 100
-
-        future = F.sequence(silent_for + 1, silent_for + horizon_months)
-        return F.when(obstacle.isNull(), F.col("last_index") + F.get(F.filter(future, reaches), 0))
-
-    sides = {"earliest": 1, "expected": 0, "latest": -1}
-    outlook = F.coalesce(
-        obstacle,
-        F.when(F.col("latest").isNotNull(), "on_track")
-        .when(F.col("earliest").isNotNull(), "uncertain")
-        .otherwise("stalled"),
-    )
-    return (
-        fits.where(F.col("current_pct") < 100)
-        .withColumn("present", present)
-        .withColumns({name: first_month_at_100(side) for name, side in sides.items()})
-        .select(
-            "airport_id",
-            key_of_index("last_index").alias("reported_key"),
-            "current_pct",
-            "months",
-            "slope",
-            outlook.alias("outlook"),
-            *(key_of_index(name).alias(f"{name}_key") for name in sides),
-        )
-    )
-
-
-def _recent_lines(totals: DataFrame, fit_months: int) -> DataFrame:
-    """Per airport, its current recovery and the regression sums of its last months; x ends at 0."""
-    airport = Window.partitionBy("airport_id")
-    x, rate, typical = F.col("x"), F.col("recovery_pct"), F.col("typical")
-    y = F.when(rate.between(typical / MAX_RATE_SPREAD, typical * MAX_RATE_SPREAD), rate)
-
-    def last_year(name: str) -> Column:
-        return F.sum(F.when(x > -12, F.col(name)))
-
-    return (
-        rated_months(totals)
-        .withColumn("last_index", F.max(month_index()).over(airport))
-        .withColumn("x", month_index() - F.col("last_index"))
-        .where(x > -fit_months)
-        .withColumn("typical", F.median(rate).over(airport))
-        .groupBy("airport_id", "last_index")
-        .agg(
-            percent(last_year("total_pax"), last_year("baseline_pax")).alias("current_pct"),
-            F.count(y).cast("int").alias("months"),
-            F.regr_slope(y, x).alias("slope"),
-            F.regr_avgx(y, x).alias("mean_x"),
-            F.regr_avgy(y, x).alias("mean_pct"),
-            F.regr_sxx(y, x).alias("sxx"),
-            F.regr_syy(y, x).alias("syy"),
-        )
-    )

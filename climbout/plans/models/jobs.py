@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from climbout.model import ANNUAL, MONTHLY, PANDEMIC_YEAR, REPORT_YEAR
-from climbout.plans.models import counterfactual, disaggregation, forecasts, peers, series
+from climbout.plans.models import counterfactual, disaggregation, forecasts, outlook, peers, series
 from climbout.plans.star.facts import fact_airport_annual
 from climbout.plans.star.model import Star
 from climbout.sources.scratch import materialize
@@ -73,7 +73,7 @@ def forecast_monthly_passengers(
 
 def forecast_full_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the month in which each airport still below 2019 will regain it, with a range."""
-    return forecasts.full_recovery_outlook(Star(spark, data_dir).monthly_totals)
+    return outlook.full_recovery_outlook(Star(spark, data_dir).monthly_totals)
 
 
 def traffic_without_pandemic(

@@ -18,12 +18,17 @@ from climbout.sources.tables import Tables
 from climbout.sources.warehouse import Warehouse
 
 
-def dq_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the star, run the ten quality checks on the stored tables, and keep the results."""
+def dq_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, skip_rebuild: bool = False
+) -> DataFrame:
+    """Rebuild the star, run the ten quality checks on the stored tables, and keep the results.
+
+    With ``skip_rebuild``, the star that ``out_dir`` already holds is checked.
+    """
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
-    staging = tables.checked_staging()
-    StarRebuild(warehouse, staging, tables.airports).run()
-    report = suite.quality_report(Star(spark, warehouse.root), staging[ANNUAL])
+    if not skip_rebuild:
+        StarRebuild(warehouse, tables.checked_staging(), tables.airports).run()
+    report = suite.quality_report(Star(spark, warehouse.root), tables.staging(ANNUAL))
     return warehouse.replace(suite.REPORT_TABLE, report)
 
 

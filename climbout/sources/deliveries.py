@@ -47,15 +47,17 @@ def read_delivery_folder(spark: SparkSession, csv_dir: str) -> DataFrame:
     """The lines of the files ``<csv_dir>/<dataset>/*.csv``, which may be of any size.
 
     Files are read in splits, once to find their headers and once for the data. ``file_id`` is a
-    hash of dataset and name. Spark does not open files of zero bytes, so they give no row.
+    hash of the path. Spark does not open files of zero bytes, so they give no row.
     """
     dataset = F.element_at(F.split("_metadata.file_path", "/"), -2)
     line = F.nullif(F.regexp_replace("value", r"\r\z", ""), F.lit(""))
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = spark.read.text(f"{csv_dir}/*/*.csv", lineSep="\n").select(
-        F.xxhash64(dataset, "_metadata.file_name").alias("file_id"),
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    text = spark.read.text(csv_dir, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    lines = text.select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
         dataset.alias("dataset"),
-        "_metadata.file_name",
+        name.alias("file_name"),
         line.alias("line"),
         place.alias("place"),
     )

@@ -76,7 +76,7 @@ class Warehouse:
     def read(self, name: str, parts: Collection[object] | None = None) -> DataFrame:
         """A published table, or just the folders that can hold the given parts."""
         if name not in self:
-            raise LookupError(f"{self.root} has no table {name}")
+            raise LookupError(f"{self.root} has no table {name}, only {self.table_names}")
         files = self._tables[name]
         return self.load(files if parts is None else files.holding(parts))
 

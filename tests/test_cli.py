@@ -40,6 +40,6 @@ def test_published_files_reach_a_scorecard_with_the_starter_list(spark, tmp_path
     cli.main(["dim_airport", out_dir, "--out-dir", out_dir, "--starter-list"])
     cli.main(["files_to_report", out_dir, "--out-dir", out_dir, "--csv-dir", str(tmp_path / "csv")])
     capsys.readouterr()
-    cli.main(["executive_scorecard", out_dir])
+    cli.main(["table", out_dir, "--name", "executive_scorecard"])
     (line,) = [line for line in capsys.readouterr().out.splitlines() if code in line]
     assert "110.0" in line

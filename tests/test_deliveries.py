@@ -79,7 +79,7 @@ def test_a_folder_of_files_stages_like_a_table_of_their_texts(spark, tables, mes
         for file_id, dataset, _, text in read_table(messy_dir, "source_files")
         if text and text != BOM
     ]
-    deliveries.append((-1, "monthly", "twice.csv", f"{HEADER}\n{HEADER}\n"))
+    deliveries.append((-1, "monthly", "header twice + 100% é.csv", f"{HEADER}\n{HEADER}\n"))
     for _, dataset, name, text in deliveries:
         (tmp_path / "csv" / dataset).mkdir(parents=True, exist_ok=True)
         (tmp_path / "csv" / dataset / name).write_bytes(text.encode())

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from climbout.functions.periods import shift_months
 from climbout.model import ANNUAL, SECTORS
 from climbout.plans.models import counterfactual, forecasts, jobs, peers
+from climbout.plans.models.outlook import full_recovery_outlook
+from climbout.plans.recovery.monthly import rated_months
 from climbout.plans.star.facts import fact_airport_annual
 from climbout.plans.star.model import Star
 from climbout.sources.warehouse import Warehouse
@@ -132,7 +134,7 @@ def test_the_outlook_tells_the_kinds_of_airports_apart(spark):
         *series_of_rates(7, rising, last=202301),
         *series_of_rates(8, [0] * 24),
     ]
-    outlook = forecasts.full_recovery_outlook(spark.createDataFrame(rows, TOTALS))
+    outlook = full_recovery_outlook(spark.createDataFrame(rows, TOTALS))
     never = (None, None, None)
     assert rows_of(outlook, "airport_id", "outlook", "earliest_key", "expected_key", "latest_key") == [
         (1, "on_track", 202607, 202607, 202607),
@@ -153,12 +155,25 @@ def test_the_recovery_range_holds_the_true_month_about_as_often_as_it_claims(spa
         rates = [100 + slope * (x - ahead) + rng.gauss(0, 3) for x in range(-23, 1)]
         rows += series_of_rates(airport_id, rates)
         truth[airport_id] = shift_months(202512, math.ceil(ahead))
-    found = forecasts.full_recovery_outlook(spark.createDataFrame(rows, TOTALS)).fillna(999912).collect()
+    found = full_recovery_outlook(spark.createDataFrame(rows, TOTALS)).fillna(999912).collect()
     assert len(found) == len(truth)
     assert all(202512 < row.earliest_key <= row.expected_key <= row.latest_key for row in found)
     assert 0.75 <= mean(r.earliest_key <= truth[r.airport_id] <= r.latest_key for r in found) <= 0.92
 
 
+def test_the_outlook_of_a_year_ago_came_true(spark, data_root):
+    totals = Star(spark, str(data_root / "sf0.1")).monthly_totals
+    around_january = rated_months(totals).where("date_key BETWEEN 202510 AND 202604")
+    levels = dict(around_january.groupBy("airport_id").agg(F.median("recovery_pct")).collect())
+    predicted = full_recovery_outlook(totals.where("date_key <= 202504")).fillna(999912).collect()
+
+    def share_recovered(rows):
+        return mean(levels[row.airport_id] >= 100 for row in rows if row.airport_id in levels)
+
+    assert share_recovered(row for row in predicted if row.latest_key <= 202601) >= 0.85
+    assert share_recovered(row for row in predicted if row.earliest_key > 202601) <= 0.05
+
+
 def test_steady_growth_is_carried_through_the_crash(spark):
     rates = {1: 0.05, 2: -0.02, 3: 0.0}
     rows = [

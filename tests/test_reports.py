@@ -4,6 +4,7 @@ import pytest
 
 from climbout.catalog import all_jobs
 from climbout.functions.periods import MONTHS
+from climbout.plans.quality.jobs import dq_report
 from climbout.plans.recovery import jobs as recovery
 from climbout.plans.reports import jobs
 from climbout.plans.star.jobs import refresh_star
@@ -13,6 +14,7 @@ from tests.support import (
     annual_total,
     assert_as_defined,
     figure,
+    read_table,
     rows_of,
     select_defined,
 )
@@ -41,6 +43,12 @@ def test_measures_read_a_stored_star_as_well_as_staging(spark, messy_dir, stored
     assert_as_defined(all_jobs()[name](spark, stored_star), name, messy_dir)
 
 
+def test_a_stored_star_can_be_checked_without_a_rebuild(spark, tables, messy_dir, stored_star):
+    only_annual = tables(stg_annual=read_table(messy_dir, "stg_annual"))
+    report = dq_report(spark, only_annual, stored_star, skip_rebuild=True)
+    assert_as_defined(report, "dq_report", messy_dir)
+
+
 def test_scorecard_follows_its_years_and_ties_share_a_rank(spark, tables):
     totals = {"Avon": (300, 100), "Béla": (30, 10), "Corr": (100, 10), "Dune": (0, 5)}
     rows = [
