@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from climbout.functions.columns import ColumnOrName, as_column
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 # A field is wholly quoted with inner quotes doubled, or free of quotes. Possessive repeats keep the
 # matcher from recursing on long fields.
 FIELD_PATTERN = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
@@ -19,7 +21,9 @@ FIELD_PATTERN = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 
 def nonempty_lines(text: ColumnOrName) -> Column:
     """The lines of a file that ends them in LF or CRLF and may begin with a byte-order mark."""
-    lines = F.split(F.regexp_replace(text, r"\A\ufeff", ""), r"\r?\n")
+    text = as_column(text)
+    content = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    lines = F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
     return F.filter(lines, lambda line: line != "")
 
 

@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from climbout.functions.columns import ColumnOrName
+from climbout.functions.columns import ColumnOrName, as_column
 
 # The Angstrom sign is the last code point whose canonical decomposition holds an ASCII letter.
 LAST_ACCENTED_LETTER = 0x212B
@@ -25,5 +25,6 @@ def base_letters() -> dict[str, str]:
 def folded(name: ColumnOrName) -> Column:
     """The ASCII letters and digits of the name's NFD form, in lower case."""
     letters = base_letters()
-    plain = F.translate(name, "".join(letters), "".join(letters.values()))
+    unaccented = F.translate(name, "".join(letters), "".join(letters.values()))
+    plain = F.when(F.octet_length(name) == F.length(name), as_column(name)).otherwise(unaccented)
     return F.lower(F.regexp_replace(plain, "[^A-Za-z0-9]+", ""))

@@ -35,7 +35,8 @@ def nearest_within_two_edits(probes: DataFrame, targets: DataFrame) -> DataFrame
 
     is_target = F.col("target_id").isNotNull()
     best = keys.where(is_target).groupBy(KEY).agg(F.min("target_id").alias("target_id"))
-    hits = join_back(keys.where(~is_target).drop("target_id"), best, KEY)
+    # Spark's size estimates ignore how many keys a text has, so it must not pick a broadcast here.
+    hits = join_back(keys.where(~is_target).drop("target_id"), best.hint("merge"), KEY)
     nearest = hits.groupBy("text").agg(F.min(F.struct("distance", "target_id")).alias("nearest"))
     return nearest.select("text", "nearest.target_id", "nearest.distance")
 

@@ -76,9 +76,9 @@ def name_groups(staging: Iterable[DataFrame], airport_tables: Iterable[DataFrame
         + [rows.select(F.col("geo").alias("place_name")) for rows in staging]
     )
     # A name without letters or digits stands for itself, and can equal no folded form.
-    form = F.coalesce(F.nullif(folded("place_name"), F.lit("")), "place_name")
+    form = F.when(F.col("form") == "", F.col("place_name")).otherwise(F.col("form"))
     named = mentions.where(F.col("place_name").isNotNull()).distinct()
-    mentions = materialize(named.withColumn("form", form))
+    mentions = materialize(named.withColumn("form", folded("place_name")).withColumn("form", form))
 
     uses = mentions.where(F.col("airport_id").isNotNull())
     anchors = uses.groupBy("form").agg(F.min("airport_id").alias("node"))

@@ -10,6 +10,7 @@ from climbout.operators.frames import union_all
 from climbout.operators.skew import join_back
 from climbout.schemas import STAGING, STAGING_COLUMNS
 from climbout.sources.deliveries import FILE, HEADERS, read_delivery_table
+from climbout.sources.scratch import materialize
 from climbout.sources.warehouse import TableFiles, Warehouse
 
 QUARANTINE = "quarantine_deliveries"
@@ -64,7 +65,7 @@ def audit_deliveries(files: DataFrame) -> DataFrame:
             F.count("line_fault").alias("rejected_lines"),
         )
     )
-    digests = files.select("file_id", "dataset", F.sha2("csv_text", 256).alias("digest"))
+    digests = materialize(files.select("file_id", "dataset", F.sha2("csv_text", 256).alias("digest")))
     firsts = digests.groupBy("dataset", "digest").agg(F.min("file_id").alias("first_id"))
     copies = join_back(digests, firsts, ["dataset", "digest"]).where("first_id < file_id")
     copy_of = F.when(F.col("accepted"), F.col("first_id"))

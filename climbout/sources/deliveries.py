@@ -38,9 +38,11 @@ def read_delivery_table(files: DataFrame) -> DataFrame:
     """
     cut = files.select(*FILE, csv_lines.nonempty_lines("csv_text").alias("lines"))
     laid_out = _with_layout(cut.withColumn("header", F.get("lines", 0)))
-    body = F.when(F.col("file_fault").isNull(), F.slice("lines", 2, F.size("lines")))
-    lines = laid_out.select(*FILE, *LAYOUT, F.posexplode_outer(body).alias("line_no", "line"))
-    return _decoded(lines.repartition("file_id", F.floor(F.col("line_no") / LINES_PER_CHUNK)))
+    starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(LINES_PER_CHUNK))
+    body = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_CHUNK))
+    chunks = F.posexplode_outer(F.when(F.col("file_fault").isNull(), body)).alias("chunk_no", "chunk")
+    dealt = laid_out.select(*FILE, *LAYOUT, chunks).repartition("file_id", "chunk_no")
+    return _decoded(dealt.select(*FILE, *LAYOUT, F.explode_outer("chunk").alias("line")))
 
 
 def read_delivery_folder(spark: SparkSession, csv_dir: str) -> DataFrame:
