@@ -14,6 +14,8 @@ from climbout.model import AIRLINE, ANNUAL, CELL, MONTHLY, NOT_AVAILABLE, SUPPRE
 from climbout.operators.frames import union_all
 from climbout.operators.pivot import with_period_key
 from climbout.operators.skew import join_back, salted_join
+from climbout.session import run_together
+from climbout.sources.scratch import measured
 
 # What one reporting unit files for one period: a handful of rows, one per metric.
 FILING = ("ref_date", "geo", "unit_id")
@@ -26,10 +28,12 @@ def for_each_source(
     staging: Mapping[Source, DataFrame], describe: Callable[[DataFrame, Source], DataFrame]
 ) -> DataFrame:
     """The results of ``describe`` for several staging tables, told apart by ``source_name``."""
-    return union_all(
-        describe(rows, source).select(F.lit(source.name).alias("source_name"), "*")
-        for source, rows in staging.items()
-    )
+
+    def labelled(source: Source) -> DataFrame:
+        return describe(staging[source], source).select(F.lit(source.name).alias("source_name"), "*")
+
+    spark = next(iter(staging.values())).sparkSession
+    return union_all(run_together(spark, labelled, staging))
 
 
 def validate(rows: DataFrame, source: Source) -> DataFrame:
@@ -69,7 +73,7 @@ def repeated_cells(rows: DataFrame, source: Source) -> DataFrame:
     surplus = F.count("*") - F.bit_count(F.bit_or(_metric_bit(source)))
     suspects = rows.groupBy(*FILING).agg(surplus.alias("surplus")).where(F.col("surplus") > 0)
     return (
-        salted_join(rows.select(*CELL, "raw_value"), suspects, FILING, "left_semi")
+        salted_join(rows.select(*CELL, "raw_value"), measured(suspects), FILING, "left_semi")
         .groupBy(*CELL, "raw_value")
         .count()
         .groupBy(*CELL)

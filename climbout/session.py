@@ -14,6 +14,7 @@ Result = TypeVar("Result")
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A full run compiles several hundred classes, many of them more than once.

@@ -1,8 +1,8 @@
 """Reading CSV deliveries, from a table of file texts or from a folder of files.
 
 Both readers return one row per data line, with ``file_id``, ``dataset``, ``file_name``, ``line``,
-``file_fault``, ``line_fault`` and the decoded ``record``, all null if there is a fault. A
-rejected file gives a single row, as does an accepted file without data, and there ``line`` is null.
+``file_fault``, ``line_fault`` and the decoded ``record``, whose fields are null if there is a fault.
+A row with a null ``line`` stands for the file itself, so that rejected and empty files appear too.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from climbout.functions import csv_lines
 from climbout.model import SOURCES
+from climbout.operators.frames import union_all
 from climbout.operators.skew import join_back
+from climbout.sources.scratch import measured
 
 # Staging columns and their CSV headers. The header of the metric depends on the dataset.
 HEADERS = {
@@ -51,29 +53,33 @@ def read_delivery_folder(spark: SparkSession, csv_dir: str) -> DataFrame:
     Files are read in splits, once to find their headers and once for the data. ``file_id`` is a
     hash of the path. Spark does not open files of zero bytes, so they give no row.
     """
-    dataset = F.element_at(F.split("_metadata.file_path", "/"), -2)
-    line = F.nullif(F.regexp_replace("value", r"\r\z", ""), F.lit(""))
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     text = spark.read.text(csv_dir, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
     lines = text.select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
-        dataset.alias("dataset"),
-        name.alias("file_name"),
-        line.alias("line"),
-        place.alias("place"),
+        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("dataset"),
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.nullif(F.regexp_replace("value", r"\r\z", ""), F.lit("")).alias("line"),
     )
-    text_place = F.when(F.col("line").isNotNull(), F.col("place"))
-    headers = lines.groupBy(*FILE).agg(
-        F.min_by("line", text_place).alias("header"),
-        F.coalesce(F.min(text_place), F.min("place")).alias("header_place"),
-        F.count("line").alias("line_count"),
+    files = _with_layout(measured(_headers(lines)))
+    accepted = F.col("file_fault").isNull()
+    body = join_back(lines, files, FILE).where(accepted & (F.col("line") != F.col("header")))
+    # A later line that repeats the header is data like any other.
+    repeats = F.when(accepted, F.array_repeat("header", F.col("copies").cast("int") - 1))
+    return _decoded(union_all([body, files.withColumn("line", F.explode_outer(repeats))]))
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """Each file's first non-empty line and, if that can be a valid header, its number of ``copies``."""
+    line = F.col("line")
+    place = F.when(line.isNotNull(), F.struct("split_start", "read_order"))
+    return (
+        lines.withColumn("read_order", F.monotonically_increasing_id())
+        .groupBy(*FILE, F.when(line.contains(HEADERS["ref_date"]), line))
+        .agg(F.min(place).alias("place"), F.min_by(line, place).alias("header"), F.count(line).alias("n"))
+        .groupBy(*FILE)
+        .agg(F.min_by("header", "place").alias("header"), F.min_by("n", "place").alias("copies"))
     )
-    is_header = F.col("place") == F.col("header_place")
-    has_data = F.col("file_fault").isNull() & (F.col("line_count") > 1)
-    kept = F.when(has_data, ~is_header & F.col("line").isNotNull()).otherwise(is_header)
-    body = join_back(lines, _with_layout(headers), FILE).where(kept)
-    return _decoded(body.withColumn("line", F.when(has_data, F.col("line"))))
 
 
 def _with_layout(files: DataFrame) -> DataFrame:

@@ -31,3 +31,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` out and read them back, so that Spark picks joins by their true size.
+
+    A checkpoint would keep the estimate, which for a few rows drawn from a large table is far too high.
+    """
+    folder = new_scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from climbout import cli
@@ -12,11 +14,12 @@ def test_options_come_from_the_job_signature():
     assert (options.years, options.cities, options.out_dir) == ([2020, 2021], ["Avon"], "o")
 
 
-def test_help_lists_every_job(capsys):
+def test_help_and_manual_list_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     text = capsys.readouterr().out
-    assert all(name in text for name in all_jobs())
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert all(name in text and f"`{name}`" in manual for name in all_jobs())
 
 
 def test_a_result_can_be_saved_and_is_never_overwritten(spark, small_dir, tmp_path):
