@@ -99,7 +99,7 @@ def _with_layout(files: DataFrame) -> DataFrame:
         .when(F.array_min("counts") == 0, "missing_column")
         .when(F.array_max("counts") > 1, "repeated_column")
     )
-    positions = F.transform("wanted", lambda name: F.array_position("names", name).cast("int"))
+    positions = F.transform("wanted", lambda name: F.array_position("names", name).cast("int") - 1)
     return (
         files.withColumns({"raw_names": csv_lines.raw_fields("header"), "wanted": F.array(*wanted)})
         .withColumn("names", F.transform("raw_names", csv_lines.field_text))
@@ -113,12 +113,13 @@ def _decoded(lines: DataFrame) -> DataFrame:
     fault = F.when(~csv_lines.is_well_quoted("line", "fields"), "broken_quoting").when(
         has_line & (F.size("fields") != F.col("width")), "wrong_field_count"
     )
-    # As one loop and not six expressions, the generated code stays small enough to be JIT-compiled.
-    texts = F.transform("positions", lambda at: csv_lines.field_text(F.element_at("fields", at)))
-    record = F.struct(*(F.get("texts", index) for index in range(len(RECORD_SCHEMA))))
+    # Picking the fields before unquoting them keeps the generated code small enough to be JIT-compiled.
+    picked = {name: F.get("fields", F.get("positions", index)) for index, name in enumerate(HEADERS)}
+    record = F.struct(*(csv_lines.field_text(F.col(name)) for name in HEADERS)).cast(RECORD_SCHEMA)
     return (
         lines.withColumn("fields", csv_lines.raw_fields("line"))
         .withColumn("line_fault", fault)
-        .withColumn("texts", F.when(has_line & F.col("line_fault").isNull(), texts))
-        .select(*FILE, "line", "file_fault", "line_fault", record.cast(RECORD_SCHEMA).alias("record"))
+        .withColumn("fields", F.when(F.col("line_fault").isNull(), F.col("fields")))
+        .withColumns(picked)
+        .select(*FILE, "line", "file_fault", "line_fault", record.alias("record"))
     )

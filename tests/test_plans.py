@@ -44,6 +44,16 @@ def test_filters_reach_the_parquet_reader(large, small_dir, name, table, pushed)
     assert pushed in scan.split("PushedFilters")[1]
 
 
+def test_the_hottest_generated_code_is_small_enough_for_the_jit(spark, small_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    star = Star(session, small_dir)
+    for rows in (star.delivery_lines(), JOBS["star_join_monthly"](session, small_dir), star.airline):
+        rows.explain("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        assert max(map(int, sizes)) < 8_000
+
+
 def test_key_checks_never_read_the_figures(large, small_dir):
     plan = plan_of(JOBS["dq_missing_airport_months"](large, small_dir))
     assert "raw_value" not in plan
