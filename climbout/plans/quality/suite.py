@@ -63,17 +63,17 @@ def quality_report(star: Star, stg_annual: DataFrame) -> DataFrame:
         _count(stg_annual.where(F.col("status").isNotNull()), "flagged_annual_rows"),
     ]
 
-    def line(check: DataFrame, judged: bool) -> DataFrame:
+    def line(check: DataFrame, can_fail: bool) -> DataFrame:
         (name,) = check.columns
         return check.select(
             F.lit(name).alias("check_name"),
             F.col(name).cast("double").alias("observed"),
-            F.when(F.lit(judged), F.col(name) == 0).alias("passed"),
+            F.when(F.lit(can_fail), F.col(name) == 0).alias("passed"),
         )
 
     return union_all(
-        [line(check, judged=True) for check in must_be_zero]
-        + [line(check, judged=False) for check in informing]
+        [line(check, can_fail=True) for check in must_be_zero]
+        + [line(check, can_fail=False) for check in informing]
     )
 
 

@@ -93,7 +93,9 @@ class StarRebuild:
         return files
 
     def _build(self, table: Table) -> TableFiles:
-        rows, part = self.rows(table), year_of() if table is FACTS[MONTHLY] else None
+        rows = self.rows(table)
+        # Only the monthly fact is large enough, and revised often enough, to be stored by year.
+        part = year_of() if table is FACTS[MONTHLY] else None
         if table in FACTS.values():
             rows, table = with_fact_id(rows, table), table.with_fact_id()
         return write_checked(self.warehouse, table, rows, part)

@@ -1,9 +1,13 @@
+from datetime import datetime
+
 import pytest
 
 from climbout.functions.periods import MONTHS
 from climbout.model import ANNUAL
 from climbout.plans.quality import jobs
+from climbout.plans.releases.jobs import merge_airport_edits
 from climbout.plans.staging.jobs import approx_staging_profile
+from climbout.plans.star.jobs import fact_airport_monthly
 from tests.support import airport, defined_rows, figure, in_order, monthly_total, rows_of
 
 
@@ -33,6 +37,17 @@ def test_an_orphan_offsets_a_gap_in_the_net_count_but_not_in_the_list(spark, tab
     assert rows_of(jobs.dq_missing_airport_months(spark, data_dir)) == [(2, 201902, "after_last")]
 
 
+def test_removing_an_airport_from_a_stored_star_leaves_orphans(spark, tables, out_dir):
+    data_dir = tables(
+        airport_list=[airport(1, "Avon")],
+        airport_edits=[(1, datetime(2026, 9, 1), True, 1, *[None] * 6)],
+        stg_monthly=[monthly_total(month, "Avon", "1") for month in ("Jan-19", "Feb-19")],
+    )
+    fact_airport_monthly(spark, data_dir, out_dir)
+    merge_airport_edits(spark, data_dir, out_dir)
+    assert rows_of(jobs.dq_orphan_monthly_airports(spark, out_dir)) == [(2,)]
+
+
 def test_one_null_in_sixteen_is_six_point_three_percent(spark, tables):
     months = [f"{month}-{year}" for year in (19, 20) for month in MONTHS][:16]
     rows = [monthly_total(month, "Avon", None if month == "Jan-19" else "0") for month in months]

@@ -93,3 +93,16 @@ def test_a_second_backfill_stages_nothing_again(spark, messy_dir, out_dir):
     again = jobs.stream_source_files(spark, messy_dir, out_dir)
     assert_as_defined(again, "stream_source_files", messy_dir)
     assert rejected and rows_of(Warehouse(spark, out_dir).read(QUARANTINE)) == rejected
+
+
+def test_a_stream_goes_on_after_its_tables_are_compacted(spark, messy_dir, tmp_path, out_dir):
+    files, inbox = read_table(messy_dir, SOURCE_FILES.name), tmp_path / "inbox"
+    write_table(inbox / "0.parquet", SOURCE_FILES, files[::2])
+    jobs.stream_source_files(spark, messy_dir, out_dir, str(inbox))
+    warehouse = Warehouse(spark, out_dir)
+    for name in warehouse.table_names:
+        warehouse.replace(name, warehouse.read(name))
+
+    write_table(inbox / "1.parquet", SOURCE_FILES, files[1::2])
+    staged = jobs.stream_source_files(spark, messy_dir, out_dir, str(inbox))
+    assert_as_defined(staged, "stream_source_files", messy_dir)
