@@ -17,6 +17,11 @@ class Folder:
         self._root = str(root).rstrip("/")
         self._system = self._at(".").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder with its scheme and host, for readers that do not know Spark's default file system."""
+        return self._system.makeQualified(self._at(".")).toUri().toASCIIString().rstrip("/")
+
     def path(self, name: str) -> str:
         return f"{self._root}/{name}"
 
