@@ -28,7 +28,7 @@ KINDS = {"L": LETTER, "M": LETTER, "N": DIGIT}
 CHAIN_SWEEPS = 6
 LOOPY_SWEEPS = 6
 MAX_EDGE_WEIGHT = 12
-AGREEMENT = 9
+AGREEMENT = 7
 LEARNING_RATE = 0.3
 SLOT_BITS = 21
 MIN_FEATURE_COUNT = 3
@@ -248,7 +248,8 @@ class _Graph:
 
     def _sweep_skips(self) -> None:
         hub, leaf = self._skip_ends()
-        self._to_leaf, self._to_hub = _normalized(self._skip.T @ hub), _normalized(self._skip @ leaf / self._scale)
+        self._to_leaf = _normalized(self._skip.T @ (hub / self._scale))
+        self._to_hub = _normalized(self._skip @ leaf / self._scale)
         firsts = np.flatnonzero(changes(self._hubs))
         self._local = self._potentials.copy()
         self._local[:, self._leaves] *= self._to_leaf
