@@ -20,6 +20,11 @@ def sql_text(text: str) -> str:
     return f"'{escaped}'"
 
 
+def sql_name(name: str) -> str:
+    """The name as a quoted SQL identifier."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
     return [as_column(value).alias(name) for name, value in columns.items()]
 

@@ -13,7 +13,10 @@ from climbout.functions.columns import ColumnOrName, as_column
 
 NUMBER_PATTERN = r"\A *-?[0-9]{1,15}(?:\.[0-9]{1,6})? *\z"
 NUMBER_TYPE = "decimal(24,6)"
-SUM_TYPE = "decimal(28,6)"
+SUM_TYPE = "decimal(38,6)"
+
+# Whole parts are added in two halves, split at this digit, so that no sum of 64-bit integers overflows.
+LOW_DIGITS = 7
 
 
 def is_number(text: str) -> Column:
@@ -34,8 +37,8 @@ def sum_of_whole_parts(text: str, where: str) -> Column:
 def exact_sum(text: str, where: str) -> Column:
     """An aggregate over the rows that meet a SQL condition: the sum of their numbers.
 
-    Whole parts and millionths are added as two integers. That is as exact as adding wide decimals
-    and much faster, because few figures have a fraction at all.
+    Whole parts and millionths are added as integers. That is as exact as adding wide decimals and
+    much faster, because few figures are long or have a fraction.
     """
     wholes, millionths = _whole_parts(text, where), _millionths(text, where)
     return F.expr(f"CAST({wholes} + {millionths} * 0.000001 AS {SUM_TYPE})")
@@ -47,11 +50,8 @@ def fractional_sum(text: str, where: str) -> Column:
 
 
 def truncated_sum(text: str, where: str) -> Column:
-    """``exact_sum`` cut toward zero, without any decimal arithmetic."""
-    wholes, millionths = _whole_parts(text, where), _millionths(text, where)
-    rest = f"PMOD({millionths}, 1000000)"
-    floor = f"{wholes} + ({millionths} - {rest}) DIV 1000000"
-    return F.expr(f"{floor} + IF({rest} > 0 AND {floor} < 0, 1, 0)")
+    """``exact_sum`` cut toward zero; an error if that does not fit 64 bits."""
+    return truncated(exact_sum(text, where))
 
 
 def truncated(value: ColumnOrName) -> Column:
@@ -73,7 +73,9 @@ def _value(text: str) -> str:
 
 def _whole_parts(text: str, where: str) -> str:
     whole = _only_if(_matches(text), f"CAST(SUBSTRING_INDEX({text}, '.', 1) AS BIGINT)")
-    return f"SUM({_only_if(where, whole)})"
+    low = _only_if(where, f"{whole} % {10**LOW_DIGITS}")
+    high = _only_if(f"OCTET_LENGTH({text}) > {LOW_DIGITS} AND {where}", f"{whole} DIV {10**LOW_DIGITS}")
+    return f"(COALESCE(SUM({high}), 0) * {10**LOW_DIGITS}BD + SUM({low}))"
 
 
 def _millionths(text: str, where: str) -> str:

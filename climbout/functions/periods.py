@@ -44,6 +44,10 @@ def period_key(source: Source, text: ColumnOrName = "ref_date") -> Column:
     return F.when(is_readable(source, text), year * 100 + month)
 
 
+def month_text(date_key: int) -> str:
+    return f"{MONTHS[date_key % 100 - 1]}-{date_key // 100 % 100:02d}"
+
+
 def january(year: int) -> int:
     return year * 100 + 1
 

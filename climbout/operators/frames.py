@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climbout.functions.columns import ColumnOrName
+from climbout.operators.skew import mark_possible_matches
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -16,6 +17,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def fold_in(
+    stored: DataFrame, arrived: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``combine`` of both tables' rows, which must give one row per key and leave a lone row as it is.
+
+    Stored rows whose key certainly did not arrive pass by without a shuffle.
+    """
+    marked = mark_possible_matches(stored, arrived, key, "_touched")
+    touched, others = (marked.where(F.col("_touched") == flag).drop("_touched") for flag in (True, False))
+    return union_all([others, combine(union_all([touched, arrived]))])
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], count: int
 ) -> DataFrame:

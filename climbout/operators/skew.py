@@ -12,6 +12,10 @@ from climbout.sources.scratch import materialize
 MAX_SALTED_KEYS = 10_000
 SAMPLED_ROWS_PER_SHARD = 100
 SHARDS_PER_PARTITION = 2
+FILTER_SLOTS = 1 << 21
+
+# In a census of keys, the column that counts each key's rows.
+KEY_ROWS = "_key_rows"
 
 # How many rows of one key a task takes on, if each finds one partner or a whole series of them.
 LOOKUP_SHARD = 200_000
@@ -41,13 +45,15 @@ def salted_join(
     null_safe: bool = True,
     spread_by: str | None = None,
     rows_per_shard: int = LOOKUP_SHARD,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join whose ``many`` side has hot keys that Spark would not see.
 
     Adaptive execution goes by compressed input size, which hides copies of a row and rows that fan
     out. Here each hot key is cut into shards, by a hash of ``spread_by`` or else by input partition,
     and its rows in ``few`` are repeated for every shard. Which keys are salted never changes the
-    result. If Spark finds a side small enough to broadcast, there is no shuffle to salt.
+    result. If Spark finds a side small enough to broadcast, there is no shuffle to salt. A ``census``
+    of the keys with their ``KEY_ROWS`` saves the scan that would sample them.
     """
 
     def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
@@ -55,7 +61,7 @@ def salted_join(
 
     if (how == "inner" and _will_broadcast(many)) or _will_broadcast(few):
         return join(many, few, list(keys))
-    hot = materialize(_hot_keys(many, keys, rows_per_shard))
+    hot = materialize(_hot_keys(many if census is None else census, keys, rows_per_shard))
     if hot.isEmpty():
         return join(many, few, list(keys))
 
@@ -70,6 +76,22 @@ def salted_join(
     return join(left, right, [*keys, "_salt"]).drop("_salt")
 
 
+def mark_possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Adds a flag, without a shuffle, that is false only if no row of ``wanted`` has these keys.
+
+    Only hash slots are broadcast, at most ``FILTER_SLOTS`` however many keys there are. Null equals null.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(FILTER_SLOTS))
+    taken = wanted.select(slot.alias("_slot")).distinct()
+    marked = rows.join(F.broadcast(taken), slot == F.col("_slot"), "left")
+    return marked.withColumn(name, F.isnotnull("_slot")).drop("_slot")
+
+
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows with the keys of a row of ``wanted``, and a few others."""
+    return mark_possible_matches(rows, wanted, keys, "_possible").where("_possible").drop("_possible")
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Use all shuffle partitions, which Spark would merge for rows that are small but costly."""
     return rows.repartition(_shuffle_partitions(rows), *by)
@@ -86,14 +108,14 @@ def _will_broadcast(rows: DataFrame) -> bool:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_shard: int) -> DataFrame:
-    """The hashes of the busiest keys and the shards each needs, estimated from a sample."""
-    fraction = min(SAMPLED_ROWS_PER_SHARD / rows_per_shard, 1.0)
-    needed = F.ceil(F.count("*") / (fraction * rows_per_shard))
+    """The hashes of the busiest keys and the shards each needs, from a census or a sample."""
+    if KEY_ROWS not in rows.columns:
+        fraction = min(SAMPLED_ROWS_PER_SHARD / rows_per_shard, 1.0)
+        rows = rows.select(*keys).sample(fraction, seed=0).withColumn(KEY_ROWS, F.lit(1 / fraction))
+    needed = F.ceil(F.sum(KEY_ROWS) / rows_per_shard)
     useful = F.lit(SHARDS_PER_PARTITION * _shuffle_partitions(rows))
     return (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("_key"))
+        rows.groupBy(F.xxhash64(*keys).alias("_key"))
         .agg(F.least(needed, useful).alias("_shards"))
         .where(F.col("_shards") > 1)
         .orderBy(F.desc("_shards"))

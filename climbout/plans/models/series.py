@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from climbout.functions.numbers import truncated
+from climbout.functions.numbers import exact_sum, truncated
 from climbout.functions.periods import (
     january,
     month_index,
@@ -100,7 +100,7 @@ def fill_unavailable(stg_monthly: DataFrame, airports: DataFrame) -> DataFrame:
     """Straight-line estimates for totals flagged not available. Suppressed ones stay hidden."""
     rows = with_date_key(facts.rows_of_measures(stg_monthly, MONTHLY, ["total_pax"]), MONTHLY)
     evidence = strongest_evidence(MONTHLY.metrics["total_pax"]).alias("evidence")
-    sums = pivot_metrics(rows, facts.PLACE_MONTH, facts.TOTAL_PASSENGERS, evidence)
+    sums = pivot_metrics(rows, facts.PLACE_MONTH, facts.TOTAL_PASSENGERS, evidence, total=exact_sum)
 
     total = truncated("total_pax")
     known = F.when(total.isNotNull(), F.struct("date_key", total.alias("pax")))

@@ -13,7 +13,7 @@ from climbout.operators.baseline import in_baseline_month
 from climbout.operators.frames import latest_per_key, union_all
 from climbout.operators.ordering import sequence_within
 from climbout.operators.pivot import pivot_metrics, with_date_key
-from climbout.operators.skew import salted_join
+from climbout.operators.skew import join_back, mark_possible_matches
 from climbout.plans.releases.notices import RELEASE_ORDER
 from climbout.plans.star.facts import PLACE_MONTH, TOTAL_PASSENGERS, place_names
 
@@ -51,7 +51,7 @@ def recovery_by_vintage(staging: DataFrame, notices: DataFrame, airports: DataFr
     """
     vintage = F.year("released_at") * 100 + F.month("released_at")
     notices = notices.withColumn("vintage_key", vintage)
-    changes = _place_changes(_rows_in_force(staging, notices))
+    changes = _place_changes(_totals_in_force(staging, notices))
 
     copies = place_names(airports, MONTHLY).groupBy("geo").agg(F.count("*").alias("copies"))
     figures = ("facts", "totals", "total_pax")
@@ -77,8 +77,11 @@ def recovery_by_vintage(staging: DataFrame, notices: DataFrame, airports: DataFr
     )
 
 
-def _rows_in_force(staging: DataFrame, notices: DataFrame) -> DataFrame:
-    """Every row that staging ever holds, from vintage ``since`` to just before ``until``."""
+def _totals_in_force(staging: DataFrame, notices: DataFrame) -> DataFrame:
+    """The passengers in all rows that staging ever holds, from vintage ``since`` to just before ``until``.
+
+    Cells that certainly have no notice are summed per place and month before they are shuffled.
+    """
     # One winner per cell and vintage is left, so a cell's window is short.
     by_vintage = Window.partitionBy(*CELL).orderBy("since")
     released = (
@@ -87,9 +90,16 @@ def _rows_in_force(staging: DataFrame, notices: DataFrame) -> DataFrame:
         .withColumn("until", F.lead("since").over(by_vintage))
         .where(~F.col("withdrawn"))
     )
-    first_notice = notices.groupBy(*CELL).agg(F.min("vintage_key").alias("until"))
-    original = salted_join(staging, first_notice, CELL, "left")
-    return union_all([original.withColumn("since", F.lit(BEFORE_ANY_RELEASE)), released])
+
+    def totals(rows: DataFrame, *grain: str) -> DataFrame:
+        return pivot_metrics(rows, ["ref_date", "geo", *grain], TOTAL_PASSENGERS, total=numbers.exact_sum)
+
+    figure = F.struct("unit_id", "metric")
+    marked = mark_possible_matches(staging, notices, CELL, "is_noticed")
+    cells = totals(marked.withColumn("figure", F.when(F.col("is_noticed"), figure)), "figure")
+    first_notice = notices.groupBy("ref_date", "geo", figure.alias("figure")).agg(F.min("vintage_key").alias("until"))
+    original = join_back(cells, first_notice, ["ref_date", "geo", "figure"], "left").drop("figure")
+    return union_all([original.withColumn("since", F.lit(BEFORE_ANY_RELEASE)), totals(released, "since", "until")])
 
 
 def _place_changes(rows: DataFrame) -> DataFrame:
@@ -99,8 +109,7 @@ def _place_changes(rows: DataFrame) -> DataFrame:
     loses one. ``total_pax`` is the change in the truncated total.
     """
     keyed = with_date_key(rows, MONTHLY).where(F.col("date_key") >= FIRST_MONTH)
-    span = [*PLACE_MONTH, "since", "until"]
-    spans = pivot_metrics(keyed, span, TOTAL_PASSENGERS, total=numbers.exact_sum)
+    spans = keyed.groupBy(*PLACE_MONTH, "since", "until").agg(F.sum("total_pax").alias("total_pax"))
     events = spans.select(
         *PLACE_MONTH, "total_pax", F.posexplode(F.array("since", "until")).alias("ends", "since")
     ).where(F.col("since").isNotNull())

@@ -13,7 +13,7 @@ from climbout.functions.ratios import percent
 from climbout.model import AIRLINE, ANNUAL, CELL, MONTHLY, NOT_AVAILABLE, SUPPRESSED, Source
 from climbout.operators.frames import union_all
 from climbout.operators.pivot import with_period_key
-from climbout.operators.skew import join_back, salted_join
+from climbout.operators.skew import KEY_ROWS, join_back, possible_matches, salted_join
 from climbout.session import run_together
 from climbout.sources.scratch import measured
 
@@ -70,10 +70,12 @@ def repeated_cells(rows: DataFrame, source: Source) -> DataFrame:
     Repeats are rare, so a cheap first pass finds the filings that have more rows than metrics, and
     only their rows are grouped by cell and value.
     """
-    surplus = F.count("*") - F.bit_count(F.bit_or(_metric_bit(source)))
-    suspects = rows.groupBy(*FILING).agg(surplus.alias("surplus")).where(F.col("surplus") > 0)
+    metrics = F.bit_count(F.bit_or(_metric_bit(source)))
+    filings = rows.groupBy(*FILING).agg(F.count("*").alias(KEY_ROWS), metrics.alias("metrics"))
+    suspects = measured(filings.where(F.col(KEY_ROWS) > F.col("metrics")))
+    candidates = possible_matches(rows.select(*CELL, "raw_value"), suspects, FILING)
     return (
-        salted_join(rows.select(*CELL, "raw_value"), measured(suspects), FILING, "left_semi")
+        salted_join(candidates, suspects.select(*FILING), FILING, "left_semi", census=suspects)
         .groupBy(*CELL, "raw_value")
         .count()
         .groupBy(*CELL)

@@ -12,7 +12,7 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climbout.functions.numbers import exact_sum, sum_of_whole_parts
+from climbout.functions.numbers import exact_sum, sum_of_whole_parts, truncated
 from climbout.functions.periods import is_readable, year_of
 from climbout.model import (
     ADDITIVE_AIRLINE_METRICS,
@@ -53,20 +53,29 @@ def resolve_airports(sums: DataFrame, airports: DataFrame, source: Source, *colu
     )
 
 
+def whole_measures(listed: DataFrame, measures: Iterable[str]) -> DataFrame:
+    """Cuts the exact sums of listed airports to 64-bit integers.
+
+    A sum at an unlisted place may be too large for that. Tying the cut to ``airport_id`` keeps Spark
+    from moving it below the join along with some later filter.
+    """
+    return listed.withColumns({name: F.when(F.isnotnull("airport_id"), truncated(name)) for name in measures})
+
+
 def fact_airport_annual(
-    stg_annual: DataFrame, airports: DataFrame, years: Iterable[int] = ANNUAL_YEARS
+    stg_annual: DataFrame, airports: DataFrame, years: Iterable[int] | None = ANNUAL_YEARS
 ) -> DataFrame:
-    """Five measures per airport and year. Each number is truncated before it is added."""
-    in_range = stg_annual.where(F.col("ref_date").isin([f"{year:04d}" for year in years]))
-    keyed = in_range.withColumn("year", F.col("ref_date").try_cast("int"))
+    """Five measures per airport and year; for all years if None. Each number is truncated before it is added."""
+    wanted = is_readable(ANNUAL) if years is None else F.col("ref_date").isin([f"{year:04d}" for year in years])
+    keyed = stg_annual.where(wanted).withColumn("year", F.col("ref_date").try_cast("int"))
     sums = pivot_metrics(keyed, ["geo", "year"], ANNUAL.metrics, total=sum_of_whole_parts)
-    return conform(resolve_airports(sums, airports, ANNUAL), FACT_AIRPORT_ANNUAL)
+    return conform(whole_measures(resolve_airports(sums, airports, ANNUAL), ANNUAL.metrics), FACT_AIRPORT_ANNUAL)
 
 
 def fact_airport_monthly(stg_monthly: DataFrame, airports: DataFrame) -> DataFrame:
     """Six measures per airport and month. Numbers are added exactly, then truncated."""
-    sums = pivot_metrics(with_date_key(stg_monthly, MONTHLY), PLACE_MONTH, MONTHLY.metrics)
-    return conform(resolve_airports(sums, airports, MONTHLY), FACT_AIRPORT_MONTHLY)
+    sums = pivot_metrics(with_date_key(stg_monthly, MONTHLY), PLACE_MONTH, MONTHLY.metrics, total=exact_sum)
+    return conform(whole_measures(resolve_airports(sums, airports, MONTHLY), MONTHLY.metrics), FACT_AIRPORT_MONTHLY)
 
 
 def rows_of_measures(staging: DataFrame, source: Source, measures: Collection[str]) -> DataFrame:
@@ -108,6 +117,13 @@ def fact_airline_monthly(
     return conform(national, FACT_AIRLINE_MONTHLY)
 
 
+def fact_of(source: Source, staging: DataFrame, airports: DataFrame | None) -> DataFrame:
+    """A source's fact. The national one needs no airports."""
+    if source is AIRLINE:
+        return fact_airline_monthly(staging)
+    return (fact_airport_annual if source is ANNUAL else fact_airport_monthly)(staging, airports)
+
+
 def fact_period(source: Source) -> Column:
     return F.col("year" if source is ANNUAL else "date_key")
 
