@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from climbout.model import AIRLINE, ANNUAL, MONTHLY
-from climbout.plans.quality import coverage, dropped_rows, keys, suite, values
+from climbout.plans.quality import coverage, dropped_rows, keys, suite, units, values
 from climbout.plans.releases.airport_edits import apply_edits, last_edits
+from climbout.plans.releases.maintenance import KeptStar
 from climbout.plans.staging.profile import for_each_source
 from climbout.plans.star.facts import airline_history
 from climbout.plans.star.model import Star
-from climbout.plans.star.rebuild import StarRebuild
 from climbout.schemas import AIRPORT_EDITS, AIRPORT_LIST, MONTHLY_RELEASES, REPORT_VIEWS
 from climbout.sources.tables import Tables
 from climbout.sources.warehouse import Warehouse
@@ -27,34 +27,37 @@ def dq_report(
     """
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
     if not skip_rebuild:
-        StarRebuild(warehouse, tables.checked_staging(), tables.airports).run()
+        KeptStar(tables, warehouse).rebuild()
     report = suite.quality_report(Star(spark, warehouse.root), tables.staging(ANNUAL))
     return warehouse.replace(suite.REPORT_TABLE, report)
 
 
 def dq_orphan_monthly_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the monthly facts whose airport is not in the dimension."""
-    return suite.orphan_airport_monthly_rows(Star(spark, data_dir))
+    star = Star(spark, data_dir)
+    return suite.orphan_rows(star.monthly, star.airports, "airport_id", "orphan_airport_monthly_rows")
 
 
 def dq_orphan_monthly_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the monthly airport facts that lie outside the calendar."""
-    return suite.orphan_airport_monthly_dates(Star(spark, data_dir))
+    star = Star(spark, data_dir)
+    return suite.orphan_rows(star.monthly, star.calendar, "date_key", "orphan_airport_monthly_dates")
 
 
 def dq_orphan_airline_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the airline facts that lie outside the calendar."""
-    return suite.orphan_airline_monthly_dates(Star(spark, data_dir))
+    star = Star(spark, data_dir)
+    return suite.orphan_rows(star.airline, star.calendar, "date_key", "orphan_airline_monthly_dates")
 
 
 def dq_null_pct_total_pax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the percentage of monthly airport facts without a passenger total."""
-    return suite.pct_null_total_pax(Star(spark, data_dir))
+    return Star(spark, data_dir).monthly.agg(suite.null_percent("total_pax").alias("pct_null_total_pax"))
 
 
 def dq_null_pct_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the percentage of airline facts without revenue."""
-    return suite.pct_null_revenue(Star(spark, data_dir))
+    return Star(spark, data_dir).airline.agg(suite.null_percent("total_revenue").alias("pct_null_revenue"))
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +114,12 @@ def dq_gap_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.gap_reasons(tables.staging(MONTHLY), tables.airports)
 
 
+def dq_partial_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find monthly totals that lack some of the airport's reporting units, and size what is left out."""
+    tables = Tables(spark, data_dir)
+    return units.partial_totals(tables.staging(MONTHLY), tables.airports)
+
+
 def dq_derivable_suppressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List confidential monthly figures that the report's other figures would give away."""
     tables = Tables(spark, data_dir)

@@ -5,94 +5,87 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from climbout.functions.columns import named, row_per_label
 from climbout.functions.ratios import percent_to_one_decimal
 from climbout.model import ANNUAL_YEARS
 from climbout.operators.constraints import orphans
 from climbout.operators.frames import union_all
-from climbout.plans.quality.values import component_variance, nonpositive_totals
+from climbout.plans.quality.values import sector_variance
 from climbout.plans.star.model import Star
 
 REPORT_TABLE = "dq_report"
 
+# These checks only inform; all others should find nothing.
+INFORMING = ("pct_null_total_pax", "pct_null_revenue", "flagged_annual_rows")
 
-def missing_airport_month_rows(star: Star) -> DataFrame:
-    """Airports times months, minus facts. It is a net figure: surplus rows offset missing ones."""
-    expected = _size(star.airports) * _size(star.calendar)
-    return _shortfall(star.monthly, expected, "missing_airport_month_rows")
 
-
-def missing_airport_year_rows(star: Star) -> DataFrame:
-    expected = _size(star.airports) * len(ANNUAL_YEARS)
-    return _shortfall(star.annual, expected, "missing_airport_year_rows")
+def monthly_checks(star: Star) -> DataFrame:
+    """Missing rows are airports times months, minus facts: a net figure, which surplus rows offset."""
+    per_airport = (
+        _with_calendar(star.monthly, star)
+        .groupBy("airport_id")
+        .agg(F.count("*").alias("rows"), F.count("total_pax").alias("totals"), F.count("month").alias("dated"))
+    )
+    listed = star.airports.select(F.col("airport_id").alias("listed_id")).distinct()
+    rows = _total(F.col("rows"))
+    checks = {
+        "rows": rows,
+        "orphan_airport_monthly_rows": _total(F.when(F.isnull("listed_id"), F.col("rows"))),
+        "orphan_airport_monthly_dates": rows - _total(F.col("dated")),
+        "pct_null_total_pax": percent_to_one_decimal(rows - _total(F.col("totals")), rows),
+    }
+    found = per_airport.join(listed, F.col("airport_id") == F.col("listed_id"), "left").agg(*named(checks))
+    missing = _size(star.airports) * _size(star.calendar) - F.col("rows")
+    return found.withColumn("missing_airport_month_rows", missing).drop("rows")
+
+
+def annual_checks(star: Star) -> DataFrame:
+    found = star.annual.agg(
+        F.count("*").alias("rows"),
+        F.count_if(sector_variance() != 0).alias("component_variance_rows"),
+        F.count_if(F.col("total_pax") <= 0).alias("nonpositive_total_rows"),
+    )
+    missing = _size(star.airports) * len(ANNUAL_YEARS) - F.col("rows")
+    return found.withColumn("missing_airport_year_rows", missing).drop("rows")
 
 
-def orphan_airport_monthly_rows(star: Star) -> DataFrame:
-    return _orphan_rows(star.monthly, star.airports, "airport_id", "orphan_airport_monthly_rows")
+def airline_checks(star: Star) -> DataFrame:
+    return _with_calendar(star.airline, star).agg(
+        F.count_if(F.isnull("month")).alias("orphan_airline_monthly_dates"),
+        null_percent("total_revenue").alias("pct_null_revenue"),
+    )
 
 
-def orphan_airport_monthly_dates(star: Star) -> DataFrame:
-    return _orphan_rows(star.monthly, star.calendar, "date_key", "orphan_airport_monthly_dates")
+def quality_report(star: Star, stg_annual: DataFrame) -> DataFrame:
+    """One row per check, from one scan of each fact. ``passed`` is null for checks that only inform."""
 
+    def lines(checks: DataFrame) -> DataFrame:
+        observed = {name: {"observed": F.col(name).cast("double")} for name in checks.columns}
+        passed = F.when(~F.col("check_name").isin(*INFORMING), F.col("observed") == 0)
+        return checks.select(row_per_label("check_name", observed)).withColumn("passed", passed)
 
-def orphan_airline_monthly_dates(star: Star) -> DataFrame:
-    return _orphan_rows(star.airline, star.calendar, "date_key", "orphan_airline_monthly_dates")
+    flagged = stg_annual.agg(F.count("status").alias("flagged_annual_rows"))
+    return union_all(map(lines, (monthly_checks(star), annual_checks(star), airline_checks(star), flagged)))
 
 
-def pct_null_total_pax(star: Star) -> DataFrame:
-    return _null_percent(star.monthly, "total_pax", "pct_null_total_pax")
+def orphan_rows(fact: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFrame:
+    """One orphan check alone, which needs no other table of the star."""
+    return orphans(fact, dimension, key).agg(_total(F.col("orphan_rows")).alias(name))
 
 
-def pct_null_revenue(star: Star) -> DataFrame:
-    return _null_percent(star.airline, "total_revenue", "pct_null_revenue")
+def null_percent(measure: str) -> Column:
+    return percent_to_one_decimal(F.count_if(F.isnull(measure)), F.count("*"))
 
 
-def quality_report(star: Star, stg_annual: DataFrame) -> DataFrame:
-    """One row per check. ``passed`` means nothing was found; it is null for those that inform."""
-    must_be_zero = [
-        missing_airport_month_rows(star),
-        missing_airport_year_rows(star),
-        orphan_airport_monthly_rows(star),
-        orphan_airport_monthly_dates(star),
-        orphan_airline_monthly_dates(star),
-        _count(component_variance(star.annual), "component_variance_rows"),
-        _count(nonpositive_totals(star.annual), "nonpositive_total_rows"),
-    ]
-    informing = [
-        pct_null_total_pax(star),
-        pct_null_revenue(star),
-        _count(stg_annual.where(F.col("status").isNotNull()), "flagged_annual_rows"),
-    ]
-
-    def line(check: DataFrame, can_fail: bool) -> DataFrame:
-        (name,) = check.columns
-        return check.select(
-            F.lit(name).alias("check_name"),
-            F.col(name).cast("double").alias("observed"),
-            F.when(F.lit(can_fail), F.col(name) == 0).alias("passed"),
-        )
-
-    return union_all(
-        [line(check, can_fail=True) for check in must_be_zero]
-        + [line(check, can_fail=False) for check in informing]
-    )
-
-
-def _count(rows: DataFrame, name: str) -> DataFrame:
-    return rows.agg(F.count("*").alias(name))
+def _with_calendar(fact: DataFrame, star: Star) -> DataFrame:
+    """Adds ``month``, which is null outside the calendar."""
+    months = star.calendar.select(F.col("date_key").alias("month")).distinct()
+    return fact.join(F.broadcast(months), F.col("date_key") == F.col("month"), "left")
 
 
 def _size(rows: DataFrame) -> Column:
-    return _count(rows, "size").scalar()
-
-
-def _shortfall(fact: DataFrame, expected: Column, name: str) -> DataFrame:
-    return _count(fact, "found").select((expected - F.col("found")).alias(name))
-
-
-def _orphan_rows(fact: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFrame:
-    return orphans(fact, dimension, key).agg(F.zeroifnull(F.sum("orphan_rows")).alias(name))
+    return rows.agg(F.count("*")).scalar()
 
 
-def _null_percent(fact: DataFrame, measure: str, name: str) -> DataFrame:
-    nulls = F.count_if(F.col(measure).isNull())
-    return fact.agg(percent_to_one_decimal(nulls, F.count("*")).alias(name))
+def _total(value: Column) -> Column:
+    return F.zeroifnull(F.sum(value))

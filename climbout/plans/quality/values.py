@@ -26,11 +26,14 @@ from climbout.plans.star.facts import PLACE_MONTH, is_national, resolve_airports
 from climbout.schemas import FACTS
 
 
+def sector_variance() -> Column:
+    return _sum_of(SECTORS.values()) - F.col("total_pax")
+
+
 def component_variance(annual: DataFrame) -> DataFrame:
     """Annual facts whose sectors miss the published total. A null is never taken as 0."""
     columns = ("airport_id", "year", *SECTORS.values(), "total_pax")
-    variance = _sum_of(SECTORS.values()) - F.col("total_pax")
-    return annual.select(*columns, variance.alias("variance")).where(F.col("variance") != 0)
+    return annual.select(*columns, sector_variance().alias("variance")).where(F.col("variance") != 0)
 
 
 def nonpositive_totals(annual: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Applying corrections to the airport dimension.
 
 Only an airport's last edit counts. It removes the airport or supplies its whole new row. An edit
-that leaves a text out is rejected, and then the airport stays as it was.
+that leaves a text out is rejected, and then the airport stays as the list has it. A ledger keeps each
+airport's last edit, so edits may come in any batches, late or twice.
 """
 
 from __future__ import annotations
@@ -11,11 +12,19 @@ from pyspark.sql import functions as F
 
 from climbout.operators.constraints import require_constraints
 from climbout.operators.frames import latest_per_key, union_all
-from climbout.schemas import AIRPORT_COLUMNS, AIRPORT_TEXTS, DIM_AIRPORT
-from climbout.sources.warehouse import Warehouse
+from climbout.schemas import AIRPORT_COLUMNS, AIRPORT_TEXTS, DIM_AIRPORT, LISTED_AIRPORTS
+from climbout.sources.warehouse import TableFiles, Warehouse
 
+LEDGER = "last_airport_edits"
+EDITED = "edited_airports"
 QUARANTINE = "quarantine_airport_edits"
 
+# The dimension as it was when the facts were loaded, for as long as they lag behind the edits.
+LOADED = "loaded_airports"
+
+# All that a warehouse knows of earlier edits.
+HISTORY = (LISTED_AIRPORTS.name, LEDGER, EDITED, QUARANTINE, LOADED)
+
 
 def last_edits(edits: DataFrame) -> DataFrame:
     return latest_per_key(edits, ["airport_id"], ["edited_at", "edit_id"])
@@ -29,15 +38,17 @@ def apply_edits(airports: DataFrame, edits: DataFrame) -> DataFrame:
     return union_all([untouched, supplied])
 
 
-def merge_edits(warehouse: Warehouse, edits: DataFrame) -> None:
-    """Apply edits to the stored dimension, if the result keeps its constraints."""
-    last = last_edits(edits)
+def write_edits(warehouse: Warehouse, listed: DataFrame, edits: DataFrame) -> dict[str, TableFiles]:
+    """The dimension and its history after one more batch of edits: checked, but unpublished."""
+    earlier = [warehouse.read(LEDGER)] if LEDGER in warehouse else []
+    written = warehouse.write_all({LISTED_AIRPORTS.name: listed, LEDGER: last_edits(union_all([*earlier, edits]))})
+    listed, last = map(warehouse.load, written.values())
+
     missing = F.array(*(F.when(F.col(name).isNull(), name) for name in AIRPORT_TEXTS))
     rejected = last.where(_is_rejected()).withColumn("missing", F.array_join(missing, ", "))
-    edited = apply_edits(warehouse.read(DIM_AIRPORT.name), last)
-    written = warehouse.write_all({DIM_AIRPORT.name: edited, QUARANTINE: rejected})
-    require_constraints(warehouse.load(written[DIM_AIRPORT.name]), DIM_AIRPORT)
-    warehouse.publish(written)
+    written |= warehouse.write_all({EDITED: apply_edits(listed, last), QUARANTINE: rejected})
+    require_constraints(warehouse.load(written[EDITED]), DIM_AIRPORT)
+    return {**written, DIM_AIRPORT.name: written[EDITED].carve(lambda _: True, listed)}
 
 
 def _is_rejected() -> Column:

@@ -1,92 +1,90 @@
-"""Bringing the stored monthly fact up to date without rebuilding it."""
+"""Changing some rows of a stored fact without rebuilding it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climbout.model import MONTHLY
+from climbout.functions.numbers import exact_sum
+from climbout.functions.periods import year_of
+from climbout.model import MONTHLY, Source
+from climbout.operators.constraints import conform, require_constraints
 from climbout.operators.frames import union_all
 from climbout.operators.pivot import pivot_metrics, with_date_key
-from climbout.operators.skew import salted_join
+from climbout.operators.skew import possible_matches
 from climbout.plans.star import facts
-from climbout.plans.star.calendar import calendar_through, dim_date
-from climbout.plans.star.rebuild import with_fact_id
-from climbout.schemas import DIM_DATE, FACT_AIRPORT_MONTHLY
-from climbout.sources.scratch import materialize
-from climbout.sources.warehouse import Warehouse, parts_of
+from climbout.plans.star.rebuild import storage_part, with_fact_id, write_checked
+from climbout.schemas import FACT_AIRPORT_MONTHLY, FACTS, Table
+from climbout.sources.scratch import measured
+from climbout.sources.warehouse import TableFiles, Warehouse, parts_of
 
 FACT = FACT_AIRPORT_MONTHLY.name
 CHANGES = f"{FACT}_changes"
 GRAIN = ["airport_id", "date_key"]
+FILED_FOR = ["ref_date", "geo"]
 
 
-def store_fact_and_calendar(warehouse: Warehouse, staging: DataFrame, airports: DataFrame) -> None:
-    tables = {FACT: facts.fact_airport_monthly(staging, airports), DIM_DATE.name: dim_date(staging)}
-    warehouse.replace_all(tables, parts={FACT: facts.fact_year(MONTHLY)})
+def fresh_sums(merged_rows: DataFrame, notices: DataFrame) -> DataFrame:
+    """Each place and month that a notice names, with its exact sums and its ``rows_left`` in staging.
 
-
-def touched_rows(staging: DataFrame, notices: DataFrame) -> DataFrame:
-    """The staging rows of every place and period that some notice names."""
-    return salted_join(staging, _touched(notices), ["ref_date", "geo"], "left_semi")
-
-
-def update_fact(
-    warehouse: Warehouse, merged_rows: DataFrame, notices: DataFrame, airports: DataFrame
-) -> DataFrame:
-    """Update the stored fact and calendar for a batch of notices, and return what changed.
-
-    ``merged_rows`` are the ``touched_rows`` of staging with the notices applied. Only those are
-    summed again, and only the years with a change are rewritten. Sums are recomputed and never
-    adjusted, so applying a batch twice changes nothing.
+    Sums are recomputed and never adjusted, so applying a batch twice changes nothing.
     """
-    sums = materialize(_fresh_sums(merged_rows, notices))
-    year = facts.fact_year(MONTHLY)
-    stored = warehouse.read(FACT, parts_of(sums, year))
-    months = union_all([warehouse.read(DIM_DATE.name), sums.where(F.col("new").isNotNull())])
-    written = warehouse.write_all(
-        {CHANGES: _changes(stored, sums, airports), DIM_DATE.name: calendar_through(months)}
-    )
-    changes = warehouse.load(written[CHANGES])
-
-    def apply(rows: DataFrame) -> DataFrame:
-        fresh = changes.where(F.col("change_kind") != "deleted").select(*GRAIN, *MONTHLY.metrics)
-        if "fact_id" in rows.columns:
-            fresh = _with_ids(fresh, rows, warehouse.read(FACT))
-        return union_all([rows.join(changes, GRAIN, "left_anti"), fresh]).select(*rows.columns)
-
-    written[FACT] = warehouse.rewrite(FACT, parts_of(changes, year), year, apply)
-    warehouse.publish(written)
-    return changes
-
-
-def _touched(notices: DataFrame) -> DataFrame:
-    return notices.select("ref_date", "geo").distinct()
+    rows = union_all([merged_rows.withColumn("is_row", F.lit(True)), notices.select(*FILED_FOR)])
+    counts = (F.count("is_row").alias("rows_left"), F.count_if(F.isnull("is_row")).alias("notices"))
+    sums = pivot_metrics(with_date_key(rows, MONTHLY), facts.PLACE_MONTH, MONTHLY.metrics, *counts, total=exact_sum)
+    return sums.where("notices > 0").drop("notices")
 
 
-def _fresh_sums(merged_rows: DataFrame, notices: DataFrame) -> DataFrame:
-    """Each touched place and month with its measures in ``new``, null if no row is left."""
-    rows = union_all([merged_rows.withColumn("is_row", F.lit(True)), _touched(notices)])
-    left = F.count("is_row").alias("rows_left")
-    sums = pivot_metrics(with_date_key(rows, MONTHLY), facts.PLACE_MONTH, MONTHLY.metrics, left)
-    measures = F.struct(*MONTHLY.metrics)
-    return sums.select(*facts.PLACE_MONTH, F.when(F.col("rows_left") > 0, measures).alias("new"))
-
-
-def _changes(stored: DataFrame, sums: DataFrame, airports: DataFrame) -> DataFrame:
+def fact_changes(stored: DataFrame, sums: DataFrame, airports: DataFrame) -> DataFrame:
+    """The monthly facts that ``fresh_sums`` insert, update or delete."""
     old, new = F.col("old"), F.col("new")
     kind = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
     return (
-        facts.resolve_airports(sums, airports, MONTHLY)
+        facts.whole_measures(facts.resolve_airports(sums, airports, MONTHLY), MONTHLY.metrics)
+        .withColumn("new", F.when(F.col("rows_left") > 0, F.struct(*MONTHLY.metrics)))
         .join(stored.select(*GRAIN, F.struct(*MONTHLY.metrics).alias("old")), GRAIN, "left")
         .where(~old.eqNullSafe(new))
         .select(*GRAIN, kind.alias("change_kind"), old["total_pax"].alias("old_total_pax"), "new.*")
     )
 
 
-def _with_ids(fresh: DataFrame, replaced: DataFrame, whole_fact: DataFrame) -> DataFrame:
-    """Updated rows keep their ``fact_id``; inserted ones continue after the greatest in use."""
-    updated = fresh.join(replaced.select(*GRAIN, "fact_id"), GRAIN)
-    inserted = with_fact_id(fresh.join(replaced, GRAIN, "left_anti"), FACT_AIRPORT_MONTHLY)
-    last_id = whole_fact.agg(F.zeroifnull(F.max("fact_id"))).scalar()
-    return union_all([updated, inserted.withColumn("fact_id", F.col("fact_id") + last_id)])
+def write_changed_months(warehouse: Warehouse, changes: DataFrame) -> TableFiles:
+    """The monthly fact after ``fact_changes``. Only the years with a change are rewritten and checked."""
+    years, table = parts_of(changes, year_of()), FACT_AIRPORT_MONTHLY
+
+    def apply(rows: DataFrame) -> DataFrame:
+        fresh = _with_ids(changes.where(F.col("change_kind") != "deleted"), rows, warehouse, table)
+        return conform(union_all([rows.join(changes, GRAIN, "left_anti"), fresh]), table.with_fact_id())
+
+    files = warehouse.rewrite(FACT, years, year_of(), apply)
+    require_constraints(warehouse.load(files.holding(years)), table.with_fact_id())
+    return files
+
+
+def write_renamed_airports(
+    warehouse: Warehouse, source: Source, staging: DataFrame, before: DataFrame, after: DataFrame
+) -> dict[str, TableFiles]:
+    """An airport fact after the dimension changed; nothing if no name of that source did.
+
+    An airport that was added, removed or respelt loses its facts and gets those of its new name.
+    """
+    old = facts.place_names(before, source).withColumnRenamed("geo", "old_geo")
+    names = facts.place_names(after, source).join(old, "airport_id", "full")
+    renamed = measured(names.where(~F.col("geo").eqNullSafe(F.col("old_geo"))))
+    if renamed.isEmpty():
+        return {}
+    table, stored = FACTS[source], warehouse.read(FACTS[source].name)
+    airports = renamed.withColumnRenamed("geo", source.name_column)
+    fresh = facts.fact_of(source, possible_matches(staging, renamed, ["geo"]), airports)
+    rows = union_all([stored.join(renamed, "airport_id", "left_anti"), _with_ids(fresh, stored, warehouse, table)])
+    return {table.name: write_checked(warehouse, table.with_fact_id(), rows, storage_part(table))}
+
+
+def _with_ids(fresh: DataFrame, replaced: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
+    """Rows that replace one keep its ``fact_id``; the others continue after the greatest in use."""
+    (grain,) = table.keys
+    matched = measured(conform(fresh, table).join(replaced.select(*grain, "fact_id"), list(grain), "left"))
+    inserted = with_fact_id(matched.where(F.isnull("fact_id")).drop("fact_id"), table)
+    last_id = warehouse.read(table.name).agg(F.zeroifnull(F.max("fact_id"))).scalar()
+    numbered = inserted.withColumn("fact_id", F.col("fact_id") + last_id)
+    return union_all([matched.where(F.isnotnull("fact_id")), numbered])

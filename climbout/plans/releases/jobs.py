@@ -6,34 +6,38 @@ Each merge first stores its target from ``data_dir`` if the warehouse at ``out_d
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from climbout.model import MONTHLY
-from climbout.plans.releases import airport_edits, history, incremental, notices
-from climbout.schemas import AIRPORT_EDITS, DIM_AIRPORT, DIM_DATE, MONTHLY_RELEASES
+from climbout.model import MONTHLY, SOURCES
+from climbout.plans.releases import airport_edits, history, notices
+from climbout.plans.releases.maintenance import KeptStar, star_changes
+from climbout.schemas import AIRPORT_EDITS, MONTHLY_RELEASES
 from climbout.sources.tables import Tables
-from climbout.sources.warehouse import Warehouse
+from climbout.sources.warehouse import Warehouse, parts_of
 
 
 def merge_airport_edits(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Apply pending corrections to the stored airport dimension, and quarantine incomplete ones."""
-    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
-    if DIM_AIRPORT.name not in warehouse:
-        warehouse.replace(DIM_AIRPORT.name, tables.airports)
-    airport_edits.merge_edits(warehouse, tables.read(AIRPORT_EDITS))
-    return warehouse.read(DIM_AIRPORT.name)
+    star = KeptStar(Tables(spark, data_dir), Warehouse(spark, out_dir))
+    star.apply_edits_to_dimension(star.inputs.read(AIRPORT_EDITS))
+    return star.warehouse.read(airport_edits.EDITED)
 
 
 def merge_monthly_releases(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Upsert later releases into the stored monthly staging: new months, revisions, withdrawals."""
+    """Upsert later releases into the stored monthly staging: new months, revisions, withdrawals.
+
+    Rows staged from CSV files have no ``unit_id``, so only notices without one replace them.
+    """
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
     if notices.TARGET not in warehouse:
         notices.store_staging(warehouse, tables.staging(MONTHLY))
-    notices.merge_notices(warehouse, tables.read(MONTHLY_RELEASES))
-    return warehouse.read(notices.TARGET)
+    releases = tables.read(MONTHLY_RELEASES)
+    warehouse.publish(notices.write_notices(warehouse, releases, parts_of(releases, notices.period_part())))
+    return notices.merged_staging(warehouse)
 
 
 def incremental_monthly_fact(
@@ -41,24 +45,32 @@ def incremental_monthly_fact(
 ) -> DataFrame:
     """Update the stored monthly fact and calendar with new releases, and report the changed rows.
 
-    If the warehouse keeps its own monthly staging, the releases are merged into it and may come in
-    batches. Otherwise they must be all releases since the staging in ``data_dir``.
+    Releases may come in any batches. If the warehouse keeps its own monthly staging, they are merged
+    into that too.
     """
-    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
-    releases = tables.read(MONTHLY_RELEASES)
-    airports = warehouse.read(DIM_AIRPORT.name) if DIM_AIRPORT.name in warehouse else tables.airports
-    keeps_staging = notices.TARGET in warehouse
-    staging = warehouse.read(notices.TARGET) if keeps_staging else tables.staging(MONTHLY)
-    if incremental.FACT not in warehouse or DIM_DATE.name not in warehouse:
-        incremental.store_fact_and_calendar(warehouse, staging, airports)
-
-    if keeps_staging:
-        notices.merge_notices(warehouse, releases)
-        merged = incremental.touched_rows(warehouse.read(notices.TARGET), releases)
-    else:
-        touched = incremental.touched_rows(staging, releases)
-        merged = notices.apply_notices(touched, notices.winning_notices(releases))
-    return incremental.update_fact(warehouse, merged, releases, airports)
+    star = KeptStar(Tables(spark, data_dir), Warehouse(spark, out_dir))
+    star.store_monthly_if_missing()
+    return star.apply_releases(star.inputs.read(MONTHLY_RELEASES))
+
+
+def maintain_star(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2, skip_reload: bool = False
+) -> DataFrame:
+    """Keep the whole stored star current through edits and releases, and report what changed per airport.
+
+    Edits and releases are each applied in so many ``batches``, after any of which readers see a whole
+    star. Then each fact is loaded anew, which restores dense ids, unless ``skip_reload`` is set.
+    """
+    star = KeptStar(Tables(spark, data_dir), Warehouse(spark, out_dir))
+    star.build_if_missing()
+    before = Warehouse(spark, star.warehouse.root)
+    edits, releases = star.inputs.read(AIRPORT_EDITS), star.inputs.read(MONTHLY_RELEASES)
+    for batch in range(batches):
+        star.apply_edits(edits.where(F.pmod("edit_id", batches) == batch))
+        star.apply_releases(releases.where(F.pmod(notices.period_part(), batches) == batch))
+    for source in () if skip_reload else SOURCES:
+        star.reload_fact(source)
+    return star_changes(before, star.warehouse)
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

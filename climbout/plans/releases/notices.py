@@ -1,31 +1,41 @@
 """Merging release notices into monthly staging.
 
 A notice adds, revises or withdraws one cell. Of a cell's notices, the one released last wins, and it
-takes the place of all the cell's staging rows.
+takes the place of all the cell's staging rows. A ledger remembers each cell's winner, withdrawals
+included, so batches may repeat or come in any order. Staging and ledger are stored by month.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from climbout.functions.periods import is_readable, month_text, period_key
 from climbout.model import CELL, MONTHLY
 from climbout.operators.frames import latest_per_key, union_all
 from climbout.operators.skew import salted_join
 from climbout.schemas import STAGING, STAGING_COLUMNS
-from climbout.sources.warehouse import TableFiles, Warehouse, parts_of
+from climbout.sources.warehouse import TableFiles, Warehouse
 
 RELEASE_ORDER = ("released_at", "notice_id")
 
 TARGET = STAGING[MONTHLY].name
 LEDGER = "winning_notices"
+UNREADABLE_PART = 0
 
 
 def period_part() -> Column:
-    """The folder of a cell: the number where ``Mon-YY`` has its year, or -1 if there is none."""
-    return F.coalesce(F.substring("ref_date", 5, 2).try_cast("int"), F.lit(-1))
+    """The folder of a cell: its date key, or ``UNREADABLE_PART``."""
+    return F.coalesce(period_key(MONTHLY), F.lit(UNREADABLE_PART))
+
+
+def in_parts(parts: Collection[int]) -> Column:
+    """Whether ``period_part`` is one of these, written so that the Parquet reader can skip other months."""
+    in_months = F.col("ref_date").isin([month_text(part) for part in parts if part != UNREADABLE_PART])
+    return in_months | ~is_readable(MONTHLY) if UNREADABLE_PART in parts else in_months
 
 
 def winning_notices(notices: DataFrame) -> DataFrame:
@@ -39,29 +49,39 @@ def apply_notices(staging: DataFrame, winners: DataFrame) -> DataFrame:
     return union_all([untouched, supplied])
 
 
-def store_staging(warehouse: Warehouse, staging: DataFrame) -> None:
-    """Store monthly staging as the table that notices are merged into.
+def with_releases(staging: DataFrame, warehouse: Warehouse, parts: Collection[int] | None = None) -> DataFrame:
+    """Staging rows, of the given parts only, after all notices that the warehouse has taken."""
+    return apply_notices(staging, warehouse.read(LEDGER, parts)) if _has_ledger(warehouse) else staging
 
-    Staging comes mostly in period order and is the largest table, so it is never shuffled to write.
-    """
+
+def store_staging(warehouse: Warehouse, staging: DataFrame) -> None:
+    """Store monthly staging as the table that notices are merged into."""
     unrevised = staging.withColumn("notice_id", F.lit(None).cast("bigint"))
-    warehouse.publish({TARGET: warehouse.write(TARGET, unrevised, period_part(), gather=False)})
+    warehouse.replace(TARGET, with_releases(unrevised, warehouse), period_part())
 
 
-def merge_notices(warehouse: Warehouse, notices: DataFrame) -> None:
-    """Apply a batch of notices to the stored staging, rewriting only the folders they touch.
+def write_notices(warehouse: Warehouse, notices: DataFrame, parts: Collection[int]) -> dict[str, TableFiles]:
+    """The ledger after a batch of notices, and staging too if the warehouse keeps it; unpublished.
 
-    A ledger remembers each cell's winner, withdrawals included, and is published in the same step
-    as the table. So batches may repeat or come in any order, and a stopped merge changes nothing.
+    Only the folders of ``parts``, which must cover the batch, are read and rewritten.
     """
-    freshly_staged = "notice_id" not in warehouse.read(TARGET).columns
-    if freshly_staged or LEDGER not in warehouse:
-        warehouse.publish({LEDGER: TableFiles.none_like(notices)})
+    if not _has_ledger(warehouse):
+        warehouse = warehouse.draft({LEDGER: TableFiles.none_like(notices)})
     part = period_part()
-    touched = parts_of(notices, part)
-    ledger = warehouse.rewrite(
-        LEDGER, touched, part, lambda earlier: winning_notices(earlier.unionByName(notices))
-    )
-    apply = partial(apply_notices, winners=warehouse.load(ledger.holding(touched)))
-    merged = warehouse.rewrite(TARGET, touched, part, apply, gather=False)
-    warehouse.publish({TARGET: merged, LEDGER: ledger})
+    ledger = warehouse.rewrite(LEDGER, parts, part, lambda known: winning_notices(known.unionByName(notices)))
+    if TARGET not in warehouse:
+        return {LEDGER: ledger}
+    apply = partial(apply_notices, winners=warehouse.load(ledger.holding(parts)))
+    return {LEDGER: ledger, TARGET: warehouse.rewrite(TARGET, parts, part, apply)}
+
+
+def merged_staging(warehouse: Warehouse) -> DataFrame:
+    """The stored staging with the ``notice_id`` behind each row, and without the columns of deliveries."""
+    stored = warehouse.read(TARGET)
+    notice_id = F.col("notice_id") if "notice_id" in stored.columns else F.lit(None).cast("bigint")
+    return stored.select(*STAGING_COLUMNS, notice_id.alias("notice_id"))
+
+
+def _has_ledger(warehouse: Warehouse) -> bool:
+    """Staging that was loaded anew from files voids the notices taken before."""
+    return LEDGER in warehouse and (TARGET not in warehouse or "notice_id" in warehouse.read(TARGET, ()).columns)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from climbout.model import ANNUAL, BASELINE_YEAR, REPORT_YEAR
 from climbout.plans.quality import suite
+from climbout.plans.releases.maintenance import KeptStar
 from climbout.plans.reports import pages, saved_views
 from climbout.plans.staging.loading import write_staging
 from climbout.plans.star.model import Star
-from climbout.plans.star.rebuild import StarRebuild
 from climbout.schemas import REPORT_VIEWS
 from climbout.sources.tables import Tables
 from climbout.sources.warehouse import Warehouse
@@ -22,14 +22,14 @@ def files_to_report(
 ) -> DataFrame:
     """Run everything: stage the CSV files, build the star, check it, and write the report pages.
 
-    Deliveries come from the table ``source_files``, or from ``<csv_dir>/<dataset>/*.csv``. Each step
+    Deliveries come from the table ``source_files``, or from the folders ``<csv_dir>/<dataset>``. Each step
     reads what the one before it stored. The result is the headline recovery of each fact and year.
     """
     inputs, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
     warehouse.publish(write_staging(warehouse, inputs.delivery_lines(csv_dir)))
 
     staging = Tables(spark, warehouse.root).all_staging()
-    StarRebuild(warehouse, staging, inputs.airports).run()
+    KeptStar(inputs, warehouse).rebuild_from(staging)
 
     star = Star(spark, warehouse.root)
     warehouse.replace(suite.REPORT_TABLE, suite.quality_report(star, staging[ANNUAL]))

@@ -4,37 +4,63 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climbout.model import AIRLINE, ANNUAL, BASELINE_YEAR, MONTHLY
-from climbout.plans.star import calendar, facts, joins, rebuild
+from climbout.model import AIRLINE, ANNUAL, BASELINE_YEAR, MONTHLY, Source
+from climbout.plans.releases import airport_edits, notices
+from climbout.plans.releases.maintenance import KeptStar
+from climbout.plans.star import calendar, facts, joins, publishing, rebuild
 from climbout.plans.star.model import Star
-from climbout.schemas import AIRPORT_LIST, DIM_AIRPORT, DIM_DATE, FACTS, UNREADABLE_PERIODS
+from climbout.schemas import AIRPORT_EDITS, AIRPORT_LIST, DIM_AIRPORT, DIM_DATE, FACTS, STAR
 from climbout.sources.major_airports import major_airports
 from climbout.sources.tables import Tables
 from climbout.sources.warehouse import Warehouse
 
 
 def refresh_star(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_id: str | None = None,
+    keep_changes: bool = False,
 ) -> DataFrame:
     """Rebuild, check and store the whole star from staging, and summarize the stored tables.
 
+    Edits and releases that were applied to the warehouse are undone, unless ``keep_changes`` is set.
     Pass the ``run_id`` of a run that stopped to finish it.
     """
-    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
-    rebuild.StarRebuild(warehouse, tables.checked_staging(), tables.airports, run_id).run()
-    return rebuild.table_summary(warehouse)
+    star = KeptStar(Tables(spark, data_dir), Warehouse(spark, out_dir))
+    star.rebuild(run_id, keep_changes)
+    return rebuild.table_summary(star.warehouse)
+
+
+def publish_star(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    database: str | None = None,
+    as_stored: bool = False,
+) -> DataFrame:
+    """Make the star readable by name in SQL, rebuild it with the airport edits, and describe its columns.
+
+    The names are views in ``database``, or else in this session, and follow every later load. With
+    ``as_stored``, the star that ``out_dir`` holds is published as it is.
+    """
+    star = KeptStar(Tables(spark, data_dir), Warehouse(spark, out_dir))
+    star.build_if_missing()
+    star.warehouse.expose([table.name for table in STAR], database)
+    if not as_stored:
+        star.rebuild_with_edits(star.inputs.read(AIRPORT_EDITS))
+    return publishing.column_profile({table.name: star.warehouse.read_by_name(table.name) for table in STAR})
 
 
 def resume_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rehearse a restart: stop a rebuild halfway, start it again, and count the stored facts."""
-    tables = Tables(spark, data_dir)
-    staging = tables.checked_staging()
-    stopped = rebuild.StarRebuild(Warehouse(spark, out_dir), staging, tables.airports)
+    star = KeptStar(Tables(spark, data_dir), Warehouse(spark, out_dir))
+    stopped = rebuild.StarRebuild(star.warehouse, star.inputs.checked_staging(), star.airports_to_load)
     rebuild.abandon_midway(stopped, written_year=BASELINE_YEAR)
 
-    warehouse = Warehouse(spark, stopped.warehouse.root)
-    rebuild.StarRebuild(warehouse, staging, tables.airports, stopped.run_id).run()
-    return rebuild.yearly_summary(warehouse)
+    star = KeptStar(star.inputs, Warehouse(spark, star.warehouse.root))
+    star.rebuild(stopped.run_id)
+    return rebuild.yearly_summary(star.warehouse)
 
 
 def dim_airport(
@@ -42,11 +68,12 @@ def dim_airport(
 ) -> DataFrame:
     """Check the hand-kept airport list and store it as the airport dimension.
 
-    With ``starter_list``, Canada's eight largest airports are stored instead.
+    With ``starter_list``, Canada's eight largest airports are stored instead. Earlier edits are forgotten.
     """
     airports = major_airports(spark) if starter_list else Tables(spark, data_dir).read(AIRPORT_LIST)
     warehouse = Warehouse(spark, out_dir)
-    warehouse.publish({DIM_AIRPORT.name: rebuild.write_checked(warehouse, DIM_AIRPORT, airports)})
+    written = rebuild.write_checked(warehouse, DIM_AIRPORT, airports)
+    warehouse.publish({**dict.fromkeys(airport_edits.HISTORY), DIM_AIRPORT.name: written})
     return warehouse.read(DIM_AIRPORT.name)
 
 
@@ -60,33 +87,21 @@ def fact_airport_annual(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store passengers by sector and flights per listed airport and year, 2019 to 2024."""
-    tables = Tables(spark, data_dir)
-    fact = facts.fact_airport_annual(tables.staging(ANNUAL), tables.airports)
-    return Warehouse(spark, out_dir).replace(FACTS[ANNUAL].name, fact)
+    return _load_fact(ANNUAL, Tables(spark, data_dir), Warehouse(spark, out_dir))
 
 
 def fact_airport_monthly(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store people screened per listed airport and month, and quarantine unreadable periods."""
-    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
-    staging, name = tables.staging(MONTHLY), FACTS[MONTHLY].name
-    warehouse.replace_all(
-        {
-            name: facts.fact_airport_monthly(staging, tables.airports),
-            UNREADABLE_PERIODS.name: facts.unreadable_period_rows(staging, tables.airports),
-        },
-        parts={name: facts.fact_year(MONTHLY)},
-    )
-    return warehouse.read(name)
+    return _load_fact(MONTHLY, Tables(spark, data_dir), Warehouse(spark, out_dir))
 
 
 def fact_airline_monthly(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the national airline operating and financial figures per month from 2019."""
-    fact = facts.fact_airline_monthly(Tables(spark, data_dir).staging(AIRLINE))
-    return Warehouse(spark, out_dir).replace(FACTS[AIRLINE].name, fact)
+    return _load_fact(AIRLINE, Tables(spark, data_dir), Warehouse(spark, out_dir))
 
 
 def pivot_airline_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +125,13 @@ def star_join_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the annual fact to the airports and the month calendar without multiplying its rows."""
     star = Star(spark, data_dir)
     return joins.star_join_annual(star.annual, star.airports, star.calendar)
+
+
+def _load_fact(source: Source, inputs: Tables, warehouse: Warehouse) -> DataFrame:
+    """Stores a fact in step with the warehouse's edits and releases, and returns it without its ids."""
+    staging = inputs.staging(source)
+    if source is MONTHLY and notices.TARGET not in inputs.stored:
+        staging = notices.with_releases(staging, warehouse)
+    airports = None if source is AIRLINE else KeptStar(inputs, warehouse).airports
+    rebuild.load_fact(warehouse, source, staging, airports)
+    return warehouse.read(FACTS[source].name).drop("fact_id")

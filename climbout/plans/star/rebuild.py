@@ -6,11 +6,12 @@ import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import asdict
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from climbout.functions.periods import year_of
+from climbout.functions.periods import is_readable, year_of
 from climbout.model import AIRLINE, ANNUAL, MONTHLY, Source
 from climbout.operators.constraints import conform, require_constraints
 from climbout.operators.frames import union_all
@@ -19,6 +20,7 @@ from climbout.plans.star import facts
 from climbout.plans.star.calendar import dim_date
 from climbout.schemas import DIM_AIRPORT, DIM_DATE, DIMENSIONS, FACTS, UNREADABLE_PERIODS, Table
 from climbout.session import run_together
+from climbout.sources.scratch import measured
 from climbout.sources.warehouse import TableFiles, Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,6 +45,34 @@ def with_fact_id(fact: DataFrame, table: Table) -> DataFrame:
     return number_rows(fact, grain, "fact_id")
 
 
+def storage_part(table: Table) -> Column | None:
+    """Only the monthly fact is large enough, and revised often enough, to be stored by year."""
+    return year_of() if table.name == FACTS[MONTHLY].name else None
+
+
+def write_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> TableFiles:
+    """``write_checked`` for a table of the star; a fact gets its ids first."""
+    if table in FACTS.values():
+        rows, table = with_fact_id(rows, table), table.with_fact_id()
+    return write_checked(warehouse, table, rows, storage_part(table))
+
+
+def load_fact(warehouse: Warehouse, source: Source, staging: DataFrame, airports: DataFrame | None) -> None:
+    """Replace one fact, with the ids, checks and quarantine of a full rebuild."""
+    recipes = {FACTS[source]: lambda: facts.fact_of(source, staging, airports)}
+    if source is MONTHLY:
+        recipes[UNREADABLE_PERIODS] = lambda: facts.unreadable_period_rows(_period_census(staging), airports)
+    written = run_together(warehouse.spark, lambda table: write_table(warehouse, table, recipes[table]()), recipes)
+    warehouse.publish({table.name: files for table, files in zip(recipes, written)})
+
+
+def _period_census(stg_monthly: DataFrame) -> DataFrame:
+    """All that the calendar and the quarantine need: each readable period once, and all other rows."""
+    row = F.struct(F.monotonically_increasing_id(), *stg_monthly.drop("ref_date").columns)
+    census = stg_monthly.select("ref_date", F.when(~is_readable(MONTHLY), row).alias("row")).distinct()
+    return measured(census.select("ref_date", "row.*").select(*stg_monthly.columns))
+
+
 class StarRebuild:
     """One rebuild of the two dimensions, the three facts and the period quarantine.
 
@@ -60,20 +90,22 @@ class StarRebuild:
     ) -> None:
         self.warehouse = warehouse
         self.run_id = run_id or uuid.uuid4().hex
+        census = cache(lambda: _period_census(staging[MONTHLY]))
         self._recipes = {
             DIM_AIRPORT: lambda: airports,
-            DIM_DATE: lambda: dim_date(staging[MONTHLY]),
+            DIM_DATE: lambda: dim_date(census()),
             FACTS[ANNUAL]: lambda: facts.fact_airport_annual(staging[ANNUAL], airports),
             FACTS[MONTHLY]: lambda: facts.fact_airport_monthly(staging[MONTHLY], airports),
             FACTS[AIRLINE]: lambda: facts.fact_airline_monthly(staging[AIRLINE]),
-            UNREADABLE_PERIODS: lambda: facts.unreadable_period_rows(staging[MONTHLY], airports),
+            UNREADABLE_PERIODS: lambda: facts.unreadable_period_rows(census(), airports),
         }
 
-    def run(self) -> None:
+    def run(self, along_with: Mapping[str, TableFiles | None] | None = None) -> None:
+        """Build what is missing, and publish the star in one step ``along_with`` other changes."""
         log.info("rebuilding the star in %s as run %s", self.warehouse.root, self.run_id)
         dimensions = self.complete(*DIMENSIONS)
         others = self.complete(*FACTS.values(), UNREADABLE_PERIODS)
-        self.warehouse.publish({**dimensions, **others})
+        self.warehouse.publish({**(along_with or {}), **dimensions, **others})
 
     def complete(self, *tables: Table) -> dict[str, TableFiles]:
         """Build, side by side, those of the tables that this run has not recorded yet."""
@@ -88,18 +120,10 @@ class StarRebuild:
         if folder.exists(record):
             log.info("keeping %s, which run %s completed earlier", table.name, self.run_id)
             return TableFiles(**folder.read_json(record))
-        files = self._build(table)
+        files = write_table(self.warehouse, table, self.rows(table))
         folder.create_json(record, asdict(files))
         return files
 
-    def _build(self, table: Table) -> TableFiles:
-        rows = self.rows(table)
-        # Only the monthly fact is large enough, and revised often enough, to be stored by year.
-        part = year_of() if table is FACTS[MONTHLY] else None
-        if table in FACTS.values():
-            rows, table = with_fact_id(rows, table), table.with_fact_id()
-        return write_checked(self.warehouse, table, rows, part)
-
 
 def abandon_midway(rebuild: StarRebuild, written_year: int) -> None:
     """For restart drills: leave a run as a crash in the middle of the monthly fact would.

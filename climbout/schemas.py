@@ -132,4 +132,9 @@ FACT_AIRLINE_MONTHLY = Table(
 DIMENSIONS = (DIM_AIRPORT, DIM_DATE)
 FACTS = {ANNUAL: FACT_AIRPORT_ANNUAL, MONTHLY: FACT_AIRPORT_MONTHLY, AIRLINE: FACT_AIRLINE_MONTHLY}
 
+STAR = (*DIMENSIONS, *FACTS.values())
+
+# The airports before any edit, for warehouses that have no list beside them.
+LISTED_AIRPORTS = Table("listed_airports", AIRPORT_COLUMNS)
+
 UNREADABLE_PERIODS = Table("quarantine_unreadable_periods", STAGING_COLUMNS)

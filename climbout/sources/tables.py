@@ -45,6 +45,10 @@ class Tables:
         """The stored airport dimension if there is one, else the hand-kept list."""
         return self.read(DIM_AIRPORT if DIM_AIRPORT.name in self.stored else AIRPORT_LIST)
 
+    @property
+    def has_airport_list(self) -> bool:
+        return AIRPORT_LIST.name in self.stored or self.stored.folder.exists(f"{AIRPORT_LIST.name}.parquet")
+
     def delivery_lines(self, csv_dir: str | None = None) -> DataFrame:
         """The lines of the CSV files in ``csv_dir``, or else of the table ``source_files``."""
         if csv_dir is None:

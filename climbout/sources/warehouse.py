@@ -7,15 +7,18 @@ that says which folders now make up each table. Nothing is ever deleted.
 
 from __future__ import annotations
 
+import copy
 import threading
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from climbout.functions.columns import sql_name
 from climbout.session import run_together
 from climbout.sources.files import Folder
 from climbout.sources.scratch import new_scratch_folder
@@ -23,6 +26,9 @@ from climbout.sources.scratch import new_scratch_folder
 CATALOG = "_catalog"
 PART = "part"
 
+# Up to so many parts, each task may write a file for every part.
+MAX_UNGATHERED_PARTS = 4
+
 _PUBLISHING = threading.Lock()
 
 
@@ -53,7 +59,8 @@ class Warehouse:
     """The tables under ``root`` as last published; without a root, a new scratch warehouse.
 
     An instance keeps reading the publication it opened until it publishes itself, so a report sees
-    one consistent star. Each table must have one writer at a time.
+    one consistent star. Each table must have one writer at a time. Only a file system whose rename
+    refuses an existing target, such as HDFS, lets several processes write to one warehouse.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -63,6 +70,7 @@ class Warehouse:
         self._version = 0
         self._tables: dict[str, TableFiles] = {}
         self._batches: dict[str, int] = {}
+        self._views: dict[str, str] = {}
         if published := self.folder.children(CATALOG):
             self._open(int(published[-1].removesuffix(".json")))
 
@@ -129,36 +137,62 @@ class Warehouse:
         parts: Collection[object],
         part: Column,
         change: Callable[[DataFrame], DataFrame],
-        gather: bool = True,
     ) -> TableFiles:
         """The next version of a table, in which only the folders of ``parts`` were changed."""
         stored = self._tables[name]
         if not parts:
             return stored
         touched = stored.holding(parts)
+        gather = len(parts) > MAX_UNGATHERED_PARTS or None in touched.folders.values()
         written = self.write(name, change(self.load(touched)), part, gather)
         kept = {key: value for key, value in stored.folders.items() if key not in touched.folders}
         return TableFiles(written.schema, {**kept, **written.folders})
 
+    def draft(self, tables: Mapping[str, TableFiles]) -> Warehouse:
+        """The warehouse as it would be with these tables published, to build further changes on."""
+        drafted = copy.copy(self)
+        drafted._tables = {**self._tables, **tables}
+        return drafted
+
     def publish(
-        self, tables: Mapping[str, TableFiles], batches: Mapping[str, int] | None = None
+        self,
+        tables: Mapping[str, TableFiles | None],
+        batches: Mapping[str, int] | None = None,
+        views: Mapping[str, str] | None = None,
     ) -> None:
-        """Switch readers to these tables, and note the stream batches they include, in one step."""
+        """Switch readers to these tables, and note the stream batches they include, in one step.
+
+        A table given as None leaves the catalog.
+        """
         with _PUBLISHING:
             while True:
-                self._tables.update(tables)
-                self._batches.update(batches or {})
+                current = {name: files for name, files in {**self._tables, **tables}.items() if files}
                 catalog = {
-                    "tables": {name: asdict(files) for name, files in self._tables.items()},
-                    "batches": self._batches,
+                    "tables": {name: asdict(files) for name, files in current.items()},
+                    "batches": {**self._batches, **(batches or {})},
+                    "views": {**self._views, **(views or {})},
                 }
                 try:
                     self.folder.create_json(_catalog_file(self._version + 1), catalog)
+                    break
                 except FileExistsError:
                     self._open(self._version + 1)
-                else:
-                    self._version += 1
-                    return
+            self._open(self._version + 1)
+            for name in {*tables, *(views or ())} & self._views.keys() & self._tables.keys():
+                self._define_view(name)
+
+    def expose(self, names: Collection[str], database: str | None = None) -> None:
+        """Make tables readable by name in SQL. Every later publication moves the views along.
+
+        Views in a ``database`` are seen by all who share Spark's catalog; others only by this session.
+        """
+        if database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)}")
+        self.publish({}, views={name: database or self._views.get(name, "") for name in names})
+
+    def read_by_name(self, name: str) -> DataFrame:
+        """An exposed table as a SQL reader finds it."""
+        return self.spark.table(".".join(map(sql_name, filter(None, (self._views[name], name)))))
 
     def replace(self, name: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
         """Write and publish one table, and return it as stored."""
@@ -185,6 +219,18 @@ class Warehouse:
         self._version = version
         self._tables = {name: TableFiles(**files) for name, files in catalog["tables"].items()}
         self._batches = catalog["batches"]
+        self._views = catalog.get("views", {})
+
+    def _define_view(self, name: str) -> None:
+        files, database = self._tables[name], self._views[name]
+        columns = self.load(TableFiles(files.schema, {})).dtypes
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {sql_name(column)}" for column, kind in columns)
+        listed = ", ".join(sql_name(column) for column, _ in columns)
+        root = unquote(self.folder.uri)
+        parts = [f"SELECT {listed} FROM parquet.{sql_name(f'{root}/{folder}')}" for folder in files.folders]
+        view = f"VIEW {sql_name(database)}." if database else "TEMPORARY VIEW "
+        rows = " UNION ALL ".join(parts) or f"SELECT {nulls} WHERE false"
+        self.spark.sql(f"CREATE OR REPLACE {view}{sql_name(name)} AS {rows}")
 
 
 def parts_of(rows: DataFrame, part: Column) -> list[object]:

@@ -40,13 +40,13 @@ def test_notices_may_come_late_and_twice(spark, messy_dir, batch_dirs, out_dir):
 
 
 def test_a_merge_rewrites_only_the_periods_it_touches(spark, tables, out_dir):
-    staging = [monthly_total(month, "Avon", "1") for month in ("Jan-19", "Jan-20", "bad")]
+    staging = [monthly_total(month, "Avon", "1") for month in ("Feb-20", "Jan-19", "Jan-20", "bad")]
     jobs.merge_monthly_releases(spark, tables(stg_monthly=staging), out_dir)
     before = set(Warehouse(spark, out_dir).live_folders())
 
     revision = notice(1, "2026-08-01", monthly_total("Jan-20", "Avon", "2"))
     merged = jobs.merge_monthly_releases(spark, tables(monthly_releases=[revision]), out_dir)
-    assert rows_of(merged, "ref_date", "raw_value") == [("Jan-19", "1"), ("Jan-20", "2"), ("bad", "1")]
+    assert rows_of(merged, "ref_date", "raw_value") == [("Feb-20", "1"), ("Jan-19", "1"), ("Jan-20", "2"), ("bad", "1")]
     assert len(before - set(Warehouse(spark, out_dir).live_folders())) == 1
 
 

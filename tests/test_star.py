@@ -1,11 +1,15 @@
+from decimal import Decimal
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from climbout.model import MONTHLY
 from climbout.operators.constraints import ConstraintError
+from climbout.plans.quality.jobs import check_integer_measures
 from climbout.plans.staging.jobs import validate_staging
 from climbout.plans.star import jobs, rebuild
+from climbout.plans.star.model import Star
 from climbout.schemas import DIMENSIONS, FACTS, UNREADABLE_PERIODS
 from climbout.sources.major_airports import MAJOR_AIRPORTS
 from climbout.sources.tables import SchemaError, Tables
@@ -32,6 +36,23 @@ def test_annual_numbers_are_truncated_first_and_monthly_ones_last(spark, tables)
     assert rows_of(monthly, "date_key", "total_pax") == [(201901, 16), (201902, -2)]
 
 
+def test_a_sum_beyond_64_bits_stops_a_load_only_if_it_counts(spark, tables):
+    def huge(place):
+        return ["9" * 15] * 9_300 + ["0.5"] if place == "Huge" else ["7"]
+
+    rows = {
+        "stg_annual": [annual_total(2019, place, value) for place in ("Avon", "Huge") for value in huge(place)],
+        "stg_monthly": [monthly_total("Jan-19", place, value) for place in ("Avon", "Huge") for value in huge(place)],
+    }
+    unlisted, listed = (tables(airport_list=[airport(1, name)], **rows) for name in ("Avon", "Huge"))
+    for job in (jobs.fact_airport_annual, jobs.fact_airport_monthly):
+        assert rows_of(job(spark, unlisted), "total_pax") == [(7,)]
+    assert rows_of(Star(spark, unlisted).monthly_totals.where("total_pax > 0")) == [(1, 201901, 7)]
+    assert rows_of(check_integer_measures(spark, listed), "exact_sum") == [(sum(map(Decimal, huge("Huge"))),)]
+    with pytest.raises(Exception, match="OVERFLOW"):
+        jobs.fact_airport_annual(spark, listed)
+
+
 def test_annual_fact_keeps_its_years_and_rows_without_a_known_metric(spark, tables):
     rows = [figure(str(year), "Avon", "Cargo", "5") for year in (2018, 2019, 2024, 2025)]
     fact = jobs.fact_airport_annual(spark, tables(airport_list=[airport(1, "Avon")], stg_annual=rows))
@@ -107,10 +128,10 @@ def test_a_failed_rebuild_shows_nothing_and_resumes_where_it_stopped(spark, mess
     staging = inputs.all_staging()
     failure = F.raise_error("made-up failure").cast("string")
 
-    def failing(rows, column):
-        return rows.withColumn(column, F.when(F.col(column).isNotNull(), failure))
+    def failing(rows, column, where=F.lit(True)):
+        return rows.withColumn(column, F.when(where & F.col(column).isNotNull(), failure).otherwise(F.col(column)))
 
-    broken = {**staging, MONTHLY: failing(staging[MONTHLY], "raw_value")}
+    broken = {**staging, MONTHLY: failing(staging[MONTHLY], "raw_value", F.col("ref_date") == "Jan-24")}
     with pytest.raises(Exception, match="made-up failure"):
         rebuild.StarRebuild(Warehouse(spark, out_dir), broken, inputs.airports, "nightly").run()
     warehouse = Warehouse(spark, out_dir)
