@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from climbout.model import AIRLINE, ANNUAL, MONTHLY
-from climbout.plans.staging import loading, profile
+from climbout.plans.staging import loading, profile, repair
 from climbout.schemas import SOURCE_FILES
 from climbout.sources.tables import Tables
 from climbout.sources.warehouse import Warehouse
@@ -16,7 +18,7 @@ def stage_source_files(
 ) -> DataFrame:
     """Load the CSV deliveries unchanged into the three staging tables, and quarantine bad ones.
 
-    Deliveries come from the table ``source_files``, or from ``<csv_dir>/<dataset>/*.csv``.
+    Deliveries come from the table ``source_files``, or from the folders ``<csv_dir>/<dataset>``.
     """
     warehouse = Warehouse(spark, out_dir)
     lines = Tables(spark, data_dir).delivery_lines(csv_dir)
@@ -44,6 +46,14 @@ def check_repeated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.for_each_source(Tables(spark, data_dir).all_staging(), profile.repeated_cells)
 
 
+def repair_staging(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a clean copy of staging, with spellings repaired and repeats merged, and quarantine conflicts."""
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
+    repaired = profile.for_each_source(tables.all_staging(), partial(repair.repair_rows, airports=tables.airports))
+    warehouse.publish(repair.write_clean_copy(warehouse, repaired))
+    return warehouse.read(repair.CLEAN_TABLE)
+
+
 def dq_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count annual staging rows per status flag."""
     return profile.status_audit(Tables(spark, data_dir).staging(ANNUAL))

@@ -9,30 +9,28 @@ from climbout.model import SOURCES
 from climbout.operators.frames import union_all
 from climbout.operators.skew import join_back
 from climbout.schemas import STAGING, STAGING_COLUMNS
-from climbout.sources.deliveries import FILE, HEADERS, read_delivery_table
-from climbout.sources.scratch import materialize
+from climbout.sources.deliveries import FILE, HEADERS, read_chunks, read_delivery_table
+from climbout.sources.scratch import measured
 from climbout.sources.warehouse import TableFiles, Warehouse
 
 QUARANTINE = "quarantine_deliveries"
+UNPARSED = "unparsed"
 
 
 def write_staging(warehouse: Warehouse, lines: DataFrame) -> dict[str, TableFiles]:
     """Write delivery lines to the three staging tables and the quarantine, unpublished.
 
-    One pass routes every line to the folder of its table, so the text is parsed once. The files name
-    no reporting unit, so ``unit_id`` is null. The quarantine has a row for each rejected line and
-    each rejected file, with the ``reason``.
+    One pass routes every line to the folder of its table, so the text is read once. A second does the
+    same for the further chunks of long files. The files name no reporting unit, so ``unit_id`` is null.
+    The quarantine has a row for each rejected line and each rejected file, with the ``reason``.
     """
-    reason = F.coalesce("file_fault", "line_fault")
-    routed = lines.where(F.col("line").isNotNull() | F.col("file_fault").isNotNull()).select(
-        *FILE,
-        "record.*",
-        F.lit(None).cast("bigint").alias("unit_id"),
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("line")).alias("line"),
-    )
-    route = F.when(F.col("reason").isNull(), F.col("dataset")).otherwise(QUARANTINE)
+    routed = _routed(lines)
+    route = F.when(F.isnotnull("chunk"), UNPARSED).when(F.isnull("reason"), F.col("dataset")).otherwise(QUARANTINE)
     written = warehouse.write("deliveries", routed, route, gather=False)
+    if UNPARSED in written.folders.values():
+        rest = _routed(read_chunks(warehouse.load(written.holding([UNPARSED]))))
+        added = warehouse.write("deliveries", rest, route, gather=False)
+        written = TableFiles(written.schema, {**written.folders, **added.folders})
 
     def table(name: str, *columns: str) -> TableFiles:
         return written.carve(lambda part: part == name, routed.select(*columns))
@@ -44,6 +42,18 @@ def write_staging(warehouse: Warehouse, lines: DataFrame) -> dict[str, TableFile
     return {**staging, QUARANTINE: table(QUARANTINE, *FILE, "reason", "line")}
 
 
+def _routed(lines: DataFrame) -> DataFrame:
+    reason = F.coalesce("file_fault", "line_fault")
+    return lines.where(F.isnotnull("line") | F.isnotnull("file_fault") | F.isnotnull("chunk")).select(
+        *FILE,
+        "record.*",
+        F.lit(None).cast("bigint").alias("unit_id"),
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("line")).alias("line"),
+        "chunk",
+    )
+
+
 def staged_records(warehouse: Warehouse) -> DataFrame:
     """The rows of the three stored staging tables, with the file each came from."""
     stored = union_all(warehouse.read(table.name) for table in STAGING.values())
@@ -57,16 +67,22 @@ def audit_deliveries(files: DataFrame) -> DataFrame:
     aggregate, so a file delivered very many times is no burden.
     """
     counts = (
-        read_delivery_table(files)
-        .groupBy("file_id")
+        (F.count("file_fault") == 0).alias("accepted"),
+        (F.count("line") - F.count("line_fault")).alias("staged_rows"),
+        F.count("line_fault").alias("rejected_lines"),
+    )
+    lines = read_delivery_table(files.withColumn("digest", F.sha2("csv_text", 256)), carry=["digest"])
+    first_pass = measured(lines.groupBy(*FILE, "digest", "chunk").agg(*counts))
+    audited = measured(
+        union_all([first_pass.drop("chunk"), read_chunks(first_pass).groupBy(*FILE).agg(*counts)])
+        .groupBy("file_id", "dataset")
         .agg(
-            (F.count("file_fault") == 0).alias("accepted"),
-            (F.count("line") - F.count("line_fault")).alias("staged_rows"),
-            F.count("line_fault").alias("rejected_lines"),
+            F.max("digest").alias("digest"),
+            F.every("accepted").alias("accepted"),
+            *(F.sum(name).alias(name) for name in ("staged_rows", "rejected_lines")),
         )
     )
-    digests = materialize(files.select("file_id", "dataset", F.sha2("csv_text", 256).alias("digest")))
-    firsts = digests.groupBy("dataset", "digest").agg(F.min("file_id").alias("first_id"))
-    copies = join_back(digests, firsts, ["dataset", "digest"]).where("first_id < file_id")
-    copy_of = F.when(F.col("accepted"), F.col("first_id"))
-    return counts.join(copies, "file_id", "left").select(*counts.columns, copy_of.alias("copy_of"))
+    firsts = audited.groupBy("dataset", "digest").agg(F.min("file_id").alias("first_id"))
+    copy_of = F.when(F.col("accepted") & (F.col("first_id") < F.col("file_id")), F.col("first_id"))
+    compared = join_back(audited, firsts, ["dataset", "digest"])
+    return compared.select("file_id", "accepted", "staged_rows", "rejected_lines", copy_of.alias("copy_of"))

@@ -2,11 +2,14 @@
 
 Both readers return one row per data line, with ``file_id``, ``dataset``, ``file_name``, ``line``,
 ``file_fault``, ``line_fault`` and the decoded ``record``, whose fields are null if there is a fault.
-A row with a null ``line`` stands for the file itself, so that rejected and empty files appear too.
+A row with a null ``line`` stands for the file itself, so that rejected and empty files appear too, or
+holds a ``chunk`` of lines that ``read_chunks`` has yet to parse.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -15,6 +18,7 @@ from climbout.functions import csv_lines
 from climbout.model import SOURCES
 from climbout.operators.frames import union_all
 from climbout.operators.skew import join_back
+from climbout.sources.files import Folder
 from climbout.sources.scratch import measured
 
 # Staging columns and their CSV headers. The header of the metric depends on the dataset.
@@ -31,42 +35,74 @@ RECORD_SCHEMA = StructType([StructField(name, StringType()) for name in HEADERS]
 FILE = ("file_id", "dataset", "file_name")
 LAYOUT = ("file_fault", "width", "positions")
 LINES_PER_CHUNK = 2_000
+CHUNK_TYPE = "struct<number: int, width: int, positions: array<int>, lines: array<string>>"
+
+HEADER_ROW_BYTES = 100
+MAX_BROADCAST_HEADER_BYTES = 256 << 20
 
 
-def read_delivery_table(files: DataFrame) -> DataFrame:
-    """The lines of deliveries that are held one per row, in ``csv_text``.
+def read_delivery_table(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The lines of deliveries that are held one per row, in ``csv_text``, with the ``carry`` columns.
 
-    Lines are dealt out in chunks before they are parsed, so a huge file is shared by many tasks.
+    Each file's first chunk of lines is parsed where it is read, without a shuffle. Its further chunks
+    are returned unparsed, so that a huge file can be shared by many tasks.
     """
-    cut = files.select(*FILE, csv_lines.nonempty_lines("csv_text").alias("lines"))
+    cut = files.select(*FILE, *carry, csv_lines.nonempty_lines("csv_text").alias("lines"))
     laid_out = _with_layout(cut.withColumn("header", F.get("lines", 0)))
     starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(LINES_PER_CHUNK))
     body = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_CHUNK))
-    chunks = F.posexplode_outer(F.when(F.col("file_fault").isNull(), body)).alias("chunk_no", "chunk")
-    dealt = laid_out.select(*FILE, *LAYOUT, chunks).repartition("file_id", "chunk_no")
-    return _decoded(dealt.select(*FILE, *LAYOUT, F.explode_outer("chunk").alias("line")))
+    chunks = F.posexplode_outer(F.when(F.col("file_fault").isNull(), body)).alias("number", "lines")
+
+    is_first, kept = F.col("number") == 0, (*FILE, *carry, *LAYOUT)
+    further = F.when(~is_first, F.struct("number", "width", "positions", "lines"))
+    split = laid_out.select(*kept, chunks).select(*kept, further.alias("chunk"), "number", "lines")
+    lines = split.select(*kept, "chunk", F.explode_outer(F.when(is_first, F.col("lines"))).alias("line"))
+    return _decoded(lines, ["chunk", *carry])
+
+
+def read_chunks(rows: DataFrame) -> DataFrame:
+    """The lines of the unparsed chunks among stored rows of ``read_delivery_table``."""
+    chunks = rows.where(F.isnotnull("chunk")).select(*FILE, "chunk.*").repartition("file_id", "number")
+    lines = chunks.withColumns({"file_fault": F.lit(None).cast("string"), "line": F.explode("lines")})
+    return _decoded(lines).withColumn("chunk", F.lit(None).cast(CHUNK_TYPE))
 
 
 def read_delivery_folder(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """The lines of the files ``<csv_dir>/<dataset>/*.csv``, which may be of any size.
+    """The lines of all files in ``<csv_dir>/<dataset>/``, of any size and name, compressed or not.
 
-    Files are read in splits, once to find their headers and once for the data. ``file_id`` is a
-    hash of the path. Spark does not open files of zero bytes, so they give no row.
+    Files are read in splits, once to find their headers and once for the data. ``file_id`` is a hash
+    of the path. Spark opens neither hidden files nor those of zero bytes, so they are listed apart.
     """
-    text = spark.read.text(csv_dir, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    text = spark.read.text(csv_dir, lineSep="\n", recursiveFileLookup=True)
     lines = text.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("dataset"),
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.nullif(F.regexp_replace("value", r"\r\z", ""), F.lit("")).alias("line"),
     )
-    files = _with_layout(measured(_headers(lines)))
+    files = measured(_all_files(spark, csv_dir, _headers(lines)))
     accepted = F.col("file_fault").isNull()
-    body = join_back(lines, files, FILE).where(accepted & (F.col("line") != F.col("header")))
+    headers = files.where(accepted)
+    size = F.octet_length("header") + 2 * F.octet_length("uri") + HEADER_ROW_BYTES
+    if headers.agg(F.zeroifnull(F.sum(size))).first()[0] <= MAX_BROADCAST_HEADER_BYTES:
+        headers = F.broadcast(headers)
+
+    body = join_back(lines, headers, ["uri"]).where(F.col("line") != F.col("header"))
     # A later line that repeats the header is data like any other.
     repeats = F.when(accepted, F.array_repeat("header", F.col("copies").cast("int") - 1))
-    return _decoded(union_all([body, files.withColumn("line", F.explode_outer(repeats))]))
+    decoded = _decoded(union_all([body, files.withColumn("line", F.explode_outer(repeats))]))
+    return decoded.withColumn("chunk", F.lit(None).cast(CHUNK_TYPE))
+
+
+def _all_files(spark: SparkSession, csv_dir: str, headers: DataFrame) -> DataFrame:
+    """Every file in the folder with its layout, whether Spark read it or not."""
+    listing = spark.createDataFrame(Folder(spark, csv_dir).all_files(), "path string, is_hidden boolean")
+    path = F.url_decode(F.replace(F.parse_url("uri", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    steps = F.split("path", "/")
+    files = listing.join(headers.withColumn("path", path), "path", "full").withColumns(
+        {"file_id": F.xxhash64("path"), "dataset": F.element_at(steps, -2), "file_name": F.element_at(steps, -1)}
+    )
+    fault = F.when(F.col("is_hidden") & F.isnull("uri"), "hidden_file").otherwise(F.col("file_fault"))
+    return _with_layout(files).withColumn("file_fault", fault).select(*FILE, *LAYOUT, "uri", "header", "copies")
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -75,9 +111,9 @@ def _headers(lines: DataFrame) -> DataFrame:
     place = F.when(line.isNotNull(), F.struct("split_start", "read_order"))
     return (
         lines.withColumn("read_order", F.monotonically_increasing_id())
-        .groupBy(*FILE, F.when(line.contains(HEADERS["ref_date"]), line))
+        .groupBy("uri", F.when(line.contains(HEADERS["ref_date"]), line))
         .agg(F.min(place).alias("place"), F.min_by(line, place).alias("header"), F.count(line).alias("n"))
-        .groupBy(*FILE)
+        .groupBy("uri")
         .agg(F.min_by("header", "place").alias("header"), F.min_by("n", "place").alias("copies"))
     )
 
@@ -108,7 +144,7 @@ def _with_layout(files: DataFrame) -> DataFrame:
     )
 
 
-def _decoded(lines: DataFrame) -> DataFrame:
+def _decoded(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     has_line = F.col("line").isNotNull()
     fault = F.when(~csv_lines.is_well_quoted("line", "fields"), "broken_quoting").when(
         has_line & (F.size("fields") != F.col("width")), "wrong_field_count"
@@ -121,5 +157,5 @@ def _decoded(lines: DataFrame) -> DataFrame:
         .withColumn("line_fault", fault)
         .withColumn("fields", F.when(F.col("line_fault").isNull(), F.col("fields")))
         .withColumns(picked)
-        .select(*FILE, "line", "file_fault", "line_fault", record.alias("record"))
+        .select(*FILE, "line", "file_fault", "line_fault", record.alias("record"), *carry)
     )

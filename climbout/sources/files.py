@@ -35,6 +35,14 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._at(name)))
         return sorted(child for child in names if not child.startswith(("_", ".")))
 
+    def all_files(self) -> list[tuple[str, bool]]:
+        """The full path of each file at any depth, and whether it or a folder it lies in is hidden."""
+        root = self._system.makeQualified(self._at(".")).toUri().getPath()
+        statuses, paths = self._system.listFiles(self._at("."), True), []
+        while statuses.hasNext():
+            paths.append(statuses.next().getPath().toUri().getPath())
+        return [(path, "/_" in path[len(root) :] or "/." in path[len(root) :]) for path in paths]
+
     def move(self, name: str, target: str) -> None:
         """Rename in one step, never over something that exists."""
         self._system.mkdirs(self._at(target).getParent())

@@ -1,5 +1,9 @@
 """Slow, obvious versions of the algorithms, to compare the distributed ones with."""
 
+import re
+import unicodedata
+from functools import cache
+
 import numpy as np
 
 
@@ -27,3 +31,8 @@ def scale_in_turn(table, row_totals, column_totals):
         table *= (row_totals / table.sum(axis=1))[:, None]
         table *= column_totals / table.sum(axis=0)
     return table
+
+
+@cache
+def fold(name):
+    return re.sub("[^A-Za-z0-9]", "", unicodedata.normalize("NFD", name)).lower()

@@ -1,12 +1,16 @@
 """All CSV texts here are made up for the tests, and many are corrupted on purpose."""
 
+import gzip
 import random
 
+from pyspark.sql import functions as F
+
 from climbout.plans.staging import jobs
 from climbout.plans.staging.loading import QUARANTINE
-from climbout.sources.deliveries import HEADERS
+from climbout.sources.deliveries import HEADERS, LINES_PER_CHUNK, read_chunks
+from climbout.sources.tables import Tables
 from climbout.sources.warehouse import Warehouse
-from tests.support import in_order, read_table, rows_of
+from tests.support import assert_as_defined, in_order, plan_of, read_table, rows_of
 
 BOM = "\N{BYTE ORDER MARK}"
 HEADER = "REF_DATE,GEO,Screened traffic,VALUE,STATUS,SCALAR_FACTOR"
@@ -93,3 +97,30 @@ def test_a_folder_of_files_stages_like_a_table_of_their_texts(spark, tables, mes
         return rows_of(staged.drop("file_id")), rows_of(rejected.drop("file_id"))
 
     assert outcome(in_splits, "files", str(tmp_path / "csv")) == outcome(spark, "texts", None)
+
+
+def test_every_file_in_a_folder_is_staged_or_quarantined(spark, tmp_path, out_dir):
+    text = f"{HEADER}\n,,,1,,".encode()
+    contents = {"a.csv": text, "b.CSV": text, "c.csv.gz": gzip.compress(text), "d.csv": b"", "_e.csv": text}
+    (tmp_path / "csv" / "monthly").mkdir(parents=True)
+    for name, content in {**contents, "f.xlsx": b"PK\x03\x04\xff", "../g.csv": text}.items():
+        (tmp_path / "csv" / "monthly" / name).write_bytes(content)
+    staged = jobs.stage_source_files(spark, out_dir, out_dir, str(tmp_path / "csv"))
+    assert len(set(rows_of(staged, "file_id"))) == staged.count() == 3
+    assert rows_of(Warehouse(spark, out_dir).read(QUARANTINE), "file_name", "reason") == [
+        ("_e.csv", "hidden_file"),
+        ("d.csv", "empty_file"),
+        ("f.xlsx", "missing_column"),
+        ("g.csv", "unknown_dataset"),
+    ]
+
+
+def test_only_the_further_chunks_of_a_huge_file_are_shuffled(large, tables):
+    texts = ["\n".join([HEADER, *[",,,1,,"] * count, "footer"]) for count in (5, 12 * LINES_PER_CHUNK)]
+    data_dir = tables(source_files=files(*texts, texts[1]))
+    lines = Tables(large, data_dir).delivery_lines()
+    assert "Exchange" not in plan_of(lines)
+    rest = read_chunks(lines).select("file_id", F.spark_partition_id()).distinct().collect()
+    assert {row.file_id for row in rest} == {2, 3} and len(rest) > 4
+    for job in (jobs.stage_source_files, jobs.dq_source_files):
+        assert_as_defined(job(large, data_dir), job.__name__, data_dir)

@@ -1,20 +1,15 @@
-import re
-import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
 
 from climbout.plans.names import jobs
 from tests import brute_force
+from tests.brute_force import fold
 from tests.support import in_order, read_table, rows_of, select_defined
 
 pytestmark = pytest.mark.parametrize("dataset", ["small_dir", "messy_dir"])
 
 
-def fold(name):
-    return re.sub("[^A-Za-z0-9]", "", unicodedata.normalize("NFD", name)).lower()
-
-
 def test_suggestions_match_a_comparison_of_all_pairs(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
     listed = [(row[0], row[6]) for row in read_table(data_dir, "airport_list")]

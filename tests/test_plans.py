@@ -5,8 +5,11 @@ import re
 import pytest
 
 from climbout.catalog import all_jobs
+from climbout.model import ANNUAL
 from climbout.operators import skew
+from climbout.plans.quality.suite import quality_report
 from climbout.plans.star.model import Star
+from climbout.schemas import FACTS
 from tests.support import assert_as_defined, plan_of
 
 JOBS = all_jobs()
@@ -22,6 +25,42 @@ def shuffle_keys(plan):
     return [re.sub(r"#\d+L?", "", keys) for keys in found]
 
 
+def plans_run_by(session, action):
+    """The final plans of all Spark SQL executions that ``action`` causes."""
+    store = session._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        session.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList()
+
+    session.range(1).collect()
+    first = executions().last().executionId() + 1
+    action()
+    found = (store.execution(number) for number in range(first, executions().last().executionId() + 1))
+    return [execution.get().physicalPlanDescription() for execution in found if execution.isDefined()]
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "passes"),
+    [
+        ("refresh_star", "stg_monthly", 2),
+        ("check_repeated_cells", "stg_monthly", 2),
+        ("stage_source_files", "source_files", 1),
+        ("dq_source_files", "source_files", 1),
+    ],
+)
+def test_the_main_path_makes_few_passes_over_its_input(large, small_dir, name, table, passes):
+    plans = plans_run_by(large, lambda: JOBS[name](large, small_dir).collect())
+    assert sum(f"{table}.parquet" in plan for plan in plans) == passes
+
+
+def test_the_quality_report_scans_each_stored_fact_once(large, small_dir, out_dir):
+    JOBS["refresh_star"](large, small_dir, out_dir)
+    plan = plan_of(quality_report(Star(large, out_dir), Star(large, small_dir).staging(ANNUAL)))
+    for table in FACTS.values():
+        assert sum("FileScan" in line and f"/{table.name}/" in line for line in plan.splitlines()) == 1
+
+
 def test_staging_is_summed_before_it_meets_the_airport_list(large, small_dir):
     plan = plan_of(Star(large, small_dir).monthly)
     assert shuffle_keys(plan) == ["geo", "geo", "geo, date_key"]
