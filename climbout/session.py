@@ -32,7 +32,10 @@ SQL_DEFAULTS = {
     # Staging compresses to a few bytes per row, so a small file is already worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.files.maxPartitionBytes": "64m",
-    # The streams never expire state, so it has to live on disk and not on the heap.
+}
+
+# The streams never expire state, so it has to live on disk and not on the heap.
+STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -52,10 +55,15 @@ def build_session(
     builder = SparkSession.builder.appName("climbout")
     builder = builder.config(map={**STARTUP_SETTINGS, **local, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
+    set_defaults(spark, SQL_DEFAULTS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those settings that the session has not made itself."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def run_together(

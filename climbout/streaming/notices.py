@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from climbout.functions.columns import named
 from climbout.functions.periods import is_readable
 from climbout.model import CELL, MONTHLY, NOT_AVAILABLE, SUPPRESSED
-from climbout.operators.frames import union_all
+from climbout.operators.frames import fold_in, union_all
 from climbout.plans.releases.notices import RELEASE_ORDER, period_part
 from climbout.schemas import MONTHLY_RELEASES
 from climbout.sources.warehouse import TableFiles, Warehouse, parts_of
@@ -23,7 +23,7 @@ from climbout.streaming.runner import Stream
 FIGURES_TABLE = "current_figures"
 MONITOR_TABLE = "release_days"
 WINNERS_TABLE = "cell_winners"
-WITHDRAWN = "withdrawn"
+WITHDRAWN = "-withdrawn"
 
 FIGURE = (*RELEASE_ORDER, "withdrawn", "raw_value", "status")
 LATE_AFTER = timedelta(hours=1)
@@ -52,26 +52,24 @@ def new_figures(notices: DataFrame) -> DataFrame:
 def merge_figures(warehouse: Warehouse, batch: DataFrame) -> dict[str, TableFiles]:
     """Fold new notices into the stored winner and notice count of their cells.
 
-    Withdrawn cells are remembered, so that an older notice cannot revive them. They lie in a part of
-    their own, and the other parts of the same files are published as the current figures. The batch
-    is written out first, which runs its stateful part just once.
+    Only the months of the batch are rewritten. Withdrawn cells are remembered, so that an older notice
+    cannot revive them. Each month's lie in a part of their own, and the other parts are published as the
+    current figures. The batch is written out first, which runs its stateful part just once.
     """
     counted = batch.withColumn("notices", F.lit(1).cast("bigint"))
     arrived = warehouse.load(warehouse.write(f"{WINNERS_TABLE}_arrivals", counted))
 
-    def merged(*stored: DataFrame) -> DataFrame:
+    def combine(rows: DataFrame) -> DataFrame:
         winner, notices = F.max(F.struct(*FIGURE)).alias("winner"), F.sum("notices").alias("notices")
-        cells = union_all([*stored, arrived]).groupBy(*CELL).agg(winner, notices)
-        return cells.select(*CELL, "winner.*", "notices")
-
-    part = F.when(F.col("withdrawn"), WITHDRAWN).otherwise(period_part().cast("string"))
-    if WINNERS_TABLE in warehouse:
-        touched = [WITHDRAWN, *parts_of(arrived, period_part())]
-        winners = warehouse.rewrite(WINNERS_TABLE, touched, part, merged)
-    else:
-        winners = warehouse.write(WINNERS_TABLE, merged(), part)
+        return rows.groupBy(*CELL).agg(winner, notices).select(*CELL, "winner.*", "notices")
+
+    if WINNERS_TABLE not in warehouse:
+        warehouse = warehouse.draft({WINNERS_TABLE: TableFiles.none_like(arrived)})
+    part = F.concat(period_part().cast("string"), F.when(F.col("withdrawn"), WITHDRAWN).otherwise(""))
+    touched = [f"{month}{ending}" for month in parts_of(arrived, period_part()) for ending in ("", WITHDRAWN)]
+    winners = warehouse.rewrite(WINNERS_TABLE, touched, part, lambda stored: fold_in(stored, arrived, CELL, combine))
     figure = arrived.select(*CELL, "notice_id", "released_at", "raw_value", "status", "notices")
-    return {WINNERS_TABLE: winners, FIGURES_TABLE: winners.carve(lambda name: name != WITHDRAWN, figure)}
+    return {WINNERS_TABLE: winners, FIGURES_TABLE: winners.carve(lambda name: not name.endswith(WITHDRAWN), figure)}
 
 
 def new_tallies(notices: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from climbout.schemas import Table
+from climbout.session import STREAM_DEFAULTS, set_defaults
 from climbout.sources.warehouse import TableFiles, Warehouse
 
 FILES_PER_BATCH = 10_000
@@ -44,6 +45,7 @@ class Stream:
         files_per_batch: int = FILES_PER_BATCH,
     ) -> StreamingQuery:
         """Poll the inbox at the interval ``every``; without one, stop when it is worked off."""
+        set_defaults(warehouse.spark, STREAM_DEFAULTS)
         rows = (
             warehouse.spark.readStream.schema(self.source.ddl)
             .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)

@@ -13,18 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climbout.functions.numbers import SUM_TYPE, exact_sum, truncated
-from climbout.functions.periods import in_years, year_of
 from climbout.functions.ratios import percent
 from climbout.model import MONTHLY
 from climbout.operators.baseline import in_baseline_month
-from climbout.operators.frames import union_all
+from climbout.operators.frames import fold_in, union_all
 from climbout.operators.pivot import pivot_metrics, with_date_key
 from climbout.plans.star.facts import PLACE_MONTH, TOTAL_PASSENGERS, resolve_airports, unreadable_period_rows
 from climbout.schemas import STAGING
-from climbout.sources.warehouse import TableFiles, Warehouse
+from climbout.sources.warehouse import TableFiles, Warehouse, parts_of
 from climbout.streaming.runner import Stream
 
 SUMS_TABLE = "screened_place_months"
+ARRIVALS = f"{SUMS_TABLE}_arrivals"
 RECOVERY_TABLE = "province_recovery"
 QUARANTINE = "quarantine_screening_periods"
 
@@ -34,25 +34,20 @@ def province_recovery_stream(airports: DataFrame) -> Stream:
 
 
 def add_rows(warehouse: Warehouse, rows: DataFrame, airports: DataFrame) -> dict[str, TableFiles]:
-    """Add a batch of staging rows to the stored sums, and redo the years it touches."""
-    year = year_of()
-    keyed = with_date_key(rows, MONTHLY)
-    arrived = pivot_metrics(keyed, PLACE_MONTH, TOTAL_PASSENGERS, total=exact_sum)
-    written = warehouse.write_all(
-        {SUMS_TABLE: arrived, QUARANTINE: unreadable_period_rows(rows, airports)}, {SUMS_TABLE: year}
-    )
-    sums = written[SUMS_TABLE]
-    years = [int(part) for part in sums.folders.values()]
+    """Add a batch of staging rows to the stored sums, and redo the months it touches."""
+    batch_sums = pivot_metrics(with_date_key(rows, MONTHLY), PLACE_MONTH, TOTAL_PASSENGERS, total=exact_sum)
+    written = warehouse.write_all({ARRIVALS: batch_sums, QUARANTINE: unreadable_period_rows(rows, airports)})
+    arrived, month = warehouse.load(written[ARRIVALS]), F.col("date_key")
+    months = parts_of(arrived, month)
 
-    def add(stored: DataFrame) -> DataFrame:
-        both = union_all([stored, warehouse.load(written[SUMS_TABLE])])
+    def add(both: DataFrame) -> DataFrame:
         return both.groupBy(*PLACE_MONTH).agg(F.sum("total_pax").cast(SUM_TYPE).alias("total_pax"))
 
-    unchanged = []
-    if SUMS_TABLE in warehouse:
-        sums = warehouse.rewrite(SUMS_TABLE, years, year, add)
-        unchanged = [warehouse.read(RECOVERY_TABLE).where(~in_years(years))]
-    redone = _province_totals(warehouse.load(sums.holding(years)), airports)
+    if SUMS_TABLE not in warehouse:
+        warehouse = warehouse.draft({SUMS_TABLE: TableFiles.none_like(arrived)})
+    sums = warehouse.rewrite(SUMS_TABLE, months, month, lambda stored: fold_in(stored, arrived, PLACE_MONTH, add))
+    unchanged = [warehouse.read(RECOVERY_TABLE).where(~month.isin(months))] if RECOVERY_TABLE in warehouse else []
+    redone = _province_totals(warehouse.load(sums.holding(months)), airports)
     recovery = (
         union_all([redone, *unchanged])
         .withColumn("baseline_pax", in_baseline_month("total_pax", ["province"]))

@@ -106,3 +106,24 @@ def test_a_stream_goes_on_after_its_tables_are_compacted(spark, messy_dir, tmp_p
     write_table(inbox / "1.parquet", SOURCE_FILES, files[1::2])
     staged = jobs.stream_source_files(spark, messy_dir, out_dir, str(inbox))
     assert_as_defined(staged, "stream_source_files", messy_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("stream_current_figures", notices.WINNERS_TABLE), ("stream_monthly_recovery", screening.SUMS_TABLE)],
+)
+def test_a_batch_of_one_row_rewrites_one_month(spark, empty_dir, tmp_path, out_dir, name, table):
+    rows = [monthly_total(month, "Avon", "1") for month in ("Jan-24", "Feb-24", "Mar-24", "Feb-24")]
+    if STREAMS[name] is MONTHLY_RELEASES:
+        rows = [notice(at, "2026-08-01", row, withdrawn=at == 0) for at, row in enumerate(rows)]
+    folders = []
+    for index, batch in enumerate([rows[:3], rows[3:]]):
+        write_table(tmp_path / "inbox" / f"{index}.parquet", STREAMS[name], batch)
+        getattr(jobs, name)(spark, empty_dir, out_dir, str(tmp_path / "inbox"))
+        folders.append({Path(path).parent for path in Warehouse(spark, out_dir).read(table).inputFiles()})
+    assert [folder.name for folder in folders[0] ^ folders[1]] == ["part=202402"] * 2
+
+
+def test_a_plain_session_keeps_stream_state_on_disk(spark, messy_dir, out_dir):
+    jobs.stream_release_monitor(spark.newSession(), messy_dir, out_dir)
+    assert "RocksDBStateStoreProvider" in Path(out_dir, "_streams/release_monitor/checkpoint/offsets/0").read_text()
