@@ -18,7 +18,8 @@ from climbout.operators.frames import union_all
 from climbout.operators.skew import join_back, spread
 from climbout.sources.scratch import materialize
 
-KEY = ["distance", "prefix", "middle", "suffix"]
+KEY = ["distance", "pieces"]
+STRIDE = 8
 
 
 def nearest_within_two_edits(probes: DataFrame, targets: DataFrame) -> DataFrame:
@@ -37,33 +38,54 @@ def nearest_within_two_edits(probes: DataFrame, targets: DataFrame) -> DataFrame
     best = keys.where(is_target).groupBy(KEY).agg(F.min("target_id").alias("target_id"))
     # Spark's size estimates ignore how many keys a text has, so it must not pick a broadcast here.
     hits = join_back(keys.where(~is_target).drop("target_id"), best.hint("merge"), KEY)
-    nearest = hits.groupBy("text").agg(F.min(F.struct("distance", "target_id")).alias("nearest"))
-    return nearest.select("text", "nearest.target_id", "nearest.distance")
+    nearest = hits.groupBy("text_id").agg(F.min(F.struct("distance", "target_id"))["target_id"].alias("target_id"))
+
+    # Keys are hashes, so each probe's one hit is confirmed on the texts.
+    probed = nearest.join(texts.drop("target_id"), "text_id")
+    compared = probed.join(texts.select("target_id", F.col("text").alias("target")), "target_id")
+    measured = compared.select("text", "target_id", F.levenshtein("text", "target", 2).alias("distance"))
+    return measured.where("distance > 0").groupBy("text", "target_id").agg(F.min("distance").alias("distance"))
 
 
 def _forks(texts: DataFrame) -> DataFrame:
-    """Per text, after how many characters from each end a probe and a target can part ways."""
-    reading, depth = F.col("reading"), F.col("depth")
+    """Per text, after how many characters from each end a probe and a target can part ways.
+
+    Texts are read in strides. Only a stride whose start both a probe and a target reach, and in which
+    some of those texts differ, is taken apart into characters.
+    """
+    reading, start, stride, step = map(F.col, ("reading", "start", "stride", "step"))
     readings = F.posexplode(F.array("text", F.reverse("text"))).alias("backwards", "reading")
+    strides = (
+        texts.select("text_id", F.isnotnull("target_id").alias("is_target"), readings)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(reading), F.lit(STRIDE))))
+        .withColumn("path", F.xxhash64("backwards", F.left(reading, start)))
+        .withColumn("stride", reading.substr(start + 1, F.lit(STRIDE)))
+        .drop("reading")
+    )
     steps = (
-        texts.select("text_id", "target_id", readings)
-        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.length(reading))))
-        .withColumn("path", F.xxhash64("backwards", F.left(reading, depth)))
+        _where_texts_part(strides, stride)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.least(F.length(stride), F.lit(STRIDE - 1)))))
+        .withColumns({"path": F.xxhash64("path", F.left(stride, step)), "onward": stride.substr(step + 1, F.lit(1))})
+        .select("text_id", "is_target", "backwards", (start + step).alias("depth"), "path", "onward")
     )
-    onward = F.when(depth < F.length(reading), F.ascii(reading.substr(depth + 1, F.lit(1))))
-    onward = F.coalesce(onward, F.lit(-1))
-    is_fork = (F.min(onward) < F.max(onward)) & F.count("target_id").between(1, F.count("*") - 1)
-    forks = steps.groupBy("path").agg(is_fork.alias("is_fork")).where("is_fork")
     return (
-        join_back(steps, forks, ["path"], "left_semi")
+        _where_texts_part(steps, F.col("onward"))
         .groupBy("text_id")
         .agg(
-            F.collect_list(F.when(F.col("backwards") == 0, depth)).alias("left_forks"),
-            F.collect_list(F.when(F.col("backwards") == 1, depth)).alias("right_forks"),
+            F.collect_list(F.when(F.col("backwards") == 0, F.col("depth"))).alias("left_forks"),
+            F.collect_list(F.when(F.col("backwards") == 1, F.col("depth"))).alias("right_forks"),
         )
     )
 
 
+def _where_texts_part(rows: DataFrame, onward: Column) -> DataFrame:
+    """The rows whose ``path`` both a probe and a target have, and from which not all go the same way."""
+    way = F.xxhash64(onward)
+    is_fork = (F.min(way) < F.max(way)) & (F.min("is_target") < F.max("is_target"))
+    forks = rows.groupBy("path").agg(is_fork.alias("is_fork")).where("is_fork")
+    return join_back(rows, forks, ["path"], "left_semi")
+
+
 def _cuts(texts: DataFrame) -> DataFrame:
     """The keys of each text. Texts that share a key are at most its ``distance`` apart."""
     text, fork, size = F.col("text"), F.col("fork"), F.length("text")
@@ -81,16 +103,10 @@ def _cuts(texts: DataFrame) -> DataFrame:
     one_gap = [cut(d, fork, fork, fork + width) for d in (1, 2) for width in range(d + 1)]
     cuts = F.concat(F.array(*one_gap), F.flatten(F.transform("right_forks", two_gaps)))
     start, end, resume = F.col("start"), F.col("end"), F.col("resume")
+    pieces = (F.left(text, fork), text.substr(start + 1, end - start), text.substr(resume + 1, size))
     return (
         texts.withColumn("fork", F.explode("left_forks"))
-        .select("text", "target_id", "fork", F.inline(cuts))
+        .select("text", "text_id", "target_id", "fork", F.inline(cuts))
         .where((start <= end) & (resume <= size))
-        .select(
-            "text",
-            "target_id",
-            "distance",
-            F.left(text, fork).alias("prefix"),
-            text.substr(start + 1, end - start).alias("middle"),
-            text.substr(resume + 1, size).alias("suffix"),
-        )
+        .select("text_id", "target_id", "distance", F.xxhash64(*pieces).alias("pieces"))
     )
