@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-import math
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from climbout.functions.ratios import percent, ratio
-from climbout.model import BASELINE_YEAR, PANDEMIC_YEAR, REPORT_YEAR
+from climbout.model import BASELINE_YEAR, PANDEMIC_YEAR
+from climbout.plans.models.series import array_median
 from climbout.sources.scratch import materialize
 
-HISTORY_YEARS = 10
+# A year counts half when its logarithm is this far off the airport's recent course, or when it is this old.
+OUTLIER_DISTANCE = 0.15
+FADED_YEARS = 15
 
-# A year further than this factor from the airport's median year is taken for a filing error.
-MAX_YEAR_SPREAD = 1.6
+MAX_PUBLISHING_GAP = 10
 
 # Keeps the weights defined when all histories lie exactly on their lines.
 MIN_VARIANCE = 1e-12
@@ -24,7 +25,7 @@ MIN_VARIANCE = 1e-12
 def expected_traffic(
     annual: DataFrame,
     shock_year: int = PANDEMIC_YEAR,
-    through_year: int = REPORT_YEAR,
+    through_year: int | None = None,
     baseline_year: int = BASELINE_YEAR,
     confidence: float = 0.8,
 ) -> DataFrame:
@@ -34,11 +35,15 @@ def expected_traffic(
     grows at a constant rate along the line through the logarithms of its passengers. A few noisy
     years say little about a rate, so it is drawn toward that of all airports: the more so, the
     shorter the history and the less airports truly differ (an empirical Bayes estimate).
+    ``through_year`` is the latest published year by default.
     """
+    annual = materialize(annual.select("airport_id", "year", "total_pax"))
+    through_year = through_year or _latest_published_year(annual, shock_year)
     fits = materialize(_growth_lines(annual, shock_year))
     slope, sxx = F.col("slope"), F.col("sxx")
     residual = F.greatest(F.col("syy") - slope**2 * sxx, F.lit(0.0))
-    noise = F.greatest(ratio(F.sum(residual), F.sum(F.col("years") - 2)), F.lit(MIN_VARIANCE))
+    spare_years = F.greatest(F.col("weight") - 2, F.lit(0.0))
+    noise = F.greatest(ratio(F.sum(residual), F.sum(spare_years)), F.lit(MIN_VARIANCE))
     common = ratio(F.sum(slope * sxx), F.sum(sxx))
     spread = ratio(F.sum(slope**2 * sxx) - noise * F.count("*"), F.sum(sxx)) - common**2
     pooled = fits.where(F.col("years") >= 2).agg(
@@ -54,7 +59,7 @@ def expected_traffic(
     growth = (F.zeroifnull(slope) * own_weight + F.col("all.growth") * common_weight) / precision
     ahead = F.col("year") - F.col("mean_year")
     level = F.col("mean_log") + growth * ahead
-    deviation = F.sqrt(F.col("all.noise") * (1 + 1 / F.col("years")) + ahead**2 / precision)
+    deviation = F.sqrt(F.col("all.noise") * (1 + 1 / F.greatest("weight", F.lit(1.0))) + ahead**2 / precision)
     margin = deviation * NormalDist().inv_cdf((1 + confidence) / 2)
     expected, actual = F.exp(level), F.try_element_at("passengers", F.col("year"))
     return (
@@ -76,23 +81,55 @@ def expected_traffic(
     )
 
 
+def _latest_published_year(annual: DataFrame, shock_year: int) -> int:
+    """The last year that comes soon after another and has most of its airports; a mistyped one does not.
+
+    Years have four digits, so there are few to collect.
+    """
+    latest, airports = shock_year - 1, 0
+    for year, count in sorted(annual.where(F.col("year") >= latest).groupBy("year").count().collect()):
+        if year <= latest + MAX_PUBLISHING_GAP and 2 * count > airports:
+            latest, airports = year, count
+    return max(latest, shock_year)
+
+
 def _growth_lines(annual: DataFrame, shock_year: int) -> DataFrame:
-    """Per airport with traffic before the shock, the regression sums and its passengers by year."""
-    year, log_pax = F.col("year"), F.col("log_pax")
-    usable = F.when(F.abs(log_pax - F.col("typical")) <= math.log(MAX_YEAR_SPREAD), log_pax)
-    # The lower median is one of the years, so every airport keeps at least that one.
-    typical = F.percentile_approx(log_pax, 0.5).over(Window.partitionBy("airport_id"))
+    """Per airport with traffic before the shock, weighted regression sums and its passengers by year.
+
+    Every year takes part, weighed by its age and by its distance from the level of the last three years.
+    So one misfiled year hardly counts, while a lasting change of level is followed.
+    """
+    airport = Window.partitionBy("airport_id")
+    history = Window.partitionBy("airport_id", F.isnull("log_pax")).orderBy(F.desc("year"))
+    year, log_pax, weight = F.col("year"), F.col("log_pax"), F.col("weight")
+    step = (log_pax - F.lead(log_pax).over(history)) / (year - F.lead(year).over(history))
+    # Two steps of no growth keep a single jump in a short history from passing for its course.
+    course = array_median(F.concat(F.collect_list("step").over(airport), F.lit([0.0, 0.0])))
+    # Where only two years exist, the later one decides.
+    recent = F.percentile("level", 0.5, F.when(F.col("recency") == 1, 3).when(F.col("recency") <= 3, 2).otherwise(0))
+
+    def fading(distance: Column) -> Column:
+        return 1 / (1 + distance**6)
+
+    def mean(value: Column) -> Column:
+        return ratio(F.sum(weight * value).over(airport), F.sum(weight).over(airport))
+
+    dx, dy = year - F.col("mean_year"), log_pax - F.col("mean_log")
     return (
-        annual.withColumn("log_pax", F.when(year < shock_year, F.log("total_pax")))
-        .withColumn("typical", typical)
-        .groupBy("airport_id")
+        annual.repartition("airport_id")
+        .withColumn("log_pax", F.when(year < shock_year, F.log("total_pax")))
+        .withColumns({"step": step, "recency": F.row_number().over(history), "age": F.first(year).over(history) - year})
+        .withColumn("level", log_pax + course * F.col("age"))
+        .withColumn("off_course", F.col("level") - recent.over(airport))
+        .withColumn("weight", fading(F.col("off_course") / OUTLIER_DISTANCE) * fading(F.col("age") / FADED_YEARS))
+        .withColumns({"mean_year": mean(year), "mean_log": mean(log_pax)})
+        .groupBy("airport_id", "mean_year", "mean_log")
         .agg(
-            F.count(usable).cast("int").alias("years"),
-            F.regr_slope(usable, year).alias("slope"),
-            F.regr_avgx(usable, year).alias("mean_year"),
-            F.regr_avgy(usable, year).alias("mean_log"),
-            F.regr_sxx(usable, year).alias("sxx"),
-            F.regr_syy(usable, year).alias("syy"),
+            F.count(log_pax).cast("int").alias("years"),
+            F.sum(weight).alias("weight"),
+            ratio(F.sum(weight * dx * dy), F.sum(weight * dx * dx)).alias("slope"),
+            F.sum(weight * dx * dx).alias("sxx"),
+            F.sum(weight * dy * dy).alias("syy"),
             F.map_from_entries(F.collect_list(F.struct("year", "total_pax"))).alias("passengers"),
         )
         .where(F.col("years") > 0)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from climbout.functions.periods import in_years, month_of, shift_months
+from climbout.functions.periods import month_of, months_since
 from climbout.functions.ratios import percent
-from climbout.model import BASELINE_YEAR
 from climbout.plans.models.series import array_median
 
 FORECAST_TABLE = "passenger_forecast"
@@ -17,56 +16,76 @@ ERROR_TABLE = "passenger_forecast_errors"
 
 DEFAULT_CUTOFF = 202504
 
-# A faster yearly change is a one-off, such as an opening or a closure, and is not carried forward.
-MAX_GROWTH = math.log(1.5)
+# Logarithmic growth of this size counts half, and faster growth ever less: it is a one-off, like an opening.
+ONE_OFF_GROWTH = 0.4
 
+# No year is trusted more than one that misses the latest by this much in a typical month.
+LEAST_MISFIT = 0.03
 
-def forecast_year(
-    totals: DataFrame, cutoff: int, damping: float = 0.5, baseline_year: int = BASELINE_YEAR
-) -> DataFrame:
+# A year's figure that lies this far from the month's median counts half.
+OUTLIER_DISTANCE = 0.1
+
+
+def forecast_year(totals: DataFrame, cutoff: int, damping: float = 0.5) -> DataFrame:
     """The twelve months after ``cutoff``, for airports with traffic in all twelve before it.
 
-    The latest year, the year before and the baseline year each give a seasonal shape. All three are
-    brought to the latest year's level, and their median smooths out noise and single bad months.
-    That is grown by the share ``damping`` of the last half year's growth, since a rebound fades.
-    ``naive_pax`` is the same month one year earlier. Months after the cut-off are never read.
+    Every year up to the cut-off gives a seasonal shape, brought to the latest year's level. A year
+    weighs more the fuller it is and the better it fits the latest, so crash years fade out by
+    themselves. A robust mean of the shapes is grown by the share ``damping`` of the last half year's
+    growth, since a rebound fades. ``naive_pax`` is the same month one year earlier. Months after the
+    cut-off are never read.
     """
-    date_key, pax = F.col("date_key"), F.col("total_pax")
-    years = {
-        "latest": date_key > shift_months(cutoff, -12),
-        "prior": date_key.between(shift_months(cutoff, -23), shift_months(cutoff, -12)),
-        "baseline": in_years([baseline_year]),
-    }
-    history = totals.where((date_key <= cutoff) & F.greatest(*years.values()) & (pax > 0))
-    by_month = (
-        history.repartition("airport_id")
-        .groupBy("airport_id", month_of())
-        .agg(
-            F.max("date_key").alias("date_key"),
-            *(F.max(F.when(within, pax)).alias(name) for name, within in years.items()),
-        )
-    )
-
     airport = Window.partitionBy("airport_id")
-    gain = {name: F.log("latest") - F.log(name) for name in ("prior", "baseline")}
-    shapes = [F.log(name) + F.median(change).over(airport) for name, change in gain.items()]
-    recent_gain = F.median(F.when(date_key > shift_months(cutoff, -6), gain["prior"])).over(airport)
-    growth = F.greatest(F.least(F.zeroifnull("recent_gain"), F.lit(MAX_GROWTH)), F.lit(-MAX_GROWTH))
-    fitted = by_month.withColumns(
-        {
-            "months": F.count("latest").over(airport),
-            "shapes": F.array_compact(F.array(F.log("latest"), *shapes)),
-            "recent_gain": recent_gain,
-        }
+    same_month, same_year = (Window.partitionBy("airport_id", by) for by in (month_of(), "years_back"))
+    months_back, years_back = -months_since(cutoff), F.col("years_back")
+    gain, is_latest = F.col("gain"), F.col("years_back") == 0
+    # The latest year fits itself exactly, so it counts like the best of the others.
+    misfit = F.when(is_latest, F.zeroifnull(F.min(F.when(~is_latest, F.col("misfit"))).over(airport)))
+    years = (
+        totals.where((F.col("date_key") <= cutoff) & (F.col("total_pax") > 0))
+        .repartition("airport_id")
+        .withColumns({"years_back": F.floor(months_back / 12), "log_pax": F.log("total_pax")})
+        .withColumn("gain", F.max(F.when(is_latest, F.col("log_pax"))).over(same_month) - F.col("log_pax"))
+        .withColumns({"shift": F.median(gain).over(same_year), "months": F.count(gain).over(same_year)})
+        .withColumn("misfit", F.median(F.abs(gain - F.col("shift"))).over(same_year))
+        .withColumn("weight", F.col("months") ** 2 / (misfit.otherwise(F.col("misfit")) ** 2 + LEAST_MISFIT**2))
+        .withColumn("growth", F.median(F.when((years_back == 1) & (months_back < 18), gain)).over(airport))
     )
-    return fitted.where(F.col("months") == 12).select(
+    shape = F.struct((F.col("log_pax") + F.col("shift")).alias("value"), "weight")
+    by_month = years.groupBy("airport_id", month_of()).agg(
+        F.sort_array(F.collect_list(shape)).alias("shapes"),
+        F.max(F.when(is_latest, F.struct("date_key", "total_pax", "months"))).alias("latest"),
+        F.zeroifnull(F.max("growth")).alias("growth"),
+    )
+    lasting_growth = F.col("growth") / (1 + (F.col("growth") / ONE_OFF_GROWTH) ** 2)
+    centred = by_month.where(F.col("latest.months") == 12).withColumn("centre", _weighted_median("shapes"))
+    return centred.select(
         "airport_id",
-        (date_key + 100).alias("date_key"),
-        F.exp(array_median("shapes") + growth * damping).alias("forecast_pax"),
-        F.col("latest").alias("naive_pax"),
+        (F.col("latest.date_key") + 100).alias("date_key"),
+        F.exp(_robust_mean("shapes", "centre") + lasting_growth * damping).alias("forecast_pax"),
+        F.col("latest.total_pax").alias("naive_pax"),
     )
 
 
+def _weighted_sum(shapes: str, term: Callable[[Column], Column]) -> Column:
+    return F.aggregate(shapes, F.lit(0.0), lambda total, shape: total + shape["weight"] * term(shape["value"]))
+
+
+def _weighted_median(shapes: str) -> Column:
+    def with_distance(shape: Column) -> Column:
+        distance = _weighted_sum(shapes, lambda value: F.abs(value - shape["value"]))
+        return F.struct(distance, shape["value"].alias("value"))
+
+    return F.array_min(F.transform(shapes, with_distance))["value"]
+
+
+def _robust_mean(shapes: str, centre: str) -> Column:
+    def trust(value: Column) -> Column:
+        return 1 / (1 + ((value - F.col(centre)) / OUTLIER_DISTANCE) ** 4)
+
+    return _weighted_sum(shapes, lambda value: trust(value) * value) / _weighted_sum(shapes, trust)
+
+
 def beside_actuals(forecast: DataFrame, totals: DataFrame) -> DataFrame:
     """Adds ``actual_pax`` where the forecast month has been published."""
     return forecast.join(totals, ["airport_id", "date_key"], "left").select(
@@ -74,10 +93,10 @@ def beside_actuals(forecast: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def held_out_errors(compared: DataFrame) -> DataFrame:
-    """The forecast's and the naive forecast's errors: the typical month's, and that of all traffic."""
+def held_out_errors(compared: DataFrame, method: str) -> DataFrame:
+    """The errors of ``<method>_pax`` and ``naive_pax``: the typical month's, and that of all traffic."""
     error = F.abs(F.col("predicted") - F.col("actual_pax"))
-    methods = [F.col("forecast_pax").alias("forecast"), F.col("naive_pax").alias("naive")]
+    methods = [F.col(f"{name}_pax").cast("double").alias(name) for name in (method, "naive")]
     return (
         compared.where(F.col("actual_pax") > 0)
         .unpivot("actual_pax", methods, "method", "predicted")

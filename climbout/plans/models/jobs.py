@@ -6,8 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climbout.model import ANNUAL, MONTHLY, PANDEMIC_YEAR, REPORT_YEAR
-from climbout.plans.models import counterfactual, disaggregation, forecasts, outlook, peers, series
+from climbout.model import ANNUAL, MONTHLY, REPORT_YEAR
+from climbout.plans.models import counterfactual, disaggregation, forecasts, nowcast, outlook, peers, series
 from climbout.plans.star.facts import fact_airport_annual
 from climbout.plans.star.model import Star
 from climbout.sources.scratch import materialize
@@ -62,13 +62,22 @@ def forecast_monthly_passengers(
     """
     totals = materialize(Star(spark, data_dir).monthly_totals)
     compared = forecasts.beside_actuals(forecasts.forecast_year(totals, cutoff), totals)
-    warehouse = Warehouse(spark, out_dir)
-    forecast = warehouse.write(forecasts.FORECAST_TABLE, compared)
-    errors = warehouse.write(forecasts.ERROR_TABLE, forecasts.held_out_errors(warehouse.load(forecast)))
-    warehouse.publish({forecasts.FORECAST_TABLE: forecast, forecasts.ERROR_TABLE: errors})
-    for row in warehouse.load(errors).collect():
-        log.info("held-out median error, %s: %.2f%%", row.method, row.median_error_pct)
-    return warehouse.load(forecast)
+    names = (forecasts.FORECAST_TABLE, forecasts.ERROR_TABLE)
+    return _store_with_errors(Warehouse(spark, out_dir), compared, "forecast", *names)
+
+
+def nowcast_annual_passengers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, last_year: int = REPORT_YEAR
+) -> DataFrame:
+    """Estimate each airport's yearly passengers after ``last_year`` from the screening months so far.
+
+    The estimates are stored together with their held-out error and that of assuming no change.
+    """
+    star = Star(spark, data_dir)
+    annual = fact_airport_annual(star.staging(ANNUAL), star.airports, years=None)
+    estimates = nowcast.nowcast(annual, star.monthly_totals, last_year)
+    names = (nowcast.NOWCAST_TABLE, nowcast.ERROR_TABLE)
+    return _store_with_errors(Warehouse(spark, out_dir), estimates, "estimated", *names)
 
 
 def forecast_full_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +85,20 @@ def forecast_full_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.full_recovery_outlook(Star(spark, data_dir).monthly_totals)
 
 
-def traffic_without_pandemic(
-    spark: SparkSession, data_dir: str, through_year: int = REPORT_YEAR
-) -> DataFrame:
-    """Estimate each airport's passengers from 2020 without the crash, a fairer yardstick."""
+def traffic_without_pandemic(spark: SparkSession, data_dir: str, through_year: int | None = None) -> DataFrame:
+    """Estimate each airport's passengers from 2020 without the crash, a fairer yardstick.
+
+    The estimates run through the latest published year, unless ``through_year`` is given.
+    """
     tables = Tables(spark, data_dir)
-    years = range(PANDEMIC_YEAR - counterfactual.HISTORY_YEARS, through_year + 1)
-    annual = fact_airport_annual(tables.staging(ANNUAL), tables.airports, years)
+    annual = fact_airport_annual(tables.staging(ANNUAL), tables.airports, years=None)
     return counterfactual.expected_traffic(annual, through_year=through_year)
+
+
+def _store_with_errors(warehouse: Warehouse, rows: DataFrame, method: str, name: str, error_name: str) -> DataFrame:
+    estimates = warehouse.write(name, rows)
+    errors = warehouse.write(error_name, forecasts.held_out_errors(warehouse.load(estimates), method))
+    warehouse.publish({name: estimates, error_name: errors})
+    for row in warehouse.load(errors).collect():
+        log.info("held-out median error, %s: %.2f%%", row.method, row.median_error_pct)
+    return warehouse.load(estimates)

@@ -1,131 +1,109 @@
 """When the airports that are still below the baseline will regain it.
 
-An airport's monthly recovery, which is free of seasons, is modelled as a level, a steady slope, and a
-rebound that fades exponentially. A straight line alone would carry the rebound on for ever and promise
-recoveries that never come. The fit is least squares, solved from a few sums per airport.
+An airport's monthly recovery is free of seasons. All its months since the trough are fitted by S-curves
+that end in a steady drift. A straight line alone would carry the rebound on for ever and promise
+recoveries that never come.
 """
 
 from __future__ import annotations
 
+import math
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from climbout.functions.periods import key_of_index, month_index
-from climbout.functions.ratios import percent, ratio
+from climbout.functions.periods import december, key_of_index, month_index, year_of
+from climbout.functions.ratios import percent
+from climbout.model import PANDEMIC_YEAR
+from climbout.operators.s_curves import LOWEST_SCALE, forecast_curves
+from climbout.operators.skew import spread
+from climbout.plans.models.series import array_median
 from climbout.plans.recovery.monthly import rated_months
 from climbout.sources.scratch import materialize
 
-MIN_MONTHS = 12
 MAX_SILENT_MONTHS = 12
-COEFFICIENTS = 3
+LAST_DATE_KEY = december(9999)
 
-# A month further than this factor from the airport's median rate is taken for a filing error.
-MAX_RATE_SPREAD = 1.5
+# The relative noise that is assumed when no airport has three months to measure it by.
+DEFAULT_NOISE = 0.05
 
 
-def full_recovery_outlook(
-    totals: DataFrame,
-    fit_months: int = 24,
-    fade_months: float = 6,
-    horizon_months: int = 120,
-    confidence: float = 0.8,
-) -> DataFrame:
+def full_recovery_outlook(totals: DataFrame, confidence: float = 0.8, preview_months: int = 12) -> DataFrame:
     """One row per airport whose last twelve months, ``current_pct``, are below the baseline.
 
-    ``expected_key`` is the first future month in which the fitted curve reaches 100; ``earliest_key``
-    and ``latest_key`` are where the edges of its confidence band do. Each is null beyond the horizon.
-    ``outlook`` is ``on_track`` if even the latest month is in sight, ``uncertain`` if only the expected
-    or earliest is, and else ``stalled``. Airports that fell silent over a year ago are
-    ``not_reporting``, and those with ``too_few_months`` get no forecast either.
+    ``expected_key`` is the first future month, however far off, that is more likely than not to be at
+    100; ``earliest_key`` and ``latest_key`` are the ends of its range. Each is null if it never comes.
+    ``outlook`` is ``on_track`` if even the latest month comes, ``uncertain`` if only the expected one
+    does, and else ``stalled``. The ``preview`` columns give the range of the recovery ``preview_months``
+    after the last report. A short series gets a wide range. Airports that fell silent over a year ago
+    are ``not_reporting`` and get no forecast.
     """
-    fits = materialize(_fitted_curves(totals, fit_months, fade_months))
+    series = materialize(_series_since_trough(totals))
     # The month that most airports end on; the very latest could be a single mistyped period.
-    present = fits.agg(F.mode("last_index", deterministic=True)).scalar()
-    silent_for = F.greatest(F.col("present") - F.col("last_index"), F.lit(0))
-    obstacle = F.when(silent_for > MAX_SILENT_MONTHS, "not_reporting").when(
-        F.col("months") < MIN_MONTHS, "too_few_months"
+    present = F.mode("last_index", deterministic=True).alias("present")
+    # Rounding leaves few distinct values, which keeps an exact median small.
+    noise = F.coalesce(F.median(F.round(F.least("noise", F.when(F.isnotnull("noise"), 1.0)), 3)), F.lit(DEFAULT_NOISE))
+    pooled = series.agg(F.struct(present, noise.alias("noise"))).scalar()
+
+    silent_for = F.greatest(F.col("all.present") - F.col("last_index"), F.lit(0))
+    question = F.struct(
+        "months",
+        "rates",
+        "all.noise",
+        (silent_for + 1).alias("first"),
+        (month_index(F.lit(LAST_DATE_KEY)) - F.col("last_index")).alias("last"),
     )
-    z = NormalDist().inv_cdf((1 + confidence) / 2)
-    student_t = z * (1 + (z * z + 1) / ((F.col("months") - COEFFICIENTS) * 4))
-
-    def projected(ahead: Column) -> Column:
-        dx, dr = ahead - F.col("mean_x"), _rebound(ahead, fade_months) - F.col("mean_r")
-        distance = dx**2 * F.col("srr") - 2 * dx * dr * F.col("sxr") + dr**2 * F.col("sxx")
-        variance = F.col("noise") * (1 / F.col("months") + distance / F.col("determinant"))
-        return F.struct(
-            key_of_index(F.col("last_index") + ahead).alias("date_key"),
-            (F.col("mean_y") + F.col("slope") * dx + F.col("rebound") * dr).alias("rate"),
-            (student_t * F.sqrt(variance)).alias("margin"),
-        )
-
-    def first_month_at_100(side: int) -> Column:
-        return F.get(F.filter("path", lambda month: month.rate + month.margin * side >= 100), 0).date_key
-
-    future = F.sequence(silent_for + 1, silent_for + horizon_months)
-    sides = {"earliest_key": 1, "expected_key": 0, "latest_key": -1}
-    prospect = (
-        F.when(F.col("latest_key").isNotNull(), "on_track")
-        .when(F.col("earliest_key").isNotNull(), "uncertain")
+    fit = F.col("fit")
+    outlook = (
+        F.when(fit.isNull(), "not_reporting")
+        .when(fit["latest"].isNotNull(), "on_track")
+        .when(fit["expected"].isNotNull(), "uncertain")
         .otherwise("stalled")
     )
+    keys = {f"{name}_key": key_of_index(F.col("last_index") + fit[name]) for name in ("earliest", "expected", "latest")}
     return (
-        fits.where(F.col("current_pct") < 100)
-        .withColumn("present", present)
-        .withColumn("path", F.when(obstacle.isNull(), F.transform(future, projected)))
-        .withColumns({name: first_month_at_100(side) for name, side in sides.items()})
+        spread(series.where(F.col("current_pct") < 100).withColumn("all", pooled), "airport_id")
+        .withColumn("question", F.when(silent_for <= MAX_SILENT_MONTHS, question))
+        .withColumn("fit", forecast_curves(F.col("question"), 100, preview_months, confidence))
         .select(
             "airport_id",
             key_of_index("last_index").alias("reported_key"),
             "current_pct",
-            "months",
-            "slope",
-            F.coalesce(obstacle, prospect).alias("outlook"),
-            *sides,
+            F.size("months").alias("months"),
+            fit["drift"].alias("slope"),
+            outlook.alias("outlook"),
+            *(key.alias(name) for name, key in keys.items()),
+            fit["low"].alias("preview_low_pct"),
+            fit["rate"].alias("preview_pct"),
+            fit["high"].alias("preview_high_pct"),
         )
     )
 
 
-def _rebound(months: Column, fade_months: float) -> Column:
-    return F.exp(-months / fade_months)
-
-
-def _fitted_curves(totals: DataFrame, fit_months: int, fade_months: float) -> DataFrame:
-    """Per airport, the regression of the rate y on the month x, which ends at 0, and the rebound r."""
+def _series_since_trough(totals: DataFrame) -> DataFrame:
+    """Per airport, its ``months``, which end at 0, and ``rates`` from the low of the pandemic year on."""
     airport = Window.partitionBy("airport_id")
-    rate, typical = F.col("recovery_pct"), F.col("typical")
-    y = F.when(rate.between(typical / MAX_RATE_SPREAD, typical * MAX_RATE_SPREAD), rate)
-    x = F.when(y.isNotNull(), F.col("offset"))
-    r = _rebound(x, fade_months)
+    low = F.when(year_of() == PANDEMIC_YEAR, F.struct("recovery_pct", "date_key"))
+    points = F.sort_array(F.collect_list(F.struct("offset", "recovery_pct")))
 
     def last_year(name: str) -> Column:
         return F.sum(F.when(F.col("offset") > -12, F.col(name)))
 
-    sums = (
+    def bend(rate: Column, at: Column) -> Column:
+        return F.abs(F.get("rates", at - 1) - 2 * rate + F.get("rates", at + 1)) / F.greatest(rate, F.lit(LOWEST_SCALE))
+
+    median_bend_of_noise = math.sqrt(6) * NormalDist().inv_cdf(0.75)
+    return (
         rated_months(totals)
-        .withColumn("last_index", F.max(month_index()).over(airport))
+        .withColumns({"last_index": F.max(month_index()).over(airport), "trough": F.min(low).over(airport)})
+        .where(F.col("date_key") >= F.zeroifnull("trough.date_key"))
         .withColumn("offset", month_index() - F.col("last_index"))
-        .where(F.col("offset") > -fit_months)
-        .withColumn("typical", F.median(rate).over(airport))
         .groupBy("airport_id", "last_index")
         .agg(
             percent(last_year("total_pax"), last_year("baseline_pax")).alias("current_pct"),
-            F.count(y).cast("int").alias("months"),
-            *(F.avg(value).alias(f"mean_{name}") for name, value in zip("xry", (x, r, y))),
-            F.regr_sxy(x, x).alias("sxx"),
-            F.regr_sxy(x, r).alias("sxr"),
-            F.regr_sxy(r, r).alias("srr"),
-            F.regr_sxy(x, y).alias("sxy"),
-            F.regr_sxy(r, y).alias("sry"),
-            F.regr_sxy(y, y).alias("syy"),
+            points["offset"].alias("months"),
+            points["recovery_pct"].alias("rates"),
         )
-    )
-    sxx, sxr, srr, sxy, sry, syy = map(F.col, ("sxx", "sxr", "srr", "sxy", "sry", "syy"))
-    unexplained = F.greatest(syy - F.col("slope") * sxy - F.col("rebound") * sry, F.lit(0.0))
-    return (
-        sums.withColumn("determinant", F.when(F.col("months") >= MIN_MONTHS, sxx * srr - sxr**2))
-        .withColumn("slope", ratio(sxy * srr - sry * sxr, "determinant"))
-        .withColumn("rebound", ratio(sry * sxx - sxy * sxr, "determinant"))
-        .withColumn("noise", ratio(unexplained, F.col("months") - COEFFICIENTS))
+        .withColumn("noise", array_median(F.array_compact(F.transform("rates", bend))) / median_bend_of_noise)
     )

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from climbout.functions.periods import shift_months
 from climbout.model import ANNUAL, SECTORS
-from climbout.plans.models import counterfactual, forecasts, jobs, peers
+from climbout.plans.models import counterfactual, forecasts, jobs, nowcast, peers
 from climbout.plans.models.outlook import full_recovery_outlook
 from climbout.plans.recovery.monthly import rated_months
 from climbout.plans.star.facts import fact_airport_annual
 from climbout.plans.star.model import Star
 from climbout.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, select_defined
+from tests.support import airport, annual_total, assert_same_rows, monthly_total, rows_of, select_defined
 
 TOTALS = "airport_id long, date_key int, total_pax long"
 YEARLY_TOTALS = "airport_id long, year int, total_pax long"
@@ -135,15 +135,29 @@ def test_the_outlook_tells_the_kinds_of_airports_apart(spark):
         *series_of_rates(8, [0] * 24),
     ]
     outlook = full_recovery_outlook(spark.createDataFrame(rows, TOTALS))
-    never = (None, None, None)
-    assert rows_of(outlook, "airport_id", "outlook", "earliest_key", "expected_key", "latest_key") == [
-        (1, "on_track", 202607, 202607, 202607),
-        (2, "on_track", 202607, 202607, 202607),
-        (3, "stalled", *never),
-        (4, "stalled", *never),
-        (6, "too_few_months", *never),
-        (7, "not_reporting", *never),
-        (8, "stalled", *never),
+    assert rows_of(outlook.where("airport_id <> 6"), "airport_id", "outlook", "expected_key", "latest_key") == [
+        (1, "on_track", 202607, 202607),
+        (2, "on_track", 202607, 202607),
+        (3, "stalled", None, None),
+        (4, "stalled", None, None),
+        (7, "not_reporting", None, None),
+        (8, "stalled", None, None),
+    ]
+    earliest = dict(rows_of(outlook, "airport_id", "earliest_key"))
+    assert (earliest[1], earliest[2], earliest[3], earliest[7]) == (202607, 202607, None, None)
+    assert earliest[4] > 220000
+    short = outlook.where("airport_id = 6").first()
+    assert short.earliest_key < short.expected_key and short.preview_high_pct - short.preview_low_pct > 20
+
+
+def test_slow_and_late_risers_get_a_month(spark):
+    slow = [65.8 + 0.25 * month for month in range(-47, 1)]
+    late = [40] * 16 + list(range(62, 91, 4))
+    rows = series_of_rates(1, slow) + series_of_rates(2, late)
+    outlook = full_recovery_outlook(spark.createDataFrame(rows, TOTALS))
+    assert rows_of(outlook, "airport_id", "months", "outlook", "expected_key") == [
+        (1, 48, "on_track", shift_months(202512, 137)),
+        (2, 24, "on_track", 202603),
     ]
 
 
@@ -174,6 +188,66 @@ def test_the_outlook_of_a_year_ago_came_true(spark, data_root):
     assert share_recovered(row for row in predicted if row.earliest_key > 202601) <= 0.05
 
 
+@pytest.mark.parametrize("cutoff", [202310, 202404, 202504])
+def test_the_range_of_the_recovery_holds_about_as_often_as_it_claims(spark, data_root, cutoff):
+    """The model's settings were chosen on even airport ids, at cut-offs in January and July."""
+    totals = Star(spark, str(data_root / "sf0.1")).monthly_totals.where("airport_id % 2 = 1")
+    around = rated_months(totals).where(F.col("date_key").between(shift_months(cutoff, 6), shift_months(cutoff, 12)))
+    levels = around.groupBy("airport_id").agg(F.median("recovery_pct").alias("level"))
+    predicted = full_recovery_outlook(totals.where(F.col("date_key") <= cutoff), preview_months=9)
+    rows = predicted.where("preview_pct IS NOT NULL").join(levels, "airport_id").collect()
+    assert len(rows) > 200
+    assert 0.7 <= mean(row.preview_low_pct <= row.level <= row.preview_high_pct for row in rows) <= 0.9
+
+
+def test_a_lasting_change_of_level_is_followed_and_a_misfiled_year_is_not(spark):
+    histories = {1: (100, 101, 102, 200, 205), 2: (100, 101, 102, 103, 1040), 3: (100, 101, 102, 10, 104)}
+    rows = [(i, 2015 + at, 1000 * pax) for i, history in histories.items() for at, pax in enumerate(history)]
+    found = counterfactual.expected_traffic(spark.createDataFrame(rows, YEARLY_TOTALS))
+    assert dict(rows_of(found, "airport_id", "expected_pax")) == pytest.approx({1: 207e3, 2: 105e3, 3: 105e3}, rel=0.02)
+
+
+def test_the_projection_runs_through_the_latest_published_year(spark, tables):
+    places = ("Avon", "Béla", "Corr")
+    rows = [annual_total(year, place, "100") for place in places for year in (1990, *range(2018, 2026))]
+    rows += [annual_total(year, "Avon", "100") for year in (2026, 2205)]
+    listed = [airport(airport_id, place) for airport_id, place in enumerate(places)]
+    found = jobs.traffic_without_pandemic(spark, tables(stg_annual=rows, airport_list=listed))
+    assert set(rows_of(found, "year", "history_years")) == {(year, 3) for year in range(2020, 2026)}
+
+
+def test_every_year_shapes_the_forecast_of_a_month(spark):
+    def forecast_for_may(old_may):
+        rows = [(1, year * 100 + month, 1000) for year in range(2012, 2026) for month in range(1, 13)]
+        rows = [(1, key, old_may if key % 100 == 5 and key < 201800 else pax) for _, key, pax in rows]
+        return forecasts.forecast_year(spark.createDataFrame(rows, TOTALS), 202504).where("date_key = 202505").first()
+
+    assert forecast_for_may(1000).forecast_pax == pytest.approx(1000)
+    assert 1010 < forecast_for_may(1050).forecast_pax < 1040
+
+
+def test_the_nowcast_scales_the_last_year_by_the_months_so_far(spark, tables):
+    annual = [annual_total(year, "Avon", pax) for year, pax in ((2019, "500"), (2024, "1000"), (2025, "7"))]
+    months = {"Jan-24": 10, "Feb-24": 20, "Mar-24": 10, "Jan-25": 11, "Feb-25": 22, "Mar-25": 90, "Apr-25": 0}
+    monthly = [monthly_total(month, place, str(pax)) for month, pax in months.items() for place in ("Avon", "Béla")]
+    monthly.append(monthly_total("May-26", "Avon", "5"))
+    data_dir = tables(stg_annual=annual, stg_monthly=monthly, airport_list=[airport(1, "Avon"), airport(2, "Béla")])
+    expected = [(1, key, 1100.0, 220.0, 7, 1000) for key in (202501, 202502, 202503)]
+    found = jobs.nowcast_annual_passengers(spark, data_dir).collect()
+    assert_same_rows(found, [*expected, (1, 202605, 1000.0, 200.0, None, 1000)])
+
+
+def test_the_nowcast_beats_no_change_on_the_held_out_year(spark, data_root, out_dir):
+    rows = jobs.nowcast_annual_passengers(spark, str(data_root / "sf0.1"), out_dir).where("actual_pax > 0").collect()
+    errors = {
+        method: median(100 * abs(row[f"{method}_pax"] / row.actual_pax - 1) for row in rows)
+        for method in ("estimated", "naive")
+    }
+    assert errors["estimated"] <= 0.7 * errors["naive"]
+    stored = Warehouse(spark, out_dir).read(nowcast.ERROR_TABLE)
+    assert dict(rows_of(stored, "method", "median_error_pct")) == pytest.approx(errors, rel=0.01)
+
+
 def test_steady_growth_is_carried_through_the_crash(spark):
     rates = {1: 0.05, 2: -0.02, 3: 0.0}
     rows = [
@@ -182,7 +256,7 @@ def test_steady_growth_is_carried_through_the_crash(spark):
         for year in range(2014, 2020)
     ]
     rows += [(1, 2013, 7), (1, 2012, None), (1, 2011, -4), (1, 2021, 10**8), (4, 2022, 500)]
-    found = counterfactual.expected_traffic(spark.createDataFrame(rows, YEARLY_TOTALS)).collect()
+    found = counterfactual.expected_traffic(spark.createDataFrame(rows, YEARLY_TOTALS), through_year=2024).collect()
     assert len(found) == 15
     for row in found:
         expected = 1e9 * (1 + rates[row.airport_id]) ** (row.year - 2019)
