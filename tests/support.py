@@ -75,8 +75,8 @@ def read_table(data_dir, name):
 def run_sql(statement, data_dir):
     """The columns, as Spark would name their types, and the rows of a DuckDB statement."""
     with duckdb.connect() as connection:
-        for table in INPUTS:
-            connection.execute(f"CREATE VIEW {table.name} AS FROM '{data_dir}/{table.name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = connection.sql(statement)
         kinds = (str(kind).lower() for kind in result.types)
         columns = zip(result.columns, (SPARK_TYPE_NAMES.get(kind, kind) for kind in kinds))
