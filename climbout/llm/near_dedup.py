@@ -1,10 +1,11 @@
 """Groups of near-duplicate documents, from banded SetSketch registers.
 
 1. Documents with equal sets of shingles become one node.
-2. Nodes whose registers agree in a whole band share a bucket.
-3. Each bucket's nodes are compared with its pivot. That joins most groups, however large, in linear work.
-4. Where a bucket still holds several components, the nodes outside its largest are compared with all
-   nodes of other components. So no candidate is dropped, and pairs known to be connected cost nothing.
+2. Nodes whose registers agree in a whole band share a bucket. Its greatest node is its pivot, and the
+   buckets of one pivot, which mostly hold the same nodes, are handled together as a circle.
+3. Each circle is compared with its pivot. That joins most groups, however large, in linear work.
+4. Where a circle still holds several components, the nodes outside its largest are compared with their
+   bucket mates in other components. So no candidate is dropped, and connected pairs cost nothing.
 
 Comparisons run in tiles of bounded size. A tile first estimates similarities from the sketches, and
 only the texts of plausible pairs are fetched to confirm a link on the full sets.
@@ -36,6 +37,8 @@ SAFE_DEVIATIONS = 5
 
 PAIRS_PER_STEP = 1 << 13
 LARGEST_COMPONENT = -1
+ALL_BANDS = -1
+ALIKE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -108,8 +111,9 @@ def _first_of_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and ``root`` for every node that is linked to a smaller one."""
-    members = stored(_bucket_members(nodes, similarity))
-    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "first.*")
+    circles = stored(_circles(nodes, similarity))
+    candidates = circles.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
+    wanted = nodes.join(candidates, "node", "left_semi").select("node", "first.*")
     node_texts = stored(texts.dropDuplicates(KEY).join(wanted, KEY).select("node", "text"))
 
     def links(tiles: DataFrame) -> DataFrame:
@@ -119,10 +123,9 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         verify = partial(_verify, similarity=similarity)
         return stored(map_groups(plausible.join(node_texts, "node"), "tile", verify, "left long, right long"))
 
-    stars = stored(connected_components(links(_pivot_tiles(members, similarity))))
-    # The pivot has met all others, which also settles every bucket of two.
-    unsettled = members.where((F.col("node") != F.col("pivot")) & (F.col("population") > 2))
-    bridges = links(_remaining_tiles(_with_component(unsettled, stars), similarity))
+    stars = stored(connected_components(links(_pivot_tiles(circles, similarity))))
+    unsettled = stored(_merge_alike(stored(_with_component(circles.where("bands != 0"), stars))))
+    bridges = links(_remaining_tiles(unsettled, similarity))
     if bridges.isEmpty():
         return stars
     merged = stored(connected_components(bridges))
@@ -134,55 +137,83 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
 
 
-def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes of each bucket of two or more, with its ``population`` and its greatest node as ``pivot``."""
+def _circles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``pivot`` with the other nodes of its buckets.
+
+    ``bands`` has a bit, modulo 64, for each band in which the node shares that bucket with a third.
+    """
     width = 2 * similarity.band_width
     starts = range(1, similarity.bands * width, width)
-    buckets = [F.xxhash64(F.lit(start), F.substring("registers", start, width)) for start in starts]
+    buckets = [F.xxhash64(F.substring("registers", start, width)) for start in starts]
     load = (F.col("size") + REGISTERS).alias("load")
     banded = nodes.select("node", load, F.posexplode(F.array(*buckets)).alias("band", "bucket"))
     counted = banded.groupBy("band", "bucket").agg(F.count("*").alias("population"), F.max("node").alias("pivot"))
-    return banded.join(stored(counted.where("population > 1")), ["band", "bucket"])
+    bit = F.when(F.col("population") > 2, F.expr("shiftleft(1L, band % 64)")).otherwise(0)
+    return (
+        banded.join(stored(counted.where("population > 1")), ["band", "bucket"])
+        .where("node != pivot")
+        .groupBy("pivot", "node", "load")
+        .agg(F.bit_or(bit).alias("bands"))
+    )
 
 
-def _pivot_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which a pivot probes a block of the nodes that share any bucket with it."""
-    spokes = stored(members.where(F.col("node") != F.col("pivot")).select("pivot", "node", "load").distinct())
-    hubs = spokes.groupBy("pivot").agg(_blocks(F.sum("load"), similarity).alias("blocks"))
-    probes = hubs.select("pivot", F.col("pivot").alias("node"), _every_block("blocks").alias("block"))
-    targets = join_back(spokes, hubs, ["pivot"]).select("pivot", "node", _own_block("blocks").alias("block"))
+def _pivot_tiles(circles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles in which a pivot probes a block of its circle."""
+    pivots = circles.groupBy("pivot").agg(_blocks(F.sum("load"), similarity).alias("blocks"))
+    probes = pivots.select("pivot", F.col("pivot").alias("node"), _every_block("blocks").alias("block"))
+    targets = join_back(circles, pivots, ["pivot"]).select("pivot", "node", _own_block("blocks").alias("block"))
     return probes.union(targets).select(
         F.xxhash64("pivot", "block").alias("tile"),
         "node",
         F.col("node").alias("component"),
         F.col("node").alias("order"),
         (F.col("node") == F.col("pivot")).alias("is_probe"),
-        F.lit(0).alias("band"),
+        F.lit(ALL_BANDS).cast("long").alias("bands"),
     )
 
 
-def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which a block of nodes outside a bucket's largest component probes a block of the bucket."""
-    members = stored(members.select("band", "bucket", "node", "component", "load"))
-    parts = members.groupBy("band", "bucket", "component").agg(F.sum("load").alias("load"))
-    buckets = parts.groupBy("band", "bucket").agg(
+def _composition(circles: DataFrame) -> DataFrame:
+    """Each circle's ``largest`` component, and the load ``inside`` and ``outside`` it."""
+    parts = circles.groupBy("pivot", "component").agg(F.sum("load").alias("load"))
+    return parts.groupBy("pivot").agg(
         F.max(F.struct("load", "component"))["component"].alias("largest"),
-        _blocks(F.sum("load") - F.max("load"), similarity).alias("probe_blocks"),
-        _blocks(F.sum("load"), similarity).alias("target_blocks"),
+        F.max("load").alias("inside"),
+        (F.sum("load") - F.max("load")).alias("outside"),
+    )
+
+
+def _merge_alike(circles: DataFrame) -> DataFrame:
+    """The circles with several components. Those that hold much of the same one become a single circle."""
+    mixed = _composition(circles).where("outside > 0")
+    members = circles.select(F.col("component").alias("largest"), "node", "load").distinct()
+    compared = join_back(mixed, members.groupBy("largest").agg(F.sum("load").alias("whole")), ["largest"])
+    merged = F.when(F.col("inside") >= ALIKE_SHARE * F.col("whole"), -1 - F.col("largest")).otherwise(F.col("pivot"))
+    renamed = circles.join(stored(compared.select("pivot", merged.alias("merged"))), "pivot")
+    by = (F.col("merged").alias("pivot"), "node", "component", "load")
+    return renamed.groupBy(*by).agg(F.bit_or("bands").alias("bands"))
+
+
+def _remaining_tiles(circles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles in which a block of nodes outside a circle's largest component probes a block of the circle."""
+    pivots = _composition(circles).select(
+        "pivot",
+        "largest",
+        _blocks(F.col("outside"), similarity).alias("probe_blocks"),
+        _blocks(F.col("outside") + F.col("inside"), similarity).alias("target_blocks"),
     )
     is_outside = F.col("component") != F.col("largest")
-    mixed = members.join(stored(buckets.where("probe_blocks > 0")), ["band", "bucket"])
+    mixed = circles.join(stored(pivots), "pivot")
 
     def seats(rows: DataFrame, is_probe: bool) -> DataFrame:
         own, other = ("probe", "target") if is_probe else ("target", "probe")
         dealt = rows.withColumn(own, _own_block(f"{own}_blocks")).withColumn(other, _every_block(f"{other}_blocks"))
         return dealt.select(
-            F.xxhash64("bucket", "probe", "target").alias("tile"),
+            F.xxhash64("pivot", "probe", "target").alias("tile"),
             "node",
             "component",
             F.when(is_outside, F.col("component")).otherwise(LARGEST_COMPONENT).alias("order"),
             F.lit(is_probe).alias("is_probe"),
-            "band",
+            "bands",
         )
 
     return seats(mixed.where(is_outside), True).union(seats(mixed, False))
@@ -233,10 +264,10 @@ def _sketches(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
 def _screen(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
     """The nodes of each tile that are in a plausible pair; a probe lists its ``partners``.
 
-    A pair is looked at from the side of its greater ``order``, and only in the first band it shares.
+    A pair is looked at from the side of its greater ``order``, and only in the circle of its first bucket.
     """
     batch = batch.sort_by([("tile", "ascending"), ("is_probe", "ascending")])
-    tile, node, order, size, band = (batch[name].to_numpy() for name in ("tile", "node", "order", "size", "band"))
+    tile, node, order, size, bands = (batch[name].to_numpy() for name in ("tile", "node", "order", "size", "bands"))
     registers = Texts.of(batch["registers"]).data.view("<u2").reshape(-1, REGISTERS)
     is_probe = batch["is_probe"].to_numpy(zero_copy_only=False)
 
@@ -246,12 +277,13 @@ def _screen(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
     left, right = np.repeat(probes, counts), ranges(tiles[home], counts)
     above, below = similarity.ratio
     sizes_allow = below * np.minimum(size[left], size[right]) >= above * np.maximum(size[left], size[right])
-    open_pairs = np.flatnonzero(sizes_allow & (order[left] > order[right]))
+    open_pairs = np.flatnonzero(sizes_allow & (order[left] > order[right]) & (bands[left] & bands[right] != 0))
 
     def plausible(pairs: np.ndarray) -> np.ndarray:
         agree = (registers[left[pairs]] == registers[right[pairs]])[:, : similarity.bands * similarity.band_width]
         shared = np.logical_and.reduce([agree[:, at :: similarity.band_width] for at in range(similarity.band_width)])
-        pairs = pairs[shared.argmax(axis=1) >= band[left[pairs]]]
+        is_here = (bands[left[pairs]] & bands[right[pairs]]) >> shared.argmax(axis=1) % 64 & 1
+        pairs = pairs[is_here == 1]
         one, other = left[pairs], right[pairs]
         estimate = estimate_jaccard(registers[one], registers[other], size[one], size[other])
         return pairs[estimate >= similarity.least_estimate]
