@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from climbout.functions.periods import month_of, months_since
 from climbout.functions.ratios import percent
-from climbout.plans.models.series import array_median
 
 FORECAST_TABLE = "passenger_forecast"
 ERROR_TABLE = "passenger_forecast_errors"
