@@ -4,7 +4,8 @@ A difference cover is a set of residues in which every difference modulo a perio
 passage starts in two documents, there is an offset below the period at which both are at a cover
 position. Only the anchors, short runs of words at cover positions, are hashed and shuffled. Where
 documents share an anchor, the words around it are fetched, and the match is extended to the left and
-right in every way that makes a full window.
+right in every way that makes a full window. A crowded anchor is first extended part of the way, which
+splits its group among many longer anchors.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from climbout.functions.columns import named
 from climbout.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges, run_offsets, scoped
 from climbout.llm.batches import Columns, map_groups, map_texts
 from climbout.llm.rows import KEY, keyed_texts, split_crowded, stored, unpack
@@ -35,7 +37,8 @@ COVERS = {
     57: (0, 1, 3, 13, 32, 36, 43, 52),
 }
 
-CONTEXT = ["anchor", "context"]
+# Into how many longer anchors a crowded one is extended.
+FAN_OUT = 6
 
 
 @dataclass(frozen=True)
@@ -70,8 +73,7 @@ def remove_copied_passages(docs: DataFrame, min_words: int = 50, group_bytes: in
     if min_words < 1:
         raise ValueError(f"min_words must be positive, not {min_words}")
     cover = Cover(min_words)
-    contexts = stored(_shared_contexts(keyed_texts(docs), cover).withColumn("context", F.xxhash64("text")))
-    spans = stored(_copied_spans(contexts, cover, group_bytes))
+    spans = _copied_spans(_shared_contexts(keyed_texts(docs), cover), cover.width, cover.reach, group_bytes)
 
     rows = with_merged_spans(docs, spans).withColumn("words", _words(F.coalesce("doc.text", F.lit(""))))
     kept = between_spans(F.col("spans"), F.size("words"), partial(F.slice, "words"))
@@ -92,37 +94,56 @@ def _shared_contexts(texts: DataFrame, cover: Cover) -> DataFrame:
     residue = F.col("position") % cover.period
     is_needed = (F.min("id") < F.max("id")) & ((F.min(residue) == 0) | (F.min(residue) < F.max(residue)))
     shared = stored(anchors.groupBy("anchor").agg(is_needed.alias("needed")).where("needed").select("anchor"))
-    places = F.collect_set(F.struct("position", "anchor")).alias("at")
+    places = F.sort_array(F.collect_set(F.struct("position", "anchor"))).alias("at")
     wanted = stored(anchors.join(shared, "anchor", "left_semi").groupBy(*KEY).agg(places))
 
-    def around(at: Column) -> Column:
-        start = F.greatest(at["position"] - cover.reach, F.lit(0))
-        end = F.least(at["position"] + cover.width, F.size("words"))
-        text = F.array_join(F.slice("words", start + 1, end - start), " ").cast("binary")
-        return F.struct(at["anchor"].alias("anchor"), start.alias("start"), end.alias("end"), text.alias("text"))
-
     fetched = texts.join(wanted, KEY).withColumn("words", _words(F.col("text").cast("string")))
-    return fetched.select(*KEY, F.inline(F.transform(F.sort_array("at"), around)))
+    contexts = F.transform("at", lambda at: _context(at["anchor"], at["position"], cover.width, cover.reach))
+    return fetched.select(*KEY, F.inline(contexts))
+
+
+def _context(anchor: Column, position: Column, width: int, reach: int) -> Column:
+    """Those ``words`` that lie in a window with the anchor at ``position``; ``lead`` of them come before it."""
+    start, end = F.greatest(position - reach, F.lit(0)), F.least(position + width, F.size("words"))
+    text = F.array_join(F.slice("words", start + 1, end - start), " ").cast("binary")
+    return F.struct(*named({"anchor": anchor, "start": start, "end": end, "lead": position - start, "text": text}))
 
 
-def _copied_spans(contexts: DataFrame, cover: Cover, group_bytes: int) -> DataFrame:
+def _copied_spans(contexts: DataFrame, width: int, reach: int, group_bytes: int) -> DataFrame:
     """How far each shared anchor extends into text of a smaller id.
 
     Of equal contexts only the first has to be compared with others; the later ones match it in full.
     """
-    distinct = stored(contexts.groupBy(*CONTEXT, "text").agg(F.min("id").alias("owner")))
-    calm, crowded = split_crowded(distinct, "anchor", group_bytes)
-    schema = "anchor long, context long, first int, last int"
-    extended = map_groups(calm, "anchor", partial(_extend_in_task, cover=cover), schema)
+    contexts = stored(contexts.withColumn("context", F.xxhash64("anchor", "lead", "text")))
+    distinct = stored(contexts.groupBy("anchor", "context", "lead", "text").agg(F.min("id").alias("owner")))
+    calm, crowded = split_crowded(distinct, "anchor", group_bytes) if reach else (distinct, None)
+
+    schema = "owner long, context long, first int, last int"
+    extended = map_groups(calm, "anchor", partial(_extend, width=width), schema)
     if crowded is not None:
-        extended = extended.union(_extend_across_tasks(crowded, cover))
+        finer = _copied_spans(_longer_anchors(crowded, width, reach // FAN_OUT), width, reach // FAN_OUT, group_bytes)
+        extended = extended.union(finer.groupBy(*KEY).agg(F.min("start"), F.max("end")))
 
-    verdicts = distinct.drop("text").join(extended, CONTEXT, "left")
+    verdicts = distinct.select("anchor", "context", "owner").join(extended, ["owner", "context"], "left")
     is_later = F.col("id") > F.col("owner")
     start = F.when(is_later, F.col("start")).otherwise(F.col("start") + F.col("first"))
-    end = F.when(is_later, F.col("end")).otherwise(F.col("start") + F.col("last") + cover.width)
-    spans = join_back(contexts.drop("text"), verdicts, CONTEXT).select(*KEY, start.alias("start"), end.alias("end"))
-    return spans.where(F.col("start").isNotNull())
+    end = F.when(is_later, F.col("end")).otherwise(F.col("start") + F.col("last"))
+    spans = join_back(contexts, verdicts, ["anchor", "context"]).select(*KEY, start.alias("start"), end.alias("end"))
+    return stored(spans.where(F.col("start").isNotNull()))
+
+
+def _longer_anchors(contexts: DataFrame, width: int, reach: int) -> DataFrame:
+    """Cuts each context into some with a shorter ``reach``, which together hold all its windows."""
+
+    def extended_by(left: Column) -> Column:
+        position = F.col("lead") - left
+        anchor = F.xxhash64("anchor", left, F.slice("words", position + 1, width - reach))
+        return _context(anchor, position, width, reach)
+
+    parts = F.transform(F.sequence(F.lit(0), "lead", F.lit(reach + 1)), extended_by)
+    split = contexts.withColumn("words", _words(F.col("text").cast("string")))
+    keyed = split.select(F.col("owner").alias("id"), F.col("context").alias("tag"), F.inline(parts))
+    return keyed.where(F.col("end") - F.col("start") >= width)
 
 
 def _anchors(batch: pa.RecordBatch, cover: Cover) -> Columns:
@@ -140,36 +161,20 @@ def _anchors(batch: pa.RecordBatch, cover: Cover) -> Columns:
     return {**keys, "position": position, "anchor": mix(anchor).view(np.int64)}
 
 
-def _extensions(batch: pa.RecordBatch, cover: Cover) -> dict[str, np.ndarray]:
-    """Each way to extend the anchor of each context to a window: its ``shift`` and its hash."""
+def _extend(batch: pa.RecordBatch, width: int) -> Columns:
+    """The span of each context that matches a smaller id. Its windows all hold the anchor, so it has no gap."""
     words = Texts.of(batch["text"]).words()
-    row, first, hashes = words.windows(cover.width)
-    columns = {name: batch[name].to_numpy()[row] for name in (*CONTEXT, "owner")}
-    return {**columns, "shift": first - words.offsets[row], "window": hashes.view(np.int64)}
-
-
-def _extend_in_task(batch: pa.RecordBatch, cover: Cover) -> Columns:
-    """The first and last matching extension of each context. All hold the anchor, so they leave no gap."""
-    found = _extensions(batch, cover)
-    window = scoped(found["window"].view(np.uint64), found["anchor"])
+    row, first, hashes = words.windows(width)
+    owner, window = batch["owner"].to_numpy()[row], scoped(hashes, batch["anchor"].to_numpy()[row])
     order = np.argsort(window)
     equal = run_offsets(window[order])
-    earliest = np.empty_like(found["owner"])
-    earliest[order] = np.repeat(np.minimum.reduceat(found["owner"][order], equal[:-1]), np.diff(equal))
-
-    anchor, context, shift = (found[name][found["owner"] > earliest] for name in (*CONTEXT, "shift"))
-    runs = run_offsets(anchor, context)
-    head, tail = runs[:-1], runs[1:] - 1
-    return {"anchor": anchor[head], "context": context[head], "first": shift[head], "last": shift[tail]}
-
-
-def _extend_across_tasks(contexts: DataFrame, cover: Cover) -> DataFrame:
-    """The same as ``_extend_in_task``, with Spark grouping the extensions."""
-    schema = "anchor long, context long, owner long, shift int, window long"
-    found = stored(map_texts(contexts, partial(_extensions, cover=cover), schema))
-    earliest = found.groupBy("anchor", "window").agg(F.min("owner").alias("earliest"))
-    matching = join_back(found, earliest, ["anchor", "window"]).where(F.col("owner") > F.col("earliest"))
-    return matching.groupBy(*CONTEXT).agg(F.min("shift").alias("first"), F.max("shift").alias("last"))
+    earliest = np.empty_like(owner)
+    earliest[order] = np.repeat(np.minimum.reduceat(owner[order], equal[:-1]), np.diff(equal))
+
+    row, shift = row[owner > earliest], (first - words.offsets[row])[owner > earliest]
+    runs = run_offsets(row)
+    keys = {name: batch[name].take(row[runs[:-1]]) for name in ("owner", "context")}
+    return {**keys, "first": shift[runs[:-1]], "last": shift[runs[1:] - 1] + width}
 
 
 def _words(text: Column) -> Column:
