@@ -12,8 +12,8 @@ from climbout.llm.rows import KEY, with_findings
 SPANS = "array<struct<start: int, end: int>>"
 
 
-def with_merged_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``keyed_rows`` with ``spans``: the union of each document's rows of ``start`` and ``end``.
+def merge_spans(spans: DataFrame) -> DataFrame:
+    """One row per key with ``spans``: the union of its rows of ``start`` and ``end``.
 
     With starts and ends sorted apart, the union breaks exactly where a start lies beyond the end before it.
     """
@@ -23,8 +23,12 @@ def with_merged_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     )
     starts = F.filter("starts", lambda start, at: F.coalesce(start > F.get("ends", at - 1), F.lit(True)))
     ends = F.filter("ends", lambda end, at: F.coalesce(end < F.get("starts", at + 1), F.lit(True)))
-    merged = ordered.select(*KEY, F.arrays_zip(starts, ends).cast(SPANS).alias("spans"))
-    return with_findings(docs, merged).withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
+    return ordered.select(*KEY, F.arrays_zip(starts, ends).cast(SPANS).alias("spans"))
+
+
+def with_merged_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``keyed_rows`` with their merged ``spans``, which are never null."""
+    return with_findings(docs, merge_spans(spans)).withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
 
 
 def between_spans(spans: Column, total: Column, cut: Callable[[Column, Column], Column]) -> Column:

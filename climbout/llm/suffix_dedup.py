@@ -31,7 +31,7 @@ from climbout.llm.arrays import (
 )
 from climbout.llm.batches import Columns, map_groups, map_texts
 from climbout.llm.rows import KEY, keyed_texts, split_crowded, stored, unpack
-from climbout.llm.spans import between_spans, with_merged_spans
+from climbout.llm.spans import between_spans, merge_spans, with_merged_spans
 from climbout.llm.texts import Texts
 from climbout.operators.skew import join_back
 
@@ -76,7 +76,8 @@ def _repeated_spans(texts: DataFrame, depth: int, choices: int, bucket_bytes: in
     found = map_groups(calm, "bucket", partial(_sort_buckets, depth=depth), schema)
     if crowded is not None:
         again = crowded.withColumnsRenamed({"bucket": "id", "piece": "tag"})
-        found = found.union(_repeated_spans(again, depth, -(-choices // REFINEMENT), bucket_bytes))
+        finer = _repeated_spans(again, depth, -(-choices // REFINEMENT), bucket_bytes)
+        found = found.union(merge_spans(finer).select(*KEY, F.inline("spans")))
 
     placed = pieces.drop("text").join(found, ["bucket", "piece"])
     start, end = (F.col("start") + F.col(name) for name in ("first", "last"))
