@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from climbout.llm.rows import KEY, row_key, stored, unpack
 from climbout.llm.spans import between_spans, total_length, with_merged_spans
 from climbout.llm.texts import WORD
+from climbout.operators.skew import join_back
 
 LINE = ["line_hash", "line_check"]
 
@@ -49,7 +50,7 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
 
     is_certain = F.col("sites") >= min_sites + margin
     counted = (
-        lines.join(plausible.where(~is_certain), LINE, "left_semi")
+        join_back(lines, plausible.where(~is_certain), LINE, "left_semi")
         .groupBy(*LINE)
         .agg(F.count_distinct("site").alias("sites"))
     )

@@ -75,7 +75,7 @@ def split_crowded(pieces: DataFrame, key: str, max_bytes: int) -> tuple[DataFram
     crowded = stored(totals.where((F.col("bytes") > max_bytes) & (F.col("rows") > 1)).select(key))
     if crowded.isEmpty():
         return pieces, None
-    return pieces.join(crowded, key, "left_anti"), pieces.join(crowded, key, "left_semi")
+    return join_back(pieces, crowded, [key], "left_anti"), join_back(pieces, crowded, [key], "left_semi")
 
 
 @contextmanager
