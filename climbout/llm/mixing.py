@@ -67,13 +67,14 @@ def plan_mix(docs: DataFrame, weighing: Weighing, volume: float = 1.0, max_copie
     sources = _solve_dual(cells, _targets(cells, weighing, volume, max_copies), max_copies)
     drawn = sized.withColumn("draw", F.xxhash64(*KEY))
     seats = rank_within(drawn, CELL, "draw", "id", "seat").distinct()
-    plan = stored(seats.join(stored(_rates(cells, sources, max_copies)), CELL))
+    plan = stored(seats.join(stored(_rounded(cells, sources, max_copies)), CELL))
 
     rows = keyed_rows(docs, CONTENT).join(plan, KEY)
+    # Repeated rows share a rank, and take the seats that follow it.
     seated = rows.withColumn("seat", F.col("seat") + F.row_number().over(Window.partitionBy(*KEY).orderBy("id")) - 1)
-    copies = F.floor("rate") + _rounded_up(F.col("seat")) - _rounded_up(F.col("seat") - 1)
+    copies = F.col("whole") + (F.col("seat") <= F.col("extra")).cast("int")
     figures = {name: F.col(name) for name in ("size", "source_size", "target")}
-    return unpack(seated, **figures, copies=F.least(copies, F.lit(max_copies)).cast("int"))
+    return unpack(seated, **figures, copies=copies.cast("int"))
 
 
 def mix_sources(docs: DataFrame, weighing: Weighing, volume: float = 1.0, max_copies: int = 2) -> DataFrame:
@@ -144,17 +145,26 @@ def _rate(cap: int) -> Column:
     return F.when(tilt >= math.log(cap), float(cap)).otherwise(F.exp(tilt))
 
 
-def _rates(cells: DataFrame, sources: DataFrame, cap: int) -> DataFrame:
-    """Each cell's ``rate``, and the fraction of a copy ``carried`` over from longer documents.
+def _rounded(cells: DataFrame, sources: DataFrame, cap: int) -> DataFrame:
+    """The ``whole`` copies that all documents of a cell get, and how many of them get an ``extra`` one.
 
-    The window runs over a source's distinct sizes, of which the longest document bounds the number.
+    Fractions are carried on from longer documents to shorter ones, which keeps every rate. The few words
+    by which that misses a target are then made up among the shortest. The windows run over a source's
+    distinct sizes, of which the longest document bounds the number.
     """
-    longer = Window.partitionBy("stratum").orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)
-    fractions = F.sum(F.col("documents") * (F.col("rate") % 1) % 1).over(longer)
-    rated = cells.join(sources, "stratum").withColumn("rate", _rate(cap))
-    return rated.withColumn("carried", (0.5 + F.coalesce(fractions, F.lit(0.0))) % 1)
-
-
-def _rounded_up(seats: Column) -> Column:
-    """How many of the first ``seats`` documents of a cell get an extra copy."""
-    return F.floor(F.col("carried") + seats * (F.col("rate") % 1))
+    source = Window.partitionBy("stratum")
+    size, documents, fraction, extra, gap = map(F.col, ("size", "documents", "fraction", "extra", "gap"))
+
+    def sum_before(value: Column, order: Column) -> Column:
+        return F.zeroifnull(F.sum(value).over(source.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)))
+
+    carried = (0.5 + sum_before(documents * fraction % 1, size.desc())) % 1
+    movable = F.when(gap < 0, extra).when(fraction > 0, documents - extra).otherwise(0)
+    needed = F.floor((F.abs(gap) - sum_before(movable * size, size)) / F.greatest(size, F.lit(1)) + 0.5)
+    return (
+        cells.join(sources, "stratum")
+        .withColumns({"whole": F.floor(_rate(cap)), "fraction": _rate(cap) % 1})
+        .withColumn("extra", F.least(F.floor(carried + documents * fraction), documents))
+        .withColumn("gap", F.col("target") - F.sum((documents * F.col("whole") + extra) * size).over(source))
+        .withColumn("extra", extra + F.signum(gap) * F.least(F.greatest(needed, F.lit(0)), movable))
+    )

@@ -73,4 +73,4 @@ def test_source_mix(spark, medium_dir):
     for row in jobs.source_mix(spark, medium_dir).collect():
         assert row.taken in (0, row.size, 2 * row.size)
         taken[row.source] += row.taken
-    assert taken == pytest.approx(expected_targets(sizes), rel=0.1)
+    assert taken == pytest.approx(expected_targets(sizes), rel=0.02)
