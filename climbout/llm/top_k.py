@@ -46,13 +46,13 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10, b
     queries, candidates = _usable(queries).distinct(), _usable(candidates)
     query_blocks, candidate_blocks = (max(-(-side.count() // block_rows), 1) for side in (queries, candidates))
 
-    def dealt(rows: DataFrame, by: Column, blocks: int, copies: int, names: list[str]) -> DataFrame:
-        placed = rows.withColumn(names[0], F.pmod(by, F.lit(blocks)).cast("int"))
+    def dealt(rows: DataFrame, blocks: int, copies: int, names: list[str]) -> DataFrame:
+        placed = rows.withColumn(names[0], F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int"))
         return placed.withColumn(names[1], F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
 
     tile = ["query_block", "candidate_block"]
-    asking = dealt(queries, F.xxhash64("vec_id", "vector"), query_blocks, candidate_blocks, tile)
-    offered = dealt(candidates, F.xxhash64("vec_id", "vector"), candidate_blocks, query_blocks, tile[::-1])
+    asking = dealt(queries, query_blocks, candidate_blocks, tile)
+    offered = dealt(_without_surplus_copies(candidates, k), candidate_blocks, query_blocks, tile[::-1])
     tiles = asking.withColumn("query", F.xxhash64("vector")).unionByName(offered, allowMissingColumns=True)
 
     def search(rows: pa.Table) -> pa.Table:
@@ -69,6 +69,12 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
+def _without_surplus_copies(rows: DataFrame, k: int) -> DataFrame:
+    """Repeats of a row fall into one block, and no more than ``k`` of them can be in any list."""
+    counted = rows.groupBy("vec_id", "vector").agg(F.least(F.count("*"), F.lit(k)).cast("int").alias("copies"))
+    return counted.select(F.inline(F.array_repeat(F.struct("vec_id", "vector"), F.col("copies"))))
+
+
 @dataclass(frozen=True)
 class Postings:
     """For each dimension, the rows in which it is not zero and their weights."""

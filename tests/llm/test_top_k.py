@@ -40,6 +40,7 @@ def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     rows = [(1, [1, 2]), (1, [1, 2]), (1, [5]), (2, []), (3, [0, 0]), (4, None), (None, [1]), (5, [1, None])]
     rows += [(6, [-3, 1, 7]), (7, [1] * 5_000)]
     assert_like_brute_force(spark, rows, rows, block_rows=2)
+    assert_like_brute_force(spark, rows, rows * 20, k=3)
 
 
 @pytest.mark.parametrize("queries, candidates", [([], []), ([(1, [1])], []), ([], [(1, [1])]), ([(1, [1])],) * 2])
