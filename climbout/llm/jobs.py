@@ -90,13 +90,13 @@ def boilerplate_lines(spark: SparkSession, data_dir: str, min_sites: int = 10) -
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into training sequences, and give each piece's place."""
-    return piece_placements(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pack_pieces(checksummed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids"))
 
 
-def piece_placements(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each piece's place and the checksum of its ids. The tokenizer is in ``TOKENIZER_DIR`` by default."""
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece with its ids and their checksum. The tokenizer is in ``TOKENIZER_DIR`` by default."""
     pieces = cut_into_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

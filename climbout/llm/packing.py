@@ -37,12 +37,12 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048, pieces_per_shard: int
         rows = rows.sort_by("row")
         sequence, offset = best_two_fit(rows["length"].to_pylist(), max_tokens)
         sequence_id = sequence * shards + rows["shard"].to_numpy()
-        return pa.table({"doc": rows["doc"], "sequence_id": sequence_id, "offset": offset})
+        return pa.table({"row": rows["row"], "sequence_id": sequence_id, "offset": offset})
 
-    dealt = spread(numbered.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards))), "shard")
-    schema = numbered.select("doc").schema.add("sequence_id", "long").add("offset", "long")
-    placed = dealt.groupBy("shard").applyInArrow(pack, schema)
-    return unpack(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+    # Only lengths go to the shards, so a shard stays small whatever else the pieces carry.
+    dealt = spread(numbered.select("row", "length", F.pmod(F.xxhash64("row"), F.lit(shards)).alias("shard")), "shard")
+    places = dealt.groupBy("shard").applyInArrow(pack, "row long, sequence_id long, offset long")
+    return unpack(numbered.join(places, "row"), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from climbout.llm import jobs
 from climbout.llm.line_dedup import remove_boilerplate
 from climbout.llm.mixing import mix_sources
 from climbout.llm.near_dedup import drop_near_duplicates
+from climbout.llm.packing import pack_pieces
 from climbout.llm.quality import drop_low_quality, fit_quality_model
 from climbout.llm.rows import stored, unpack
 from climbout.llm.texts import WORD
@@ -45,8 +46,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, copies included, in sequences; a null text is just its end token."""
-    return jobs.piece_placements(docs)
+    """Place the token ids of every row, copies included, in sequences; a null text is just its end token."""
+    return pack_pieces(jobs.checksummed_pieces(docs))
 
 
 STAGES = [
