@@ -27,7 +27,7 @@ def text_udf(function: Callable[[pa.Array], Columns], schema: str) -> Callable[[
 
     @F.arrow_udf(StructType.fromDDL(schema))
     def apply(texts: pa.Array) -> pa.Array:
-        parts = [build(function(texts[start:end])) for start, end in _slices(texts, np.arange(len(texts)))]
+        parts = [build(function(texts[start:end])) for start, end in slices(texts)]
         return pa.concat_batches(parts).to_struct_array()
 
     return lambda name: apply(F.col(name).cast("binary"))
@@ -39,7 +39,7 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], sc
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in _slices(batch["text"], np.arange(len(batch))):
+            for start, end in slices(batch["text"]):
                 yield build(function(batch[start:end]))
 
     return rows.mapInArrow(apply, schema)
@@ -58,7 +58,7 @@ def map_groups(
         unfinished: list[pa.RecordBatch] = []
         for batch in filter(len, batches):
             batch = pa.concat_batches([*unfinished, batch])
-            *whole, last = _slices(batch[bulk], run_offsets(batch[key].to_numpy())[:-1])
+            *whole, last = slices(batch[bulk], run_offsets(batch[key].to_numpy())[:-1])
             for start, end in whole:
                 yield build(function(batch[start:end]))
             unfinished = [batch[last[0] :]]
@@ -68,9 +68,11 @@ def map_groups(
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(apply, schema)
 
 
-def _slices(column: pa.Array, allowed_starts: np.ndarray) -> list[tuple[int, int]]:
+def slices(column: pa.Array, starts: np.ndarray | None = None, max_bytes: int = SLICE_BYTES) -> list[tuple[int, int]]:
+    """Ranges of rows of about ``max_bytes`` each, which begin only at ``starts`` if those are given."""
+    starts = np.arange(len(column)) if starts is None else starts
     before = offsets_of(pc.binary_length(column).fill_null(0).to_numpy() + ROW_OVERHEAD_BYTES)
-    starts = allowed_starts[changes(before[allowed_starts] // SLICE_BYTES)]
+    starts = starts[changes(before[starts] // max_bytes)]
     return list(pairwise([*starts.tolist(), len(column)]))
 
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
+import os
+import re
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -12,15 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from climbout.llm.arrays import offsets_of, owners, ranges, run_offsets
+from climbout.llm.arrays import offsets_of, owners, ranges
+from climbout.llm.batches import slices
 from climbout.llm.texts import Texts
 
-CHUNKS_PER_CALL = 256
-CHUNKS_PER_STEP = 1 << 17
+TOKENIZED_BYTES = 1 << 21
+TEXTS_PER_CALL = 32
+WORDS_PER_TEXT = 256
+CACHED_WORDS = 500_000
 
-# Bytes that cannot start a white space character in UTF-8.
-STARTS_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), (0xC2, 0xE1, 0xE2, 0xE3))
+# Bytes that can start neither a special token nor a white space character in UTF-8.
+STARTS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), (ord("<"), 0xC2, 0xE1, 0xE2, 0xE3))
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
@@ -32,26 +39,27 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048
     needs ``tokenizer_file``.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_words = _splits_at_words(json.loads(definition))
+    token_bytes = _token_bytes(Tokenizer.from_str(definition)) if _splits_at_words(json.loads(definition)) else None
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, and each further thread would keep a cache that outlives the task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = _encode_distinct_words if by_words else _encode_whole
+        encode = partial(_encode, tokenizer) if token_bytes is None else _WordCache(tokenizer, token_bytes).encode
         for batch in batches:
-            for first, ids, offsets in encode(tokenizer, batch["text"]):
+            for start, end in slices(batch["text"], max_bytes=TOKENIZED_BYTES):
+                ids, offsets = encode(batch["text"][start:end])
                 ended = np.insert(ids, offsets[1:], end_id)
-                yield _pieces(batch["doc_id"][first:], ended, np.diff(offsets) + 1, max_tokens)
+                yield _pieces(batch["doc_id"][start:end], ended, np.diff(offsets) + 1, max_tokens)
+            pa.default_memory_pool().release_unused()
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-Encoded = Iterator[tuple[int, np.ndarray, np.ndarray]]
-
-
 def _splits_at_words(definition: dict) -> bool:
     """Whether this is a plain byte-level tokenizer, whose tokens never span the cuts of ``_chunk_starts``."""
     splitter = definition["pre_tokenizer"] or {}
@@ -60,56 +68,89 @@ def _splits_at_words(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            added["lstrip"] or added["rstrip"] or set(added["content"]) & set(" .,\n")
+        and definition["model"].get("type") == "BPE"
+        and not any(map(definition["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and set(ByteLevel.alphabet()) <= definition["model"]["vocab"].keys()
+        and all(
+            re.fullmatch(r"<[\w|/]+>", added["content"], re.ASCII) and not (added["lstrip"] or added["rstrip"])
             for added in definition["added_tokens"]
         )
     )
 
 
-def _encode_whole(tokenizer: Tokenizer, column: pa.Array) -> Encoded:
-    """For one run of rows after another: its first row, the ids of its texts and their offsets."""
-    for first in range(0, len(column), CHUNKS_PER_CALL):
-        texts = column[first : first + CHUNKS_PER_CALL].to_pylist()
-        encoded = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        yield first, np.fromiter(chain.from_iterable(encoded), np.uint32), offsets_of(list(map(len, encoded)))
-
-
-def _encode_distinct_words(tokenizer: Tokenizer, column: pa.Array) -> Encoded:
-    """The same as ``_encode_whole``, several times faster: each distinct word is tokenized once."""
-    texts = Texts.of(column)
-    borders = _chunk_starts(texts)
-    buffers = [None, pa.py_buffer(borders), pa.py_buffer(texts.data)]
-    chunks = pa.Array.from_buffers(pa.large_string(), len(borders) - 1, buffers).dictionary_encode()
-    chunk_offsets, indices = np.searchsorted(borders, texts.offsets), chunks.indices.to_numpy()
-
-    known_ids, known_counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-    for first in range(0, len(chunks.dictionary), CHUNKS_PER_CALL):
-        words = chunks.dictionary[first : first + CHUNKS_PER_CALL].to_pylist()
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        known_ids.append(np.array(encoding.ids, np.uint32))
-        known_counts.append(np.bincount(encoding.word_ids, minlength=len(words)))
-    ids, counts = np.concatenate(known_ids), np.concatenate(known_counts)
-    starts = offsets_of(counts)
-
-    steps = run_offsets(chunk_offsets[:-1] // CHUNKS_PER_STEP)
-    for first, end in zip(steps[:-1], steps[1:]):
-        used = indices[chunk_offsets[first] : chunk_offsets[end]]
-        offsets = offsets_of(counts[used])[chunk_offsets[first : end + 1] - chunk_offsets[first]]
-        yield first, ids[ranges(starts[used], counts[used])], offsets
+def _encode(tokenizer: Tokenizer, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, end to end, and their offsets."""
+    ids, counts = array("I"), []
+    for first in range(0, len(column), TEXTS_PER_CALL):
+        texts = column[first : first + TEXTS_PER_CALL].to_pylist()
+        for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            ids.fromlist(encoding.ids)
+            counts.append(len(encoding))
+    return np.array(ids, np.uint32), offsets_of(counts)
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for. A byte-level vocabulary writes one character per byte."""
+    vocabulary = tokenizer.get_vocab()
+    return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
+
+
+class _WordCache:
+    """Gives the same ids as ``_encode`` several times faster, by tokenizing only words it has not seen."""
+
+    def __init__(self, tokenizer: Tokenizer, token_bytes: np.ndarray) -> None:
+        tokenizer.model._resize_cache(0)
+        self._tokenizer = tokenizer
+        self._token_bytes = token_bytes
+        self._words = pa.array([], pa.large_string())
+        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if len(self._words) > CACHED_WORDS:
+            # The words that came first include the common ones.
+            self._words, self._offsets = self._words[: CACHED_WORDS // 2], self._offsets[: CACHED_WORDS // 2 + 1]
+        texts, known = Texts.of(column), len(self._words)
+        borders = _chunk_starts(texts)
+        numbered = pa.concat_arrays([self._words, _strings(texts.data, borders)]).dictionary_encode()
+        self._words, numbers = numbered.dictionary, numbered.indices.to_numpy()[known:]
+        self._tokenize(Texts.of(self._words[known:]))
+
+        starts = self._offsets[numbers]
+        counts = self._offsets[numbers + 1] - starts
+        return self._ids[ranges(starts, counts)], offsets_of(counts)[np.searchsorted(borders, texts.offsets)]
+
+    def _tokenize(self, words: Texts) -> None:
+        """Words with their leading space are strung together again, which saves a call for each."""
+        is_joined = _leads_word(words.data)[words.offsets] & (np.diff(words.offsets, append=0) > 1)
+        is_joined[::WORDS_PER_TEXT] = False
+        ids, _ = _encode(self._tokenizer, _strings(words.data, words.offsets[~is_joined]))
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), words.offsets[1:])
+        self._ids = np.concatenate((self._ids[: self._offsets[-1]], ids))
+        self._offsets = np.concatenate((self._offsets, self._offsets[-1] + ends))
 
 
 def _chunk_starts(texts: Texts) -> np.ndarray:
     """Cuts before the space that leads a word, and between a letter and a full stop, comma or line feed."""
     before, after = texts.data[:-1], texts.data[1:]
-    is_cut = np.zeros(len(texts.data) + 1, bool)
-    is_cut[:-2] = (before == ord(" ")) & STARTS_VISIBLE[after]
+    is_cut = _leads_word(texts.data)
+    is_cut[texts.offsets - 1] = False
     ends_word = (after == ord(".")) | (after == ord(",")) | (after == ord("\n"))
     is_cut[1:-1] |= ends_word & (before >= ord("a")) & (before <= ord("z"))
     is_cut[texts.offsets] = True
     return np.flatnonzero(is_cut)
 
 
+def _leads_word(data: np.ndarray) -> np.ndarray:
+    """For each position, the end included, whether it holds the space before a word."""
+    leads = np.zeros(len(data) + 1, bool)
+    leads[:-2] = (data[:-1] == ord(" ")) & STARTS_WORD[data[1:]]
+    return leads
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, max_tokens: int) -> pa.RecordBatch:
     counts = -(-lengths // max_tokens)
     row, piece = owners(offsets_of(counts)), ranges(0, counts)

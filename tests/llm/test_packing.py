@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from climbout.llm import tokens
 from climbout.llm.packing import assemble_sequences, best_two_fit, pack_pieces
 from climbout.llm.tokens import cut_into_pieces
 from tests.llm.corpora import DOCS, assert_untouched, overlapping_corpus, with_clashing_columns
@@ -83,3 +84,12 @@ def test_empty_table_extra_columns_and_impossible_lengths(spark):
     assert_untouched(pack_pieces(pieces), pieces, "offset")
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(pieces, max_tokens=2)
+
+
+def test_a_full_word_cache_forgets_without_changing_any_id(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 100)
+    monkeypatch.setattr(tokens, "TOKENIZED_BYTES", 1_000)
+    rows = overlapping_corpus(2)
+    pieces = cut_into_pieces(spark.createDataFrame(rows, DOCS).coalesce(1), tokenizer_file()).collect()
+    found = [(*row[:4], bytes(row.ids)) for row in pieces]
+    assert Counter(found) == Counter(expected_pieces(rows, tokenizer_file(), 2048))
