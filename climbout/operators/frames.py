@@ -17,16 +17,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def fold_in(
-    stored: DataFrame, arrived: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+def revise(
+    rows: DataFrame, changes: DataFrame, key: Sequence[str], change: Callable[[DataFrame], DataFrame], gather_by: str
 ) -> DataFrame:
-    """``combine`` of both tables' rows, which must give one row per key and leave a lone row as it is.
+    """``change`` of the rows, which must leave those alone whose key is not among the ``changes``.
 
-    Stored rows whose key certainly did not arrive pass by without a shuffle.
+    Rows that are certainly untouched pass by without a shuffle. The others end up next to those with the
+    same ``gather_by``, so that they can be written to few files.
     """
-    marked = mark_possible_matches(stored, arrived, key, "_touched")
+    marked = mark_possible_matches(rows, changes, key, "_touched")
     touched, others = (marked.where(F.col("_touched") == flag).drop("_touched") for flag in (True, False))
-    return union_all([others, combine(union_all([touched, arrived]))])
+    return union_all([others, change(touched).hint("rebalance", gather_by)])
 
 
 def top_per_group(

@@ -9,7 +9,7 @@ from climbout.functions.numbers import exact_sum
 from climbout.functions.periods import year_of
 from climbout.model import MONTHLY, Source
 from climbout.operators.constraints import conform, require_constraints
-from climbout.operators.frames import union_all
+from climbout.operators.frames import revise, union_all
 from climbout.operators.pivot import pivot_metrics, with_date_key
 from climbout.operators.skew import possible_matches
 from climbout.plans.star import facts
@@ -56,7 +56,7 @@ def write_changed_months(warehouse: Warehouse, changes: DataFrame) -> TableFiles
         fresh = _with_ids(changes.where(F.col("change_kind") != "deleted"), rows, warehouse, table)
         return conform(union_all([rows.join(changes, GRAIN, "left_anti"), fresh]), table.with_fact_id())
 
-    files = warehouse.rewrite(FACT, years, year_of(), apply)
+    files = warehouse.rewrite(FACT, years, year_of(), lambda rows: revise(rows, changes, GRAIN, apply, "date_key"))
     require_constraints(warehouse.load(files.holding(years)), table.with_fact_id())
     return files
 

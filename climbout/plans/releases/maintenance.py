@@ -67,9 +67,9 @@ class KeptStar:
         if parts is not None:
             rows = rows.where(notices.in_parts(parts))
         if near is not None:
-            rows = measured(possible_matches(rows, near, incremental.FILED_FOR))
-        if source is MONTHLY and name not in self.warehouse:
-            rows = notices.with_releases(rows, self.warehouse, parts)
+            rows = possible_matches(rows, near, incremental.FILED_FOR)
+        if source is MONTHLY and name not in self.warehouse and notices.LEDGER in self.warehouse:
+            rows = notices.with_releases(rows if parts is None else measured(rows), self.warehouse, parts)
         return rows.select(*STAGING_COLUMNS)
 
     def rebuild(self, run_id: str | None = None, keep_changes: bool = False) -> None:
@@ -177,8 +177,7 @@ class KeptStar:
         return calendar_through(union_all([stored, sums.where("rows_left > 0")]))
 
     def _quarantine(self) -> dict[str, TableFiles]:
-        unreadable = measured(self.staging(MONTHLY, [notices.UNREADABLE_PART]))
-        rows = facts.unreadable_period_rows(unreadable, self.airports)
+        rows = facts.unreadable_period_rows(self.staging(MONTHLY, [notices.UNREADABLE_PART]), self.airports)
         return {UNREADABLE_PERIODS.name: write_table(self.warehouse, UNREADABLE_PERIODS, rows)}
 
 

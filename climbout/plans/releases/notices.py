@@ -7,7 +7,7 @@ included, so batches may repeat or come in any order. Staging and ledger are sto
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from climbout.functions.periods import is_readable, month_text, period_key
 from climbout.model import CELL, MONTHLY
-from climbout.operators.frames import latest_per_key, union_all
-from climbout.operators.skew import salted_join
+from climbout.operators.frames import latest_per_key, revise, union_all
+from climbout.operators.skew import possible_matches, salted_join
 from climbout.schemas import STAGING, STAGING_COLUMNS
 from climbout.sources.warehouse import TableFiles, Warehouse
 
@@ -67,12 +67,17 @@ def write_notices(warehouse: Warehouse, notices: DataFrame, parts: Collection[in
     """
     if not _has_ledger(warehouse):
         warehouse = warehouse.draft({LEDGER: TableFiles.none_like(notices)})
-    part = period_part()
-    ledger = warehouse.rewrite(LEDGER, parts, part, lambda known: winning_notices(known.unionByName(notices)))
+
+    def rewrite(name: str, change: Callable[[DataFrame], DataFrame]) -> TableFiles:
+        merge = partial(revise, changes=notices, key=CELL, change=change, gather_by="ref_date")
+        return warehouse.rewrite(name, parts, period_part(), merge)
+
+    ledger = rewrite(LEDGER, lambda known: winning_notices(known.unionByName(notices)))
     if TARGET not in warehouse:
         return {LEDGER: ledger}
-    apply = partial(apply_notices, winners=warehouse.load(ledger.holding(parts)))
-    return {LEDGER: ledger, TARGET: warehouse.rewrite(TARGET, parts, part, apply)}
+    # The same filter as in ``revise``, so that these are the winners of exactly the cells it hands over.
+    winners = possible_matches(warehouse.load(ledger.holding(parts)), notices, CELL)
+    return {LEDGER: ledger, TARGET: rewrite(TARGET, partial(apply_notices, winners=winners))}
 
 
 def merged_staging(warehouse: Warehouse) -> DataFrame:

@@ -51,7 +51,8 @@ def write_clean_copy(warehouse: Warehouse, repaired: DataFrame) -> dict[str, Tab
     )
     clean = warehouse.write(CLEAN_TABLE, cells)
 
-    conflicts = warehouse.load(clean).where("is_conflict").select(*CLEAN_CELL, F.col("source_rows").alias(KEY_ROWS))
+    conflicting = warehouse.load(clean).where("is_conflict")
+    conflicts = measured(conflicting.select(*CLEAN_CELL, F.col("source_rows").alias(KEY_ROWS)))
     suspects = possible_matches(repaired, conflicts, CLEAN_CELL)
     held_back = salted_join(suspects, conflicts, CLEAN_CELL, "left_semi", census=conflicts)
     return {CLEAN_TABLE: clean, QUARANTINE: warehouse.write(QUARANTINE, held_back.select("source_name", "published.*"))}

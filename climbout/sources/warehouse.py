@@ -26,9 +26,6 @@ from climbout.sources.scratch import new_scratch_folder
 CATALOG = "_catalog"
 PART = "part"
 
-# Up to so many parts, each task may write a file for every part.
-MAX_UNGATHERED_PARTS = 4
-
 _PUBLISHING = threading.Lock()
 
 
@@ -138,13 +135,16 @@ class Warehouse:
         part: Column,
         change: Callable[[DataFrame], DataFrame],
     ) -> TableFiles:
-        """The next version of a table, in which only the folders of ``parts`` were changed."""
+        """The next version of a table, in which only the folders of ``parts`` were changed.
+
+        Stored rows come part by part and are written as they come. So ``change`` should pass them on
+        without a shuffle where it can, and bring the rows that it does shuffle together by part again.
+        """
         stored = self._tables[name]
         if not parts:
             return stored
         touched = stored.holding(parts)
-        gather = len(parts) > MAX_UNGATHERED_PARTS or None in touched.folders.values()
-        written = self.write(name, change(self.load(touched)), part, gather)
+        written = self.write(name, change(self.load(touched)), part, gather=None in touched.folders.values())
         kept = {key: value for key, value in stored.folders.items() if key not in touched.folders}
         return TableFiles(written.schema, {**kept, **written.folders})
 

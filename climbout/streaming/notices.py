@@ -7,6 +7,7 @@ comes. Each batch then folds only its new notices into a stored table.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from climbout.functions.columns import named
 from climbout.functions.periods import is_readable
 from climbout.model import CELL, MONTHLY, NOT_AVAILABLE, SUPPRESSED
-from climbout.operators.frames import fold_in, union_all
+from climbout.operators.frames import revise, union_all
 from climbout.plans.releases.notices import RELEASE_ORDER, period_part
 from climbout.schemas import MONTHLY_RELEASES
 from climbout.sources.warehouse import TableFiles, Warehouse, parts_of
@@ -59,15 +60,16 @@ def merge_figures(warehouse: Warehouse, batch: DataFrame) -> dict[str, TableFile
     counted = batch.withColumn("notices", F.lit(1).cast("bigint"))
     arrived = warehouse.load(warehouse.write(f"{WINNERS_TABLE}_arrivals", counted))
 
-    def combine(rows: DataFrame) -> DataFrame:
+    def combine(stored: DataFrame) -> DataFrame:
         winner, notices = F.max(F.struct(*FIGURE)).alias("winner"), F.sum("notices").alias("notices")
-        return rows.groupBy(*CELL).agg(winner, notices).select(*CELL, "winner.*", "notices")
+        return union_all([stored, arrived]).groupBy(*CELL).agg(winner, notices).select(*CELL, "winner.*", "notices")
 
     if WINNERS_TABLE not in warehouse:
         warehouse = warehouse.draft({WINNERS_TABLE: TableFiles.none_like(arrived)})
     part = F.concat(period_part().cast("string"), F.when(F.col("withdrawn"), WITHDRAWN).otherwise(""))
     touched = [f"{month}{ending}" for month in parts_of(arrived, period_part()) for ending in ("", WITHDRAWN)]
-    winners = warehouse.rewrite(WINNERS_TABLE, touched, part, lambda stored: fold_in(stored, arrived, CELL, combine))
+    merge = partial(revise, changes=arrived, key=CELL, change=combine, gather_by="ref_date")
+    winners = warehouse.rewrite(WINNERS_TABLE, touched, part, merge)
     figure = arrived.select(*CELL, "notice_id", "released_at", "raw_value", "status", "notices")
     return {WINNERS_TABLE: winners, FIGURES_TABLE: winners.carve(lambda name: not name.endswith(WITHDRAWN), figure)}
 

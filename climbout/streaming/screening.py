@@ -16,7 +16,7 @@ from climbout.functions.numbers import SUM_TYPE, exact_sum, truncated
 from climbout.functions.ratios import percent
 from climbout.model import MONTHLY
 from climbout.operators.baseline import in_baseline_month
-from climbout.operators.frames import fold_in, union_all
+from climbout.operators.frames import revise, union_all
 from climbout.operators.pivot import pivot_metrics, with_date_key
 from climbout.plans.star.facts import PLACE_MONTH, TOTAL_PASSENGERS, resolve_airports, unreadable_period_rows
 from climbout.schemas import STAGING
@@ -40,12 +40,14 @@ def add_rows(warehouse: Warehouse, rows: DataFrame, airports: DataFrame) -> dict
     arrived, month = warehouse.load(written[ARRIVALS]), F.col("date_key")
     months = parts_of(arrived, month)
 
-    def add(both: DataFrame) -> DataFrame:
+    def add(stored: DataFrame) -> DataFrame:
+        both = union_all([stored, arrived])
         return both.groupBy(*PLACE_MONTH).agg(F.sum("total_pax").cast(SUM_TYPE).alias("total_pax"))
 
     if SUMS_TABLE not in warehouse:
         warehouse = warehouse.draft({SUMS_TABLE: TableFiles.none_like(arrived)})
-    sums = warehouse.rewrite(SUMS_TABLE, months, month, lambda stored: fold_in(stored, arrived, PLACE_MONTH, add))
+    merge = partial(revise, changes=arrived, key=PLACE_MONTH, change=add, gather_by="date_key")
+    sums = warehouse.rewrite(SUMS_TABLE, months, month, merge)
     unchanged = [warehouse.read(RECOVERY_TABLE).where(~month.isin(months))] if RECOVERY_TABLE in warehouse else []
     redone = _province_totals(warehouse.load(sums.holding(months)), airports)
     recovery = (
