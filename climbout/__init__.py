@@ -5,4 +5,4 @@ a fixed baseline year. Each area under ``climbout.plans`` has a ``jobs`` module
 ``(spark, data_dir)``; the modules beside it hold the same logic as functions of DataFrames.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -23,11 +23,13 @@ def dq_report(
 ) -> DataFrame:
     """Rebuild the star, run the ten quality checks on the stored tables, and keep the results.
 
-    With ``skip_rebuild``, the star that ``out_dir`` already holds is checked.
+    The rebuild keeps earlier edits and releases. With ``skip_rebuild``, the star that ``out_dir`` already
+    holds is checked.
     """
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
     if not skip_rebuild:
-        KeptStar(tables, warehouse).rebuild()
+        star = KeptStar(tables, warehouse)
+        star.rebuild(keep_changes=star.has_changes)
     report = suite.quality_report(Star(spark, warehouse.root), tables.staging(ANNUAL))
     return warehouse.replace(suite.REPORT_TABLE, report)
 

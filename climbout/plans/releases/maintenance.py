@@ -56,6 +56,10 @@ class KeptStar:
         """The hand-kept list whenever there is one, else the stored dimension."""
         return self.inputs.read(AIRPORT_LIST) if self.inputs.has_airport_list else self.airports
 
+    @property
+    def has_changes(self) -> bool:
+        return airport_edits.LEDGER in self.warehouse or notices.LEDGER in self.warehouse
+
     def staging(self, source: Source, parts: Collection[int] | None = None, near: DataFrame | None = None) -> DataFrame:
         """Staging after all releases so far.
 
@@ -104,7 +108,7 @@ class KeptStar:
         """Store the two tables that releases change."""
         if DIM_DATE.name not in self.warehouse:
             self.warehouse.replace(DIM_DATE.name, dim_date(self.staging(MONTHLY)))
-        if incremental.FACT not in self.warehouse:
+        if incremental.FACT not in self.warehouse or "fact_id" not in self.warehouse.read(incremental.FACT).columns:
             self.reload_fact(MONTHLY)
 
     def reload_fact(self, source: Source) -> None:

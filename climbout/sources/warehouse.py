@@ -26,6 +26,9 @@ from climbout.sources.scratch import new_scratch_folder
 CATALOG = "_catalog"
 PART = "part"
 
+# Counts the changes in how tables are cut into parts. Parts of another layout may hold any rows.
+LAYOUT = 2
+
 _PUBLISHING = threading.Lock()
 
 
@@ -47,6 +50,9 @@ class TableFiles:
         folders = {folder: part for folder, part in self.folders.items() if part in wanted}
         return TableFiles(self.schema, folders)
 
+    def unsplit(self) -> TableFiles:
+        return TableFiles(self.schema, dict.fromkeys(self.folders))
+
     def carve(self, wanted: Callable[[str], bool], like: DataFrame) -> TableFiles:
         """The wanted parts as a table of their own, with just the columns of ``like``."""
         return TableFiles(_ddl(like), {folder: None for folder, part in self.folders.items() if wanted(part)})
@@ -168,6 +174,7 @@ class Warehouse:
             while True:
                 current = {name: files for name, files in {**self._tables, **tables}.items() if files}
                 catalog = {
+                    "layout": LAYOUT,
                     "tables": {name: asdict(files) for name, files in current.items()},
                     "batches": {**self._batches, **(batches or {})},
                     "views": {**self._views, **(views or {})},
@@ -220,6 +227,8 @@ class Warehouse:
         self._tables = {name: TableFiles(**files) for name, files in catalog["tables"].items()}
         self._batches = catalog["batches"]
         self._views = catalog.get("views", {})
+        if catalog.get("layout") != LAYOUT:
+            self._tables = {name: files.unsplit() for name, files in self._tables.items()}
 
     def _define_view(self, name: str) -> None:
         files, database = self._tables[name], self._views[name]

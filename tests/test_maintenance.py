@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from climbout.model import MONTHLY
+from climbout.plans.quality.jobs import dq_report
 from climbout.plans.releases import jobs
 from climbout.plans.releases.maintenance import KeptStar
 from climbout.plans.staging.jobs import stage_source_files
@@ -110,6 +111,8 @@ def test_edits_of_the_dimension_reach_the_facts_unless_a_plain_refresh_undoes_th
     jobs.merge_airport_edits(spark, data_dir, out_dir)
     star.refresh_star(spark, data_dir, out_dir, keep_changes=True)
     assert stored(spark, out_dir, FACT, "total_pax") == [(2,)]
+    dq_report(spark, data_dir, out_dir)
+    assert stored(spark, out_dir, FACT, "total_pax") == [(2,)]
     star.refresh_star(spark, data_dir, out_dir)
     assert stored(spark, out_dir, FACT, "total_pax") == [(1,)]
     jobs.merge_airport_edits(spark, data_dir, out_dir)

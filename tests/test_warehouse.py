@@ -51,6 +51,13 @@ def test_a_rewrite_takes_in_folders_that_were_never_split(spark, out_dir):
     assert ids(warehouse.read("t", [0])) == [0, 2]
 
 
+def test_parts_of_an_earlier_layout_may_hold_any_rows(spark, out_dir):
+    Warehouse(spark, out_dir).replace("t", spark.range(4), F.col("id") % 2)
+    folder = Warehouse(spark, out_dir).folder
+    folder.create_json("_catalog/0000000002.json", {**folder.read_json("_catalog/0000000001.json"), "layout": 1})
+    assert ids(Warehouse(spark, out_dir).read("t", [7])) == [0, 1, 2, 3]
+
+
 def test_an_empty_table_keeps_its_schema(spark, out_dir):
     stored = Warehouse(spark, out_dir).replace("t", spark.range(0), F.col("id"))
     assert stored.dtypes == [("id", "bigint")]
