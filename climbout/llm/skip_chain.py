@@ -12,7 +12,7 @@ looks like an entity nowhere has no evidence to share, and gets no edges.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -117,7 +117,7 @@ class Tokens:
             found[text].append((int(labels[first]), int(self.start[first] - origin), int(self.end[last] - origin)))
         return found
 
-    def features(self, hints: Sequence[Sequence[Span]]) -> np.ndarray:
+    def features(self, hints: Sequence[Sequence[Span]]) -> Iterator[np.ndarray]:
         """A row of feature hashes per template, and two for the spans that patterns have found."""
         seat = np.arange(len(self.word)) + REACH * owners(self.offsets)
         width = len(self.word) + REACH * len(self.offsets)
@@ -125,15 +125,14 @@ class Tokens:
         words[seat + REACH], shapes[seat + REACH] = self.word, self.shape
 
         hinted = mix(self.labels(hints) + 1)
-        rows = [hinted, (hinted + self.shape) * GOLDEN]
+        yield from (hinted, (hinted + self.shape) * GOLDEN)
         for seed, template in zip(mix(-1 - np.arange(len(TEMPLATES))), TEMPLATES):
             joined = np.full(width, seed)
             for values, distances in zip((words, shapes), template):
                 for distance in distances:
                     joined += values[REACH + distance :][:width]
                     joined *= GOLDEN
-            rows.append(joined[seat])
-        return np.stack(rows)
+            yield joined[seat]
 
 
 def _character_tables(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -168,7 +167,7 @@ class SkipChainModel:
     def tag(self, texts: Sequence[str], hints: Sequence[Sequence[Span]]) -> list[list[Span]]:
         """The entities of each text: runs of tokens whose most probable label is not 0."""
         tokens = Tokens.of(texts)
-        graph = _Graph(self, self.potentials(self.lookup(tokens.features(hints))), tokens.offsets)
+        graph = _Graph(self, self.potentials(map(self.lookup, tokens.features(hints))), tokens.offsets)
         beliefs = graph.pass_messages(CHAIN_SWEEPS)
         hubs, leaves = _skip_edges(tokens, beliefs)
 
@@ -182,7 +181,7 @@ class SkipChainModel:
             beliefs[:, seats] = graph.pass_messages(LOOPY_SWEEPS)
         return tokens.spans(beliefs.argmax(axis=0))
 
-    def potentials(self, numbers: np.ndarray) -> np.ndarray:
+    def potentials(self, numbers: Iterable[np.ndarray]) -> np.ndarray:
         """A column per token, of the potentials of its labels."""
         scores = np.ascontiguousarray(sum(self.weights.take(row, axis=0) for row in numbers).T)
         return _bounded_exp(scores)
@@ -304,7 +303,7 @@ def fit_skip_chain(
     for first in range(0, len(examples), batch_size):
         texts, hints, spans = zip(*((one.text, one.hints, one.spans) for one in examples[first : first + batch_size]))
         tokens = Tokens.of(texts)
-        batches.append((tokens, tokens.features(hints), tokens.labels(spans)))
+        batches.append((tokens, np.stack(list(tokens.features(hints))), tokens.labels(spans)))
     model = _untrained(np.concatenate([hashes.ravel() for _, hashes, _ in batches]), labels)
     numbered = []
     for tokens, hashes, truth in batches:
