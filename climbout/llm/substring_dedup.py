@@ -62,7 +62,7 @@ class Cover:
         return self.width - self.reach
 
 
-def remove_copied_passages(docs: DataFrame, min_words: int = 50, group_bytes: int = 1 << 17) -> DataFrame:
+def remove_copied_passages(docs: DataFrame, min_words: int = 50, group_bytes: int = 1 << 19) -> DataFrame:
     """Adds ``n_words``, ``removed_spans`` in words, and ``kept_text``: the other words, one space apart.
 
     A word goes if it lies in a run of ``min_words`` that a document with a smaller id also has. Repeats
