@@ -117,7 +117,8 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     node_texts = stored(texts.dropDuplicates(KEY).join(wanted, KEY).select("node", "text"))
 
     def links(tiles: DataFrame) -> DataFrame:
-        seated = tiles.join(nodes.select("node", "size", "registers"), "node")
+        sketched = tiles.join(nodes.select("node", "size", "registers"), "node")
+        seated = sketched.select("*", F.inline("seats")).drop("seats")
         schema = "tile long, node long, component long, partners array<long>"
         plausible = map_groups(seated, "tile", partial(_screen, similarity=similarity), schema, "registers")
         verify = partial(_verify, similarity=similarity)
@@ -158,17 +159,16 @@ def _circles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _pivot_tiles(circles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which a pivot probes a block of its circle."""
+    """Each node's ``seats`` in tiles where a pivot probes a block of its circle."""
     pivots = circles.groupBy("pivot").agg(_blocks(F.sum("load"), similarity).alias("blocks"))
-    probes = pivots.select("pivot", F.col("pivot").alias("node"), _every_block("blocks").alias("block"))
+    probes = pivots.select("pivot", F.col("pivot").alias("node"), F.explode(_all_blocks("blocks")).alias("block"))
     targets = join_back(circles, pivots, ["pivot"]).select("pivot", "node", _own_block("blocks").alias("block"))
     return probes.union(targets).select(
-        F.xxhash64("pivot", "block").alias("tile"),
         "node",
         F.col("node").alias("component"),
         F.col("node").alias("order"),
-        (F.col("node") == F.col("pivot")).alias("is_probe"),
         F.lit(ALL_BANDS).cast("long").alias("bands"),
+        F.array(_seat(F.col("node") == F.col("pivot"), F.col("block"))).alias("seats"),
     )
 
 
@@ -194,29 +194,27 @@ def _merge_alike(circles: DataFrame) -> DataFrame:
 
 
 def _remaining_tiles(circles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which a block of nodes outside a circle's largest component probes a block of the circle."""
+    """Each node's ``seats`` in tiles where a block from outside the largest component probes one of the circle."""
     pivots = _composition(circles).select(
         "pivot",
         "largest",
-        _blocks(F.col("outside"), similarity).alias("probe_blocks"),
-        _blocks(F.col("outside") + F.col("inside"), similarity).alias("target_blocks"),
+        _blocks(F.col("outside"), similarity).alias("probes"),
+        _blocks(F.col("outside") + F.col("inside"), similarity).alias("targets"),
     )
     is_outside = F.col("component") != F.col("largest")
-    mixed = circles.join(stored(pivots), "pivot")
+    as_target = F.transform(_all_blocks("probes"), lambda at: _seat(F.lit(False), at, _own_block("targets")))
+    as_probe = F.transform(_all_blocks("targets"), lambda at: _seat(F.lit(True), _own_block("probes"), at))
+    return join_back(circles, pivots, ["pivot"]).select(
+        "node",
+        "component",
+        F.when(is_outside, F.col("component")).otherwise(LARGEST_COMPONENT).alias("order"),
+        "bands",
+        F.when(is_outside, F.concat(as_target, as_probe)).otherwise(as_target).alias("seats"),
+    )
 
-    def seats(rows: DataFrame, is_probe: bool) -> DataFrame:
-        own, other = ("probe", "target") if is_probe else ("target", "probe")
-        dealt = rows.withColumn(own, _own_block(f"{own}_blocks")).withColumn(other, _every_block(f"{other}_blocks"))
-        return dealt.select(
-            F.xxhash64("pivot", "probe", "target").alias("tile"),
-            "node",
-            "component",
-            F.when(is_outside, F.col("component")).otherwise(LARGEST_COMPONENT).alias("order"),
-            F.lit(is_probe).alias("is_probe"),
-            "bands",
-        )
 
-    return seats(mixed.where(is_outside), True).union(seats(mixed, False))
+def _seat(is_probe: Column, *blocks: Column) -> Column:
+    return F.struct(F.xxhash64("pivot", *blocks).alias("tile"), is_probe.alias("is_probe"))
 
 
 def _blocks(load: Column, similarity: Similarity) -> Column:
@@ -227,8 +225,8 @@ def _own_block(blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(blocks))
 
 
-def _every_block(blocks: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+def _all_blocks(blocks: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
 
 
 def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
