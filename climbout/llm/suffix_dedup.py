@@ -56,10 +56,12 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, bucket_bytes: i
     texts = keyed_texts(docs).withColumn("copies", F.lit(1).cast("long"))
     spans = _repeated_spans(texts, min_bytes, min_bytes - min_bytes // 4, bucket_bytes)
 
-    data = F.coalesce("doc.text", F.lit("")).cast("binary")
-    # Only strings can be joined in one step; the casts leave the bytes as they are.
-    parts = between_spans(F.col("spans"), F.length(data), lambda at, size: data.substr(at, size).cast("string"))
-    kept = F.array_join(parts, "").cast("binary")
+    def without_spans(data: Column) -> Column:
+        # Only strings can be joined in one step; the casts leave the bytes as they are.
+        parts = between_spans(F.col("spans"), F.length(data), lambda at, size: data.substr(at, size).cast("string"))
+        return F.array_join(parts, "").cast("binary")
+
+    kept = _read_once(F.coalesce("doc.text", F.lit("")).cast("binary"), without_spans)
     return unpack(with_merged_spans(docs, spans), removed_spans=F.col("spans"), kept_bytes=kept)
 
 
@@ -95,10 +97,15 @@ def _shared_pieces(texts: DataFrame, depth: int, choices: int) -> DataFrame:
         .agg(F.collect_set(F.struct("start", "length", "bucket")).alias("runs"))
     )
 
-    def cut(run: Column) -> Column:
-        return run.withField("text", F.col("text").substr(run["start"] + 1, run["length"]))
+    def cut(data: Column) -> Column:
+        return F.transform("runs", lambda run: run.withField("text", data.substr(run["start"] + 1, run["length"])))
+
+    return texts.join(wanted, KEY).select(*KEY, "copies", F.inline(_read_once(F.col("text"), cut))).drop("length")
+
 
-    return texts.join(wanted, KEY).select(*KEY, "copies", F.inline(F.transform("runs", cut))).drop("length")
+def _read_once(data: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(data)``. Spark copies a binary column at every read, but not the variable of a lambda."""
+    return F.get(F.transform(F.array(data), use), 0)
 
 
 def _anchor_runs(batch: pa.RecordBatch, depth: int, choices: int) -> Columns:
