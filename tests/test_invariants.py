@@ -20,7 +20,7 @@ def test_every_staging_row_is_accounted_for(spark, messy_dir):
 
 
 def test_listed_gaps_less_orphans_equal_the_net_count(spark, messy_dir):
-    (net,) = suite.missing_airport_month_rows(Star(spark, messy_dir)).first()
+    net = suite.monthly_checks(Star(spark, messy_dir)).first().missing_airport_month_rows
     (orphans,) = quality.dq_orphan_monthly_dates(spark, messy_dir).first()
     assert quality.dq_missing_airport_months(spark, messy_dir).count() - orphans == net
 
