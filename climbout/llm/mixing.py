@@ -8,7 +8,10 @@ of that problem is convex with one multiplier per source, and its solution tilts
 
 So long documents, which move the total most, change most. Newton's method finds the multipliers, with
 one aggregate over the histogram of sizes per step. Systematic rounding then turns rates into copies.
-Everything runs as Spark SQL expressions, and no table of sources is collected or broadcast.
+
+The plan has a row for each cell of that histogram, not for each document. While it is within the
+session's broadcast threshold, documents learn their copies where they are read and no text is shuffled.
+Everything runs as Spark SQL expressions, and no table of sources is collected.
 """
 
 from __future__ import annotations
@@ -19,9 +22,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from climbout.llm.rows import KEY, keyed_rows, row_key, stored, unpack
+from climbout.llm.rows import row_key, stored, unpack
 from climbout.llm.texts import WORD
 from climbout.operators.ordering import number_rows, rank_within
+from climbout.operators.skew import KEY_ROWS, salted_join
 
 MAX_NEWTON_STEPS = 100
 RELATIVE_TOLERANCE = 1e-9
@@ -61,20 +65,19 @@ def plan_mix(docs: DataFrame, weighing: Weighing, volume: float = 1.0, max_copie
     # A key that is never null and sorts the null source last.
     stratum = F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit("~")).alias("stratum")
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size")
-    sized = stored(docs.select(*row_key(CONTENT), stratum, size))
+    rows = docs.select(stratum, size, F.xxhash64(*row_key(CONTENT)).alias("draw"), F.struct("*").alias("doc"))
+    sized = _numbered(rows.drop("doc"))
     cells = stored(sized.groupBy(*CELL).agg(F.count("*").alias("documents")))
 
     sources = _solve_dual(cells, _targets(cells, weighing, volume, max_copies), max_copies)
-    drawn = sized.withColumn("draw", F.xxhash64(*KEY))
-    seats = rank_within(drawn, CELL, "draw", "id", "seat").distinct()
-    plan = stored(seats.join(stored(_rounded(cells, sources, max_copies)), CELL))
+    plan = stored(_with_last_draws(stored(_rounded(cells, sources, max_copies)), sized))
 
-    rows = keyed_rows(docs, CONTENT).join(plan, KEY)
-    # Repeated rows share a rank, and take the seats that follow it.
-    seated = rows.withColumn("seat", F.col("seat") + F.row_number().over(Window.partitionBy(*KEY).orderBy("id")) - 1)
-    copies = F.col("whole") + (F.col("seat") <= F.col("extra")).cast("int")
-    figures = {name: F.col(name) for name in ("size", "source_size", "target")}
-    return unpack(seated, **figures, copies=copies.cast("int"))
+    planned = salted_join(rows, plan, CELL, "left", census=cells.withColumnRenamed("documents", KEY_ROWS))
+    is_drawn = F.coalesce(F.col("draw") <= F.col("last_draw"), F.lit(False))
+    planned = planned.withColumn("copies", F.col("whole").cast("int") + is_drawn.cast("int"))
+    if not plan.where("surplus > 0").isEmpty():
+        planned = _without_surplus(planned)
+    return unpack(planned, **{name: F.col(name) for name in ("size", "source_size", "target", "copies")})
 
 
 def mix_sources(docs: DataFrame, weighing: Weighing, volume: float = 1.0, max_copies: int = 2) -> DataFrame:
@@ -83,6 +86,11 @@ def mix_sources(docs: DataFrame, weighing: Weighing, volume: float = 1.0, max_co
     return plan_mix(packed, weighing, volume, max_copies).select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Stored with a unique ``row``, which lets equal rows spread over tasks."""
+    return stored(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
 def _targets(cells: DataFrame, weighing: Weighing, volume: float, cap: int) -> DataFrame:
     """Raises the words per unit of weight until no further source runs full."""
     sizes = cells.groupBy("stratum").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
@@ -168,3 +176,23 @@ def _rounded(cells: DataFrame, sources: DataFrame, cap: int) -> DataFrame:
         .withColumn("gap", F.col("target") - F.sum((documents * F.col("whole") + extra) * size).over(source))
         .withColumn("extra", extra + F.signum(gap) * F.least(F.greatest(needed, F.lit(0)), movable))
     )
+
+
+def _with_last_draws(cells: DataFrame, sized: DataFrame) -> DataFrame:
+    """The plan: a cell's documents up to its ``last_draw`` get the extra copy.
+
+    Repeated rows share a draw. Where that is the last one, ``surplus`` of them are too many.
+    """
+    drawing = sized.join(cells.where("extra > 0").select(*CELL, "extra"), CELL)
+    drawn = rank_within(drawing, CELL, "draw", "row", "seat").where("seat <= extra")
+    last = drawn.groupBy(*CELL).agg(F.max("draw").alias("last_draw"), (F.count("*") - F.max("extra")).alias("surplus"))
+    return cells.select(*CELL, "source_size", "target", "whole").join(last, CELL, "left")
+
+
+def _without_surplus(planned: DataFrame) -> DataFrame:
+    """Takes the extra copy back from ``surplus`` of the repeated rows that hold their cell's last draw."""
+    is_tied = F.col("draw").eqNullSafe(F.when(F.col("surplus") > 0, F.col("last_draw")))
+    tied = _numbered(planned.where(is_tied))
+    seats = rank_within(tied.select(*CELL, "row", "draw"), CELL, "row", "draw", "seat").select("row", "seat")
+    copies = F.col("copies") - (F.col("seat") <= F.col("surplus")).cast("int")
+    return planned.where(~is_tied).union(tied.join(seats, "row").withColumn("copies", copies).select(planned.columns))

@@ -4,7 +4,9 @@
 2. Nodes whose registers agree in a whole band share a bucket. Its greatest node is its pivot, and the
    buckets of one pivot, which mostly hold the same nodes, are handled together as a circle.
 3. Each circle is compared with its pivot. That joins most groups, however large, in linear work.
-4. Where a circle still holds several components, the nodes outside its largest are compared with their
+4. A circle with a crowd outside its largest component, such as the pages of one template, is split by an
+   exact bound on similarity, and each part is compared with a pivot of its own.
+5. Where a circle still holds several components, the nodes outside its largest are compared with their
    bucket mates in other components. So no candidate is dropped, and connected pairs cost nothing.
 
 Comparisons run in tiles of bounded size. A tile first estimates similarities from the sketches, and
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 from climbout.llm.arrays import changes, mix, offsets_of, owners, ranges, run_offsets, window_hashes
 from climbout.llm.batches import Columns, map_groups, map_texts
+from climbout.llm.crowds import split_crowd
 from climbout.llm.rows import KEY, LAST_ID, keyed_rows, keyed_texts, stored, unpack, with_findings
 from climbout.llm.setsketch import REGISTERS, estimate_jaccard, sketch
 from climbout.llm.texts import Texts
@@ -43,11 +46,16 @@ ALIKE_SHARE = 0.25
 
 @dataclass(frozen=True)
 class Similarity:
-    """When two documents are linked. ``tile_shingles`` bounds a task's work and never changes the result."""
+    """When two documents are linked.
+
+    ``tile_shingles`` bounds a task's work, and a circle is split when the nodes outside its largest
+    component fill more than ``crowd_tiles`` tiles. No choice of these two loses a link.
+    """
 
     threshold: float = 0.75
     shingle_words: int = 5
     tile_shingles: int = 100_000
+    crowd_tiles: int = 10
 
     def __post_init__(self) -> None:
         if not 0.05 <= self.threshold <= 1 or self.shingle_words < 1:
@@ -124,13 +132,29 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         verify = partial(_verify, similarity=similarity)
         return stored(map_groups(plausible.join(node_texts, "node"), "tile", verify, "left long, right long"))
 
-    stars = stored(connected_components(links(_pivot_tiles(circles, similarity))))
-    unsettled = stored(_merge_alike(stored(_with_component(circles.where("bands != 0"), stars))))
-    bridges = links(_remaining_tiles(unsettled, similarity))
+    roots = stored(connected_components(links(_pivot_tiles(circles, similarity))))
+    unsettled = _unsettled(circles.where("bands != 0"), roots)
+
+    is_crowded = F.col("outside") > similarity.crowd_tiles * similarity.tile_shingles
+    crowded = stored(_composition(unsettled).where(is_crowded).select("pivot"))
+    if not crowded.isEmpty():
+        finer = stored(_finer_circles(unsettled.join(crowded, "pivot", "left_semi"), node_texts, similarity))
+        roots = stored(_bridged(roots, links(_with_component(_pivot_tiles(finer, similarity), roots))))
+        calm = unsettled.join(crowded, "pivot", "left_anti").drop("component")
+        unsettled = _unsettled(calm.unionByName(finer), roots)
+    return _bridged(roots, links(_remaining_tiles(unsettled, similarity)))
+
+
+def _unsettled(circles: DataFrame, roots: DataFrame) -> DataFrame:
+    return stored(_merge_alike(stored(_with_component(circles, roots))))
+
+
+def _bridged(roots: DataFrame, bridges: DataFrame) -> DataFrame:
+    """``roots`` after the components at the two ends of each bridge have become one."""
     if bridges.isEmpty():
-        return stars
+        return roots
     merged = stored(connected_components(bridges))
-    moved = _with_component(stars.toDF("member", "node"), merged)
+    moved = _with_component(roots.toDF("member", "node"), merged)
     return merged.union(moved.select("member", "component"))
 
 
@@ -146,8 +170,7 @@ def _circles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     width = 2 * similarity.band_width
     starts = range(1, similarity.bands * width, width)
     buckets = [F.xxhash64(F.substring("registers", start, width)) for start in starts]
-    load = (F.col("size") + REGISTERS).alias("load")
-    banded = nodes.select("node", load, F.posexplode(F.array(*buckets)).alias("band", "bucket"))
+    banded = nodes.select("node", _load(), F.posexplode(F.array(*buckets)).alias("band", "bucket"))
     counted = banded.groupBy("band", "bucket").agg(F.count("*").alias("population"), F.max("node").alias("pivot"))
     bit = F.when(F.col("population") > 2, F.expr("shiftleft(1L, band % 64)")).otherwise(0)
     return (
@@ -158,17 +181,31 @@ def _circles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _finer_circles(crowds: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Circles that hold every pair of these nodes which can link two components."""
+    members = crowds.select("node", "component").distinct().join(node_texts, "node")
+    schema = "node long, component long, size long, element long"
+    shingles = stored(map_texts(members, partial(_shingle_rows, similarity=similarity), schema))
+    every_band = F.lit(ALL_BANDS).cast("long").alias("bands")
+    return split_crowd(shingles, similarity.ratio).select("pivot", "node", _load(), every_band)
+
+
+def _load() -> Column:
+    return (F.col("size") + REGISTERS).alias("load")
+
+
 def _pivot_tiles(circles: DataFrame, similarity: Similarity) -> DataFrame:
     """Each node's ``seats`` in tiles where a pivot probes a block of its circle."""
     pivots = circles.groupBy("pivot").agg(_blocks(F.sum("load"), similarity).alias("blocks"))
     probes = pivots.select("pivot", F.col("pivot").alias("node"), F.explode(_all_blocks("blocks")).alias("block"))
     targets = join_back(circles, pivots, ["pivot"]).select("pivot", "node", _own_block("blocks").alias("block"))
+    is_pivot = F.col("node") == F.col("pivot")
     return probes.union(targets).select(
         "node",
         F.col("node").alias("component"),
-        F.col("node").alias("order"),
+        is_pivot.cast("long").alias("order"),
         F.lit(ALL_BANDS).cast("long").alias("bands"),
-        F.array(_seat(F.col("node") == F.col("pivot"), F.col("block"))).alias("seats"),
+        F.array(_seat(is_pivot, F.col("block"))).alias("seats"),
     )
 
 
@@ -259,13 +296,21 @@ def _sketches(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
     }
 
 
+def _shingle_rows(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
+    shingles, offsets = shingle_sets(batch["text"], similarity.shingle_words)
+    row = owners(offsets)
+    columns = {name: batch[name].take(row) for name in ("node", "component")}
+    return {**columns, "size": np.diff(offsets)[row], "element": shingles.view(np.int64)}
+
+
 def _screen(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
     """The nodes of each tile that are in a plausible pair; a probe lists its ``partners``.
 
     A pair is looked at from the side of its greater ``order``, and only in the circle of its first bucket.
     """
     batch = batch.sort_by([("tile", "ascending"), ("is_probe", "ascending")])
-    tile, node, order, size, bands = (batch[name].to_numpy() for name in ("tile", "node", "order", "size", "bands"))
+    tile, node, component = (batch[name].to_numpy() for name in ("tile", "node", "component"))
+    order, size, bands = (batch[name].to_numpy() for name in ("order", "size", "bands"))
     registers = Texts.of(batch["registers"]).data.view("<u2").reshape(-1, REGISTERS)
     is_probe = batch["is_probe"].to_numpy(zero_copy_only=False)
 
@@ -275,7 +320,8 @@ def _screen(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
     left, right = np.repeat(probes, counts), ranges(tiles[home], counts)
     above, below = similarity.ratio
     sizes_allow = below * np.minimum(size[left], size[right]) >= above * np.maximum(size[left], size[right])
-    open_pairs = np.flatnonzero(sizes_allow & (order[left] > order[right]) & (bands[left] & bands[right] != 0))
+    is_wanted = (order[left] > order[right]) & (component[left] != component[right])
+    open_pairs = np.flatnonzero(sizes_allow & is_wanted & (bands[left] & bands[right] != 0))
 
     def plausible(pairs: np.ndarray) -> np.ndarray:
         agree = (registers[left[pairs]] == registers[right[pairs]])[:, : similarity.bands * similarity.band_width]

@@ -2,7 +2,8 @@
 
 Records are range-sorted by URL. Spark's own range bounds change from run to run, so here a hash of each
 page decides whether it is sampled for the bounds. One task writes each range, and starts a new file
-whenever the compressed size would pass a limit.
+whenever the compressed size would pass a limit. A row that is repeated so often that it would overfill a
+range is cut into runs of copies, each of which starts a range.
 
 A file is written under a temporary name and renamed when it is whole. Its final name holds its digest,
 so a repeated task can only replace it with the same bytes. The manifest is committed last, and readers
@@ -21,7 +22,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -68,6 +69,10 @@ class Layout:
     min_revisit_bytes: int = 100
     date: str = "1970-01-01T00:00:00Z"
 
+    def shards(self, total_bytes: int) -> int:
+        needed = -(-total_bytes // self.shard_bytes)
+        return min(max(needed, min(self.min_shards, total_bytes // MIN_SHARD_BYTES)), MAX_SHARDS)
+
 
 def write_warc(pages: DataFrame, folder: str, layout: Layout = Layout()) -> DataFrame:
     """Archives each row of ``page_id``, ``url`` and ``html`` in ``folder``, and returns the manifest.
@@ -82,7 +87,11 @@ def write_warc(pages: DataFrame, folder: str, layout: Layout = Layout()) -> Data
         raise FileExistsError(f"{folder} already holds an archive")
     records = _records(pages)
     index = stored(records.select("key", "identity", "order", "digest", F.length("payload").alias("bytes")))
-    bounds = _range_bounds(index, layout)
+    total = index.agg(F.sum(_weight())).first()[0] or 1
+    shards = layout.shards(total)
+    runs = stored(_runs_of_repeats(index, total / shards))
+    run_keys = [bytes(row.run_key) for row in runs.collect()]
+    bounds = sorted({*_range_bounds(index, total, shards), *run_keys})
 
     @F.arrow_udf("int")
     def shard_of(keys: pa.Array) -> pa.Array:
@@ -90,6 +99,9 @@ def write_warc(pages: DataFrame, folder: str, layout: Layout = Layout()) -> Data
 
     # Notes sort just before the pages they are about, so payloads are shuffled once and never joined.
     noted = records.drop("order", "digest").unionByName(_revisit_notes(index, layout), allowMissingColumns=True)
+    noted = noted.withColumns({"first_copy": F.lit(0).cast("long"), "copies": F.lit(1).cast("long")})
+    if run_keys:
+        noted = _in_runs(noted, runs)
     ranged = noted.withColumn("shard", shard_of("key")).repartitionById(len(bounds) + 1, "shard")
     ordered = ranged.sortWithinPartitions("shard", "key", F.col("original").asc_nulls_last())
     location = target.uri
@@ -152,21 +164,46 @@ def _records(pages: DataFrame) -> DataFrame:
     identity = F.unhex(F.md5(F.to_json(F.struct("page_id", "url", "digest"))))
     rows = rows.withColumns({"order": order, "identity": identity})
     url = F.substring(F.coalesce("url", F.lit("")).cast("binary"), 1, SORTED_URL_BYTES)
-    unsigned = F.unhex(F.lpad(F.hex(order.bitwiseXOR(-LAST_ID - 1)), 16, "0"))
-    return rows.withColumn("key", F.concat(url, F.lit(b"\0"), unsigned, "identity"))
+    return rows.withColumn("key", F.concat(url, F.lit(b"\0"), _sortable(order), "identity"))
+
+
+def _sortable(number: Column) -> Column:
+    """Eight bytes that sort like the number."""
+    return F.unhex(F.lpad(F.hex(number.bitwiseXOR(-LAST_ID - 1)), 16, "0"))
 
 
-def _range_bounds(index: DataFrame, layout: Layout) -> list[bytes]:
+def _weight() -> Column:
+    return F.col("bytes") + RECORD_OVERHEAD_BYTES
+
+
+def _range_bounds(index: DataFrame, total: int, shards: int) -> set[bytes]:
     """Keys that cut the pages into ranges of about equal size, from a bounded sample drawn by hash."""
-    weight = F.col("bytes") + RECORD_OVERHEAD_BYTES
-    total = index.agg(F.sum(weight)).first()[0] or 1
-    shards = max(-(-total // layout.shard_bytes), min(layout.min_shards, total // MIN_SHARD_BYTES))
-    shards = min(shards, MAX_SHARDS)
     samples = SAMPLES_PER_SHARD * shards
-    priority = F.pmod(F.xxhash64("identity"), F.lit(1 << 53)) / (1 << 53) / weight
+    priority = F.pmod(F.xxhash64("identity"), F.lit(1 << 53)) / (1 << 53) / _weight()
     drawn = index.select(priority.alias("priority"), "key").where(F.col("priority") < 2 * samples / total)
     keys = sorted(bytes(row.key) for row in drawn.distinct().orderBy("priority", "key").limit(samples).collect())
-    return sorted({keys[len(keys) * shard // shards] for shard in range(1, shards) if keys})
+    return {keys[len(keys) * shard // shards] for shard in range(1, shards) if keys}
+
+
+def _runs_of_repeats(index: DataFrame, shard_bytes: float) -> DataFrame:
+    """``copies`` from ``first_copy`` on, and a ``run_key``, for the repeats of a row that outweigh a shard.
+
+    Each run but a row's last fills a shard, so there are at most twice ``MAX_SHARDS``.
+    """
+    rows, first = F.col("rows"), F.col("first_copy")
+    repeats = index.groupBy("key", "bytes").agg(F.count("*").alias("rows"))
+    step = F.ceil(shard_bytes / _weight())
+    starts = repeats.where(rows > step).withColumn("first_copy", F.explode(F.sequence(F.lit(0), rows - 1, step)))
+    run_key = F.concat("key", _sortable(first)).alias("run_key")
+    return starts.select("key", run_key, first, F.least(step, rows - first).alias("copies"))
+
+
+def _in_runs(noted: DataFrame, runs: DataFrame) -> DataFrame:
+    """Replaces the repeats of a page, and those of its note, by one row for each of its ``runs``."""
+    runs = F.broadcast(runs)
+    once = noted.join(runs, "key", "left_semi").drop("first_copy", "copies").distinct()
+    dealt = once.join(runs, "key").drop("key").withColumnRenamed("run_key", "key")
+    return noted.join(runs, "key", "left_anti").unionByName(dealt)
 
 
 def _revisit_notes(index: DataFrame, layout: Layout) -> DataFrame:
@@ -180,25 +217,30 @@ def _revisit_notes(index: DataFrame, layout: Layout) -> DataFrame:
 def _members(rows: Iterable[dict], layout: Layout) -> Iterator[bytes]:
     """The compressed record of each page among sorted pages and notes."""
     for _, equal in groupby(rows, itemgetter("key")):
-        original, copy = None, 0
+        original, written = None, 0
         for row in equal:
             if row["original"] is not None:
                 original = row["original"]
                 continue
-            is_revisit = original is not None and (original, 0) != (row["identity"], copy)
-            headers = {
-                "WARC-Type": "revisit" if is_revisit else "response",
-                "WARC-Record-ID": _record_id(row["identity"].hex(), copy),
-                "WARC-Date": layout.date,
-                "WARC-Target-URI": MISSING_URL if row["url"] is None else header_safe(row["url"]),
-                "WARC-Page-ID": row["page_id"],
-                "WARC-Profile": REVISIT_PROFILE if is_revisit else None,
-                "WARC-Refers-To": _record_id(original.hex(), 0) if is_revisit else None,
-                "WARC-Payload-Digest": digest(row["payload"]),
-                "Content-Type": "application/http;msgtype=response",
-            }
-            yield encode_record(headers, http_head(row["payload"]) + (b"" if is_revisit else row["payload"]))
-            copy += 1
+            for copy in range(written, written + row["copies"]):
+                yield _page_record(row, row["first_copy"] + copy, original, layout)
+            written += row["copies"]
+
+
+def _page_record(page: dict, copy: int, original: bytes | None, layout: Layout) -> bytes:
+    is_revisit = original is not None and (original, 0) != (page["identity"], copy)
+    headers = {
+        "WARC-Type": "revisit" if is_revisit else "response",
+        "WARC-Record-ID": _record_id(page["identity"].hex(), copy),
+        "WARC-Date": layout.date,
+        "WARC-Target-URI": MISSING_URL if page["url"] is None else header_safe(page["url"]),
+        "WARC-Page-ID": page["page_id"],
+        "WARC-Profile": REVISIT_PROFILE if is_revisit else None,
+        "WARC-Refers-To": _record_id(original.hex(), 0) if is_revisit else None,
+        "WARC-Payload-Digest": digest(page["payload"]),
+        "Content-Type": "application/http;msgtype=response",
+    }
+    return encode_record(headers, http_head(page["payload"]) + (b"" if is_revisit else page["payload"]))
 
 
 def _record_id(*names: object) -> str:

@@ -1,12 +1,13 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from climbout.llm.mixing import cyclic_weights, mix_sources, named_weights, plan_mix
 from tests.llm.corpora import ODD_TEXTS, assert_untouched, with_clashing_columns, words_of
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 DOCS = "doc_id long, source string, text string"
 CYCLE = cyclic_weights((3, 1, 2))
@@ -55,6 +56,18 @@ def test_odd_rows_and_a_crowd_of_copies(large):
     assert_on_target(large, odd + [(7, "copies", "w " * 90)] * 2_000 + [(7, "other", "w " * 90)] * 900)
 
 
+def test_one_row_repeated_meets_its_target_without_meeting_in_one_task(large):
+    docs = large.createDataFrame([(7, "a", "w w")] * 4_000, DOCS).repartition(4)
+    plan = plan_mix(docs, CYCLE, volume=1.25).select("copies", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.copies for row in plan) == {1: 3_000, 2: 1_000}
+    assert max(Counter(row.task for row in plan).values()) < 2_000
+
+
+def test_texts_are_not_shuffled_while_the_plan_is_small(spark):
+    mixed = mix_sources(spark.createDataFrame(random_rows(2, 200), DOCS), CYCLE, volume=1.5)
+    assert mixed.collect() and "Exchange hashpartitioning" not in plan_of(mixed)
+
+
 def test_rates_are_exponential_in_the_size(spark):
     rows = [(at, "a", "w " * (10, 20, 30)[at % 3]) for at in range(3_000)]
     plan = plan_mix(spark.createDataFrame(rows, DOCS), CYCLE, volume=0.5)

@@ -77,6 +77,16 @@ def test_a_crowd_around_the_threshold_loses_no_link_in_small_tiles(large):
     assert_like_brute_force(large, list(enumerate(map(" ".join, family[1:]))), tile_shingles=10_000)
 
 
+def test_splitting_crowds_loses_no_link(large):
+    chance = random.Random(8)
+    template, notes = made_up_words(chance, 124), [made_up_words(chance, 20) for _ in range(30)]
+    pages = [template + made_up_words(chance, chance.randrange(15, 60)) for _ in range(120)]
+    pages += [template + chance.choice(notes) + made_up_words(chance, chance.randrange(15, 30)) for _ in range(90)]
+    pages += [edited(chance, chance.choice(pages), chance.randrange(2, 7)) for _ in range(90)]
+    rows = [(20_000 + at, " ".join(words)) for at, words in enumerate(pages)]
+    assert_like_brute_force(large, rows + overlapping_corpus(8), tile_shingles=10_000, crowd_tiles=1)
+
+
 def test_pairs_exactly_at_the_threshold_link_and_those_just_below_do_not(spark):
     chance, texts = random.Random(5), []
     for _ in range(60):

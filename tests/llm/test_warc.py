@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.errors import PythonException
 
-from climbout.llm.warc import Layout, read_warc, resolve_revisits, write_warc
+from climbout.llm.warc import Layout, read_manifest, read_warc, resolve_revisits, write_warc
 from tests.llm.corpora import last_if_null, made_up_words, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -59,6 +59,19 @@ def test_odd_rows(large, tmp_path):
     assert {row.url is None for row in records if row.page_id is None} == {True}
 
 
+def test_a_row_repeated_many_times_is_spread_over_shards(large, tmp_path):
+    rows = made_up_pages()
+    body = max((html for *_, html in rows), key=len)
+    rows += [(-9, "https://example.com/5", body)] * 700 + [(900, None, body)] * 500 + [(None, None, None)] * 800
+    records = assert_round_trip(large, rows, tmp_path / "a")
+    assert len({row.record_id for row in records}) == len(rows)
+    shards = read_manifest(large, str(tmp_path / "a")).groupBy("shard").sum("records").collect()
+    assert max(count for _, count in shards) < 250
+
+    write_warc(large.createDataFrame(rows[::-1], PAGES).repartition(3), str(tmp_path / "b"), SMALL_FILES)
+    assert archives(tmp_path / "a") == archives(tmp_path / "b")
+
+
 def test_no_pages(spark, tmp_path):
     assert_round_trip(spark, [], tmp_path)
 
