@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climbout.functions.columns import row_per_label
+from climbout.operators.frames import union_all
 from climbout.schemas import Table
 
 
@@ -59,8 +62,30 @@ def violations(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def are_unique_and_filled(rows: DataFrame, keys: Sequence[Sequence[str]], required: Sequence[str] = ()) -> bool:
+    """Whether no key repeats, and no column of a key or of ``required`` is ever null.
+
+    Where a key ends in an integer, 64 neighbouring values share one word of bits, and only the words
+    are shuffled. A value repeats exactly if its word has fewer bits than rows.
+    """
+
+    def repeats(key: Sequence[str]) -> DataFrame:
+        *leading, last = key
+        if dict(rows.dtypes)[last] not in ("int", "bigint"):
+            return repeated_keys(rows, key)
+        values = F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, CAST({last} & 63 AS INT))")))
+        words = rows.groupBy(*leading, F.shiftright(last, 6))
+        return words.agg((F.count("*") > values).alias("_repeats")).where("_repeats")
+
+    filled = sorted({*required, *(name for key in keys for name in key)})
+    unfilled = rows.where(reduce(or_, map(F.isnull, filled), F.lit(False)))
+    return union_all(found.select() for found in [unfilled, *map(repeats, keys)]).count() == 0
+
+
 def require_constraints(rows: DataFrame, table: Table) -> None:
     """Raise ``ConstraintError`` if the rows break a rule of the table."""
+    if are_unique_and_filled(rows, table.keys, table.required):
+        return
     if broken := violations(rows, table).collect():
         details = "; ".join(f"{row.rule} ({row.offending_rows} rows)" for row in broken)
         raise ConstraintError(f"{table.name}: {details}")

@@ -11,7 +11,7 @@ from climbout.model import MONTHLY, Source
 from climbout.operators.constraints import conform, require_constraints
 from climbout.operators.frames import revise, union_all
 from climbout.operators.pivot import pivot_metrics, with_date_key
-from climbout.operators.skew import possible_matches
+from climbout.operators.skew import possible_matches, split_possible_matches
 from climbout.plans.star import facts
 from climbout.plans.star.rebuild import storage_part, with_fact_id, write_checked
 from climbout.schemas import FACT_AIRPORT_MONTHLY, FACTS, Table
@@ -76,7 +76,9 @@ def write_renamed_airports(
     table, stored = FACTS[source], warehouse.read(FACTS[source].name)
     airports = renamed.withColumnRenamed("geo", source.name_column)
     fresh = facts.fact_of(source, possible_matches(staging, renamed, ["geo"]), airports)
-    rows = union_all([stored.join(renamed, "airport_id", "left_anti"), _with_ids(fresh, stored, warehouse, table)])
+    touched, others = split_possible_matches(stored, renamed, ["airport_id"])
+    kept = touched.join(renamed, "airport_id", "left_anti")
+    rows = union_all([others, kept, _with_ids(fresh, touched, warehouse, table)])
     return {table.name: write_checked(warehouse, table.with_fact_id(), rows, storage_part(table))}
 
 

@@ -8,7 +8,9 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from climbout.functions.periods import year_of
 from climbout.model import AIRLINE, ANNUAL, MONTHLY, SOURCES, Source
+from climbout.operators.constraints import are_unique_and_filled, repeated_keys
 from climbout.operators.frames import union_all
 from climbout.operators.skew import possible_matches
 from climbout.plans.releases import airport_edits, incremental, notices
@@ -190,22 +192,39 @@ def star_changes(before: Warehouse, after: Warehouse) -> DataFrame:
 
     def compare(source: Source) -> DataFrame:
         table = FACTS[source]
-        (grain,) = table.keys
-        measures, final = F.struct(*source.metrics), after.read(table.name)
-        uses = final.groupBy("fact_id").agg(F.count("*").alias("uses"))
-        new_rows = final.join(uses, "fact_id", "left").select(*grain, "uses", measures.alias("new"), *source.metrics)
-        both = before.read(table.name).select(*grain, measures.alias("old")).join(new_rows, list(grain), "full")
+        airport = F.lit(None).cast("bigint") if source is AIRLINE else F.col("airport_id")
+        place = (airport.alias("airport_id"), facts.fact_period(source).alias("period"))
+        measures = F.struct(*source.metrics).alias("measures")
+        first = before.read(table.name).select(*place, measures)
+        final = _with_id_flag(after.read(table.name)).select(*place, measures, "has_own_id")
+
+        # An airport has one row per period in each star, so a single shuffle by airport serves both steps.
+        is_final = F.isnotnull("has_own_id")
+        periods = union_all([first, final]).repartition("airport_id").groupBy("airport_id", "period")
+        both = periods.agg(
+            F.max(F.when(~is_final, F.col("measures"))).alias("old"),
+            F.max(F.when(is_final, F.col("measures"))).alias("new"),
+            F.max("has_own_id").alias("has_own_id"),
+        )
 
         old, new = F.col("old"), F.col("new")
-        airport = F.lit(None).cast("bigint") if source is AIRLINE else F.col("airport_id")
-        by = (F.lit(table.name).alias("fact_name"), airport.alias("airport_id"), facts.fact_year(source).alias("year"))
-        return both.groupBy(*by).agg(
+        year = F.col("period") if source is ANNUAL else year_of("period")
+        by = (F.lit(table.name).alias("fact_name"), "airport_id", year.alias("year"))
+        return both.select("*", "new.*").groupBy(*by).agg(
             F.count_if(old.isNull()).alias("inserted_rows"),
             F.count_if(new.isNull()).alias("deleted_rows"),
             F.count_if(old != new).alias("updated_rows"),
             F.count(new).alias("row_count"),
-            F.count_if(F.col("uses") == 1).alias("unique_ids"),
+            F.count_if("has_own_id").alias("unique_ids"),
             F.sum(facts.fact_passengers(source)).alias("control_total"),
         )
 
     return union_all(map(compare, SOURCES))
+
+
+def _with_id_flag(fact: DataFrame) -> DataFrame:
+    """Adds ``has_own_id``: whether the row has a ``fact_id`` that no other row has."""
+    if are_unique_and_filled(fact, [["fact_id"]]):
+        return fact.withColumn("has_own_id", F.lit(True))
+    counted = fact.join(repeated_keys(fact, ["fact_id"]), "fact_id", "left")
+    return counted.withColumn("has_own_id", F.isnotnull("fact_id") & F.isnull("row_count"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from climbout.functions.periods import is_readable, month_text, period_key
 from climbout.model import CELL, MONTHLY
 from climbout.operators.frames import latest_per_key, revise, union_all
-from climbout.operators.skew import possible_matches, salted_join
+from climbout.operators.skew import possible_matches, salted_join, split_possible_matches
 from climbout.schemas import STAGING, STAGING_COLUMNS
 from climbout.sources.warehouse import TableFiles, Warehouse
 
@@ -51,7 +51,11 @@ def apply_notices(staging: DataFrame, winners: DataFrame) -> DataFrame:
 
 def with_releases(staging: DataFrame, warehouse: Warehouse, parts: Collection[int] | None = None) -> DataFrame:
     """Staging rows, of the given parts only, after all notices that the warehouse has taken."""
-    return apply_notices(staging, warehouse.read(LEDGER, parts)) if _has_ledger(warehouse) else staging
+    if not _has_ledger(warehouse):
+        return staging
+    winners = warehouse.read(LEDGER, parts)
+    touched, others = split_possible_matches(staging, winners, CELL)
+    return union_all([others, apply_notices(touched, winners)])
 
 
 def store_staging(warehouse: Warehouse, staging: DataFrame) -> None:

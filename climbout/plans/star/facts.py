@@ -3,6 +3,7 @@
 The airport list grows with the data, so it cannot be assumed to broadcast. Staging is therefore
 summed per place name first, and only those sums are matched to airports: the join sees one row per
 place and period, however many rows a hub has. Spark broadcasts the list when it measures it small.
+Loads of stored facts measure the names themselves, and if those fit, shuffle numbers in their place.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ from climbout.schemas import FACT_AIRLINE_MONTHLY, FACT_AIRPORT_ANNUAL, FACT_AIR
 PLACE_MONTH = ("geo", "date_key")
 TOTAL_PASSENGERS = {"total_pax": MONTHLY.metrics["total_pax"]}
 
+# How much memory a broadcast lookup of place names may take, and what an entry needs besides its name.
+LOOKUP_BYTES = 128 << 20
+ENTRY_BYTES = 64
+
 
 def place_names(airports: DataFrame, source: Source, *columns: str) -> DataFrame:
     """Each ``airport_id`` with the ``geo`` under which that source publishes it."""
@@ -117,10 +122,28 @@ def fact_airline_monthly(
     return conform(national, FACT_AIRLINE_MONTHLY)
 
 
+def with_numbered_places(staging: DataFrame, airports: DataFrame, source: Source) -> tuple[DataFrame, DataFrame]:
+    """The staging of listed places and the airports, both with a number in the place of each name.
+
+    Names are half of what a fact load shuffles. If they are too many to look up, both stay as they are.
+    """
+    names = place_names(airports, source)
+    (size,) = names.agg(F.zeroifnull(F.sum(F.octet_length("geo") + ENTRY_BYTES))).first()
+    if size > LOOKUP_BYTES:
+        return staging, airports
+    numbers = F.broadcast(names.groupBy("geo").agg(F.min("airport_id").alias("_place")))
+
+    def numbered(rows: DataFrame, name: str) -> DataFrame:
+        return rows.join(numbers, "geo").drop("geo").withColumnRenamed("_place", name)
+
+    return numbered(staging, "geo"), F.broadcast(numbered(names, source.name_column))
+
+
 def fact_of(source: Source, staging: DataFrame, airports: DataFrame | None) -> DataFrame:
     """A source's fact. The national one needs no airports."""
     if source is AIRLINE:
         return fact_airline_monthly(staging)
+    staging, airports = with_numbered_places(staging, airports, source)
     return (fact_airport_annual if source is ANNUAL else fact_airport_monthly)(staging, airports)
 
 

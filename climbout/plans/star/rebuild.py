@@ -61,7 +61,8 @@ def load_fact(warehouse: Warehouse, source: Source, staging: DataFrame, airports
     """Replace one fact, with the ids, checks and quarantine of a full rebuild."""
     recipes = {FACTS[source]: lambda: facts.fact_of(source, staging, airports)}
     if source is MONTHLY:
-        recipes[UNREADABLE_PERIODS] = lambda: facts.unreadable_period_rows(_period_census(staging), airports)
+        unreadable = staging.where(~is_readable(MONTHLY))
+        recipes[UNREADABLE_PERIODS] = lambda: facts.unreadable_period_rows(measured(unreadable), airports)
     written = run_together(warehouse.spark, lambda table: write_table(warehouse, table, recipes[table]()), recipes)
     warehouse.publish({table.name: files for table, files in zip(recipes, written)})
 
@@ -94,8 +95,8 @@ class StarRebuild:
         self._recipes = {
             DIM_AIRPORT: lambda: airports,
             DIM_DATE: lambda: dim_date(census()),
-            FACTS[ANNUAL]: lambda: facts.fact_airport_annual(staging[ANNUAL], airports),
-            FACTS[MONTHLY]: lambda: facts.fact_airport_monthly(staging[MONTHLY], airports),
+            FACTS[ANNUAL]: lambda: facts.fact_of(ANNUAL, staging[ANNUAL], airports),
+            FACTS[MONTHLY]: lambda: facts.fact_of(MONTHLY, staging[MONTHLY], airports),
             FACTS[AIRLINE]: lambda: facts.fact_airline_monthly(staging[AIRLINE]),
             UNREADABLE_PERIODS: lambda: facts.unreadable_period_rows(census(), airports),
         }

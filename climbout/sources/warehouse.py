@@ -19,12 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from climbout.functions.columns import sql_name
-from climbout.session import run_together
+from climbout.session import WRITE_DEFAULTS, run_together, set_defaults
 from climbout.sources.files import Folder
 from climbout.sources.scratch import new_scratch_folder
 
 CATALOG = "_catalog"
 PART = "part"
+COMPRESSION = "zstd"
+
+# What each of a task's open files may hold in memory.
+SMALL_BUFFERS = {"parquet.page.size": 128 << 10, "parquet.block.size": 8 << 20}
 
 # Counts the changes in how tables are cut into parts. Parts of another layout may hold any rows.
 LAYOUT = 2
@@ -109,12 +113,12 @@ class Warehouse:
         """
         folder = f"{name}/{uuid.uuid4().hex}"
         if part is None:
-            rows.write.parquet(self.folder.path(folder))
+            rows.write.parquet(self.folder.path(folder), compression=COMPRESSION)
             return TableFiles(_ddl(rows), {folder: None})
         parted = rows.withColumn(PART, part)
         if gather:
             parted = parted.hint("rebalance", PART)
-        parted.write.partitionBy(PART).parquet(self.folder.path(folder))
+        write_in_parts(parted, PART, self.folder.path(folder))
         children = self.folder.children(folder)
         folders = {f"{folder}/{child}": child.removeprefix(f"{PART}=") for child in children}
         return TableFiles(_ddl(rows), folders)
@@ -242,6 +246,12 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE {view}{sql_name(name)} AS {rows}")
 
 
+def write_in_parts(rows: DataFrame, column: str, path: str) -> None:
+    """Write one subfolder per value of ``column``. A task sorts only if it meets very many values."""
+    set_defaults(rows.sparkSession, WRITE_DEFAULTS)
+    rows.write.options(**SMALL_BUFFERS).partitionBy(column).parquet(path, compression=COMPRESSION)
+
+
 def parts_of(rows: DataFrame, part: Column) -> list[object]:
     """The values of ``part`` in ``rows``. Parts are years or months, so the list is short."""
     return [row[0] for row in rows.select(part).distinct().collect()]
