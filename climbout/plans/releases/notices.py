@@ -59,9 +59,13 @@ def with_releases(staging: DataFrame, warehouse: Warehouse, parts: Collection[in
 
 
 def store_staging(warehouse: Warehouse, staging: DataFrame) -> None:
-    """Store monthly staging as the table that notices are merged into."""
+    """Store monthly staging as the table that notices are merged into.
+
+    Each task files the rows it reads under their months, because a shuffle would be several times the table's size.
+    """
     unrevised = staging.withColumn("notice_id", F.lit(None).cast("bigint"))
-    warehouse.replace(TARGET, with_releases(unrevised, warehouse), period_part())
+    stored = warehouse.write(TARGET, with_releases(unrevised, warehouse), period_part(), gather=False)
+    warehouse.publish({TARGET: stored})
 
 
 def write_notices(warehouse: Warehouse, notices: DataFrame, parts: Collection[int]) -> dict[str, TableFiles]:

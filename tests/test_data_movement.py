@@ -89,3 +89,23 @@ def test_shared_and_missing_ids_do_not_count_as_unique(spark, tables, out_dir):
     before, after, name = Warehouse(spark, out_dir), Warehouse(spark, out_dir), FACTS[MONTHLY].name
     after.replace(name, before.read(name).withColumn("fact_id", F.expr("NULLIF(LEAST(fact_id, 3), 1)")))
     assert rows_of(star_changes(before, after)) == [(name, 1, 2024, 0, 0, 0, 4, 1, 4)]
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """Gives the frames that were written to a table, in order."""
+    writes, parquet = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        writes.append((path, writer._df))
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return lambda table: [frame for path, frame in writes if f"/{table}/" in path]
+
+
+def test_a_first_merge_stores_and_revises_staging_without_shuffling_it(large, tables, written):
+    merged = JOBS["merge_monthly_releases"](large, tables(stg_monthly=STAGING, monthly_releases=[REVISION]))
+    stored, revised = written(notices.TARGET)
+    assert rows_shuffled(stored) == 0 and rows_shuffled(revised) < 50
+    assert rows_of(merged, "raw_value") == [("1",)] * 1_999 + [("5",)]
