@@ -13,7 +13,7 @@ from climbout.operators.baseline import in_baseline_month
 from climbout.operators.frames import latest_per_key, union_all
 from climbout.operators.ordering import sequence_within
 from climbout.operators.pivot import pivot_metrics, with_date_key
-from climbout.operators.skew import join_back, mark_possible_matches
+from climbout.operators.skew import mark_possible_matches
 from climbout.plans.releases.notices import RELEASE_ORDER
 from climbout.plans.star.facts import PLACE_MONTH, TOTAL_PASSENGERS, place_names
 
@@ -51,12 +51,12 @@ def recovery_by_vintage(staging: DataFrame, notices: DataFrame, airports: DataFr
     """
     vintage = F.year("released_at") * 100 + F.month("released_at")
     notices = notices.withColumn("vintage_key", vintage)
-    changes = _place_changes(_totals_in_force(staging, notices))
-
     copies = place_names(airports, MONTHLY).groupBy("geo").agg(F.count("*").alias("copies"))
+    spans = _totals_in_force(_in_calendar(staging), _in_calendar(notices))
+
     figures = ("facts", "totals", "total_pax")
     system_changes = (
-        changes.join(copies, "geo")
+        _place_changes(spans.join(copies, "geo"))
         .groupBy("date_key", "since")
         .agg(*(F.sum(F.col(name) * F.col("copies")).alias(name) for name in figures))
     )
@@ -77,41 +77,50 @@ def recovery_by_vintage(staging: DataFrame, notices: DataFrame, airports: DataFr
     )
 
 
+def _in_calendar(rows: DataFrame) -> DataFrame:
+    """The rows from the first month on, with ``date_key`` in the place of the period's text."""
+    return with_date_key(rows, MONTHLY).where(F.col("date_key") >= FIRST_MONTH).drop("ref_date")
+
+
 def _totals_in_force(staging: DataFrame, notices: DataFrame) -> DataFrame:
-    """The passengers in all rows that staging ever holds, from vintage ``since`` to just before ``until``.
+    """Per place and month, the passengers in the rows that staging holds from vintage ``since`` to before ``until``.
 
     Cells that certainly have no notice are summed per place and month before they are shuffled.
     """
+    cell = [*PLACE_MONTH, "unit_id", "metric"]
+
     # One winner per cell and vintage is left, so a cell's window is short.
-    by_vintage = Window.partitionBy(*CELL).orderBy("since")
+    by_vintage = Window.partitionBy(*cell).orderBy("since")
     released = (
-        latest_per_key(notices, [*CELL, "vintage_key"], RELEASE_ORDER)
+        latest_per_key(notices, [*cell, "vintage_key"], RELEASE_ORDER)
         .withColumnRenamed("vintage_key", "since")
         .withColumn("until", F.lead("since").over(by_vintage))
         .where(~F.col("withdrawn"))
     )
 
-    def totals(rows: DataFrame, *grain: str) -> DataFrame:
-        return pivot_metrics(rows, ["ref_date", "geo", *grain], TOTAL_PASSENGERS, total=numbers.exact_sum)
+    def totals(rows: DataFrame, grain: list[str], *extra: Column) -> DataFrame:
+        return pivot_metrics(rows, [*PLACE_MONTH, *grain], TOTAL_PASSENGERS, *extra, total=numbers.exact_sum)
 
+    # A cell meets its first notice in the shuffle that sums it.
     figure = F.struct("unit_id", "metric")
-    marked = mark_possible_matches(staging, notices, CELL, "is_noticed")
-    cells = totals(marked.withColumn("figure", F.when(F.col("is_noticed"), figure)), "figure")
-    first_notice = notices.groupBy("ref_date", "geo", figure.alias("figure")).agg(F.min("vintage_key").alias("until"))
-    original = join_back(cells, first_notice, ["ref_date", "geo", "figure"], "left").drop("figure")
-    return union_all([original.withColumn("since", F.lit(BEFORE_ANY_RELEASE)), totals(released, "since", "until")])
+    marked = mark_possible_matches(staging, notices, cell, "is_noticed")
+    staged = marked.withColumns({"figure": F.when(F.col("is_noticed"), figure), "since": F.lit(BEFORE_ANY_RELEASE)})
+    both = union_all([staged, notices.select(*PLACE_MONTH, figure.alias("figure"), "vintage_key")])
+    cells = totals(both, ["figure"], F.min("since").alias("since"), F.min("vintage_key").alias("until"))
+    original = cells.where(F.isnotnull("since")).drop("figure")
+
+    rows = union_all([original, totals(released, ["since", "until"])])
+    return rows.groupBy(*PLACE_MONTH, "since", "until").agg(F.sum("total_pax").alias("total_pax"))
 
 
-def _place_changes(rows: DataFrame) -> DataFrame:
-    """How each vintage, ``since``, changes a place's month.
+def _place_changes(spans: DataFrame) -> DataFrame:
+    """How each vintage, ``since``, changes the month of a place that so many ``copies`` of airports share.
 
     ``facts`` and ``totals`` are 1 when the month gains a fact or a non-null total, and -1 when it
     loses one. ``total_pax`` is the change in the truncated total.
     """
-    keyed = with_date_key(rows, MONTHLY).where(F.col("date_key") >= FIRST_MONTH)
-    spans = keyed.groupBy(*PLACE_MONTH, "since", "until").agg(F.sum("total_pax").alias("total_pax"))
     events = spans.select(
-        *PLACE_MONTH, "total_pax", F.posexplode(F.array("since", "until")).alias("ends", "since")
+        *PLACE_MONTH, "copies", "total_pax", F.posexplode(F.array("since", "until")).alias("ends", "since")
     ).where(F.col("since").isNotNull())
 
     timeline = Window.partitionBy(*PLACE_MONTH).orderBy("since")
@@ -124,7 +133,7 @@ def _place_changes(rows: DataFrame) -> DataFrame:
         "totals": (in_force(F.col("total_pax").isNotNull().cast("int")) > 0).cast("int"),
         "total_pax": F.zeroifnull(numbers.truncated(in_force(F.col("total_pax")))),
     }
-    states = events.select(*PLACE_MONTH, "since", *named(state))
+    states = events.select(*PLACE_MONTH, "copies", "since", *named(state))
     return states.withColumns(
         {name: F.col(name) - F.lag(name, 1, 0).over(timeline) for name in state}
     )

@@ -109,3 +109,10 @@ def test_a_first_merge_stores_and_revises_staging_without_shuffling_it(large, ta
     stored, revised = written(notices.TARGET)
     assert rows_shuffled(stored) == 0 and rows_shuffled(revised) < 50
     assert rows_of(merged, "raw_value") == [("1",)] * 1_999 + [("5",)]
+
+
+def test_vintages_shuffle_each_place_and_month_three_times_at_most(large, tables):
+    data_dir = tables(stg_monthly=STAGING, monthly_releases=[REVISION], airport_list=[airport(1, "Place 7")])
+    vintages = JOBS["recovery_by_vintage"](large, data_dir)
+    assert rows_shuffled(vintages) < 3 * len(STAGING) + 50
+    assert rows_of(vintages) == [(202608, 202401, 5, None, None)]
