@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from climbout.functions.names import folded
 from climbout.functions.numbers import number
 from climbout.model import CELL, NATION, Source
+from climbout.operators.constraints import repeated_keys
 from climbout.operators.frames import union_all
 from climbout.operators.pivot import MONTHS_PER_CENTURY
-from climbout.operators.skew import KEY_ROWS, join_back, mark_possible_matches, possible_matches, salted_join
+from climbout.operators.skew import KEY_ROWS, join_back, mark_possible_matches, salted_join, split_possible_matches
 from climbout.plans.star.facts import listed_names
 from climbout.schemas import STAGING_COLUMNS
 from climbout.sources.scratch import measured
@@ -40,20 +41,33 @@ def repair_rows(rows: DataFrame, source: Source, airports: DataFrame) -> DataFra
 
 
 def write_clean_copy(warehouse: Warehouse, repaired: DataFrame) -> dict[str, TableFiles]:
-    """One row per source and repaired cell, and the published rows of conflicting cells; unpublished."""
+    """One row per source and repaired cell, and the published rows of conflicting cells; unpublished.
+
+    Only a hash of each cell is shuffled to find the repeats. A row that is alone in its cell is written as it comes.
+    """
+    hashed = repaired.withColumn("cell_hash", F.xxhash64(*CLEAN_CELL))
+    repeats = measured(repeated_keys(hashed, ["cell_hash"]).select("cell_hash"))
+    suspects, alone = split_possible_matches(hashed, repeats, ["cell_hash"])
+
     is_respelt = F.struct(*CELL) != F.struct(*(f"published.{name}" for name in CELL))
     is_conflict = F.coalesce(F.min("value_num") < F.max("value_num"), F.lit(False))
-    cells = repaired.groupBy(*CLEAN_CELL).agg(
+    merged = suspects.groupBy(*CLEAN_CELL).agg(
         F.when(~is_conflict, F.min("value_num")).alias("value_num"),
         is_conflict.alias("is_conflict"),
         F.count("*").alias("source_rows"),
         F.count_if(is_respelt).alias("respelt_rows"),
     )
-    clean = warehouse.write(CLEAN_TABLE, cells)
+    single = alone.select(
+        *CLEAN_CELL,
+        "value_num",
+        F.lit(False).alias("is_conflict"),
+        F.lit(1).cast("bigint").alias("source_rows"),
+        is_respelt.cast("bigint").alias("respelt_rows"),
+    )
+    clean = warehouse.write(CLEAN_TABLE, union_all([single, merged]))
 
     conflicting = warehouse.load(clean).where("is_conflict")
     conflicts = measured(conflicting.select(*CLEAN_CELL, F.col("source_rows").alias(KEY_ROWS)))
-    suspects = possible_matches(repaired, conflicts, CLEAN_CELL)
     held_back = salted_join(suspects, conflicts, CLEAN_CELL, "left_semi", census=conflicts)
     return {CLEAN_TABLE: clean, QUARANTINE: warehouse.write(QUARANTINE, held_back.select("source_name", "published.*"))}
 

@@ -116,3 +116,10 @@ def test_vintages_shuffle_each_place_and_month_three_times_at_most(large, tables
     vintages = JOBS["recovery_by_vintage"](large, data_dir)
     assert rows_shuffled(vintages) < 3 * len(STAGING) + 50
     assert rows_of(vintages) == [(202608, 202401, 5, None, None)]
+
+
+def test_a_repair_shuffles_only_the_rows_of_repeated_cells(large, tables, written):
+    clean = JOBS["repair_staging"](large, tables(stg_monthly=[*STAGING, monthly_total("2024-01", "Place 7", "2")]))
+    (cells,) = written("clean_staging")
+    assert rows_shuffled(cells) < 50
+    assert rows_of(clean, "is_conflict", "source_rows", "respelt_rows") == [(False, 1, 0)] * 1_999 + [(True, 2, 1)]
