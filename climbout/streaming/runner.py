@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from climbout.schemas import Table
 from climbout.session import STREAM_DEFAULTS, set_defaults
-from climbout.sources.warehouse import TableFiles, Warehouse
+from climbout.sources.warehouse import TableFiles, Warehouse, write_in_parts
 
 FILES_PER_BATCH = 10_000
 BACKFILL_WAVES = 3
@@ -90,7 +90,7 @@ class Stream:
         if not folder.exists(waiting):
             landing = self._folder(f"landing-{uuid.uuid4().hex}")
             in_waves = rows.withColumn("wave", F.pmod(F.xxhash64(arrival), waves))
-            in_waves.write.partitionBy("wave").parquet(folder.path(landing))
+            write_in_parts(in_waves, "wave", folder.path(landing))
             if not folder.children(landing):
                 # An empty file still makes a batch, which creates the stream's tables.
                 rows.write.parquet(folder.path(f"{landing}/wave=0"))

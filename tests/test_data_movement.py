@@ -15,7 +15,7 @@ from climbout.schemas import FACTS, MONTHLY_RELEASES
 from climbout.sources.tables import Tables
 from climbout.sources.warehouse import Warehouse
 from tests.support import airport, assert_as_defined, monthly_total, notice, plan_of, rows_of
-from tests.test_plans import JOBS
+from tests.test_plans import JOBS, plans_run_by
 
 STAGING = [monthly_total("Jan-24", f"Place {number}", "1") for number in range(2_000)]
 REVISION = notice(1, "2026-08-01", monthly_total("Jan-24", "Place 7", "5"))
@@ -123,3 +123,10 @@ def test_a_repair_shuffles_only_the_rows_of_repeated_cells(large, tables, writte
     (cells,) = written("clean_staging")
     assert rows_shuffled(cells) < 50
     assert rows_of(clean, "is_conflict", "source_rows", "respelt_rows") == [(False, 1, 0)] * 1_999 + [(True, 2, 1)]
+
+
+def test_a_backfill_deals_rows_into_waves_without_sorting_them(spark, tables):
+    session, data_dir = spark.newSession(), tables(stg_monthly=STAGING[:3])
+    plans = plans_run_by(session, lambda: JOBS["stream_monthly_recovery"](session, data_dir))
+    (dealing,) = [plan for plan in plans if "/landing-" in plan]
+    assert "Sort" not in dealing
