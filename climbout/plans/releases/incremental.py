@@ -36,13 +36,15 @@ def fresh_sums(merged_rows: DataFrame, notices: DataFrame) -> DataFrame:
 
 
 def fact_changes(stored: DataFrame, sums: DataFrame, airports: DataFrame) -> DataFrame:
-    """The monthly facts that ``fresh_sums`` insert, update or delete."""
+    """The monthly facts that ``fresh_sums`` insert, update or delete. Other stored facts are not shuffled."""
     old, new = F.col("old"), F.col("new")
     kind = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
+    resolved = facts.resolve_airports(sums, airports, MONTHLY).drop("geo")
+    listed = measured(facts.whole_measures(resolved, MONTHLY.metrics))
+    named = possible_matches(stored, listed, GRAIN)
     return (
-        facts.whole_measures(facts.resolve_airports(sums, airports, MONTHLY), MONTHLY.metrics)
-        .withColumn("new", F.when(F.col("rows_left") > 0, F.struct(*MONTHLY.metrics)))
-        .join(stored.select(*GRAIN, F.struct(*MONTHLY.metrics).alias("old")), GRAIN, "left")
+        listed.withColumn("new", F.when(F.col("rows_left") > 0, F.struct(*MONTHLY.metrics)))
+        .join(named.select(*GRAIN, F.struct(*MONTHLY.metrics).alias("old")), GRAIN, "left")
         .where(~old.eqNullSafe(new))
         .select(*GRAIN, kind.alias("change_kind"), old["total_pax"].alias("old_total_pax"), "new.*")
     )

@@ -1,5 +1,7 @@
 """Large tables are not shuffled or sorted for the sake of a few rows. All rows here are made up for the tests."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from climbout.model import ANNUAL, MONTHLY
 from climbout.operators import skew
 from climbout.operators.constraints import are_unique_and_filled
 from climbout.operators.frames import revise
-from climbout.plans.releases import notices
+from climbout.plans.releases import incremental, notices
 from climbout.plans.releases.maintenance import star_changes
 from climbout.plans.star import facts
 from climbout.schemas import FACTS, MONTHLY_RELEASES
@@ -130,3 +132,16 @@ def test_a_backfill_deals_rows_into_waves_without_sorting_them(spark, tables):
     plans = plans_run_by(session, lambda: JOBS["stream_monthly_recovery"](session, data_dir))
     (dealing,) = [plan for plan in plans if "/landing-" in plan]
     assert "Sort" not in dealing
+
+
+def test_a_batch_is_compared_only_with_the_facts_that_it_names(large, tables):
+    airports = Tables(large, tables(airport_list=[airport(7, "Avon")])).airports
+    stored = large.range(2_000).selectExpr("id AS airport_id", "202401 AS date_key")
+    sums = large.range(1).selectExpr("'Avon' AS geo", "202401 AS date_key", "id + 1 AS rows_left")
+    changes = incremental.fact_changes(
+        stored.withColumns(dict.fromkeys(MONTHLY.metrics, F.col("airport_id"))),
+        sums.withColumns(dict.fromkeys(MONTHLY.metrics, F.lit(Decimal("9.5")))),
+        airports,
+    )
+    assert rows_shuffled(changes) < 50
+    assert rows_of(changes) == [(7, 202401, "updated", 7, *[9] * 6)]
