maintain_star: stop rescanning for rows already found

Symptom: one run scanned monthly staging 14 times.
Evidence: every quarantine refresh searched all of staging again for unreadable periods, edits merged releases into all of staging before picking their places, and each constraint check had an extra scan for nulls.
Fix: unreadable rows are found once per run, edits pick their places first and split them against the notices in the same pass, and nulls are checked in the scan for each key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3603 -> 3340 s, shuffle 6.06 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 13.47 -> 9.46 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 14266 -> 12357 s, shuffle 36.59 -> 32.90 GB, spill 0.00 -> 0.00 GB, read 81.87 -> 57.07 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 3699 -> 2852 s, shuffle 6.07 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 13.40 -> 9.41 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -66,20 +66,24 @@ def are_unique_and_filled(rows: DataFrame, keys: Sequence[Sequence[str]], requir
     """Whether no key repeats, and no column of a key or of ``required`` is ever null.
 
     Where a key ends in an integer, 64 neighbouring values share one word of bits, and only the words
-    are shuffled. A value repeats exactly if its word has fewer bits than rows.
+    are shuffled. A row with a null sets no bit, so nulls need no scan of their own: a rule is broken
+    exactly if a word has fewer bits than rows.
     """
+    unkeyed = [name for name in required if not any(name in key for key in keys)]
 
-    def repeats(key: Sequence[str]) -> DataFrame:
+    def unfilled(*key: str) -> Column:
+        return reduce(or_, map(F.isnull, [*key, *unkeyed]), F.lit(False))
+
+    def offenders(key: Sequence[str]) -> DataFrame:
         *leading, last = key
         if dict(rows.dtypes)[last] not in ("int", "bigint"):
-            return repeated_keys(rows, key)
-        values = F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, CAST({last} & 63 AS INT))")))
+            return union_all(found.select() for found in (rows.where(unfilled(*key)), repeated_keys(rows, key)))
+        bit = F.when(unfilled(*key), 0).otherwise(F.expr(f"shiftleft(1L, CAST({last} & 63 AS INT))"))
         words = rows.groupBy(*leading, F.shiftright(last, 6))
-        return words.agg((F.count("*") > values).alias("_repeats")).where("_repeats")
+        return words.agg((F.count("*") > F.bit_count(F.bit_or(bit))).alias("_broken")).where("_broken")
 
-    filled = sorted({*required, *(name for key in keys for name in key)})
-    unfilled = rows.where(reduce(or_, map(F.isnull, filled), F.lit(False)))
-    return union_all(found.select() for found in [unfilled, *map(repeats, keys)]).count() == 0
+    checks = [offenders(key) for key in keys] or [rows.where(unfilled())]
+    return union_all(found.select() for found in checks).count() == 0
 
 
 def require_constraints(rows: DataFrame, table: Table) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climbout.sources.scratch import materialize, measured
+from climbout.sources.warehouse import Warehouse
 
 MAX_SALTED_KEYS = 10_000
 SAMPLED_ROWS_PER_SHARD = 100
@@ -104,14 +105,22 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     return mark_possible_matches(rows, wanted, keys, "_possible").where("_possible").drop("_possible")
 
 
-def split_possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_possible_matches(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], write_others: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The ``possible_matches``, and all other rows.
 
     The matches are written out. Otherwise Spark would move a later semi or anti join below the filter,
-    and shuffle every row for it.
+    and shuffle every row for it. With ``write_others`` the same pass writes the other rows too, so that
+    rows picked from a large table are not picked twice.
     """
     marked = mark_possible_matches(rows, wanted, keys, "_possible")
-    return measured(marked.where("_possible").drop("_possible")), marked.where("NOT _possible").drop("_possible")
+    if not write_others:
+        return measured(marked.where("_possible").drop("_possible")), marked.where("NOT _possible").drop("_possible")
+    scratch = Warehouse(rows.sparkSession)
+    files = scratch.write("split", marked, F.col("_possible"), gather=False)
+    matches, others = (scratch.load(files.holding([side])).drop("_possible") for side in ("true", "false"))
+    return matches, others
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,11 +66,16 @@ def write_changed_months(warehouse: Warehouse, changes: DataFrame) -> TableFiles
 
 
 def write_renamed_airports(
-    warehouse: Warehouse, source: Source, staging: DataFrame, before: DataFrame, after: DataFrame
+    warehouse: Warehouse,
+    source: Source,
+    staging_at: Callable[[DataFrame], DataFrame],
+    before: DataFrame,
+    after: DataFrame,
 ) -> dict[str, TableFiles]:
     """An airport fact after the dimension changed; nothing if no name of that source did.
 
     An airport that was added, removed or respelt loses its facts and gets those of its new name.
+    ``staging_at`` takes places and gives their staging rows, and perhaps a few others.
     """
     old = facts.place_names(before, source).withColumnRenamed("geo", "old_geo")
     names = facts.place_names(after, source).join(old, "airport_id", "full")
@@ -77,7 +84,7 @@ def write_renamed_airports(
         return {}
     table, stored = FACTS[source], warehouse.read(FACTS[source].name)
     airports = renamed.withColumnRenamed("geo", source.name_column)
-    fresh = facts.fact_of(source, possible_matches(staging, renamed, ["geo"]), airports)
+    fresh = facts.fact_of(source, staging_at(renamed), airports)
     touched, others = split_possible_matches(stored, renamed, ["airport_id"])
     kept = touched.join(renamed, "airport_id", "left_anti")
     rows = union_all([others, kept, _with_ids(fresh, touched, warehouse, table)])

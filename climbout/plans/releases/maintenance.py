@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import copy
 import logging
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climbout.functions.periods import year_of
+from climbout.functions.periods import is_readable, year_of
 from climbout.model import AIRLINE, ANNUAL, MONTHLY, SOURCES, Source
 from climbout.operators.constraints import are_unique_and_filled, repeated_keys
 from climbout.operators.frames import union_all
@@ -16,7 +17,7 @@ from climbout.operators.skew import possible_matches
 from climbout.plans.releases import airport_edits, incremental, notices
 from climbout.plans.star import facts
 from climbout.plans.star.calendar import calendar_through, dim_date
-from climbout.plans.star.rebuild import StarRebuild, load_fact, write_table
+from climbout.plans.star.rebuild import StarRebuild, census_on_demand, load_fact, write_table
 from climbout.schemas import (
     AIRPORT_LIST,
     DIM_AIRPORT,
@@ -40,12 +41,14 @@ class KeptStar:
     """The star in ``warehouse``. Tables that the warehouse does not keep itself come from ``inputs``.
 
     Every change publishes its ledger together with all tables that it affects. So readers always see a
-    whole star, and a job that stops changes nothing.
+    whole star, and a job that stops changes nothing. An instance serves one run, during which the inputs
+    must not change.
     """
 
     def __init__(self, inputs: Tables, warehouse: Warehouse) -> None:
         self.inputs = inputs
         self.warehouse = warehouse
+        self._input_census = census_on_demand(lambda: inputs.staging(MONTHLY))
 
     @property
     def airports(self) -> DataFrame:
@@ -62,11 +65,17 @@ class KeptStar:
     def has_changes(self) -> bool:
         return airport_edits.LEDGER in self.warehouse or notices.LEDGER in self.warehouse
 
-    def staging(self, source: Source, parts: Collection[int] | None = None, near: DataFrame | None = None) -> DataFrame:
+    def staging(
+        self,
+        source: Source,
+        parts: Collection[int] | None = None,
+        near: DataFrame | None = None,
+        places: DataFrame | None = None,
+    ) -> DataFrame:
         """Staging after all releases so far.
 
-        Monthly rows may be left out if they lie outside ``parts``, or at places and months that no row
-        of ``near`` names. They are left out before any shuffle.
+        Rows may be left out if their ``geo`` is not among the ``places``; monthly rows also if they lie outside
+        ``parts``, or at places and months that no row of ``near`` names. They are left out before any shuffle.
         """
         name = STAGING[source].name
         rows = self.warehouse.read(name, parts) if name in self.warehouse else self.inputs.staging(source)
@@ -74,8 +83,10 @@ class KeptStar:
             rows = rows.where(notices.in_parts(parts))
         if near is not None:
             rows = possible_matches(rows, near, incremental.FILED_FOR)
+        if places is not None:
+            rows = possible_matches(rows, places, ["geo"])
         if source is MONTHLY and name not in self.warehouse and notices.LEDGER in self.warehouse:
-            rows = notices.with_releases(rows if parts is None else measured(rows), self.warehouse, parts)
+            rows = notices.with_releases(rows, self.warehouse, parts, places)
         return rows.select(*STAGING_COLUMNS)
 
     def rebuild(self, run_id: str | None = None, keep_changes: bool = False) -> None:
@@ -85,7 +96,8 @@ class KeptStar:
         elif airport_edits.LEDGER in self.warehouse:
             self.rebuild_with_edits(self.warehouse.read(airport_edits.LEDGER), run_id)
         else:
-            StarRebuild(self.warehouse, self._all_staging(), self._listed_airports(), run_id).run()
+            census = self._input_census if self._monthly_is_input() else None
+            StarRebuild(self.warehouse, self._all_staging(), self._listed_airports(), run_id, census).run()
 
     def rebuild_from(self, staging: Mapping[Source, DataFrame], run_id: str | None = None) -> None:
         """Build the star from this staging and the airport list, and forget the changes that this undoes."""
@@ -114,7 +126,7 @@ class KeptStar:
             self.reload_fact(MONTHLY)
 
     def reload_fact(self, source: Source) -> None:
-        load_fact(self.warehouse, source, self.staging(source), self.airports)
+        load_fact(self.warehouse, source, self.staging(source), self.airports, self._unreadable_rows)
 
     def edited_dimension(self, edits: DataFrame) -> dict[str, TableFiles]:
         """The dimension and its history after a batch of edits, unpublished."""
@@ -126,8 +138,9 @@ class KeptStar:
         after = self._after(written)
 
         def restate(source: Source) -> dict[str, TableFiles]:
-            staging = self.staging(source)
-            return incremental.write_renamed_airports(self.warehouse, source, staging, self._loaded(), after.airports)
+            return incremental.write_renamed_airports(
+                self.warehouse, source, lambda names: self.staging(source, places=names), self._loaded(), after.airports
+            )
 
         annual, monthly = run_together(self.warehouse.spark, restate, (ANNUAL, MONTHLY))
         quarantine = after._quarantine() if monthly else {}
@@ -160,7 +173,12 @@ class KeptStar:
         return warehouse.load(changes)
 
     def _after(self, written: Mapping[str, TableFiles]) -> KeptStar:
-        return KeptStar(self.inputs, self.warehouse.draft(written))
+        after = copy.copy(self)
+        after.warehouse = self.warehouse.draft(written)
+        return after
+
+    def _monthly_is_input(self) -> bool:
+        return notices.TARGET not in self.warehouse and notices.LEDGER not in self.warehouse
 
     def _all_staging(self) -> dict[Source, DataFrame]:
         return {source: self.staging(source) for source in SOURCES}
@@ -182,8 +200,16 @@ class KeptStar:
             return dim_date(self.staging(MONTHLY))
         return calendar_through(union_all([stored, sums.where("rows_left > 0")]))
 
+    def _unreadable_rows(self) -> DataFrame:
+        """Monthly rows with an unreadable period, after all releases so far. The input is searched only once."""
+        parts = [notices.UNREADABLE_PART]
+        if notices.TARGET in self.warehouse:
+            return measured(self.staging(MONTHLY, parts))
+        rows = notices.with_releases(self._input_census().where(~is_readable(MONTHLY)), self.warehouse, parts)
+        return rows.select(*STAGING_COLUMNS)
+
     def _quarantine(self) -> dict[str, TableFiles]:
-        rows = facts.unreadable_period_rows(self.staging(MONTHLY, [notices.UNREADABLE_PART]), self.airports)
+        rows = facts.unreadable_period_rows(self._unreadable_rows(), self.airports)
         return {UNREADABLE_PERIODS.name: write_table(self.warehouse, UNREADABLE_PERIODS, rows)}
 
 

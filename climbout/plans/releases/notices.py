@@ -18,6 +18,7 @@ from climbout.model import CELL, MONTHLY
 from climbout.operators.frames import latest_per_key, revise, union_all
 from climbout.operators.skew import possible_matches, salted_join, split_possible_matches
 from climbout.schemas import STAGING, STAGING_COLUMNS
+from climbout.sources.scratch import measured
 from climbout.sources.warehouse import TableFiles, Warehouse
 
 RELEASE_ORDER = ("released_at", "notice_id")
@@ -49,12 +50,20 @@ def apply_notices(staging: DataFrame, winners: DataFrame) -> DataFrame:
     return union_all([untouched, supplied])
 
 
-def with_releases(staging: DataFrame, warehouse: Warehouse, parts: Collection[int] | None = None) -> DataFrame:
-    """Staging rows, of the given parts only, after all notices that the warehouse has taken."""
+def with_releases(
+    staging: DataFrame, warehouse: Warehouse, parts: Collection[int] | None = None, places: DataFrame | None = None
+) -> DataFrame:
+    """Staging rows, of the given parts and places only, after all notices that the warehouse has taken.
+
+    Such a selection is made once and written out. The whole of staging is read twice rather than copied.
+    """
     if not _has_ledger(warehouse):
         return staging
     winners = warehouse.read(LEDGER, parts)
-    touched, others = split_possible_matches(staging, winners, CELL)
+    if places is not None:
+        winners = measured(possible_matches(winners, places, ["geo"]))
+    is_selection = parts is not None or places is not None
+    touched, others = split_possible_matches(staging, winners, CELL, write_others=is_selection)
     return union_all([others, apply_notices(touched, winners)])
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict
 from functools import cache
 
@@ -57,16 +57,30 @@ def write_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> TableFil
     return write_checked(warehouse, table, rows, storage_part(table))
 
 
-def load_fact(warehouse: Warehouse, source: Source, staging: DataFrame, airports: DataFrame | None) -> None:
-    """Replace one fact, with the ids, checks and quarantine of a full rebuild."""
+def load_fact(
+    warehouse: Warehouse,
+    source: Source,
+    staging: DataFrame,
+    airports: DataFrame | None,
+    unreadable: Callable[[], DataFrame] | None = None,
+) -> None:
+    """Replace one fact, with the ids, checks and quarantine of a full rebuild.
+
+    A caller that can give the monthly rows with an ``unreadable`` period saves the scan for them.
+    """
     recipes = {FACTS[source]: lambda: facts.fact_of(source, staging, airports)}
     if source is MONTHLY:
-        unreadable = staging.where(~is_readable(MONTHLY))
-        recipes[UNREADABLE_PERIODS] = lambda: facts.unreadable_period_rows(measured(unreadable), airports)
+        unreadable = unreadable or (lambda: measured(staging.where(~is_readable(MONTHLY))))
+        recipes[UNREADABLE_PERIODS] = lambda: facts.unreadable_period_rows(unreadable(), airports)
     written = run_together(warehouse.spark, lambda table: write_table(warehouse, table, recipes[table]()), recipes)
     warehouse.publish({table.name: files for table, files in zip(recipes, written)})
 
 
+def census_on_demand(stg_monthly: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """Gives the census of staging's periods to any number of steps, from one scan when it is first needed."""
+    return cache(lambda: _period_census(stg_monthly()))
+
+
 def _period_census(stg_monthly: DataFrame) -> DataFrame:
     """All that the calendar and the quarantine need: each readable period once, and all other rows."""
     row = F.struct(F.monotonically_increasing_id(), *stg_monthly.drop("ref_date").columns)
@@ -80,6 +94,7 @@ class StarRebuild:
     Each table is written, checked and then recorded as complete under ``run_id``. Readers keep the
     previous star until all are complete and get published together. A rebuild started again with
     the same ``run_id``, on the same input, keeps the recorded tables and builds only the others.
+    A caller that needs the ``census`` of the same monthly staging again can share its own.
     """
 
     def __init__(
@@ -88,10 +103,11 @@ class StarRebuild:
         staging: Mapping[Source, DataFrame],
         airports: DataFrame,
         run_id: str | None = None,
+        census: Callable[[], DataFrame] | None = None,
     ) -> None:
         self.warehouse = warehouse
         self.run_id = run_id or uuid.uuid4().hex
-        census = cache(lambda: _period_census(staging[MONTHLY]))
+        census = census or census_on_demand(lambda: staging[MONTHLY])
         self._recipes = {
             DIM_AIRPORT: lambda: airports,
             DIM_DATE: lambda: dim_date(census()),
