repair_staging: stop scanning staging for each side of a split

Symptom: one run scanned each staging table 7 times.
Evidence: rows were split by misspelt place and again by repeated cell, and both sides of each split went back to the input, so three stages each read 26.9M rows of a 13.5M-row input.
Fix: rows with a possibly misspelt place are set aside once, and the pass that writes the clean copy also sets aside possible repeats. Merging and the quarantine read only those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2560 -> 1896 s, shuffle 1.73 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 3.70 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 610 -> 610 MB; at 6 GB of input CPU 11332 -> 9768 s, shuffle 11.81 -> 11.60 GB, spill 0.00 -> 0.00 GB, read 35.36 -> 22.26 GB, longest task 33 -> 37 s, peak JVM execution memory of a task 633 -> 633 MB; with hot keys, at 1 GB of input CPU 2204 -> 2111 s, shuffle 1.69 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 3.77 GB, longest task 31 -> 46 s, peak JVM execution memory of a task 610 -> 610 MB.

@@ -25,6 +25,10 @@ CLEAN_TABLE = "clean_staging"
 QUARANTINE = "quarantine_conflicting_cells"
 CLEAN_CELL = ("source_name", *CELL)
 
+# The folders of rows that are alone in their cell, and of those that may not be.
+ALONE = "alone"
+SUSPECT = "suspect"
+
 # The ways to write a month that are understood; the first is the published one.
 MONTH_FORMATS = ("MMM-yy", "yy-MMM", "MMM-yyyy", "yyyy-MM")
 GROUPED_DIGITS = r"\A *-?[0-9]{1,3}(?:,[0-9]{3})++(?:\.[0-9]+)? *\z"
@@ -43,37 +47,43 @@ def repair_rows(rows: DataFrame, source: Source, airports: DataFrame) -> DataFra
 def write_clean_copy(warehouse: Warehouse, repaired: DataFrame) -> dict[str, TableFiles]:
     """One row per source and repaired cell, and the published rows of conflicting cells; unpublished.
 
-    Only a hash of each cell is shuffled to find the repeats. A row that is alone in its cell is written as it comes.
+    Only a hash of each cell is shuffled to find the repeats. A row that is alone in its cell is written as it comes,
+    and the same pass sets the others aside to be merged.
     """
     hashed = repaired.withColumn("cell_hash", F.xxhash64(*CLEAN_CELL))
     repeats = measured(repeated_keys(hashed, ["cell_hash"]).select("cell_hash"))
-    suspects, alone = split_possible_matches(hashed, repeats, ["cell_hash"])
+    marked = mark_possible_matches(hashed, repeats, ["cell_hash"], "is_suspect")
 
     is_respelt = F.struct(*CELL) != F.struct(*(f"published.{name}" for name in CELL))
-    is_conflict = F.coalesce(F.min("value_num") < F.max("value_num"), F.lit(False))
-    merged = suspects.groupBy(*CLEAN_CELL).agg(
-        F.when(~is_conflict, F.min("value_num")).alias("value_num"),
-        is_conflict.alias("is_conflict"),
-        F.count("*").alias("source_rows"),
-        F.count_if(is_respelt).alias("respelt_rows"),
-    )
-    single = alone.select(
+    rows = marked.select(
         *CLEAN_CELL,
         "value_num",
         F.lit(False).alias("is_conflict"),
         F.lit(1).cast("bigint").alias("source_rows"),
         is_respelt.cast("bigint").alias("respelt_rows"),
+        F.when(F.col("is_suspect"), F.col("published")).alias("published"),
+    )
+    routed = warehouse.write(CLEAN_TABLE, rows, F.when(F.isnull("published"), ALONE).otherwise(SUSPECT), gather=False)
+    suspects = warehouse.load(routed.holding([SUSPECT]))
+
+    is_conflict = F.coalesce(F.min("value_num") < F.max("value_num"), F.lit(False))
+    cells = suspects.groupBy(*CLEAN_CELL).agg(
+        F.when(~is_conflict, F.min("value_num")).alias("value_num"),
+        is_conflict.alias("is_conflict"),
+        F.count("*").alias("source_rows"),
+        F.sum("respelt_rows").alias("respelt_rows"),
     )
-    clean = warehouse.write(CLEAN_TABLE, union_all([single, merged]))
+    merged = warehouse.write("merged_cells", cells)
+    clean = TableFiles(merged.schema, {**routed.holding([ALONE]).folders, **merged.folders}).unsplit()
 
-    conflicting = warehouse.load(clean).where("is_conflict")
+    conflicting = warehouse.load(merged).where("is_conflict")
     conflicts = measured(conflicting.select(*CLEAN_CELL, F.col("source_rows").alias(KEY_ROWS)))
     held_back = salted_join(suspects, conflicts, CLEAN_CELL, "left_semi", census=conflicts)
     return {CLEAN_TABLE: clean, QUARANTINE: warehouse.write(QUARANTINE, held_back.select("source_name", "published.*"))}
 
 
 def _with_repaired_places(rows: DataFrame, source: Source, airports: DataFrame) -> DataFrame:
-    """Each distinct name is folded once, and only rows that may be misspelt are joined to the outcome."""
+    """Each distinct name is folded once, and only rows that may be misspelt are set aside and joined to the outcome."""
     if source.name_column is None:
         accepted = rows.sparkSession.range(1).select(F.lit(NATION).alias("geo"))
     else:
@@ -86,9 +96,9 @@ def _with_repaired_places(rows: DataFrame, source: Source, airports: DataFrame)
     used = rows.groupBy("geo").agg(F.count("*").alias(KEY_ROWS)).withColumn("form", folded("geo"))
     misspelt = measured(join_back(used, meanings, ["form"]).where("geo != place").select("geo", "place", KEY_ROWS))
 
-    marked = mark_possible_matches(rows, misspelt, ["geo"], "is_suspect")
-    looked_up = salted_join(marked.where("is_suspect"), misspelt.drop(KEY_ROWS), ["geo"], "left", census=misspelt)
-    return union_all([marked.where("NOT is_suspect"), looked_up]).withColumn("geo", F.coalesce("place", "geo"))
+    suspects, others = split_possible_matches(rows, misspelt, ["geo"])
+    looked_up = salted_join(suspects, misspelt.drop(KEY_ROWS), ["geo"], "left", census=misspelt)
+    return union_all([others, looked_up]).withColumn("geo", F.coalesce("place", "geo"))
 
 
 def _with_repaired_months(rows: DataFrame, source: Source) -> DataFrame:

@@ -7,9 +7,10 @@ import pytest
 
 from climbout.operators.constraints import are_unique_and_filled
 from climbout.operators.skew import split_possible_matches
-from climbout.schemas import UNREADABLE_PERIODS
+from climbout.plans.staging import repair
+from climbout.schemas import STAGING, UNREADABLE_PERIODS
 from climbout.sources.warehouse import Warehouse
-from tests.support import airport, assert_as_defined, in_order, monthly_total, notice, rows_of
+from tests.support import airport, annual_total, assert_as_defined, figure, in_order, monthly_total, notice, rows_of
 from tests.test_plans import JOBS, plans_run_by
 
 
@@ -96,3 +97,33 @@ def test_maintenance_searches_staging_for_unreadable_periods_once(large, tables,
     assert rows_of(Warehouse(large, out_dir).read(UNREADABLE_PERIODS.name)) == in_order([*held_back, revision])
     # Two for the first build, one for each of the four batches, and two for the reload.
     assert count_scans(plans, "stg_monthly") == 8
+
+
+def test_a_repair_reads_each_staging_table_four_times(large, tables, out_dir):
+    # These rows are misspelt, repeated or left blank on purpose.
+    conflicting = [figure(None, None, None, value, unit_id=None) for value in ("1", "1", "2", None)]
+    data_dir = tables(
+        stg_annual=[annual_total(2024, "AVON", "1,000"), annual_total(2024, "", "")],
+        stg_monthly=[*conflicting, monthly_total("Jan-24", "Avon", "3"), *[monthly_total("2024-01", "avon", "3")] * 2],
+        stg_airline=[(None,) * 7] * 2,
+        airport_list=[airport(1, "Avon")],
+    )
+    clean, plans = run_job(large, "repair_staging", data_dir, out_dir)
+    assert rows_of(clean.drop("unit_id", "metric")) == [
+        ("airline", None, None, None, False, 2, 0),
+        ("annual", "2024", "", None, False, 1, 0),
+        ("annual", "2024", "Avon", 1000, False, 1, 1),
+        ("monthly", None, None, None, True, 4, 0),
+        ("monthly", "Jan-24", "Avon", 3, False, 3, 2),
+    ]
+    quarantined = Warehouse(large, out_dir).read(repair.QUARANTINE)
+    assert rows_of(quarantined) == in_order(("monthly", *row) for row in conflicting)
+    assert [count_scans(plans, table.name) for table in STAGING.values()] == [4, 4, 4]
+
+
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_a_clean_copy_without_single_or_merged_cells_replaces_the_earlier_one(spark, tables, out_dir, copies):
+    Warehouse(spark, out_dir).replace(repair.CLEAN_TABLE, spark.range(1))
+    clean = JOBS["repair_staging"](spark, tables(stg_monthly=[monthly_total("Jan-24", "Avon", "1")] * copies), out_dir)
+    assert clean.columns == [*repair.CLEAN_CELL, "value_num", "is_conflict", "source_rows", "respelt_rows"]
+    assert rows_of(clean, "source_rows") == ([(copies,)] if copies else [])
