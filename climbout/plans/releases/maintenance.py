@@ -121,7 +121,8 @@ class KeptStar:
     def store_monthly_if_missing(self) -> None:
         """Store the two tables that releases change."""
         if DIM_DATE.name not in self.warehouse:
-            self.warehouse.replace(DIM_DATE.name, dim_date(self.staging(MONTHLY)))
+            periods = self._input_census() if self._monthly_is_input() else self.staging(MONTHLY)
+            self.warehouse.replace(DIM_DATE.name, dim_date(periods))
         if incremental.FACT not in self.warehouse or "fact_id" not in self.warehouse.read(incremental.FACT).columns:
             self.reload_fact(MONTHLY)
 
@@ -155,11 +156,12 @@ class KeptStar:
 
     def apply_releases(self, batch: DataFrame) -> DataFrame:
         """Apply a batch of notices to the monthly fact and the calendar, and return the changed facts."""
-        warehouse, parts = self.warehouse, parts_of(batch, notices.period_part())
+        named = measured(batch.select(*incremental.FILED_FOR).distinct())
+        warehouse, parts = self.warehouse, parts_of(named, notices.period_part())
         written = notices.write_notices(warehouse, batch, parts)
         after = self._after(written)
 
-        sums = measured(incremental.fresh_sums(after.staging(MONTHLY, parts, near=batch), batch))
+        sums = measured(incremental.fresh_sums(after.staging(MONTHLY, parts, near=named), named))
         stored = warehouse.read(incremental.FACT, {part // 100 for part in parts})
         changes = warehouse.write(incremental.CHANGES, incremental.fact_changes(stored, sums, self.airports))
         steps = [
@@ -192,11 +194,11 @@ class KeptStar:
         return self.warehouse.read(airport_edits.LOADED) if airport_edits.LOADED in self.warehouse else self.airports
 
     def _calendar(self, sums: DataFrame) -> DataFrame:
-        """The calendar stretched to the new sums. Only if its last month lost a place can it shrink."""
+        """The calendar stretched to the new sums. It can shrink only if all sums of its last month lost their rows."""
         stored = self.warehouse.read(DIM_DATE.name)
         last_month = stored.agg(F.max("date_key")).first()[0]
-        emptied = not sums.where((F.col("date_key") == last_month) & (F.col("rows_left") == 0)).isEmpty()
-        if emptied and self.staging(MONTHLY, [last_month]).isEmpty():
+        most_rows_left = sums.where(F.col("date_key") == last_month).agg(F.max("rows_left")).first()[0]
+        if most_rows_left == 0 and self.staging(MONTHLY, [last_month]).isEmpty():
             return dim_date(self.staging(MONTHLY))
         return calendar_through(union_all([stored, sums.where("rows_left > 0")]))
 

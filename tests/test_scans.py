@@ -8,7 +8,7 @@ import pytest
 from climbout.operators.constraints import are_unique_and_filled
 from climbout.operators.skew import split_possible_matches
 from climbout.plans.staging import repair
-from climbout.schemas import STAGING, UNREADABLE_PERIODS
+from climbout.schemas import DIM_DATE, STAGING, UNREADABLE_PERIODS
 from climbout.sources.warehouse import Warehouse
 from tests.support import airport, annual_total, assert_as_defined, figure, in_order, monthly_total, notice, rows_of
 from tests.test_plans import JOBS, plans_run_by
@@ -127,3 +127,24 @@ def test_a_clean_copy_without_single_or_merged_cells_replaces_the_earlier_one(sp
     clean = JOBS["repair_staging"](spark, tables(stg_monthly=[monthly_total("Jan-24", "Avon", "1")] * copies), out_dir)
     assert clean.columns == [*repair.CLEAN_CELL, "value_num", "is_conflict", "source_rows", "respelt_rows"]
     assert rows_of(clean, "source_rows") == ([(copies,)] if copies else [])
+
+
+def test_a_first_increment_reads_staging_three_times_and_its_releases_twice(large, tables, out_dir):
+    # Some periods and places are unreadable or missing on purpose.
+    held_back = [monthly_total(period, "Avon", "1") for period in (None, None, "")]
+    staging = [monthly_total("Feb-19", place, "2") for place in ("Avon", "Béla", None)]
+    data_dir = tables(
+        stg_monthly=[*held_back, *staging, *staging],
+        airport_list=[airport(1, "Avon"), airport(2, "Béla")],
+        monthly_releases=[
+            notice(1, "2026-08-01", staging[0], withdrawn=True),
+            *[notice(2, "2026-08-01", monthly_total("Feb-19", "Béla", "3"))] * 2,
+            notice(3, "2026-08-01", monthly_total(None, None, "4")),
+        ],
+    )
+    changes, plans = run_job(large, "incremental_monthly_fact", data_dir, out_dir)
+    assert rows_of(changes, "airport_id", "change_kind", "total_pax") == [(1, "deleted", None), (2, "updated", 3)]
+    warehouse = Warehouse(large, out_dir)
+    assert rows_of(warehouse.read(DIM_DATE.name), "date_key") == [(201901,), (201902,)]
+    assert rows_of(warehouse.read(UNREADABLE_PERIODS.name)) == in_order(held_back)
+    assert (count_scans(plans, "stg_monthly"), count_scans(plans, "monthly_releases")) == (3, 2)
